@@ -1,0 +1,33 @@
+"""The calendar years that an extract reports on."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardmetrics.rules import DEFAULT_RULES, Rules
+from wardmetrics.staging.extract import Extract
+
+
+def measurement_years(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The years in which an encounter starts, from the first reported to the last complete one.
+
+    The year in which the extract ends never counts as complete.
+    """
+    year = F.col("measurement_year")
+    # There is one entry per calendar year. Filtering those, and not the encounters, spares the
+    # scan a second parse of every time.
+    return (
+        extract.staged("encounters")
+        .agg(
+            F.collect_set(F.year("started_at")).alias("years"),
+            F.year(F.max("ended_at")).alias("last_year"),
+        )
+        .select(F.explode("years").alias("measurement_year"), "last_year")
+        .where((year >= rules.first_measurement_year) & (year < F.col("last_year")))
+        .select(year)
+    )
+
+
+def in_measurement_years(rows: DataFrame, extract: Extract, rules: Rules) -> DataFrame:
+    """The rows whose ``measurement_year`` is reported. The calendar bounds the broadcast."""
+    years = F.broadcast(measurement_years(extract, rules))
+    return rows.join(years, "measurement_year", "left_semi").select(*rows.columns)
