@@ -1,12 +1,15 @@
 """Plain SQL statements of what the queries return, kept in the ``sql`` folder of each package.
 
 They are written for DuckDB and for clarity, not for speed, and serve to cross-check the Spark
-jobs on small data. A file may read others as tables by naming them in a ``-- uses:`` line.
+jobs on small data. A file reads others as tables by naming them in a ``-- uses:`` line. A line
+``-- inserts: name`` stands for a whole definition, evaluated over the tables in scope there.
 """
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INSERTS = re.compile(r"^-- inserts: (\w+)$", re.MULTILINE)
 
 
 def _source(name: str) -> str:
@@ -16,20 +19,20 @@ def _source(name: str) -> str:
 
 def _collect_uses(sql: str, found: dict[str, str]) -> dict[str, str]:
     """Add the definitions that ``sql`` needs to ``found``, each after those it needs itself."""
-    for line in sql.splitlines():
-        if line.startswith(_USES):
-            for name in line.removeprefix(_USES).replace(",", " ").split():
-                if name not in found:
-                    source = _source(name)
-                    _collect_uses(source, found)
-                    found[name] = source
+    for names in _USES.findall(sql):
+        for name in names.split(", "):
+            if name not in found:
+                source = _source(name)
+                _collect_uses(source, found)
+                found[name] = source
     return found
 
 
 def standalone(sql: str) -> str:
     """The statement with everything that it uses put in front, so it needs only the raw tables."""
     uses = ",\n".join(f"{name} AS (\n{text})" for name, text in _collect_uses(sql, {}).items())
-    return f"WITH {uses}\nSELECT * FROM (\n{sql})" if uses else sql
+    body = _INSERTS.sub(lambda line: definition(line[1]), sql)
+    return f"WITH {uses}\nSELECT * FROM (\n{body})" if uses else body
 
 
 def definition(name: str) -> str:

@@ -23,6 +23,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def agrees_to_the_cent(difference: Column) -> Column:
+    """Whether an absolute decimal difference of two totals is strictly under one cent."""
+    return difference < F.expr("0.01BD")
+
+
 def approx_percentiles(value: str, percents: Sequence[int]) -> list[Column]:
     """Aggregates named ``p05``, ``p50`` and so on, all taken from one mergeable sketch.
 

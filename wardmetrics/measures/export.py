@@ -26,8 +26,8 @@ def write_measures_csv(measures: DataFrame, path: str) -> None:
         .sortWithinPartitions(*MEASURE_KEY)
         .write.csv(parts, header=True, compression="none")
     )
-    (part,) = files.data_files(spark, parts)
-    files.copy_file(spark, part.path, path)
+    (part,) = (name for name in files.child_names(spark, parts) if name.endswith(".csv"))
+    files.copy_file(spark, f"{parts}/{part}", path)
 
 
 def read_measures_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,22 @@
 """Small reshaping helpers."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows of plain values. Unlike ``createDataFrame``, this starts no Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    document = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    entries = F.from_json(F.lit(document), ArrayType(struct), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

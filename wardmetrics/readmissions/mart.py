@@ -57,6 +57,11 @@ def is_followed_up(extract_end: Column, window_days: int) -> Column:
     return F.col("discharged_at") + days(window_days) <= extract_end
 
 
+def follow_up_differs(old_end: Column, new_end: Column, window_days: int) -> Column:
+    """Whether moving the extract end changes if the stay is followed up."""
+    return ~is_followed_up(old_end, window_days).eqNullSafe(is_followed_up(new_end, window_days))
+
+
 def is_readmitted(window_days: int) -> Column:
     """Whether the next unplanned acute admission falls inside the window. Never null."""
     return within_window(F.col(NEXT_ADMISSION), window_days)

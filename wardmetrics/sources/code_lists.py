@@ -7,6 +7,8 @@ Codes are text and match exactly, so case, spaces and leading zeros matter.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.operators.frames import literal_table
+
 CHRONIC_CONDITION = "chronic_condition"
 PLANNED_ADMISSION = "planned_admission"
 PLANNED_PROCEDURE = "planned_procedure"
@@ -53,7 +55,7 @@ def standard_code_lists(spark: SparkSession) -> DataFrame:
         for category, codes in categories.items()
         for code in codes
     ]
-    return spark.createDataFrame(entries, "list_name string, code string, category string")
+    return literal_table(spark, entries, "list_name string, code string, category string")
 
 
 class CodeLists:

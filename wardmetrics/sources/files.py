@@ -3,19 +3,11 @@
 import json
 import uuid
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """One data file. ``modified`` is in milliseconds since the epoch."""
-
-    path: str
-    size: int
-    modified: int
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,26 +34,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at the path, or the files in that folder apart from hidden ones and markers."""
-    system, location = _locate(spark, path)
-    return sorted(
-        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
-        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
-    )
-
-
-def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    """The bytes of a small file, or the first ``limit`` bytes of any file."""
-    system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     """The JSON document in a small file."""
-    return json.loads(read_bytes(spark, path))
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -13,6 +13,12 @@ from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.layouts import LAYOUTS
 
 
+def latest_end(encounters: DataFrame) -> Column:
+    """Find the latest ``ended_at`` now and return it as a literal, null if there is none."""
+    latest = encounters.agg(F.max("ended_at").cast("string")).first()[0]
+    return F.lit(latest).cast("timestamp_ntz")
+
+
 class Extract:
     """Typed access to raw tables named ``raw_patients``, ``raw_encounters`` and so on.
 

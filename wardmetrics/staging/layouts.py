@@ -5,13 +5,13 @@ becomes null. An unreadable date, time or amount fails the job; only observation
 are often free text, become null instead.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.parsing import DATE, NUMBER, TEXT, TIME, WHOLE_NUMBER
+from wardmetrics.functions.parsing import DATE, NUMBER, TEXT, TIME, WHOLE_NUMBER, ValueType
 
 
 class MissingColumnError(ValueError):
@@ -33,7 +33,8 @@ class Field:
 
     name: str
     source: str
-    read: Callable[[str], str] = TEXT.or_null
+    value_type: ValueType = TEXT
+    lenient: bool = False
     older_sources: tuple[str, ...] = ()
 
     @property
@@ -41,6 +42,21 @@ class Field:
         """Raw column names by preference. The choice is made per table or file, never per row."""
         return (self.source, *self.older_sources)
 
+    @property
+    def can_fail(self) -> bool:
+        """Whether some text in this column makes staging fail."""
+        return self.value_type is not TEXT and not self.lenient
+
+    def sql(self, columns: Sequence[str]) -> str:
+        """The expression that reads this field from a raw table with these columns."""
+        read = self.value_type.or_fail if self.can_fail else self.value_type.or_null
+        return f"{read(_raw_column(columns, *self.sources))} AS {self.name}"
+
+    def is_unreadable(self) -> Column:
+        """Whether the raw column holds text that is no value of this type. Never null."""
+        parsed = self.value_type.or_null(self.source)
+        return F.expr(f"coalesce(`{self.source}`, '') <> '' AND {parsed} IS NULL")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -50,6 +66,12 @@ class Layout:
     fields: tuple[Field, ...]
     only: tuple[str, str] | None = None
 
+    @property
+    def raw_schema(self) -> str:
+        """The raw columns that staging reads, as a schema for sources that need one declared."""
+        names = [field.source for field in self.fields] + ([self.only[0]] if self.only else [])
+        return ", ".join(f"`{name}` string" for name in names)
+
     def stage(self, raw: DataFrame, **wanted: Sequence[str]) -> DataFrame:
         """Type a raw table or stream.
 
@@ -60,22 +82,20 @@ class Layout:
         rows = raw.where(self._condition(columns))
         for name, values in wanted.items():
             rows = rows.where(F.col(_raw_column(columns, *self.field(name).sources)).isin(*values))
-        return rows.selectExpr(*self._projection(columns))
+        return rows.selectExpr(*self.projection(columns))
 
     def view_sql(self, raw_relation: str, columns: Sequence[str]) -> str:
         """The query of a view that types a raw relation with these columns."""
-        projection = ", ".join(self._projection(columns))
+        projection = ", ".join(self.projection(columns))
         return f"SELECT {projection} FROM {raw_relation} WHERE {self._condition(columns)}"
 
     def field(self, name: str) -> Field:
         """The field with this staged name."""
         return {field.name: field for field in self.fields}[name]
 
-    def _projection(self, columns: Sequence[str]) -> list[str]:
-        return [
-            f"{field.read(_raw_column(columns, *field.sources))} AS {field.name}"
-            for field in self.fields
-        ]
+    def projection(self, columns: Sequence[str]) -> list[str]:
+        """The expressions that type a raw table with these columns."""
+        return [field.sql(columns) for field in self.fields]
 
     def _condition(self, columns: Sequence[str]) -> str:
         if self.only is None:
@@ -88,8 +108,8 @@ PATIENTS = Layout(
     "patients",
     (
         Field("patient_id", "id"),
-        Field("birth_date", "birthdate", DATE.or_fail),
-        Field("death_date", "deathdate", DATE.or_fail),
+        Field("birth_date", "birthdate", DATE),
+        Field("death_date", "deathdate", DATE),
         Field("gender", "gender"),
         Field("race", "race"),
         Field("ethnicity", "ethnicity"),
@@ -107,12 +127,12 @@ ENCOUNTERS = Layout(
         Field("provider_id", "provider"),
         Field("payer_id", "payer"),
         Field("encounter_class", "encounterclass"),
-        Field("started_at", "start", TIME.or_fail),
-        Field("ended_at", "stop", TIME.or_fail),
+        Field("started_at", "start", TIME),
+        Field("ended_at", "stop", TIME),
         Field("encounter_code", "code"),
         Field("encounter_description", "description"),
-        Field("total_claim_cost", "total_claim_cost", NUMBER.or_fail),
-        Field("payer_coverage", "payer_coverage", NUMBER.or_fail),
+        Field("total_claim_cost", "total_claim_cost", NUMBER),
+        Field("payer_coverage", "payer_coverage", NUMBER),
         Field("reason_code", "reasoncode"),
         Field("reason_description", "reasondescription"),
     ),
@@ -125,8 +145,8 @@ CONDITIONS = Layout(
         Field("encounter_id", "encounter"),
         Field("snomed_code", "code"),
         Field("condition_description", "description"),
-        Field("onset_date", "start", DATE.or_fail),
-        Field("resolved_date", "stop", DATE.or_fail),
+        Field("onset_date", "start", DATE),
+        Field("resolved_date", "stop", DATE),
     ),
 )
 
@@ -135,10 +155,10 @@ OBSERVATIONS = Layout(
     (
         Field("patient_id", "patient"),
         Field("encounter_id", "encounter"),
-        Field("observed_at", "date", TIME.or_fail),
+        Field("observed_at", "date", TIME),
         Field("loinc_code", "code"),
         Field("observation_description", "description"),
-        Field("value_numeric", "value", NUMBER.or_null),
+        Field("value_numeric", "value", NUMBER, lenient=True),
         Field("units", "units"),
     ),
     only=("type", "numeric"),
@@ -151,10 +171,10 @@ MEDICATIONS = Layout(
         Field("encounter_id", "encounter"),
         Field("rxnorm_code", "code"),
         Field("medication_description", "description"),
-        Field("started_at", "start", TIME.or_fail),
-        Field("stopped_at", "stop", TIME.or_fail),
-        Field("dispenses", "dispenses", WHOLE_NUMBER.or_fail),
-        Field("total_cost", "totalcost", NUMBER.or_fail),
+        Field("started_at", "start", TIME),
+        Field("stopped_at", "stop", TIME),
+        Field("dispenses", "dispenses", WHOLE_NUMBER),
+        Field("total_cost", "totalcost", NUMBER),
     ),
 )
 
@@ -163,7 +183,7 @@ PROCEDURES = Layout(
     (
         Field("patient_id", "patient"),
         Field("encounter_id", "encounter"),
-        Field("performed_at", "start", TIME.or_fail, older_sources=("date",)),
+        Field("performed_at", "start", TIME, older_sources=("date",)),
         Field("snomed_code", "code"),
         Field("procedure_description", "description"),
     ),
