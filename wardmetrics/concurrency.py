@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,14 +10,18 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 10
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, job: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
-    """Return ``job(item)`` for each item, in order.
+def run_concurrently[R](*jobs: Callable[[], R]) -> list[R]:
+    """Call each job and return the results in order.
 
     The threads inherit the caller's job group and scheduler pool. If a job fails, its error is
     raised once the others have ended, so no write is left running in the background.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def map_concurrently[T, R](job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Return ``job(item)`` for each item, in order; see ``run_concurrently``."""
+    return run_concurrently(*(partial(job, item) for item in items))

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.measures import export, population, readings, yearly
+from wardmetrics.operators.frames import literal_table
 from wardmetrics.readmissions.history import chronic_onsets
-from wardmetrics.rules import DIABETES, HYPERTENSION
+from wardmetrics.rules import DEFAULT_RULES, DIABETES, HYPERTENSION
 from wardmetrics.sources.scratch import scratch_folder
-from wardmetrics.staging import years
 from wardmetrics.staging.extract import Extract
 
 
 def measurement_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar years for which measures are reported."""
-    return years.measurement_years(Extract.read(spark, data_dir))
+    years = Extract.read(spark, data_dir).period.measurement_years(DEFAULT_RULES)
+    return literal_table(spark, [(year,) for year in years], "measurement_year int")
 
 
 def active_patients(spark: SparkSession, data_dir: str) -> DataFrame:

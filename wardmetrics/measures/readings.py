@@ -8,43 +8,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.numbers import approx_percentiles
-from wardmetrics.rules import DIASTOLIC, HBA1C, SYSTOLIC
+from wardmetrics.measures.population import PATIENT_YEAR
+from wardmetrics.rules import DIABETES, DIASTOLIC, HBA1C, HYPERTENSION, SYSTOLIC
 from wardmetrics.staging.extract import Extract
 
+# The values that make up the reading by which each cohort is judged, with their LOINC codes.
+READING_VALUES = {
+    DIABETES: {"a1c": HBA1C},
+    HYPERTENSION: {"systolic": SYSTOLIC, "diastolic": DIASTOLIC},
+}
 
-def _latest_per_year(readings: DataFrame, *values: str) -> DataFrame:
-    """Each patient's last reading of each year that has all the values."""
+
+def _values_by_instant(extract: Extract, *groups: str) -> DataFrame:
+    """Per patient and instant, the highest of each value that these cohorts need, or null."""
+    codes = {name: code for group in groups for name, code in READING_VALUES[group].items()}
+    highest = [
+        F.expr(f"max(if(loinc_code = '{code}', value_numeric, NULL)) AS {name}")
+        for name, code in codes.items()
+    ]
     return (
-        readings.dropna(subset=["patient_id", "observed_at", *values])
-        .groupBy("patient_id", F.year("observed_at").alias("measurement_year"))
-        .agg(F.max(F.struct("observed_at", *values)).alias("latest"))
-        .select("patient_id", "measurement_year", "latest.*")
+        extract.staged("observations", loinc_code=tuple(codes.values()))
+        .where("patient_id IS NOT NULL AND observed_at IS NOT NULL")
+        .groupBy("patient_id", "observed_at")
+        .agg(*highest)
     )
 
 
+def _latest_per_year(readings: DataFrame, *groups: str) -> DataFrame:
+    """Per patient and year, one struct per cohort: the last reading that has all its values."""
+    latest = []
+    for group in groups:
+        values = ["observed_at", *READING_VALUES[group]]
+        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in values)
+        latest.append(F.max(F.when(F.expr(is_complete), F.struct(*values))).alias(group))
+    return readings.groupBy("patient_id", F.year("observed_at").alias("measurement_year")).agg(*latest)
+
+
+def _latest_of(readings: DataFrame, group: str) -> DataFrame:
+    complete = readings.dropna(subset=["patient_id", "observed_at", *READING_VALUES[group]])
+    return _latest_per_year(complete, group).select(*PATIENT_YEAR, f"{group}.*")
+
+
+def latest_readings(extract: Extract, *groups: str) -> DataFrame:
+    """The latest readings for several cohorts from one scan, as a struct column per cohort."""
+    return _latest_per_year(_values_by_instant(extract, *groups), *groups)
+
+
 def latest_hba1c(extract: Extract) -> DataFrame:
     """Each patient's last readable HbA1c of each year; of several at that instant, the highest."""
-    results = extract.staged("observations", loinc_code=[HBA1C])
-    return _latest_per_year(results.withColumnRenamed("value_numeric", "a1c"), "a1c")
+    results = extract.staged("observations", loinc_code=(HBA1C,))
+    return _latest_of(results.withColumnRenamed("value_numeric", "a1c"), DIABETES)
 
 
 def paired_bp_readings(extract: Extract) -> DataFrame:
     """The highest systolic and diastolic value per patient and instant. Either may be null."""
-    code, value = F.col("loinc_code"), F.col("value_numeric")
-    return (
-        extract.staged("observations", loinc_code=[SYSTOLIC, DIASTOLIC])
-        .dropna(subset=["patient_id", "observed_at"])
-        .groupBy("patient_id", "observed_at")
-        .agg(
-            F.max(F.when(code == SYSTOLIC, value)).alias("systolic"),
-            F.max(F.when(code == DIASTOLIC, value)).alias("diastolic"),
-        )
-    )
+    return _values_by_instant(extract, HYPERTENSION)
 
 
 def latest_complete_pair(pairs: DataFrame) -> DataFrame:
     """Each patient's last reading of each year that has both halves."""
-    return _latest_per_year(pairs, "systolic", "diastolic")
+    return _latest_of(pairs, HYPERTENSION)
 
 
 def latest_bp(extract: Extract) -> DataFrame:

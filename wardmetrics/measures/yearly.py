@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.numbers import round_scaled
 from wardmetrics.measures.population import PATIENT_YEAR, active_patients, condition_cohorts
-from wardmetrics.measures.readings import latest_bp, latest_hba1c
+from wardmetrics.measures.readings import READING_VALUES, latest_readings
 from wardmetrics.operators.frames import named_values, union_all
 from wardmetrics.readmissions.history import chronic_onsets
 from wardmetrics.readmissions.mart import READMITTED, outcomes
 from wardmetrics.rules import DEFAULT_RULES, DIABETES, EMERGENCY, HYPERTENSION, Rules
 from wardmetrics.staging.extract import Extract
-from wardmetrics.staging.years import in_measurement_years
 
 # Published measure ids.
 READMISSION = "readmission_30d_unplanned"
@@ -34,8 +33,6 @@ PER_1000 = "per_1000"
 MEASURE_KEY = ["measure_id", "measurement_year"]
 DEMOGRAPHICS = ("gender", "race", "ethnicity", "state", "county")
 
-_LATEST_READING = {DIABETES: latest_hba1c, HYPERTENSION: latest_bp}
-
 
 def rate_per_1000() -> Column:
     """``numerator`` per 1,000 of ``denominator``, to one decimal."""
@@ -79,12 +76,15 @@ def ed_contributions(extract: Extract) -> DataFrame:
 
 def _with_readings(extract: Extract, onsets: DataFrame, rules: Rules, *groups: str) -> DataFrame:
     """The members of these cohorts with the year's latest reading, null where there is none."""
-    readings = union_all(
-        _LATEST_READING[group](extract).withColumn("condition_group", F.lit(group))
-        for group in groups
+    own = {group: f"if(condition_group = '{group}', {group}, NULL)" for group in groups}
+    times = ", ".join(f"{own[group]}.observed_at" for group in groups)
+    values = [f"{own[g]}.{name} AS {name}" for g in groups for name in READING_VALUES[g]]
+    return (
+        condition_cohorts(extract, onsets, rules)
+        .where(F.col("condition_group").isin(*groups))
+        .join(latest_readings(extract, *groups), PATIENT_YEAR, "left")
+        .selectExpr("condition_group", *PATIENT_YEAR, f"coalesce({times}) AS observed_at", *values)
     )
-    members = condition_cohorts(extract, onsets, rules).where(F.col("condition_group").isin(*groups))
-    return members.join(readings, ["condition_group", *PATIENT_YEAR], "left")
 
 
 def _control_tests(rules: Rules) -> Mapping[str, Mapping[str, Column]]:
@@ -139,7 +139,7 @@ def all_contributions(
 def summarize(contributions: DataFrame, extract: Extract, rules: Rules) -> DataFrame:
     """One row per measure and reported year. A year with nobody to measure has no row."""
     unit = F.when(F.col("measure_id") == ED_UTILIZATION, PER_1000).otherwise(PROPORTION)
-    yearly = in_measurement_years(_sum_by(contributions), extract, rules)
+    yearly = _sum_by(contributions.where(extract.period.is_reported(rules)))
     return yearly.withColumns({"rate": _rate(), "rate_unit": unit})
 
 
@@ -155,11 +155,13 @@ def ed_measure(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def control_measures(extract: Extract, group: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The yearly control rates of one cohort: HbA1c for diabetes, pressure for hypertension."""
+    extract.prepare("patients", "conditions", "observations", hot_in=())
     contributions = control_contributions(extract, chronic_onsets(extract), rules, group)
     return summarize(contributions, extract, rules)
 
 
 def _extract_contributions(extract: Extract, rules: Rules) -> DataFrame:
+    extract.prepare("patients", "procedures", "conditions", "observations")
     return all_contributions(extract, outcomes(extract, rules), chronic_onsets(extract), rules)
 
 
@@ -170,23 +172,24 @@ def quality_measures(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def measures_by_demographics(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The measures split by each demographic in turn. Unknown patients form the null stratum."""
-    # Summing per patient first leaves a few rows of even the busiest patient for the join.
-    per_patient = _sum_by(_extract_contributions(extract, rules), "patient_id")
+    reported = _extract_contributions(extract, rules).where(extract.period.is_reported(rules))
+    described = extract.hot_patients().join(reported, extract.patients(), "patient_id", "left")
     strata = named_values({name: F.col(name) for name in DEMOGRAPHICS}, "dimension", "stratum")
-    stratified = per_patient.join(extract.patients(), "patient_id", "left").select("*", strata)
-    totals = _sum_by(stratified, "dimension", "stratum")
-    return in_measurement_years(totals, extract, rules).withColumn("rate", _rate())
+    # Summing per combination of demographics first leaves few rows to repeat per dimension.
+    stratified = _sum_by(described, *DEMOGRAPHICS).select("*", strata)
+    return _sum_by(stratified, "dimension", "stratum").withColumn("rate", _rate())
 
 
 def care_gaps(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cohort members with poor HbA1c control or uncontrolled pressure, and the reason."""
+    extract.prepare("patients", "conditions", "observations", hot_in=())
     tests = _control_tests(rules)
     has_gap = F.when(
         F.col("condition_group") == DIABETES, tests[DIABETES][HBA1C_POOR_CONTROL]
     ).otherwise(~tests[HYPERTENSION][BP_CONTROL])
     reason = F.when(F.col("observed_at").isNull(), "no_reading").otherwise("out_of_range")
     members = _with_readings(extract, chronic_onsets(extract), rules, DIABETES, HYPERTENSION)
-    return in_measurement_years(members.where(has_gap), extract, rules).select(
+    return members.where(has_gap & extract.period.is_reported(rules)).select(
         "condition_group",
         "measurement_year",
         "patient_id",

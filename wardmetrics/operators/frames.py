@@ -24,6 +24,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def shareable(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a one-row generator that later filters cannot be pushed through.
+
+    Spark computes a shuffle once for all parts of a query that plan it identically. Pushing a
+    different filter into each part would make it compute the rows once per part.
+    """
+    return rows.selectExpr(f"stack(1, {', '.join(rows.columns)}) AS ({', '.join(rows.columns)})")
+
+
 def named_values(values: Mapping[str, Column], name: str, value: str) -> Column:
     """Generator: one row per entry, with its key in column ``name`` and its value in ``value``."""
     entries = (F.struct(F.lit(key).alias(name), each.alias(value)) for key, each in values.items())

@@ -6,7 +6,9 @@ key that shares a bucket with a hot one is treated as hot too, which changes the
 never its result.
 """
 
-from dataclasses import dataclass
+import math
+from collections import Counter
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +18,55 @@ BUCKETS = 16_384
 # One task sorts this many rows in well under a second, so splitting fewer would not pay.
 HOT_KEY_ROWS = 100_000
 
-SALTS = 1024
+# How many parts a join cuts the hot rows into. As a share of BUCKETS, this is also how much the
+# copies of lookup rows add to the lookup.
+SALTS = 2048
 
 
 def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    return F.expr(f"int(pmod(xxhash64(`{key}`), {BUCKETS}))")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets that hold a hot key. Null is a key like any other. Falsy when empty."""
+    """The hash buckets that hold a hot key, with their rows. Null is a key too. Falsy if empty."""
 
-    buckets: frozenset[int] = frozenset()
+    loads: Counter[int] = field(default_factory=Counter)
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count all rows and mark the buckets that stand far above an even share."""
-        loads = rows.groupBy(_bucket(key)).count().where(F.col("count") > HOT_KEY_ROWS).collect()
-        limit = HOT_KEY_ROWS + 2 * sum(load for _, load in loads) / BUCKETS
-        return cls(frozenset(bucket for bucket, load in loads if load > limit))
+        large = rows.groupBy(_bucket(key)).count().where(f"count > {HOT_KEY_ROWS}").collect()
+        limit = HOT_KEY_ROWS + 2 * sum(load for _, load in large) / BUCKETS
+        return cls(Counter({bucket: load for bucket, load in large if load > limit}))
 
     def __bool__(self) -> bool:
-        return bool(self.buckets)
+        return bool(self.loads)
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(self.buckets | other.buckets)
+        return HotKeys(self.loads | other.loads)
 
     def include(self, key: str) -> Column:
         """Whether a row's key is hot. Never null."""
-        return _bucket(key).isin(sorted(self.buckets))
+        return _bucket(key).isin(sorted(self.loads))
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Column | str
+        self, rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str | None = None
     ) -> DataFrame:
-        """Join ``rows`` to a ``lookup`` that has few rows per key.
+        """Join ``rows`` to a ``lookup`` that has few rows per key, by an inner or left join type.
 
-        Rows with a hot key are salted by ``spread_by``, which should differ from row to row, and
-        only their lookup rows are copied to every salt. ``how`` is an inner or left join type.
+        Rows with a hot key are salted, and only their lookup rows are copied to every salt. The
+        salt comes from the column ``spread_by``, or else from the partition that the row is in.
         """
         if not self:
             return rows.join(lookup, key, how)
-        salts = F.when(self.include(key), SALTS).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        salts = self._salts(key)
+        salt = F.pmod(F.hash(spread_by or F.spark_partition_id()), salts)
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [key, "_salt"], how).drop("_salt")
+        return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
+
+    def _salts(self, key: str) -> Column:
+        """The number of salts for a key: its bucket's share of all of them, or 1 if not hot."""
+        total = self.loads.total()
+        shares = ", ".join(f"{b}, {math.ceil(SALTS * n / total)}" for b, n in self.loads.items())
+        return F.when(self.include(key), F.expr(f"map({shares})")[_bucket(key)]).otherwise(1)

@@ -21,6 +21,7 @@ from wardmetrics.sources.scratch import checkpoint
 
 AT = "_at"
 _IS_PROBE = "_is_probe"
+_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,18 @@ class Timeline:
         self, probes: DataFrame, probe_at: Column, events: DataFrame, totals: Totals
     ) -> DataFrame:
         """Add totals over ``events``, which hold the keys, ``AT`` and the columns to total."""
-        probes = self._computed_once(probes)
-        asking = probes.withColumns({AT: probe_at, _IS_PROBE: F.lit(True)})
-        telling = events.select(*self.keys, AT, *totals, F.lit(False).alias(_IS_PROBE))
+        # Events far outnumber probes, and each would carry an empty slot per column of the probe.
+        carried = [name for name in probes.columns if name not in self.keys]
+        asking = self._computed_once(probes).select(
+            *self.keys,
+            F.struct(*carried).alias(_CARRIED),
+            probe_at.alias(AT),
+            F.lit(True).alias(_IS_PROBE),
+        )
+        telling = events.selectExpr(*self.keys, AT, *totals, f"false AS {_IS_PROBE}")
         timeline = union_all([asking, telling.where(self._is_placed())])
-        return self._sweep(timeline, probes.columns, totals)
+        unpacked = [f"{_CARRIED}.{name}" if name in carried else name for name in probes.columns]
+        return self._sweep(timeline, [*self.keys, _CARRIED], totals).selectExpr(*unpacked, *totals)
 
     def own_totals(
         self,
@@ -67,7 +75,7 @@ class Timeline:
                 *self.keys,
                 is_probe,
                 F.when(is_probe, probe_at).otherwise(event_at).alias(AT),
-                *(F.when(is_probe, F.col(name)).alias(name) for name in carried),
+                *(F.expr(f"if({_IS_PROBE}, {name}, NULL) AS {name}") for name in carried),
                 *(F.when(~is_probe, value).alias(name) for name, value in values.items()),
             )
         )
@@ -102,4 +110,4 @@ class Timeline:
             # The hash lets a slice end among probes that share an instant.
             sliced = running_totals(merged, self.keys, [*order, F.xxhash64(*probe_columns)], totals)
             swept = timeline.where(~is_hot).withColumns(in_one_window).unionByName(sliced)
-        return swept.where(F.col(_IS_PROBE)).select(*probe_columns, *totals)
+        return swept.where(_IS_PROBE).selectExpr(*probe_columns, *totals)

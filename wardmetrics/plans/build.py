@@ -66,7 +66,7 @@ def publish_code_lists(code_lists: DataFrame, warehouse: Warehouse) -> dict[str,
     def publish(name: str) -> DataFrame:
         return warehouse[REFERENCE].replace(name, code_lists.where(F.col("list_name") == name))
 
-    return dict(zip(LIST_NAMES, map_concurrently(warehouse.spark, publish, LIST_NAMES)))
+    return dict(zip(LIST_NAMES, map_concurrently(publish, LIST_NAMES)))
 
 
 def require_passed(failures: Mapping[Check, int]) -> None:
@@ -114,15 +114,14 @@ class Build:
 
     def run(self) -> "Build":
         """Publish the layers in dependency order, check them and write the checks' report."""
-        spark = self._warehouse.spark
         for name, rows in publish_code_lists(self._code_lists, self._warehouse).items():
             self._warehouse[REFERENCE].expose_table(name)
             self._layers[name], self._published[name] = REFERENCE, rows
-        map_concurrently(spark, self._publish_view, LAYOUTS)
+        map_concurrently(self._publish_view, LAYOUTS)
         for step in BUILD_STEPS:
             if self._strict:
                 self._run_due_checks()
-            map_concurrently(spark, self._publish_table, step)
+            map_concurrently(self._publish_table, step)
         self._run_due_checks()
         self._warehouse.write_report(CHECKS_REPORT, self._report())
         return self

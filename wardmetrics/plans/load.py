@@ -27,7 +27,7 @@ def load_extract(
     def load(table: str) -> DataFrame:
         return _volume(table, warehouse[RAW].replace(f"raw_{table}", exports.read(table)))
 
-    return union_all(map_concurrently(warehouse.spark, load, tables))
+    return union_all(map_concurrently(load, tables))
 
 
 def _volume(table: str, stored: DataFrame) -> DataFrame:

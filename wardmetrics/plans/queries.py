@@ -23,6 +23,7 @@ def readmission_mart(
     """Store and check the mart: each index stay, its history and its readmission flag."""
     rules = Rules(readmission_window_days=window_days)
     extract, warehouse = Extract.read(spark, data_dir), Warehouse.temporary(spark)
+    extract.prepare("patients", "procedures", "conditions", hot_in=("encounters", "medications"))
     stays = warehouse[INTERMEDIATE].replace(build.STAYS.name, inpatient_stays(extract, rules))
     rows = mart.assemble_mart(stays, chronic_onsets(extract), extract, rules)
     stored = warehouse[MARTS].replace(build.READMISSIONS.name, rows)

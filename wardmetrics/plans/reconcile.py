@@ -43,7 +43,7 @@ def compare_with_source(csv_dir: str, warehouse: Warehouse) -> DataFrame:
             ]
         )
 
-    figures = union_all(map_concurrently(warehouse.spark, measure, RECONCILED_TABLES))
+    figures = union_all(map_concurrently(measure, RECONCILED_TABLES))
     side_by_side = checkpoint(
         figures.groupBy("check_name").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
     )

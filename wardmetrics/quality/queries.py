@@ -36,7 +36,7 @@ def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared column check, over staging and both marts."""
     extract = Extract.read(spark, data_dir)
     marts = {"readmission_mart": readmission_mart, "quality_measures": quality_measures}
-    built = map_concurrently(spark, lambda mart: checkpoint(mart(extract)), marts.values())
+    built = map_concurrently(lambda mart: checkpoint(mart(extract)), marts.values())
     staged = {name for check in COLUMN_CHECKS for name in check.reads} - marts.keys()
     relations = dict(zip(marts, built)) | {name: _staged(extract, name) for name in staged}
     return run_checks(COLUMN_CHECKS, relations)

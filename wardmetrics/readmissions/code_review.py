@@ -14,7 +14,6 @@ from wardmetrics.rules import DEFAULT_RULES, Rules
 from wardmetrics.sources.code_lists import CHRONIC_CONDITION, PLANNED_ADMISSION, PLANNED_PROCEDURE
 from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.staging.extract import Extract
-from wardmetrics.staging.years import in_measurement_years
 
 # The staged table and column that each list is matched against.
 MATCHED_COLUMNS = {
@@ -47,6 +46,7 @@ def category_impact(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame
     The measure is not rebuilt per category. Dropping one only frees the stays that nothing else
     makes planned, so the result is the present measure plus the effect of those few stays.
     """
+    extract.prepare("patients", "procedures")
     hot = extract.hot_patients()
     relevant = (
         classified_stays(extract, rules)
@@ -72,7 +72,7 @@ def category_impact(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame
             sum_or_zero("denominator_change").alias("denominator_change"),
         )
     )
-    return in_measurement_years(totals, extract, rules)
+    return totals.where(extract.period.is_reported(rules))
 
 
 def _sole_reasons(extract: Extract) -> DataFrame:

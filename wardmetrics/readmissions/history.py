@@ -32,7 +32,7 @@ def chronic_onsets(extract: Extract) -> DataFrame:
 
 
 def _steps(up_at: Column, down_at: Column) -> Column:
-    """Generator: a ``step`` of +1 at one instant and of -1 at another."""
+    """Generator: a ``step`` of +1 at one instant and of -1 at another. Null means never."""
     return F.stack(F.lit(2), up_at, F.lit(1), down_at, F.lit(-1)).alias(AT, "step")
 
 
@@ -45,7 +45,8 @@ def visit_changes(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
     counts_from = just_after(F.col("started_at"))
     inpatient_count, emergency_count = VISIT_COUNTS
     return (
-        extract.encounters(INPATIENT, EMERGENCY)
+        extract.staged("encounters", encounter_class=(INPATIENT, EMERGENCY))
+        .dropDuplicates(["encounter_id", "patient_id", "encounter_class"])
         .select("patient_id", "encounter_class", _steps(counts_from, counts_from + look_back))
         .select(
             "patient_id",
@@ -58,12 +59,10 @@ def visit_changes(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def medication_changes(extract: Extract) -> DataFrame:
     """A prescription counts from its start up to its stop. One that never ran is left out."""
-    return (
-        extract.staged("medications")
-        .where("started_at IS NOT NULL AND (stopped_at IS NULL OR stopped_at > started_at)")
-        .select("patient_id", _steps(F.col("started_at"), F.col("stopped_at")))
-        .withColumnRenamed("step", MEDICATION_COUNT)
-    )
+    starts = F.expr("if(stopped_at <= started_at, NULL, started_at)")
+    stops = F.expr("if(stopped_at > started_at, stopped_at, NULL)")
+    steps = extract.staged("medications").select("patient_id", _steps(starts, stops))
+    return steps.withColumnRenamed("step", MEDICATION_COUNT)
 
 
 def condition_changes(onsets: DataFrame) -> DataFrame:

@@ -94,11 +94,13 @@ def labelled(stays: DataFrame, extract: Extract, rules: Rules) -> DataFrame:
 
 def index_stays(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stays that the readmission measure counts, with demographics at admission."""
+    extract.prepare("patients", "procedures")
     return eligible(classified_stays(extract, rules), extract, rules).select(*INDEX_COLUMNS)
 
 
 def outcomes(extract: Extract, rules: Rules = DEFAULT_RULES, *extra: str) -> DataFrame:
     """Index stays with their flag and any ``extra`` encounter columns: the mart less history."""
+    extract.prepare("patients", "procedures")
     return labelled(inpatient_stays(extract, rules, *extra), extract, rules)
 
 
@@ -125,6 +127,7 @@ def assemble_mart(
 
 def readmission_mart(extract: Extract, rules: Rules = DEFAULT_RULES, *extra: str) -> DataFrame:
     """One row per index stay of any year, with any ``extra`` encounter columns at the end."""
+    extract.prepare("patients", "procedures", "conditions", hot_in=("encounters", "medications"))
     stays = inpatient_stays(extract, rules, *extra)
     return assemble_mart(stays, history.chronic_onsets(extract), extract, rules, *extra)
 

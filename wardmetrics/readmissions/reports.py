@@ -11,7 +11,6 @@ from wardmetrics.readmissions import mart
 from wardmetrics.readmissions.stays import admissions, classified_stays, inpatient_stays
 from wardmetrics.rules import DEFAULT_RULES, Rules
 from wardmetrics.staging.extract import Extract
-from wardmetrics.staging.years import in_measurement_years
 
 SCORECARD_DIMENSIONS = ("organization", "provider", "payer")
 SWEEP_WINDOWS = (7, 30, 60, 90)
@@ -40,7 +39,7 @@ def scorecards(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
         for dimension in SCORECARD_DIMENSIONS
     )
     return (
-        in_measurement_years(totals, extract, rules)
+        totals.where(extract.period.is_reported(rules))
         .join(names, ["dimension", "member_id"], "left")
         .select(
             "dimension",
@@ -59,18 +58,18 @@ def window_sweep(
     extract: Extract, rules: Rules = DEFAULT_RULES, windows: Sequence[int] = SWEEP_WINDOWS
 ) -> DataFrame:
     """The yearly rate under each window. The next admission is found once and serves them all."""
+    extract.prepare("patients", "procedures")
     stays = inpatient_stays(extract, rules)
     under_each_window = [
         F.struct(
             F.lit(window).alias("window_days"),
-            mart.is_followed_up(F.col("extract_end"), window).alias("followed_up"),
+            mart.is_followed_up(extract.end, window).alias("followed_up"),
             mart.is_readmitted(window).alias("readmitted"),
         )
         for window in sorted(set(windows))
     ]
     return (
         mart.live_discharges(stays, extract.patients(), extract.hot_patients())
-        .withColumn("extract_end", extract.end)
         .select("discharge_year", F.inline(F.array(*under_each_window)))
         .where("followed_up")
         .groupBy("window_days", "discharge_year")
@@ -81,6 +80,7 @@ def window_sweep(
 
 def index_stay_funnel(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count every inpatient stay under the first rule that excludes it, or as an index stay."""
+    extract.prepare("patients", "procedures")
     patients = extract.patients().select("patient_id", "death_date", F.lit(True).alias("is_known"))
     outcome = (
         F.when(F.col("is_planned"), "planned")
@@ -88,13 +88,12 @@ def index_stay_funnel(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFra
         .when(~F.col("is_acute"), "not_acute")
         .when(F.col("is_known").isNull(), "unknown_patient")
         .when(~mart.left_alive(), "died")
-        .when(~mart.is_followed_up(F.col("end"), rules.readmission_window_days), "short_follow_up")
+        .when(~mart.is_followed_up(extract.end, rules.readmission_window_days), "short_follow_up")
         .otherwise("index_stay")
     )
     return (
         extract.hot_patients()
         .join(classified_stays(extract, rules), patients, "patient_id", "left", "encounter_id")
-        .withColumn("end", extract.end)
         .groupBy(mart.discharge_year(), outcome.alias("outcome"))
         .agg(F.count("*").alias("stays"), F.count_distinct("patient_id").alias("patients"))
     )

@@ -8,10 +8,24 @@ The table is therefore the same however the revisions are batched, ordered or se
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.operators.frames import union_all
 from wardmetrics.sources.incremental import DELETED, KeyedTable, top_per_key
+from wardmetrics.sources.scratch import scratch_folder
+from wardmetrics.sources.tables import write_table
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import ENCOUNTERS
 
+# The encounter columns that the two marts are computed from.
+ANALYSED_COLUMNS = (
+    "encounter_id",
+    "patient_id",
+    "encounter_class",
+    "started_at",
+    "ended_at",
+    "encounter_description",
+    "total_claim_cost",
+)
+
 _KEY = ["encounter_id"]
 _PRECEDENCE = ["revised_at", "revision_id"]
 
@@ -25,11 +39,13 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def revised_extract(extract: Extract, revisions: DataFrame) -> Extract:
-    """The extract as it would be with the revisions applied. Nothing is stored."""
+    """The extract with the revisions applied, as far as the marts need it."""
     winners = winning_revisions(revisions)
     unrevised = extract.staged("encounters").join(winners, _KEY, "left_anti")
-    revised = winners.where(~F.col(DELETED)).drop(*_PRECEDENCE, DELETED)
-    return extract.replacing(encounters=unrevised.unionByName(revised))
+    merged = union_all([unrevised, winners.where(~F.col(DELETED))]).select(*ANALYSED_COLUMNS)
+    # Analyses scan the encounters several times, a few columns at a time, which Parquet serves best.
+    stored = write_table(merged, f"{scratch_folder(merged.sparkSession, 'revised')}/encounters")
+    return extract.replacing(encounters=stored)
 
 
 def split_by_time(revisions: DataFrame, batches: int) -> list[DataFrame]:

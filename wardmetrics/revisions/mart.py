@@ -8,16 +8,17 @@ a stay whose follow-up the moved extract end completes or cuts short.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.concurrency import run_concurrently
 from wardmetrics.operators.frames import union_all
-from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.readmissions.history import chronic_onsets
 from wardmetrics.readmissions.mart import assemble_mart, follow_up_differs, readmission_mart
 from wardmetrics.readmissions.stays import inpatient_stays
-from wardmetrics.revisions.encounters import EncounterStore
+from wardmetrics.revisions.encounters import ANALYSED_COLUMNS, EncounterStore
 from wardmetrics.rules import DEFAULT_RULES, EMERGENCY, INPATIENT, Rules
 from wardmetrics.sources.incremental import DELETED, KeyedTable
 from wardmetrics.sources.scratch import checkpoint
-from wardmetrics.staging.extract import Extract, latest_end
+from wardmetrics.staging.extract import Extract
+from wardmetrics.staging.period import Period, instant
 
 
 class MartStore:
@@ -28,11 +29,12 @@ class MartStore:
         self._rules = rules
 
     def refresh(self, extract: Extract, encounters: EncounterStore) -> None:
-        """Build the mart or bring it up to date. ``extract`` supplies the other, unchanged tables."""
+        """Build the mart or bring it up to date. ``extract`` has the other, unchanged tables."""
         built, current = self.table.version, encounters.table.version
         if built is None:
             whole = extract.replacing(encounters=encounters.table.read(current))
-            self.table.store_snapshot(current, readmission_mart(whole, self._rules).transform(_live))
+            rows = readmission_mart(whole, self._rules).withColumn(DELETED, F.lit(False))
+            self.table.store_snapshot(current, rows)
         elif built < current:
             self.table.upsert(current, self._changes(extract, encounters.table, built, current))
 
@@ -43,48 +45,51 @@ class MartStore:
     def _changes(self, extract: Extract, encounters: KeyedTable, old: int, new: int) -> DataFrame:
         """The rows to insert, update and delete to move the mart between two versions."""
         before, after = encounters.read(old), encounters.read(new)
-        old_end, new_end = latest_end(before), latest_end(after)
-        revised = encounters.changes(old, new)
-        window = self._rules.readmission_window_days
-        crossed = (
-            after.where(F.col("encounter_class") == INPATIENT)
-            .withColumnRenamed("ended_at", "discharged_at")
-            .where(follow_up_differs(old_end, new_end, window))
+        was, now, in_hospital = run_concurrently(
+            lambda: Period.of(before),
+            lambda: Period.of(after),
+            lambda: checkpoint(_in_hospital(after)),
         )
+        revised = encounters.changes(old, new)
         replaced = _in_hospital(before).join(revised, "encounter_id", "left_semi")
-        touched = (rows.select("patient_id") for rows in (replaced, _in_hospital(revised), crossed))
-        patients = checkpoint(union_all(touched).distinct())
+        touched = [replaced, _in_hospital(revised), self._across_the_end(in_hospital, was, now)]
+        patients = checkpoint(union_all(rows.select("patient_id") for rows in touched).distinct())
+
+        hot = extract.replacing(encounters=in_hospital).hot_patients()
+        hot |= extract.hot_patients("medications")
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return hot.join(rows, patients, "patient_id", "left_semi")
 
         narrowed = extract.replacing(
-            end=new_end,
-            encounters=_of_patients(_in_hospital(after), patients),
-            medications=_of_patients(extract.staged("medications"), patients),
+            now, hot, encounters=theirs(in_hospital), medications=theirs(extract.staged("medications"))
         )
-        onsets = chronic_onsets(extract).join(patients, "patient_id", "left_semi")
-        fresh = assemble_mart(inpatient_stays(narrowed, self._rules), onsets, narrowed, self._rules)
-        return _differences(_of_patients(self.table.read(old), patients), fresh)
+        stays, onsets = inpatient_stays(narrowed, self._rules), theirs(chronic_onsets(extract))
+        fresh = assemble_mart(stays, onsets, narrowed, self._rules)
+        return _differences(theirs(self.table.read(old)), fresh)
 
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(DELETED, F.lit(False))
+    def _across_the_end(self, encounters: DataFrame, was: Period, now: Period) -> DataFrame:
+        """The stays whose follow-up is complete under one extract end but not under the other."""
+        window = self._rules.readmission_window_days
+        return (
+            encounters.where(F.col("encounter_class") == INPATIENT)
+            .withColumnRenamed("ended_at", "discharged_at")
+            .where(follow_up_differs(instant(was.end), instant(now.end), window))
+        )
 
 
 def _in_hospital(encounters: DataFrame) -> DataFrame:
     """The encounters of the only two classes that the mart looks at."""
-    return encounters.where(F.col("encounter_class").isin(INPATIENT, EMERGENCY))
-
-
-def _of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
-    hot = HotKeys.find(rows, "patient_id")
-    return checkpoint(hot.join(rows, patients, "patient_id", "left_semi", F.struct("*")))
+    is_used = F.col("encounter_class").isin(INPATIENT, EMERGENCY)
+    return encounters.where(is_used).select(*ANALYSED_COLUMNS)
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh rows that are new or altered, and a deletion for each stored row that has gone."""
-    values = F.struct(*(name for name in fresh.columns if name != "encounter_id"))
+    values = f"struct({', '.join(name for name in fresh.columns if name != 'encounter_id')})"
     return (
-        stored.select("encounter_id", values.alias("was"))
-        .join(fresh.select("encounter_id", values.alias("now")), "encounter_id", "full")
-        .where(~F.col("was").eqNullSafe(F.col("now")))
-        .select("encounter_id", "now.*", F.col("now").isNull().alias(DELETED))
+        stored.selectExpr("encounter_id", f"{values} AS was")
+        .join(fresh.selectExpr("encounter_id", f"{values} AS now"), "encounter_id", "full")
+        .where("was IS DISTINCT FROM now")
+        .selectExpr("encounter_id", "now.*", f"now IS NULL AS {DELETED}")
     )

@@ -15,7 +15,6 @@ from wardmetrics.risk.features import (
 from wardmetrics.risk.models import Logistic
 from wardmetrics.rules import DEFAULT_RULES, Rules
 from wardmetrics.staging.extract import Extract
-from wardmetrics.staging.years import measurement_years
 
 
 def score_recent_discharges(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -33,7 +32,7 @@ def admission_time_backtest(extract: Extract, rules: Rules = DEFAULT_RULES) -> D
     The model learns only from stays whose outcome was settled before that year began.
     """
     rows = modelling_rows(readmission_mart(extract, rules), "discharged_at")
-    test_year = F.lit(measurement_years(extract, rules).agg(F.max("measurement_year")).first()[0])
+    test_year = F.lit(max(extract.period.measurement_years(rules), default=None))
     settled_at = F.col("discharged_at") + days(rules.readmission_window_days)
     training = TrainingSet(rows.where(F.year(settled_at) < test_year), ADMISSION_FEATURES)
     tested = rows.where(F.year("discharged_at") == test_year)

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.concurrency import map_concurrently
+from wardmetrics.concurrency import map_concurrently, run_concurrently
 from wardmetrics.operators.frames import literal_table, union_all
 from wardmetrics.risk import metrics
 from wardmetrics.risk.features import FEATURES, TrainingSet
@@ -35,10 +35,10 @@ REPORT_METRICS = {
 }
 
 
-def _fit_all(spark: SparkSession, learners: Sequence[Learner], training: TrainingSet) -> list[Model]:
+def _fit_all(learners: Sequence[Learner], training: TrainingSet) -> list[Model]:
     if not training.size:
         return [ConstantModel(0.5)] * len(learners)
-    return map_concurrently(spark, lambda learner: learner.fit(training), learners)
+    return map_concurrently(lambda learner: learner.fit(training), learners)
 
 
 def out_of_fold_scores(
@@ -48,17 +48,16 @@ def out_of_fold_scores(
 
     A score comes from a model that was scaled, weighted and fitted on the other folds only.
     """
-    spark = rows.sparkSession
     folded = checkpoint(assign_folds(rows))
 
     def score_fold(fold: int) -> DataFrame:
         training = TrainingSet(folded.where(F.col("fold") != fold))
         held_out = folded.where(F.col("fold") == fold)
-        for name, model in zip(learners, _fit_all(spark, list(learners.values()), training)):
+        for name, model in zip(learners, _fit_all(list(learners.values()), training)):
             held_out = model.score(held_out, name)
         return held_out.select("encounter_id", "patient_id", "label", "fold", *learners)
 
-    return union_all(map_concurrently(spark, score_fold, range(FOLDS)))
+    return union_all(map_concurrently(score_fold, range(FOLDS)))
 
 
 def ranked_coefficients(model: Model) -> dict[str, float]:
@@ -82,15 +81,11 @@ def evaluation_report(
     cohort = rows.selectExpr(
         "count(*)", "count(DISTINCT patient_id)", "count_if(label = 1)", "avg(label)"
     )
-    (*counts, base_rate), pooled, by_fold, refitted = map_concurrently(
-        rows.sparkSession,
-        lambda step: step(),
-        [
-            cohort.first,
-            lambda: metrics.ranking_metrics(scored, list(learners)).collect(),
-            lambda: metrics.fold_auc_range(scored, list(learners), "fold").collect(),
-            lambda: Logistic().fit(TrainingSet(rows)),
-        ],
+    (*counts, base_rate), pooled, by_fold, refitted = run_concurrently(
+        cohort.first,
+        lambda: metrics.ranking_metrics(scored, list(learners)).collect(),
+        lambda: metrics.fold_auc_range(scored, list(learners), "fold").collect(),
+        lambda: Logistic().fit(TrainingSet(rows)),
     )
     found: dict[str, dict] = {name: {} for name in learners}
     for row in (*pooled, *by_fold):
@@ -148,7 +143,7 @@ def feature_importance(rows: DataFrame) -> DataFrame:
     spark, training = rows.sparkSession, TrainingSet(rows)
     ranked = []
     if training.has_both_labels:
-        logistic, boosted = _fit_all(spark, [Logistic(), Boosting()], training)
+        logistic, boosted = _fit_all([Logistic(), Boosting()], training)
         coefficients = ranked_coefficients(logistic)
         gains = dict(zip(boosted.features, boosted.trees.featureImportances.toArray().tolist()))
         ranked = [

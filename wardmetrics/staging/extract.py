@@ -2,28 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from copy import copy
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.concurrency import run_concurrently
 from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.sources.code_lists import CodeLists
 from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.layouts import LAYOUTS
-
-
-def latest_end(encounters: DataFrame) -> Column:
-    """Find the latest ``ended_at`` now and return it as a literal, null if there is none."""
-    latest = encounters.agg(F.max("ended_at").cast("string")).first()[0]
-    return F.lit(latest).cast("timestamp_ntz")
+from wardmetrics.staging.period import Period, instant
 
 
 class Extract:
     """Typed access to raw tables named ``raw_patients``, ``raw_encounters`` and so on.
 
-    A table is opened only when an analysis asks for it. The rule lists are the ``code_lists``
-    table beside the raw ones unless others are given.
+    A table is opened only when an analysis asks for it. The few small facts that shape a plan
+    (code lists, period, hot patients) are looked up once and kept. The rule lists are the
+    ``code_lists`` table beside the raw ones unless others are given.
     """
 
     def __init__(
@@ -32,8 +29,8 @@ class Extract:
         self.raw = raw
         self._code_lists = code_lists
         self._replaced: dict[str, DataFrame] = {}
-        self._end: Column | None = None
-        self._hot: dict[str, HotKeys] = {}
+        self._period: Period | None = None
+        self._hot: dict[str, HotKeys | None] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Extract":
@@ -63,26 +60,43 @@ class Extract:
         """The rule lists that go with this extract."""
         return CodeLists(self.raw["code_lists"] if self._code_lists is None else self._code_lists)
 
+    @property
+    def period(self) -> Period:
+        """The time that the extract's encounters cover."""
+        if self._period is None:
+            self._period = Period.of(self.staged("encounters"))
+        return self._period
+
     @property
     def end(self) -> Column:
-        """The last instant that the extract covers: the latest end of any encounter."""
-        if self._end is not None:
-            return self._end
-        return self.staged("encounters").agg(F.max("ended_at")).scalar()
+        """The last instant that the extract covers, as a literal."""
+        return instant(self.period.end)
 
     def hot_patients(self, table: str = "encounters") -> HotKeys:
         """Patients with very many rows in a table, such as the placeholder for the unidentified."""
-        if table not in self._hot:
+        if self._hot.get(table) is None:
             self._hot[table] = HotKeys.find(self.staged(table), "patient_id")
         return self._hot[table]
 
-    def replacing(self, end: Column | None = None, **staged: DataFrame) -> "Extract":
+    def prepare(self, *tables: str, hot_in: Sequence[str] = ("encounters",)) -> None:
+        """Open these tables and look up the small facts side by side. This only saves time."""
+        run_concurrently(
+            lambda: self.code_lists,
+            lambda: self.period,
+            *(partial(self.hot_patients, table) for table in hot_in),
+            *(partial(self.raw.__getitem__, f"raw_{table}") for table in tables),
+        )
+
+    def replacing(
+        self, period: Period | None = None, hot: HotKeys | None = None, **staged: DataFrame
+    ) -> "Extract":
         """This extract with some typed tables swapped, such as revised encounters.
 
-        When the encounters are those of only some patients, pass the ``end`` of the whole.
+        When the encounters are those of only some patients, pass the ``period`` of the whole. Pass
+        the new tables' ``hot`` patients if they are known already.
         """
         other = copy(self)
         other._replaced = self._replaced | staged
-        other._end = end
-        other._hot = {table: hot for table, hot in self._hot.items() if table not in staged}
+        other._period = period
+        other._hot = self._hot | dict.fromkeys(staged, hot)
         return other

@@ -18,8 +18,9 @@ from wardmetrics.readmissions.stays import (
 from wardmetrics.rules import DEFAULT_RULES, Rules
 from wardmetrics.sources.incremental import BatchLog, KeyedTable
 from wardmetrics.sources.scratch import checkpoint
-from wardmetrics.staging.extract import Extract, latest_end
+from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import ENCOUNTERS
+from wardmetrics.staging.period import instant
 from wardmetrics.streaming.jobs import StreamJob
 
 
@@ -74,7 +75,7 @@ class Readmissions(StreamJob):
         self._index_stays.upsert(batch_id, judged)
 
     def _end_after(self, batch_id: int) -> Column:
-        return latest_end(self._ends.read_numbered(self._ends.batches(batch_id - 1, batch_id)))
+        return instant(self._ends.read_numbered([batch_id]).first()[0] if batch_id >= 0 else None)
 
     def _judge(self, batch_id: int, old_end: Column, new_end: Column) -> DataFrame:
         window = self._rules.readmission_window_days
