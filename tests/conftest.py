@@ -6,6 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import write_awkward_extract
+from tests.support import setting
 from wardmetrics.operators import hot_keys
 
 
@@ -41,12 +43,18 @@ def large_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_extract(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
     """Stop Spark from merging small partitions, so that even a few rows span several slices."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Helpers to compare results and to build small extracts. All records in the tests are made up."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -25,6 +26,17 @@ CODE_LISTS = [
 ]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB over the Parquet tables of a folder."""
     connection = duckdb.connect()

@@ -7,7 +7,7 @@ from wardmetrics.measures.yearly import MEASURE_KEY
 from wardmetrics.sources import files
 from wardmetrics.sources.scratch import scratch_folder
 
-_SCHEMA = (
+SCHEMA = (
     "measure_id string, measurement_year int, numerator bigint, denominator bigint, "
     "rate double, rate_unit string"
 )
@@ -33,5 +33,5 @@ def write_measures_csv(measures: DataFrame, path: str) -> None:
 def read_measures_csv(spark: SparkSession, path: str) -> DataFrame:
     """An export read back, with its data lines numbered from 1."""
     # A multi-line read never splits the file, so the ids run on without gaps.
-    rows = spark.read.csv(path, _SCHEMA, header=True, multiLine=True, mode="FAILFAST")
+    rows = spark.read.csv(path, SCHEMA, header=True, multiLine=True, mode="FAILFAST")
     return rows.select((F.monotonically_increasing_id() + 1).alias("line_number"), "*")

@@ -31,6 +31,13 @@ class Layer(TableFolder):
             raise FileNotFoundError(f"{self.path(name)} is missing or was left unfinished")
         return super().__getitem__(name)
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rewrite the table, and its catalog entry if it has one, which remembers the old files."""
+        stored = super().replace(name, rows)
+        if self.spark.catalog.tableExists(self.catalog_name(name)):
+            self.expose_table(name)
+        return stored
+
     def has(self, name: str) -> bool:
         """Whether the table is stored in full."""
         return is_whole(self.spark, self.path(name))

@@ -1,7 +1,7 @@
 """The declared checks of the warehouse, and how to run them."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ class Check:
     name: str
     reads: tuple[str, ...]
     column: str | None
-    find: Callable[..., DataFrame]
+    find: Callable[..., DataFrame] = field(compare=False)
 
     @property
     def relation(self) -> str:
