@@ -60,5 +60,6 @@ def many_slices(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def skewed(many_slices: None, monkeypatch: pytest.MonkeyPatch) -> None:
     """Treat keys with more than a handful of rows as hot, so that the split plans run."""
-    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 20)
+    monkeypatch.setattr(hot_keys, "ALWAYS_HOT_ROWS", 20)
     monkeypatch.setattr(hot_keys, "SALTS", 4)

@@ -28,9 +28,9 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     expected = {
         None: ("empty", None, None),
         "": ("empty", None, None),
-        "﻿\r\n\n": ("empty", None, None),
+        "\N{BOM}\r\n\n": ("empty", None, None),
         HEADER: ("ok", 5, 0),
-        f'﻿\n{HEADER}\r\n\r\n,,,,"a\r\n\r\nb"\r\n,,,,': ("ok", 5, 2),
+        f'\N{BOM}\n{HEADER}\r\n\r\n,,,,"a\r\n\r\nb"\r\n,,,,': ("ok", 5, 2),
         f'{HEADER}\n,,,,"cut off': ("malformed", None, None),
         f"{HEADER}\n,,,,,\n": ("malformed", None, None),
         f"{HEADER}\n \n": ("malformed", None, None),

@@ -76,7 +76,7 @@ def test_a_salted_join_equals_the_plain_one(spark, how, spread_by):
 
 @pytest.mark.usefixtures("many_slices")
 def test_a_salted_join_spreads_the_hot_key(spark, monkeypatch):
-    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 100)
     rows = spark.range(4000).selectExpr("id", "string(id DIV 4000) AS key")
     lookup = spark.range(3).selectExpr("string(id) AS key").hint("merge")
     joined = HotKeys.find(rows, "key").join(rows.hint("merge"), lookup, "key", "inner", "id")

@@ -59,7 +59,7 @@ def test_the_mart_filters_encounters_in_the_scan(spark, tiny_dir, plan_of):
         assert "reasondescription" not in scan
 
 
-def test_delivered_files_are_split_once_and_not_shuffled(spark, tiny_dir, plan_of):
+def test_delivered_files_are_spread_out_and_split_once(spark, tiny_dir, plan_of):
     plan = plan_of(inspect_extract_files(spark, tiny_dir).where("status = 'ok'"))
-    assert "Exchange" not in plan
-    assert plan.count("regexp_extract_all(regexp_replace(content") == 1
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["file_id"]
+    assert plan.count("transform(regexp_extract_all(") == 1

@@ -153,7 +153,7 @@ def test_codes_match_exactly_whatever_the_size_of_the_lists(spark, max_inline):
     matched = lists.matching(rows, "code", CHRONIC_CONDITION)
     assert_same_rows(matched.collect(), [("dm", "diabetes"), ("dm", "kidney's")])
     tagged = by_key(lists.tag(rows, "code", "no such list", "found"), "code", "found")
-    assert list(tagged.values()) == [[]] * 5
+    assert list(tagged.values()) == [None] * 5
 
 
 def test_the_standard_lists_are_usable(spark):

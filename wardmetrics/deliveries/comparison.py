@@ -15,8 +15,14 @@ from wardmetrics.staging.layouts import ENCOUNTERS
 
 def _with_stored(records: DataFrame, raw_encounters: DataFrame, *values: Column | str) -> DataFrame:
     """Add ``stored``: these values of the encounter with the record's id, or null if none has."""
-    stored = raw_encounters.dropDuplicates(["id"]).select("id", F.struct(*values).alias("stored"))
-    return HotKeys.find(records, "id").join(records, stored, "id", "left", "file_id")
+    ids = records.select("id")
+    hot = HotKeys.find(ids.union(raw_encounters.select("id")), "id")
+    stored = (
+        hot.join(raw_encounters, ids.distinct(), "id", "left_semi")
+        .dropDuplicates(["id"])
+        .select("id", F.struct(*values).alias("stored"))
+    )
+    return hot.join(records, stored, "id", "left", "file_id")
 
 
 def file_totals(deliveries: DataFrame, raw_encounters: DataFrame) -> DataFrame:

@@ -1,30 +1,29 @@
 """Validate and read delivered CSV files, each by its own header.
 
 A delivery is a row with a ``file_id``, the ``source_table`` it feeds and the file's ``content``.
-Files are handled where they are scanned, without a shuffle, and a faulty one is rejected whole.
+A faulty file is rejected whole.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.functions import csv_text
+from wardmetrics.operators.frames import fenced
 from wardmetrics.staging.layouts import ENCOUNTERS, PROCEDURES, Field, Layout
 
 DELIVERED_LAYOUTS = (ENCOUNTERS, PROCEDURES)
 OK = "ok"
 
 
-def _place(field: Field) -> Column:
-    """Where a field is in the file's header, counted from 0; null if the header lacks it."""
+def _place(field: Field) -> str:
+    """SQL for where a field is in the file's header, counted from 0; null if the header lacks it."""
     places = (f"nullif(array_position(header, '{name}'), 0)" for name in field.sources)
-    return F.expr(f"int(coalesce({', '.join(places)})) - 1")
+    return f"(int(coalesce({', '.join(places)})) - 1)"
 
 
-def _has_columns_of(layout: Layout) -> Column:
-    found = (_place(field).isNotNull() for field in layout.fields)
-    return reduce(Column.__and__, found, F.col("source_table") == layout.table)
+def _has_columns_of(layout: Layout) -> str:
+    found = " AND ".join(f"{_place(field)} IS NOT NULL" for field in layout.fields)
+    return f"(source_table = '{layout.table}' AND {found})"
 
 
 def parse_files(deliveries: DataFrame) -> DataFrame:
@@ -35,21 +34,21 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     rows = F.transform(csv_text.split_records(content), csv_text.split_fields)
-    split = F.struct(rows.alias("rows"), csv_text.has_odd_quotes(content).alias("is_cut_off"))
     is_ragged = F.exists("records", lambda record: F.size(record) != F.size("header"))
     status = (
         F.when(F.col("header").isNull(), "empty")
-        .when(F.col("is_cut_off") | is_ragged, "malformed")
-        .when(reduce(Column.__or__, map(_has_columns_of, DELIVERED_LAYOUTS)), OK)
+        .when(csv_text.has_odd_quotes(content) | is_ragged, "malformed")
+        .when(F.expr(" OR ".join(map(_has_columns_of, DELIVERED_LAYOUTS))), OK)
         .otherwise("incomplete")
     )
-    # The one-row generator keeps later filters from being pushed down with a copy of the parse.
-    return (
-        deliveries.select("*", F.inline(F.array(split)))
-        .withColumn("header", csv_text.column_names(F.get("rows", 0)))
+    # Parsing text costs far more than moving it, and one compressed block can hold a lot of text.
+    return fenced(
+        deliveries.repartition("file_id")
+        .withColumn("rows", rows)
+        .withColumn("header", csv_text.column_names("get(rows, 0)"))
         .withColumn("records", F.slice("rows", 2, F.array_size("rows")))
         .withColumn("status", status)
-        .drop("content", "rows", "is_cut_off")
+        .drop("content", "rows")
     )
 
 
@@ -82,17 +81,18 @@ def file_records(parsed: DataFrame, layout: Layout) -> DataFrame:
     A column with an older name comes with ``<name>_column``, the name that its file used.
     """
     names_used = {
-        f"{field.source}_column": F.get("header", _place(field))
+        f"{field.source}_column": F.expr(f"header[{_place(field)}]")
         for field in layout.fields
         if field.older_sources
     }
-    located = (
+    places = F.expr(f"array({', '.join(map(_place, layout.fields))})")
+    values = [
+        f"{csv_text.field_value(f'record[places[{index}]]')} AS `{field.source}`"
+        for index, field in enumerate(layout.fields)
+    ]
+    return (
         accepted_files(parsed, layout)
-        .withColumns({field.source: _place(field) for field in layout.fields} | names_used)
+        .withColumns({"places": places, **names_used})
         .withColumn("record", F.explode("records"))
+        .selectExpr("file_id", *values, *names_used)
     )
-    values = [
-        csv_text.field_value(F.get("record", field.source)).alias(field.source)
-        for field in layout.fields
-    ]
-    return located.select("file_id", *values, *names_used)

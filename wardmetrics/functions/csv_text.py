@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
 
@@ -23,7 +23,8 @@ def has_odd_quotes(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The array of records, without their line ends, blank lines or a leading byte order mark."""
-    return F.regexp_extract_all(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:
@@ -32,14 +33,15 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field stands for. An empty field, quoted or not, is null."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+def field_value(field: str) -> str:
+    """SQL for the text that a field stands for. An empty field, quoted or not, is null."""
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                    WHEN startswith({field}, '"') THEN replace({inside}, '""', '"')
+                    ELSE {field} END"""
 
 
-def column_names(header: Column) -> Column:
-    """The lower-case names in an array of header fields."""
-    return F.transform(
-        header, lambda field: F.translate(field_value(field), ascii_uppercase, ascii_lowercase)
-    )
+def column_names(header: str) -> Column:
+    """The lower-case names in an array of header fields, given as SQL."""
+    name = f"translate({field_value('field')}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.expr(f"transform({header}, field -> {name})")

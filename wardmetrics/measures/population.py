@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.frames import named_values, shareable
+from wardmetrics.operators.frames import named_values, fenced
 from wardmetrics.rules import DEFAULT_RULES, DIABETES, HYPERTENSION, Rules
 from wardmetrics.staging.extract import Extract
 
@@ -17,7 +17,7 @@ def active_patients(extract: Extract) -> DataFrame:
     """Each year's patients with an encounter starting in it. Null counts as one patient."""
     encounters = extract.staged("encounters")
     years = encounters.selectExpr("year(started_at) AS measurement_year", "patient_id").distinct()
-    return shareable(years).where("measurement_year IS NOT NULL")
+    return fenced(years).where("measurement_year IS NOT NULL")
 
 
 def _surviving_years(extract: Extract, patients: DataFrame) -> DataFrame:

@@ -44,13 +44,13 @@ def _rate() -> Column:
     return F.when(F.col("measure_id") == ED_UTILIZATION, rate_per_1000()).otherwise(proportion)
 
 
-def _contribute(rows: DataFrame, measure_id: Column, met: Column, counted: bool) -> DataFrame:
-    """Each row adds 1 to the numerator if ``met`` and 1 to the denominator if ``counted``."""
-    return rows.select(
-        measure_id.alias("measure_id"),
+def _contribute(rows: DataFrame, measure_id: str, numerator: str, denominator: str) -> DataFrame:
+    """One contribution per row. The three parts are SQL expressions."""
+    return rows.selectExpr(
+        f"{measure_id} AS measure_id",
         *PATIENT_YEAR,
-        F.when(met, 1).otherwise(0).alias("numerator"),
-        F.lit(int(counted)).alias("denominator"),
+        f"int({numerator}) AS numerator",
+        f"int({denominator}) AS denominator",
     )
 
 
@@ -62,15 +62,15 @@ def _sum_by(contributions: DataFrame, *keys: str) -> DataFrame:
 def readmission_contributions(index_stays: DataFrame) -> DataFrame:
     """Readmitted stays over index stays, by year of discharge."""
     stays = index_stays.withColumn("measurement_year", F.year("discharged_at"))
-    return _contribute(stays, F.lit(READMISSION), F.col(READMITTED), counted=True)
+    return _contribute(stays, f"'{READMISSION}'", numerator=READMITTED, denominator="1")
 
 
 def ed_contributions(extract: Extract) -> DataFrame:
     """Emergency visits over active patients, whether or not they are known or alive."""
     visits = extract.encounters(EMERGENCY).withColumn("measurement_year", F.year("started_at"))
-    measure_id = F.lit(ED_UTILIZATION)
-    return _contribute(visits, measure_id, F.lit(True), counted=False).unionByName(
-        _contribute(active_patients(extract), measure_id, F.lit(False), counted=True)
+    measure_id = f"'{ED_UTILIZATION}'"
+    return _contribute(visits, measure_id, numerator="1", denominator="0").unionByName(
+        _contribute(active_patients(extract), measure_id, numerator="0", denominator="1")
     )
 
 
@@ -118,9 +118,9 @@ def control_contributions(
     judged = (
         _with_readings(extract, onsets, rules, *groups)
         .select(*PATIENT_YEAR, named_values(tests, "measure_id", "met"))
-        .where(F.col("met").isNotNull())
+        .where("met IS NOT NULL")
     )
-    return _contribute(judged, F.col("measure_id"), F.col("met"), counted=True)
+    return _contribute(judged, "measure_id", numerator="met", denominator="1")
 
 
 def all_contributions(

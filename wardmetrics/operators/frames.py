@@ -24,19 +24,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def shareable(rows: DataFrame) -> DataFrame:
+def fenced(rows: DataFrame) -> DataFrame:
     """The same rows, behind a one-row generator that later filters cannot be pushed through.
 
-    Spark computes a shuffle once for all parts of a query that plan it identically. Pushing a
-    different filter into each part would make it compute the rows once per part.
+    A pushed filter takes along its own copy of every expression that it tests. It also makes two
+    uses of the same rows differ, so that Spark no longer shares their shuffle.
     """
-    return rows.selectExpr(f"stack(1, {', '.join(rows.columns)}) AS ({', '.join(rows.columns)})")
+    names = ", ".join(f"`{name}`" for name in rows.columns)
+    return rows.selectExpr(f"stack(1, {names}) AS ({names})")
 
 
 def named_values(values: Mapping[str, Column], name: str, value: str) -> Column:
     """Generator: one row per entry, with its key in column ``name`` and its value in ``value``."""
-    entries = (F.struct(F.lit(key).alias(name), each.alias(value)) for key, each in values.items())
-    return F.inline(F.array(*entries))
+    cells = (cell for key, column in values.items() for cell in (F.lit(key), column))
+    return F.stack(F.lit(len(values)), *cells).alias(name, value)
 
 
 def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:

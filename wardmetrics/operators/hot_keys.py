@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 BUCKETS = 16_384
 
-# One task sorts this many rows in well under a second, so splitting fewer would not pay.
-HOT_KEY_ROWS = 100_000
+# Splitting a key costs a few extra stages. That never pays below MIN_HOT_ROWS, always pays above
+# ALWAYS_HOT_ROWS, and in between pays if the key has more than HOT_SHARE of the table.
+MIN_HOT_ROWS = 100_000
+ALWAYS_HOT_ROWS = 1_000_000
+HOT_SHARE = 0.1
 
 # How many parts a join cuts the hot rows into. As a share of BUCKETS, this is also how much the
 # copies of lookup rows add to the lookup.
@@ -36,8 +39,11 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count all rows and mark the buckets that stand far above an even share."""
-        large = rows.groupBy(_bucket(key)).count().where(f"count > {HOT_KEY_ROWS}").collect()
-        limit = HOT_KEY_ROWS + 2 * sum(load for _, load in large) / BUCKETS
+        large = rows.groupBy(_bucket(key)).count().where(f"count > {MIN_HOT_ROWS}").collect()
+        if not large:
+            return cls()
+        total = rows.count()
+        limit = min(ALWAYS_HOT_ROWS, HOT_SHARE * total) + 2 * total / BUCKETS
         return cls(Counter({bucket: load for bucket, load in large if load > limit}))
 
     def __bool__(self) -> bool:

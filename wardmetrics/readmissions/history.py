@@ -70,10 +70,12 @@ def condition_changes(onsets: DataFrame) -> DataFrame:
 
     Each group has one bit, and starts at most once per patient, so a sum carries all of them.
     """
-    group = F.col("condition_group")
-    bit = F.coalesce(*(F.when(group == name, 1 << i) for i, name in enumerate(CONDITION_GROUPS)))
-    onset = F.col("first_onset_date").cast("timestamp_ntz")
-    return onsets.select("patient_id", onset.alias(AT), bit.alias(_CONDITION_BITS))
+    bits = " ".join(f"WHEN '{group}' THEN {1 << i}" for i, group in enumerate(CONDITION_GROUPS))
+    return onsets.selectExpr(
+        "patient_id",
+        f"CAST(first_onset_date AS TIMESTAMP_NTZ) AS {AT}",
+        f"CASE condition_group {bits} END AS {_CONDITION_BITS}",
+    )
 
 
 def with_history(stays: DataFrame, hot: HotKeys, *changes: DataFrame) -> DataFrame:
@@ -87,6 +89,5 @@ def with_history(stays: DataFrame, hot: HotKeys, *changes: DataFrame) -> DataFra
     )
     if _CONDITION_BITS not in names:
         return counted
-    bits = F.col(_CONDITION_BITS)
-    flags = {flag: bits.bitwiseAND(1 << i) != 0 for i, flag in enumerate(CONDITION_FLAGS)}
-    return counted.withColumns(flags).drop(_CONDITION_BITS)
+    flags = [f"getbit({_CONDITION_BITS}, {i}) = 1 AS {f}" for i, f in enumerate(CONDITION_FLAGS)]
+    return counted.selectExpr("*", *flags).drop(_CONDITION_BITS)

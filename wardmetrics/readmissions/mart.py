@@ -49,7 +49,7 @@ def discharge_year() -> Column:
 
 def left_alive() -> Column:
     """Whether the patient outlived the day of discharge."""
-    return F.col("death_date").isNull() | (F.col("death_date") > F.to_date("discharged_at"))
+    return F.expr("death_date IS NULL OR death_date > date(discharged_at)")
 
 
 def is_followed_up(extract_end: Column, window_days: int) -> Column:

@@ -15,7 +15,7 @@ NEXT_ADMISSION = "next_unplanned_admitted_at"
 
 def is_unplanned_acute() -> Column:
     """Whether a classified stay can be an index stay or a readmission."""
-    return ~F.col("is_planned") & F.col("is_acute")
+    return F.expr("is_acute AND NOT is_planned")
 
 
 def within_window(admitted_at: Column, window_days: int) -> Column:
@@ -52,10 +52,10 @@ def classify(
     return (
         code_lists.tag(stays, "encounter_description", PLANNED_ADMISSION, "planned_types")
         .join(planned_encounters.withColumn("by_procedure", F.lit(True)), "encounter_id", "left")
-        .select(
+        .selectExpr(
             *stays.columns,
-            ((F.size("planned_types") > 0) | F.col("by_procedure").isNotNull()).alias("is_planned"),
-            (F.col("length_of_stay_days") <= rules.acute_limit_days).alias("is_acute"),
+            "planned_types IS NOT NULL OR by_procedure IS NOT NULL AS is_planned",
+            f"length_of_stay_days <= {rules.acute_limit_days} AS is_acute",
         )
     )
 

@@ -24,6 +24,9 @@ ADMISSION_FEATURES = tuple(name for name in FEATURES if name != "length_of_stay_
 
 LABEL = f"int({READMITTED}) AS label"
 
+# A fit makes hundreds of short passes, in which smaller tasks cost more to start than they save.
+MIN_ROWS_PER_TASK = 50_000
+
 
 def risk_features(mart: DataFrame, *extra: str) -> DataFrame:
     """Each mart row's ids, its features as doubles and the ``extra`` expressions. No imputing."""
@@ -62,7 +65,7 @@ class TrainingSet:
         ``stays`` gives the same loss as the full rows, and each pass of a fit reads much less.
         """
         counted = self._rows.groupBy(*self.features, "label").agg(F.count("*").alias("stays"))
-        return checkpoint(counted)
+        return checkpoint(counted).coalesce(self.size // MIN_ROWS_PER_TASK + 1)
 
     def class_weight(self) -> Column:
         """The weight of a row, such that each label present carries half of the rows' number."""

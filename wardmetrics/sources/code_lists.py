@@ -4,6 +4,8 @@ They travel as one table of ``list_name``, ``code``, ``category`` and an optiona
 Codes are text and match exactly, so case, spaces and leading zeros matter.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ class CodeLists:
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> None:
-        self._entries = entries.select("list_name", "code", "category")
+        self._entries = entries.select("list_name", "code", "category").dropna()
         head = self._entries.take(max_inline + 1)
         self._inline = sorted(set(head)) if len(head) <= max_inline else None
 
@@ -78,30 +80,23 @@ class CodeLists:
 
     def matching(self, rows: DataFrame, column: str, list_name: str) -> DataFrame:
         """The rows whose ``column`` is on the list, once for each ``category`` that lists it."""
-        if self._inline is not None:
-            codes = {code for name, code, _ in self._inline if name == list_name}
-            rows = rows.where(F.col(column).isin(sorted(codes)))
         tagged = self.tag(rows, column, list_name, "category")
         return tagged.withColumn("category", F.explode("category"))
 
     def tag(self, rows: DataFrame, column: str, list_name: str, output: str) -> DataFrame:
-        """Add the array of distinct categories that list ``column``; it is empty if none does."""
-        none = F.array().cast("array<string>")
+        """Add the array of distinct categories that list ``column``; it is null if none does."""
         if self._inline is None:
             listed = (
                 self._entries.where(F.col("list_name") == list_name)
                 .groupBy(F.col("code").alias(column))
                 .agg(F.collect_set("category").alias(output))
             )
-            tagged = rows.join(listed, column, "left")
-            return tagged.select(*rows.columns, F.coalesce(output, none).alias(output))
+            return rows.join(listed, column, "left").select(*rows.columns, output)
 
-        codes_by_category: dict[str, list[str]] = {}
+        categories: dict[str, list[str]] = {}
         for name, code, category in self._inline:
             if name == list_name:
-                codes_by_category.setdefault(category, []).append(code)
-        found = [
-            F.when(F.col(column).isin(codes), F.array(F.lit(category))).otherwise(none)
-            for category, codes in codes_by_category.items()
-        ]
-        return rows.withColumn(output, F.concat(none, *found))
+                categories.setdefault(code, []).append(category)
+        lookup = F.from_json(F.lit(json.dumps(categories)), "map<string, array<string>>")
+        value = F.col(column)
+        return rows.withColumn(output, F.when(value.isin(list(categories)), lookup[value]))

@@ -129,7 +129,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
     """Check every header and field count against ``columns``, and return the data records."""
     fields, is_header = F.col("fields"), F.col("is_header")
-    wrong_header = is_header & (column_names(fields) != F.lit(columns))
+    wrong_header = is_header & (column_names("fields") != F.lit(columns))
     data_record = (
         F.when(wrong_header, F.raise_error("The files of one CSV export have different headers"))
         .when(F.size(fields) != len(columns), F.raise_error("Wrong number of fields in CSV record"))
@@ -138,5 +138,6 @@ def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
     return (
         records.select(is_header, split_fields(F.col("text")).alias("fields"))
         .select(F.explode(data_record).alias("fields"))
-        .select([field_value(fields[place]).alias(name) for place, name in enumerate(columns)])
+        .selectExpr([field_value(f"fields[{place}]") for place in range(len(columns))])
+        .toDF(*columns)
     )

@@ -62,10 +62,11 @@ class FileLoader(StreamJob):
         )
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return parse_files(arrivals).writeStream.foreachBatch(self._store)
+        return arrivals.writeStream.foreachBatch(self._store)
 
-    def _store(self, parsed: DataFrame, batch_id: int) -> None:
-        parsed.persist()
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark does not merge the small partitions of cached rows, and each would become a file.
+        parsed = parse_files(batch).coalesce(self.spark.sparkContext.defaultParallelism).persist()
         try:
             for name, rows in _outputs(parsed).items():
                 self._logs[name].append(batch_id, rows)

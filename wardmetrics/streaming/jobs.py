@@ -67,21 +67,19 @@ class StreamJob(ABC):
 
 
 def upserting(
-    updates: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame] | None = None
+    updates: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """A sink that upserts each batch of updated aggregates, or the ``changes`` made from it."""
+    """A sink that upserts the ``changes`` made from each batch of updated aggregates."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if table.version == batch_id:
             # The batch was stored just before a stop. Spark commits state only if it is consumed.
             batch.write.format("noop").mode("append").save()
-        elif changes is None:
-            table.upsert(batch_id, batch)
-        else:
-            batch.persist()
-            try:
-                table.upsert(batch_id, changes(batch))
-            finally:
-                batch.unpersist()
+            return
+        batch.persist()
+        try:
+            table.upsert(batch_id, changes(batch))
+        finally:
+            batch.unpersist()
 
     return updates.writeStream.outputMode("update").foreachBatch(write)

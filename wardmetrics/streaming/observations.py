@@ -67,12 +67,15 @@ class _Register(StreamJob):
 
 
 class Hba1cRegister(_Register):
-    """Keeps each patient's latest readable HbA1c of each year."""
+    """Keeps each patient's latest readable HbA1c of each year. The register is its only state."""
 
     values = ("a1c",)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return upserting(latest_hba1c(Extract({"raw_observations": arrivals})), self._register)
+        return arrivals.writeStream.foreachBatch(self._take_in)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        self._register.upsert(batch_id, latest_hba1c(Extract({"raw_observations": batch})))
 
 
 class BloodPressureRegister(_Register):
