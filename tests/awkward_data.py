@@ -17,6 +17,8 @@ from wardmetrics.rules import DIASTOLIC, HBA1C, SYSTOLIC
 _FIRST_DAY = datetime(2017, 11, 5, 2, 30)
 _PATIENTS = [f"p{number}" for number in range(24)]
 _PATIENT_REFERENCES = [*_PATIENTS, *["p0"] * 13, None, "", "stranger"]
+_CLASSES = [*["inpatient"] * 6, "emergency", "emergency", "Inpatient", None]
+_CONDITION_CODES = ["dm", "htn", "lung", "dm "]
 
 
 class _Dice(random.Random):
@@ -41,14 +43,15 @@ class _Dice(random.Random):
         return self.choice(_PATIENT_REFERENCES)
 
     def link(self) -> dict:
-        return {"patient": self.who(), "encounter": self.choice([None, *[f"e{self.randrange(950)}"] * 9])}
+        encounter = None if self.random() < 0.1 else f"e{self.randrange(950)}"
+        return {"patient": self.who(), "encounter": encounter}
 
     def encounter(self, number: int, steps: int = 240) -> dict:
         return stay(
             f"e{number}",
             self.who(),
             *self.span(steps),
-            encounterclass=self.choice([*["inpatient"] * 6, "emergency", "emergency", "Inpatient", None]),
+            encounterclass=self.choice(_CLASSES),
             description=self.choice([*["Admitted"] * 6, "Booked", "booked", None]),
             organization=self.choice(["m1", "m2", "elsewhere", None]),
             provider=self.choice(["m1", "m3"]),
@@ -86,7 +89,7 @@ def write_awkward_extract(folder: Path, seed: int = 1) -> None:
         encounters=with_copies([dice.encounter(number) for number in range(900)]),
         conditions=with_copies(
             [
-                {**dice.link(), "start": dice.day(), "code": dice.choice(["dm", "htn", "lung", "dm "])}
+                {**dice.link(), "start": dice.day(), "code": dice.choice(_CONDITION_CODES)}
                 for _ in range(120)
             ]
         ),

@@ -26,7 +26,8 @@ def defined_in(*modules):
 
 
 @pytest.mark.parametrize(
-    "query", defined_in(staging, deliveries, readmissions, measures, quality, risk, revisions, plans)
+    "query",
+    defined_in(staging, deliveries, readmissions, measures, quality, risk, revisions, plans),
 )
 def test_on_the_sample_extract(spark, data_dir, query):
     assert_matches_definition(query(spark, data_dir), query.__name__, data_dir)

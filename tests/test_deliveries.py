@@ -49,7 +49,8 @@ def test_fields_follow_their_own_header_and_keep_their_text(spark):
     files = deliver(
         spark,
         "procedures",
-        f'code,"Description",x,CODE,encounter,patient,date\r\n 07 ,"{long_note}",,no,"",\\,{TIME}\r\n',
+        'code,"Description",x,CODE,encounter,patient,date\r\n'
+        f' 07 ,"{long_note}",,no,"",\\,{TIME}\r\n',
     )
     (record,) = reading.file_records(reading.parse_files(files), PROCEDURES).collect()
     assert record == (0, "\\", None, TIME, " 07 ", long_note.replace('""', '"'), "date")

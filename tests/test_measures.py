@@ -25,7 +25,9 @@ def cohort(spark, people, codes, observations=()):
         encounters=[visit(p["id"], p["id"], SPRING) for p in people]
         + [visit("last", None, "2021-12-31T23:59:59Z")],
         conditions=[
-            {"patient": p["id"], "code": code, "start": "2020-12-31"} for p in people for code in codes
+            {"patient": person["id"], "code": code, "start": "2020-12-31"}
+            for person in people
+            for code in codes
         ],
         observations=observations,
     )
@@ -127,8 +129,10 @@ def assert_close_in_rank(values, estimates, fractions):
 
 
 def test_reading_percentiles_are_close_in_rank(spark, large_dir):
-    groups = run_sql(definition("stage_observations"), large_dir).filter("value_numeric IS NOT NULL")
-    exact = {row[:2]: row[2] for row in groups.aggregate("loinc_code, units, list(value_numeric)").fetchall()}
+    sql = f"""
+        SELECT loinc_code, units, list(value_numeric) FROM ({definition("stage_observations")})
+        WHERE value_numeric IS NOT NULL GROUP BY ALL"""
+    exact = {row[:2]: row[2] for row in run_sql(sql, large_dir).fetchall()}
     for code, units, *found in queries.approx_reading_percentiles(spark, large_dir).collect():
         values = exact.pop((code, units))
         assert found[:3] == [len(values), min(values), max(values)]

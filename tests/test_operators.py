@@ -40,9 +40,9 @@ def test_timeline_totals_equal_brute_force(spark, look_ahead, split_hot_keys):
         values = [value for t, value in placed if (t >= at if look_ahead else t <= at)]
         return (sum(values), min(values)) if values else (None, None)
 
-    found = Timeline(["key"], hot, look_ahead).totals(
-        probes, F.col("at"), events.withColumn("low", F.col("total")), {"total": F.sum, "low": F.min}
-    )
+    totals = {"total": F.sum, "low": F.min}
+    events = events.withColumn("low", F.col("total"))
+    found = Timeline(["key"], hot, look_ahead).totals(probes, F.col("at"), events, totals)
     assert_same_rows(found.collect(), [(*probe, *seen_by(*probe[1:])) for probe in asked])
 
 
@@ -54,7 +54,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, at):
         rows, F.col("at"), F.col("at"), {"so_far": F.lit(1)}, {"so_far": F.sum}
     )
     assert largest_partition_share(counted) < 0.25
-    assert by_key(counted, "id", "so_far") == {n: n + 1 if at == "id" else 4000 for n in range(4000)}
+    expected = {n: n + 1 if at == "id" else 4000 for n in range(4000)}
+    assert by_key(counted, "id", "so_far") == expected
 
 
 @pytest.mark.usefixtures("skewed")

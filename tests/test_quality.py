@@ -49,7 +49,8 @@ def test_a_flag_needs_an_admission_inside_the_window(spark):
     stays = literal_table(
         spark,
         [(name, "2020-01-01T00:00:00", time) for name, time in next_admissions.items()],
-        "encounter_id string, discharged_at timestamp_ntz, next_unplanned_admitted_at timestamp_ntz",
+        "encounter_id string, discharged_at timestamp_ntz, "
+        "next_unplanned_admitted_at timestamp_ntz",
     )
     flags = [(name, name != "unflagged") for name in next_admissions]
     mart = literal_table(spark, flags, "encounter_id string, readmitted_30d boolean")

@@ -33,7 +33,13 @@ def scans_of(plan, table):
 
 @pytest.mark.parametrize(
     "analysis",
-    [readmission_mart, quality_measures, measures_by_demographics, readmission_pairs, stay_episodes],
+    [
+        readmission_mart,
+        quality_measures,
+        measures_by_demographics,
+        readmission_pairs,
+        stay_episodes,
+    ],
 )
 def test_nothing_is_broadcast_paired_up_or_run_in_python_or_one_task(
     spark, tiny_dir, plan_of, analysis

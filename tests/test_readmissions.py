@@ -23,7 +23,8 @@ EXTRACT_END = visit("last", "nobody", at(1000))
 
 def extract_of(spark, encounters, **others):
     people = [patient(name) for name in {row["patient"] for row in encounters} if name]
-    return make_extract(spark, **{"patients": people, **others}, encounters=[*encounters, EXTRACT_END])
+    others.setdefault("patients", people)
+    return make_extract(spark, encounters=[*encounters, EXTRACT_END], **others)
 
 
 def test_length_counts_clock_hours_and_decides_acuteness(spark):

@@ -1,7 +1,6 @@
 """Revisions give the same tables however they arrive."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, by_key, make_extract, patient, stay, visit
 from wardmetrics import Extract
@@ -11,10 +10,8 @@ from wardmetrics.revisions.mart import MartStore
 
 def revisions_of(spark, number, *encounters, voided=False):
     raw = make_extract(spark, encounters=encounters).raw["raw_encounters"]
-    revised_at = F.lit("2024-01-01").cast("timestamp_ntz")
-    return raw.withColumns(
-        {"revision_id": F.lit(number).cast("long"), "revised_at": revised_at, "voided": F.lit(voided)}
-    )
+    revised_at = "TIMESTAMP_NTZ '2024-01-01' AS revised_at"
+    return raw.selectExpr("*", f"{number}L AS revision_id", revised_at, f"{voided} AS voided")
 
 
 def test_batches_may_come_in_reverse_and_twice(spark, awkward_dir, tmp_path):

@@ -57,7 +57,7 @@ def stays(spark, large_dir):
 def all_stays(data_dir):
     """Index stays and recent discharges with their features, worked out in SQL."""
     history = ("prior_visit_counts", "active_medication_count", "comorbidity_flags")
-    joins = " ".join(f"JOIN ({definition(name)}) USING (encounter_id, patient_id)" for name in history)
+    joins = " ".join(f"NATURAL JOIN ({definition(name)})" for name in history)
     sql = f"""SELECT *, gender = 'F' AS is_female, readmitted_30d::INTEGER AS label
               FROM ({definition("stay_outcomes")}) {joins}"""
     rows = run_sql(sql, data_dir).df().dropna(subset=list(FEATURES))
@@ -145,7 +145,7 @@ def test_recent_discharges_are_scored_by_the_index_stays(spark, data_dir, all_st
 
 def test_the_backtest_learns_only_from_settled_outcomes(spark, data_dir, all_stays):
     index = all_stays[all_stays.outcome == "index_stay"]
-    ((year,),) = run_sql(definition("measurement_years"), data_dir).max("measurement_year").fetchall()
+    (year,) = max(run_sql(definition("measurement_years"), data_dir).fetchall())
     settled = index[(index.discharged_at + pd.Timedelta(days=30)).dt.year < year]
     _, score = exact_logistic(settled, ADMISSION_FEATURES)
     tested = index[index.discharge_year == year]
@@ -157,7 +157,8 @@ def test_expected_readmissions_follow_the_unweighted_model(spark, data_dir, all_
     _, score = exact_logistic(index, balanced=False)
     expected = index.assign(p=score(index)).groupby(index.organization_id.fillna("")).p.sum()
     found = queries.risk_adjusted_readmission(spark, data_dir).fillna("").toPandas()
-    assert dict(zip(found.organization_id, found.expected)) == pytest.approx(dict(expected), rel=1e-3)
+    by_organization = dict(zip(found.organization_id, found.expected))
+    assert by_organization == pytest.approx(dict(expected), rel=1e-3)
     assert found.expected.sum() == pytest.approx(found.observed.sum(), rel=1e-3)
 
 
@@ -173,7 +174,11 @@ def test_expected_readmissions_follow_the_unweighted_model(spark, data_dir, all_
 def test_folds_are_balanced_and_independent_of_row_order(spark, monkeypatch, sizes):
     monkeypatch.setattr(folds, "PATIENTS_PER_PILE", 1000)
     rows = pd.DataFrame(
-        [(f"{p}/{n}", str(p), int(n < hits)) for p, (size, hits) in enumerate(sizes) for n in range(size)],
+        [
+            (f"{who}/{n}", str(who), int(n < readmissions))
+            for who, (size, readmissions) in enumerate(sizes)
+            for n in range(size)
+        ],
         columns=["encounter_id", "patient_id", "label"],
     )
     found = folds.assign_folds(spark.createDataFrame(rows)).toPandas()
@@ -199,8 +204,10 @@ def test_metrics_of_a_small_case_and_of_undefined_ones(spark):
 @pytest.mark.usefixtures("many_slices")
 def test_metrics_across_slices_with_heavy_ties_and_outliers(spark):
     dice = random.Random(2)
-    scores = [dice.choice([2.0, dice.gauss(0, 1), -1e300, dice.random() / 1e9]) for _ in range(3001)]
-    rows = [(f"{n:04}", int(dice.random() < (0.6 if s > 0 else 0.2)), s) for n, s in enumerate(scores)]
+    rows = []
+    for number in range(3001):
+        score = dice.choice([2.0, dice.gauss(0, 1), -1e300, dice.random() / 1e9])
+        rows.append((f"{number:04}", int(dice.random() < (0.6 if score > 0 else 0.2)), score))
     scored = literal_table(spark, rows, SCORED)
     _, labels, scores = map(np.array, zip(*sorted(rows, key=lambda row: (-row[2], row[0]))))
 

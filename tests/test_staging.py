@@ -52,7 +52,10 @@ def test_unreadable_results_become_null_and_stay(spark):
     ],
 )
 def test_an_unreadable_value_fails_the_job(spark, table, row, ansi):
-    with setting(spark, "spark.sql.ansi.enabled", ansi), pytest.raises(Exception, match="Unreadable"):
+    with (
+        setting(spark, "spark.sql.ansi.enabled", ansi),
+        pytest.raises(Exception, match="Unreadable"),
+    ):
         make_extract(spark, **{table: [row]}).staged(table).collect()
 
 

@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.deliveries import comparison, intake, reading
-from wardmetrics.sources.scratch import scratch_folder
 from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.layouts import ENCOUNTERS
 
 
-def _review_folder(spark: SparkSession) -> TableFolder:
-    return TableFolder(spark, scratch_folder(spark, "review"))
-
-
 def inspect_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's status and size, to know before loading it."""
     return reading.file_statuses(reading.parse_files(TableFolder(spark, data_dir)["extract_files"]))
@@ -20,7 +15,7 @@ def inspect_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound encounter files as one all-text table, in export column order."""
     deliveries = TableFolder(spark, data_dir)["extract_files"]
-    records = intake.receive(deliveries, ENCOUNTERS, _review_folder(spark))
+    records = intake.receive(deliveries, ENCOUNTERS, TableFolder.temporary(spark, "review"))
     leading = ["file_id", "id", "start", "stop"]
     return records.select(*leading, *(name for name in records.columns if name not in leading))
 
@@ -28,7 +23,7 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_procedure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed procedures from all sound procedure files, whichever export version wrote them."""
     deliveries = TableFolder(spark, data_dir)["extract_files"]
-    return intake.stage_procedure_files(deliveries, _review_folder(spark))
+    return intake.stage_procedure_files(deliveries, TableFolder.temporary(spark, "review"))
 
 
 def find_typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:

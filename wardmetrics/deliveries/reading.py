@@ -16,7 +16,7 @@ OK = "ok"
 
 
 def _place(field: Field) -> str:
-    """SQL for where a field is in the file's header, counted from 0; null if the header lacks it."""
+    """SQL for a field's place in the file's header, counted from 0; null if it is not there."""
     places = (f"nullif(array_position(header, '{name}'), 0)" for name in field.sources)
     return f"(int(coalesce({', '.join(places)})) - 1)"
 

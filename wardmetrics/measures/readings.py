@@ -41,7 +41,8 @@ def _latest_per_year(readings: DataFrame, *groups: str) -> DataFrame:
         values = ["observed_at", *READING_VALUES[group]]
         is_complete = " AND ".join(f"{name} IS NOT NULL" for name in values)
         latest.append(F.max(F.when(F.expr(is_complete), F.struct(*values))).alias(group))
-    return readings.groupBy("patient_id", F.year("observed_at").alias("measurement_year")).agg(*latest)
+    year = F.year("observed_at").alias("measurement_year")
+    return readings.groupBy("patient_id", year).agg(*latest)
 
 
 def _latest_of(readings: DataFrame, group: str) -> DataFrame:

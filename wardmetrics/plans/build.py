@@ -19,7 +19,7 @@ from wardmetrics.plans.warehouse import (
     JobFailedError,
     Warehouse,
 )
-from wardmetrics.quality.checks import COLUMN_CHECKS, Check, count_failures, mart_rules
+from wardmetrics.quality.checks import Check, checks_over, count_failures
 from wardmetrics.readmissions.history import chronic_onsets
 from wardmetrics.readmissions.mart import assemble_mart
 from wardmetrics.readmissions.stays import inpatient_stays
@@ -45,8 +45,10 @@ class Table:
     @classmethod
     def built_from(cls, name: str, layer: str, *inputs: "Table | str") -> "Table":
         """A table that reads these tables and staging views."""
-        groups = ({each} if isinstance(each, str) else {each.name, *each.upstream} for each in inputs)
-        return cls(name, layer, frozenset().union(*groups))
+        upstream: set[str] = set()
+        for source in inputs:
+            upstream |= {source} if isinstance(source, str) else {source.name, *source.upstream}
+        return cls(name, layer, frozenset(upstream))
 
 
 ONSETS = Table.built_from("chronic_onsets", INTERMEDIATE, "stage_conditions")
@@ -58,6 +60,7 @@ MEASURES = Table.built_from("quality_measures", MARTS, READMISSIONS, "stage_obse
 
 # The tables of one step do not depend on each other.
 BUILD_STEPS = ((ONSETS, STAYS), (READMISSIONS,), (MEASURES,))
+BUILT_TABLES = tuple(table for step in BUILD_STEPS for table in step)
 
 
 def publish_code_lists(code_lists: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -78,8 +81,7 @@ def require_passed(failures: Mapping[Check, int]) -> None:
 
 def check_marts(relations: Mapping[str, DataFrame], rules: Rules) -> None:
     """Run every check that needs only these relations, and fail unless all pass."""
-    checks = [c for c in (*COLUMN_CHECKS, *mart_rules(rules)) if relations.keys() >= {*c.reads}]
-    require_passed(count_failures(checks, relations))
+    require_passed(count_failures(checks_over(relations, rules), relations))
 
 
 class Build:
@@ -128,6 +130,7 @@ class Build:
 
     def summary(self) -> DataFrame:
         """Each relation's layer, kind, status, check counts and rows, counted by reading it."""
+        blocking = {table.name: len(self._blocking(table)) for table in BUILT_TABLES}
         described = [
             (
                 layer,
@@ -135,13 +138,13 @@ class Build:
                 "view" if layer == STAGING else "table",
                 "built" if name in self._published else "skipped",
                 sum(check.relation == name for check in self._failed()),
+                blocking.get(name, 0),
             )
             for name, layer in self._layers.items()
         ]
-        blocking = {table.name: len(self._blocking(table)) for step in BUILD_STEPS for table in step}
         relations = literal_table(
             self._warehouse.spark,
-            [(*row, blocking.get(row[1], 0)) for row in described],
+            described,
             "layer string, relation string, kind string, status string, "
             "failed_checks bigint, blocking_checks bigint",
         )
@@ -175,11 +178,7 @@ class Build:
         return summarize(counted, extract, rules)
 
     def _run_due_checks(self) -> None:
-        due = [
-            check
-            for check in (*COLUMN_CHECKS, *mart_rules(self._rules))
-            if check not in self.failures and self._published.keys() >= {*check.reads}
-        ]
+        due = [c for c in checks_over(self._published, self._rules) if c not in self.failures]
         for check, count in count_failures(due, self._published).items():
             self.failures[check] = count
             if count:

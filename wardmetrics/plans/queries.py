@@ -1,4 +1,4 @@
-"""Warehouse jobs over the raw tables in ``data_dir``, each into a temporary warehouse."""
+"""Warehouse jobs over the raw tables in ``data_dir``, each writing to scratch storage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,11 @@ def readmission_mart(
 ) -> DataFrame:
     """Store and check the mart: each index stay, its history and its readmission flag."""
     rules = Rules(readmission_window_days=window_days)
-    extract, warehouse = Extract.read(spark, data_dir), Warehouse.temporary(spark)
+    extract, tables = Extract.read(spark, data_dir), TableFolder.temporary(spark, "marts")
     extract.prepare("patients", "procedures", "conditions", hot_in=("encounters", "medications"))
-    stays = warehouse[INTERMEDIATE].replace(build.STAYS.name, inpatient_stays(extract, rules))
+    stays = tables.replace(build.STAYS.name, inpatient_stays(extract, rules))
     rows = mart.assemble_mart(stays, chronic_onsets(extract), extract, rules)
-    stored = warehouse[MARTS].replace(build.READMISSIONS.name, rows)
+    stored = tables.replace(build.READMISSIONS.name, rows)
     build.check_marts({build.STAYS.name: stays, build.READMISSIONS.name: stored}, rules)
     return stored
 
@@ -34,7 +34,7 @@ def readmission_mart(
 def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the mart of all five measures for every complete year."""
     rows = yearly.quality_measures(Extract.read(spark, data_dir))
-    stored = Warehouse.temporary(spark)[MARTS].replace(build.MEASURES.name, rows)
+    stored = TableFolder.temporary(spark, "marts").replace(build.MEASURES.name, rows)
     build.check_marts({build.MEASURES.name: stored}, DEFAULT_RULES)
     return stored
 

@@ -33,8 +33,9 @@ def compare_with_source(csv_dir: str, warehouse: Warehouse) -> DataFrame:
         name = f"'{table}' AS check_name"
         in_files, in_staging = ["count(*) AS csv_rows"], ["count(*) AS staging_rows"]
         if table == _CLAIM_TABLE:
-            in_files.append(f"coalesce(sum({EXACT_AMOUNT.or_null(_CLAIM)}), 0) AS csv_total")
-            in_staging.append(f"coalesce(sum(CAST({_CLAIM} AS {MONEY_TYPE})), 0) AS warehouse_total")
+            written, typed = EXACT_AMOUNT.or_null(_CLAIM), f"CAST({_CLAIM} AS {MONEY_TYPE})"
+            in_files.append(f"coalesce(sum({written}), 0) AS csv_total")
+            in_staging.append(f"coalesce(sum({typed}), 0) AS warehouse_total")
         return union_all(
             [
                 exports.read(table).selectExpr(name, *in_files),
@@ -44,9 +45,8 @@ def compare_with_source(csv_dir: str, warehouse: Warehouse) -> DataFrame:
         )
 
     figures = union_all(map_concurrently(measure, RECONCILED_TABLES))
-    side_by_side = checkpoint(
-        figures.groupBy("check_name").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
-    )
+    each_figure = [F.max(name).alias(name) for name in figures.columns if name != "check_name"]
+    side_by_side = checkpoint(figures.groupBy("check_name").agg(*each_figure))
     counts = side_by_side.select("check_name", "csv_rows", "raw_rows", "staging_rows")
     difference = F.abs(F.col("csv_total") - F.col("warehouse_total"))
     total = side_by_side.where(F.col("check_name") == _CLAIM_TABLE).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.frames import literal_table, row_counts, union_all
-from wardmetrics.plans.build import BUILD_STEPS, READMISSIONS, Build, require_passed
+from wardmetrics.plans.build import BUILT_TABLES, READMISSIONS, Build, require_passed
 from wardmetrics.plans.load import EXTRACT_TABLES, load_extract
 from wardmetrics.plans.model import MODEL_REPORT, publish_risk_report
 from wardmetrics.plans.reconcile import RECONCILIATION_REPORT, reconcile_extract
@@ -60,7 +60,7 @@ class Refresh:
         store = self.warehouse
         tables = {
             "load": {f"raw_{name}": store[RAW][f"raw_{name}"] for name in EXTRACT_TABLES},
-            "build": {t.name: store[t.layer][t.name] for step in BUILD_STEPS for t in step},
+            "build": {table.name: store[table.layer][table.name] for table in BUILT_TABLES},
         }
         checks = store.read_report(RECONCILIATION_REPORT)["checks"]
         reports = [

@@ -47,12 +47,15 @@ class Layer(TableFolder):
         return f"{self._namespace}.`{name}`"
 
     def expose_table(self, name: str, stored_in: TableFolder | None = None) -> None:
-        """List a stored table in the catalog. It is external: dropping it leaves the files."""
+        """List a stored table in the catalog, as an external table."""
         source = stored_in or self
         self._ensure_namespace()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(name)}")
-        self.spark.catalog.createTable(
-            self.catalog_name(name),
+        catalog, listed_as = self.spark.catalog, self.catalog_name(name)
+        # Dropping a managed table would delete its data, so one in the way is an error instead.
+        if catalog.tableExists(listed_as) and catalog.getTable(listed_as).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {listed_as}")
+        catalog.createTable(
+            listed_as,
             path=files.qualified(self.spark, source.path(name)),
             source="parquet",
             schema=source[name].schema,

@@ -96,6 +96,12 @@ def mart_rules(rules: Rules) -> tuple[Check, ...]:
     )
 
 
+def checks_over(relations: Iterable[str], rules: Rules) -> list[Check]:
+    """The column checks and mart rules that read only these relations."""
+    available = set(relations)
+    return [c for c in (*COLUMN_CHECKS, *mart_rules(rules)) if available.issuperset(c.reads)]
+
+
 def run_checks(checks: Iterable[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check, with its number of ``failures``. The checks run side by side."""
     results = []

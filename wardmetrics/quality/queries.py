@@ -8,6 +8,7 @@ from wardmetrics.measures.yearly import quality_measures
 from wardmetrics.operators.frames import union_all
 from wardmetrics.quality import offenders
 from wardmetrics.quality.checks import COLUMN_CHECKS, run_checks
+from wardmetrics.quality.links import encounter_links
 from wardmetrics.readmissions.mart import readmission_mart
 from wardmetrics.rules import ENCOUNTER_CLASSES
 from wardmetrics.sources.scratch import checkpoint
@@ -70,4 +71,4 @@ def check_encounter_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clinical rows point to an existing encounter of the same patient, or why not."""
     extract = Extract.read(spark, data_dir)
     details = {_STAGED + table: extract.staged(table) for table in _ENCOUNTER_DETAILS}
-    return offenders.encounter_links(details, extract.staged("encounters"))
+    return encounter_links(details, extract.staged("encounters"))

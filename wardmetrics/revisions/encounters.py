@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.operators.frames import union_all
 from wardmetrics.sources.incremental import DELETED, KeyedTable, top_per_key
-from wardmetrics.sources.scratch import scratch_folder
-from wardmetrics.sources.tables import write_table
+from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import ENCOUNTERS
 
@@ -43,8 +42,8 @@ def revised_extract(extract: Extract, revisions: DataFrame) -> Extract:
     winners = winning_revisions(revisions)
     unrevised = extract.staged("encounters").join(winners, _KEY, "left_anti")
     merged = union_all([unrevised, winners.where(~F.col(DELETED))]).select(*ANALYSED_COLUMNS)
-    # Analyses scan the encounters several times, a few columns at a time, which Parquet serves best.
-    stored = write_table(merged, f"{scratch_folder(merged.sparkSession, 'revised')}/encounters")
+    # Analyses scan a few columns of the encounters several times, which Parquet serves best.
+    stored = TableFolder.temporary(merged.sparkSession, "revised").replace("encounters", merged)
     return extract.replacing(encounters=stored)
 
 

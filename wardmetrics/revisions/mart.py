@@ -62,7 +62,10 @@ class MartStore:
             return hot.join(rows, patients, "patient_id", "left_semi")
 
         narrowed = extract.replacing(
-            now, hot, encounters=theirs(in_hospital), medications=theirs(extract.staged("medications"))
+            period=now,
+            hot=hot,
+            encounters=theirs(in_hospital),
+            medications=theirs(extract.staged("medications")),
         )
         stays, onsets = inpatient_stays(narrowed, self._rules), theirs(chronic_onsets(extract))
         fresh = assemble_mart(stays, onsets, narrowed, self._rules)

@@ -105,9 +105,10 @@ def evaluation_report(
 def report_table(spark: SparkSession, report: Mapping[str, Any]) -> DataFrame:
     """An ``evaluation_report`` as one row per model."""
     cohort = [report[field] for field in COHORT_FIELDS]
+    models = report["models"].items()
     return literal_table(
         spark,
-        [(name, *cohort, *map(found.get, REPORT_METRICS)) for name, found in report["models"].items()],
+        [(name, *cohort, *(found[metric] for metric in REPORT_METRICS)) for name, found in models],
         "model string, index_stays bigint, patients bigint, readmissions bigint, base_rate double, "
         + ", ".join(f"{metric} double" for metric in REPORT_METRICS),
     )
@@ -127,7 +128,7 @@ def tune(rows: DataFrame, best_model_dir: str, grid: Sequence[Learner] = TUNING_
 
     def describe(rank: int, name: str) -> tuple:
         learner, area = candidates[name], areas[name]
-        settings = (getattr(learner, key, None) for key in ("penalty", "max_depth", "learning_rate"))
+        settings = map(vars(learner).get, ("penalty", "max_depth", "learning_rate"))
         return (learner.name, *settings, area.roc_auc, area.average_precision, rank, rank == 1)
 
     return literal_table(

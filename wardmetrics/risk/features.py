@@ -69,7 +69,7 @@ class TrainingSet:
 
     def class_weight(self) -> Column:
         """The weight of a row, such that each label present carries half of the rows' number."""
-        same_label = F.when(F.col("label") == 1, self.positives).otherwise(self.size - self.positives)
+        same_label = F.expr(f"if(label = 1, {self.positives}, {self.size - self.positives})")
         return F.try_divide(F.lit(self.size / 2), same_label)
 
 

@@ -85,7 +85,8 @@ def ranking_metrics(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     """
     sizes = _one_row_per_score(rows, scores).groupBy("score_name").count()
     places = F.expr("greatest(count DIV 10, 1) - (stays_so_far - stays)")
-    edge = F.struct("score", places.alias("places"), F.expr("positives_so_far - positives AS above"))
+    positives_above = F.expr("positives_so_far - positives")
+    edge = F.struct("score", places.alias("places"), positives_above.alias("above"))
     summary = checkpoint(
         _curve(rows, scores)
         .join(F.broadcast(sizes), "score_name")

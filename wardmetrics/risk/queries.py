@@ -14,7 +14,12 @@ from wardmetrics.sources.scratch import checkpoint, scratch_folder
 from wardmetrics.staging.extract import Extract
 
 # Mart columns that serve as one-variable scores, which any model should beat.
-BASELINE_SCORES = ("age_at_admit", "length_of_stay_days", "prior_inpatient_365d", "total_claim_cost")
+BASELINE_SCORES = (
+    "age_at_admit",
+    "length_of_stay_days",
+    "prior_inpatient_365d",
+    "total_claim_cost",
+)
 
 
 def _modelling_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -94,7 +99,8 @@ def score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_auc_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable the baseline scores are: their ROC area range across discharge years."""
-    return metrics.fold_auc_range(_baseline_rows(spark, data_dir), BASELINE_SCORES, "discharge_year")
+    rows = _baseline_rows(spark, data_dir)
+    return metrics.fold_auc_range(rows, BASELINE_SCORES, "discharge_year")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

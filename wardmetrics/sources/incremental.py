@@ -16,6 +16,7 @@ from wardmetrics.operators.frames import literal_table
 from wardmetrics.sources import files
 from wardmetrics.sources.tables import is_whole, write_table
 
+BATCH = "_batch"
 DELETED = "is_deleted"
 
 # Once this many batches of changes have piled up, they are folded into a new snapshot.
@@ -42,11 +43,11 @@ class BatchLog:
         self.schema = schema
 
     def _path(self, batch: int) -> str:
-        return f"{self._folder}/_batch={batch}"
+        return f"{self._folder}/{BATCH}={batch}"
 
     def _started(self) -> list[int]:
         names = files.child_names(self._spark, self._folder)
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith("_batch="))
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(BATCH))
 
     def has(self, batch: int) -> bool:
         """Whether the batch is stored in full."""
@@ -68,9 +69,9 @@ class BatchLog:
             write_table(rows, self._path(batch))
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given whole batches, each with its number in ``_batch``."""
+        """The rows of the given whole batches, each with its number in ``BATCH``."""
         if not batches:
-            return literal_table(self._spark, [], self.schema).withColumn("_batch", F.lit(0))
+            return literal_table(self._spark, [], self.schema).withColumn(BATCH, F.lit(0))
         reader = self._spark.read.option("basePath", self._folder)
         if self.schema:
             reader = reader.schema(self.schema)
@@ -78,7 +79,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all whole batches."""
-        return self.read_numbered(self.batches()).drop("_batch")
+        return self.read_numbered(self.batches()).drop(BATCH)
 
 
 class KeyedTable:
@@ -125,7 +126,7 @@ class KeyedTable:
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The changes sent between two versions, whether or not they came to count."""
-        return self._changes.read_numbered(self._changes.batches(after, up_to)).drop("_batch")
+        return self._changes.read_numbered(self._changes.batches(after, up_to)).drop(BATCH)
 
     def _pending(self, snapshot: int | None, version: float) -> list[int]:
         return self._changes.batches(-1 if snapshot is None else snapshot, version)
@@ -137,7 +138,7 @@ class KeyedTable:
             return self._winners(self._changes.read_numbered(pending))
         base = self._snapshots.read_numbered([snapshot])
         if not pending:
-            return base.drop("_batch")
+            return base.drop(BATCH)
 
         # Only the changed keys are ranked. While they are few, the snapshot is not shuffled.
         changes = self._changes.read_numbered(pending)
@@ -145,8 +146,8 @@ class KeyedTable:
         contested = changes
         if self._precedence:
             contested = base.join(changes, same_key, "left_semi").unionByName(changes)
-        untouched = base.join(changes, same_key, "left_anti").drop("_batch")
+        untouched = base.join(changes, same_key, "left_anti").drop(BATCH)
         return untouched.unionByName(self._winners(contested))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return top_per_key(rows, self._key, [*self._precedence, "_batch"]).drop("_batch")
+        return top_per_key(rows, self._key, [*self._precedence, BATCH]).drop(BATCH)

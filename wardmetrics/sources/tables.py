@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.sources import files
+from wardmetrics.sources.scratch import scratch_folder
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -25,6 +26,11 @@ class TableFolder:
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
 
+    @staticmethod
+    def temporary(spark: SparkSession, purpose: str) -> "TableFolder":
+        """An empty folder in scratch storage."""
+        return TableFolder(spark, scratch_folder(spark, purpose))
+
     def path(self, name: str) -> str:
         """Where the table is stored."""
         return f"{self.folder}/{name}.parquet"

@@ -16,7 +16,7 @@ from wardmetrics.readmissions.stays import (
     with_next_admission,
 )
 from wardmetrics.rules import DEFAULT_RULES, Rules
-from wardmetrics.sources.incremental import BatchLog, KeyedTable
+from wardmetrics.sources.incremental import BATCH, BatchLog, KeyedTable
 from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import ENCOUNTERS
@@ -80,10 +80,10 @@ class Readmissions(StreamJob):
     def _judge(self, batch_id: int, old_end: Column, new_end: Column) -> DataFrame:
         window = self._rules.readmission_window_days
         logged = self._stays.read_numbered(self._stays.batches(up_to=batch_id))
-        is_touched = (F.col("_batch") == batch_id) | mart.follow_up_differs(old_end, new_end, window)
+        is_touched = (F.col(BATCH) == batch_id) | mart.follow_up_differs(old_end, new_end, window)
         patients = logged.where(is_touched).select("patient_id").distinct()
         hot = HotKeys.find(logged, "patient_id")
-        theirs = hot.join(logged.drop("_batch"), patients, "patient_id", "left_semi", "encounter_id")
+        theirs = hot.join(logged.drop(BATCH), patients, "patient_id", "left_semi", "encounter_id")
         followed = with_next_admission(theirs.distinct(), hot)
         return (
             mart.live_discharges(followed, self._extract.patients(), hot)
