@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardmetrics import Extract
 from wardmetrics.definitions import definition
@@ -76,6 +77,12 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_matches_sql(result, definition(name), data_dir)
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The fraction of the rows that the busiest task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def text_table(columns: Sequence[str], rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     """An all-text table; a value that a row leaves out is null."""
     return pa.Table.from_pylist(list(rows), pa.schema([(name, pa.string()) for name in columns]))

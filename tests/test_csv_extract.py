@@ -6,12 +6,12 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows, largest_partition_share, setting
 from wardmetrics.sources.csv_extract import MAX_UNSPLIT_BYTES, CsvExtract, MalformedCsvError
 
 # Made-up values that CSV readers are known to alter.
-TRICKY = ["007", " padded ", "NULL", "a,b", '"', '""', "back\\", '\\"', "#", "検査🙂", "\t", None]
-TRICKY += ["two\nlines", "cr\r\nlf", "ends\r", "\n\n", 'x\n1,2,3\n"y"', "long " * 400]
+TRICKY = ["007", " padded ", "NULL", "a,b", '"', '""', "back\\", '\\"', "#", "\t", None]
+TRICKY += ["検査🙂", "two\nlines", "cr\r\nlf", "ends\r", "\n\n", 'x\n1,2,3\n"y"', "long " * 400]
 
 both_readers = pytest.mark.parametrize("limit", [MAX_UNSPLIT_BYTES, 0], ids=["whole", "in blocks"])
 
@@ -37,27 +37,39 @@ def test_every_value_survives(spark, tmp_path, limit, dialect):
         assert table.count() == len(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("note", ['a "quoted", plain note', "a lone\rreturn"])
+def test_a_large_file_is_read_by_many_tasks(spark, many_slices, tmp_path, line_end, note):
+    rows = [(str(number), note) for number in range(1000)]
+    write_csv(tmp_path / "t.csv", [("A", "B"), *rows], line_end, "utf-8-sig")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        table = CsvExtract(spark, str(tmp_path)).read("t", max_unsplit_bytes=1000)
+        assert largest_partition_share(table) < 0.35
+        assert_same_rows(table.collect(), rows)
+
+
 @both_readers
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path, limit):
     folder = tmp_path / "t.csv"
     write_csv(folder / "a.csv", [["A", "B"]])
-    (folder / "b.csv").write_text("a,b\n\n1,2\n\n3,4")
+    (folder / "b.csv").write_text('a,b\n\n1,"2\n"\n\n3,4')
     (folder / "c.csv.gz").write_bytes(gzip.compress(b"A,B\n5,6\n"))
     (folder / "_SUCCESS").touch()
     table = CsvExtract(spark, str(tmp_path)).read("t", limit)
-    assert_same_rows(table.collect(), [("1", "2"), ("3", "4"), ("5", "6")])
+    assert_same_rows(table.collect(), [("1", "2\n"), ("3", "4"), ("5", "6")])
 
 
 @both_readers
+@pytest.mark.parametrize("value", ["one line", "two\nlines"])
 @pytest.mark.parametrize("second_file", ["A,B\n1\n", "A,B\n1,2,3\n", "A,B\n1,2,\n", "B,A\n1,2\n"])
-def test_a_wrong_field_count_or_header_fails(spark, tmp_path, limit, second_file):
-    write_csv(tmp_path / "t.csv" / "a.csv", [["A", "B"], ["1", "2"]])
+def test_a_wrong_field_count_or_header_fails(spark, tmp_path, limit, value, second_file):
+    write_csv(tmp_path / "t.csv" / "a.csv", [["A", "B"], ["1", value]])
     (tmp_path / "t.csv" / "b.csv").write_text(second_file)
     with pytest.raises(Exception, match="(?i)malformed|number of fields|header"):
         CsvExtract(spark, str(tmp_path)).read("t", limit).collect()
 
 
-@pytest.mark.parametrize("content", ["", "\n\n", 'A,B\r\n1,"cut off\r\n2,3\r\n'])
+@pytest.mark.parametrize("content", ["", "\n\n", 'A,B\n1,"cut off\n2,3\n'])
 def test_an_empty_or_cut_off_export_is_refused(spark, tmp_path, content):
     (tmp_path / "t.csv").write_bytes(content.encode())
     with pytest.raises(MalformedCsvError):

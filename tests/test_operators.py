@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, largest_partition_share
 from wardmetrics.operators import hot_keys
 from wardmetrics.operators.frames import literal_table
 from wardmetrics.operators.hot_keys import HotKeys
@@ -18,11 +18,6 @@ from wardmetrics.operators.timeline import AT, Timeline
 KEYS = ["busy"] * 6 + [None] * 3 + list("abcdefghijklmnop")
 
 
-def largest_partition_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.usefixtures("skewed")
 @pytest.mark.parametrize("look_ahead", [False, True])
 @pytest.mark.parametrize("split_hot_keys", [False, True])

@@ -32,7 +32,8 @@ class Feed:
         for table in deliveries:
             pq.write_table(table, self._landing / f"{len(list(self._landing.iterdir()))}.parquet")
         job = self._make_job()
-        job.start(job.arrivals(str(self._landing), files_per_batch=1)).awaitTermination()
+        self.query = job.start(job.arrivals(str(self._landing), files_per_batch=1))
+        self.query.awaitTermination()
         return job
 
     def run_with_a_crash(self, path):
@@ -55,9 +56,13 @@ class Feed:
         (EdUtilization, "raw_encounters", "running_ed_utilization"),
     ],
 )
-def test_stateful_jobs(spark, awkward_dir, tmp_path, job, table, expected):
-    finished = Feed(spark, tmp_path, job).run_with_a_crash(f"{awkward_dir}/{table}.parquet")
+def test_running_aggregates(spark, awkward_dir, tmp_path, job, table, expected):
+    feed = Feed(spark, tmp_path, job)
+    finished = feed.run_with_a_crash(f"{awkward_dir}/{table}.parquet")
     assert_matches_definition(finished.read(), expected, awkward_dir)
+    for state in feed.query.lastProgress.stateOperators:
+        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.usefixtures("skewed")

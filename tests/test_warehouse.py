@@ -92,8 +92,7 @@ def test_a_missing_export_replaces_nothing(csv_dir, warehouse):
     assert not warehouse[RAW].has("raw_payers")
 
 
-def test_a_table_whose_load_failed_cannot_be_read(csv_dir, warehouse):
-    load_extract(csv_dir, warehouse, ["payers"])
+def test_a_table_whose_first_load_failed_cannot_be_read(csv_dir, warehouse):
     append_line(csv_dir, "payers", "too,few")
     with pytest.raises(Exception, match="(?i)malformed"):
         load_extract(csv_dir, warehouse, ["payers"])
@@ -101,6 +100,16 @@ def test_a_table_whose_load_failed_cannot_be_read(csv_dir, warehouse):
         warehouse[RAW]["raw_payers"]
 
 
+def test_a_malformed_record_leaves_the_earlier_load_intact(csv_dir, warehouse):
+    tables = ["providers", "payers"]
+    loaded = by_key(load_extract(csv_dir, warehouse, tables), "table_name", "row_count")
+    append_line(csv_dir, "providers", "new,,,,")
+    append_line(csv_dir, "payers", "too,few")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load_extract(csv_dir, warehouse, tables)
+    assert {table: warehouse[RAW][f"raw_{table}"].count() for table in tables} == loaded
+
+
 def test_reconciliation_reports_a_lost_row_and_a_lost_cent_before_failing(csv_dir, warehouse):
     append_line(csv_dir, "encounters", "e" + "," * 11 + "1.01" + "," * 3)
     load_extract(csv_dir, warehouse)

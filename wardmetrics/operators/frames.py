@@ -1,7 +1,8 @@
-"""Small reshaping helpers."""
+"""Small helpers to reshape frames and to steer how often they are computed."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,25 @@ def fenced(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"stack(1, {names}) AS ({names})")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once and keep them for the length of a block.
+
+    Their true size is then known, so Spark broadcasts them in joins if, and only if, they are
+    small. Lost parts are recomputed from their lineage.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def compute_and_discard(rows: DataFrame) -> None:
+    """Compute every column of every row for the sake of the errors or effects that this has."""
+    rows.write.format("noop").mode("append").save()
+
+
 def named_values(values: Mapping[str, Column], name: str, value: str) -> Column:
     """Generator: one row per entry, with its key in column ``name`` and its value in ``value``."""
     cells = (cell for key, column in values.items() for cell in (F.lit(key), column))

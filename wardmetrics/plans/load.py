@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardmetrics.concurrency import map_concurrently
-from wardmetrics.operators.frames import union_all
+from wardmetrics.operators.frames import compute_and_discard, union_all
 from wardmetrics.plans.warehouse import RAW, Warehouse
 from wardmetrics.sources.csv_extract import CsvExtract
 from wardmetrics.staging.layouts import LAYOUTS
@@ -18,14 +18,17 @@ def load_extract(
 ) -> DataFrame:
     """Replace the raw tables, and return the rows, filled cells and characters stored in each.
 
-    A missing export fails the job before anything is replaced. A malformed record fails it while
-    its table is being written; later jobs refuse that table until it has been loaded again.
+    A missing export or a malformed record fails the job and leaves an earlier load as it was. To
+    that end, a load that has something to replace parses all exports once before it writes.
     """
-    exports = CsvExtract(warehouse.spark, csv_dir)
+    exports, raw = CsvExtract(warehouse.spark, csv_dir), warehouse[RAW]
     exports.require(tables)
+    records = dict(zip(tables, map_concurrently(exports.read, tables)))
+    if any(raw.has(f"raw_{table}") for table in tables):
+        map_concurrently(compute_and_discard, records.values())
 
     def load(table: str) -> DataFrame:
-        return _volume(table, warehouse[RAW].replace(f"raw_{table}", exports.read(table)))
+        return _volume(table, raw.replace(f"raw_{table}", records[table]))
 
     return union_all(map_concurrently(load, tables))
 

@@ -9,7 +9,12 @@ from wardmetrics.operators.frames import union_all
 from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.operators.timeline import AT, Timeline
 from wardmetrics.readmissions import mart
-from wardmetrics.readmissions.stays import classified_stays, with_next_admission, within_window
+from wardmetrics.readmissions.stays import (
+    TIMING_COLUMNS,
+    classified_stays,
+    with_next_admission,
+    within_window,
+)
 from wardmetrics.rules import DEFAULT_RULES, Rules
 from wardmetrics.sources.code_lists import CHRONIC_CONDITION, PLANNED_ADMISSION, PLANNED_PROCEDURE
 from wardmetrics.sources.scratch import checkpoint
@@ -52,7 +57,7 @@ def category_impact(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFrame
         classified_stays(extract, rules)
         .join(_sole_reasons(extract), "encounter_id", "left")
         .where("is_acute AND (NOT is_planned OR scenario IS NOT NULL)")
-        .drop("encounter_description", "total_claim_cost", "length_of_stay_days")
+        .select(*TIMING_COLUMNS, "scenario")
     )
     stays = checkpoint(with_next_admission(relevant, hot))
     countable = checkpoint(

@@ -10,6 +10,7 @@ from wardmetrics.operators.paths import follow_to_end
 from wardmetrics.operators.timeline import Timeline
 from wardmetrics.readmissions.mart import eligible
 from wardmetrics.readmissions.stays import (
+    TIMING_COLUMNS,
     admissions,
     classified_stays,
     is_unplanned_acute,
@@ -50,7 +51,7 @@ def readmission_chains(extract: Extract, rules: Rules = DEFAULT_RULES) -> DataFr
         classified_stays(extract, rules)
         .where(is_unplanned_acute())
         .where(_HAS_PATIENT_AND_RUNS_FORWARD)
-        .drop("encounter_description", "total_claim_cost", "length_of_stay_days")
+        .select(*TIMING_COLUMNS)
     )
     stay = F.struct("encounter_id", "patient_id", "discharged_at").alias("stay")
     followed = with_next_unplanned(

@@ -12,6 +12,16 @@ from wardmetrics.staging.extract import Extract
 
 NEXT_ADMISSION = "next_unplanned_admitted_at"
 
+# The columns of a classified stay that decide readmissions.
+TIMING_COLUMNS = (
+    "encounter_id",
+    "patient_id",
+    "admitted_at",
+    "discharged_at",
+    "is_planned",
+    "is_acute",
+)
+
 
 def is_unplanned_acute() -> Column:
     """Whether a classified stay can be an index stay or a readmission."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.frames import union_all
+from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.sources.incremental import DELETED, KeyedTable, top_per_key
 from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.extract import Extract
@@ -39,8 +40,9 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def revised_extract(extract: Extract, revisions: DataFrame) -> Extract:
     """The extract with the revisions applied, as far as the marts need it."""
-    winners = winning_revisions(revisions)
-    unrevised = extract.staged("encounters").join(winners, _KEY, "left_anti")
+    originals, winners = extract.staged("encounters"), winning_revisions(revisions)
+    much_copied = HotKeys.find(originals, "encounter_id")
+    unrevised = much_copied.join(originals, winners, "encounter_id", "left_anti")
     merged = union_all([unrevised, winners.where(~F.col(DELETED))]).select(*ANALYSED_COLUMNS)
     # Analyses scan a few columns of the encounters several times, which Parquet serves best.
     stored = TableFolder.temporary(merged.sparkSession, "revised").replace("encounters", merged)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.concurrency import run_concurrently
-from wardmetrics.operators.frames import union_all
+from wardmetrics.operators.frames import cached, union_all
 from wardmetrics.readmissions.history import chronic_onsets
 from wardmetrics.readmissions.mart import assemble_mart, follow_up_differs, readmission_mart
 from wardmetrics.readmissions.stays import inpatient_stays
@@ -36,14 +36,14 @@ class MartStore:
             rows = readmission_mart(whole, self._rules).withColumn(DELETED, F.lit(False))
             self.table.store_snapshot(current, rows)
         elif built < current:
-            self.table.upsert(current, self._changes(extract, encounters.table, built, current))
+            self._catch_up(extract, encounters.table, built, current)
 
     def read(self) -> DataFrame:
         """The stored mart."""
         return self.table.read()
 
-    def _changes(self, extract: Extract, encounters: KeyedTable, old: int, new: int) -> DataFrame:
-        """The rows to insert, update and delete to move the mart between two versions."""
+    def _catch_up(self, extract: Extract, encounters: KeyedTable, old: int, new: int) -> None:
+        """Insert, update and delete the rows that differ between two versions of the encounters."""
         before, after = encounters.read(old), encounters.read(new)
         was, now, in_hospital = run_concurrently(
             lambda: Period.of(before),
@@ -53,23 +53,24 @@ class MartStore:
         revised = encounters.changes(old, new)
         replaced = _in_hospital(before).join(revised, "encounter_id", "left_semi")
         touched = [replaced, _in_hospital(revised), self._across_the_end(in_hospital, was, now)]
-        patients = checkpoint(union_all(rows.select("patient_id") for rows in touched).distinct())
+        with cached(union_all(touched).select("patient_id").distinct()) as patients:
+            current = extract.replacing(period=now, encounters=in_hospital)
+            self.table.upsert(new, self._changes_for(patients, current))
 
-        hot = extract.replacing(encounters=in_hospital).hot_patients()
-        hot |= extract.hot_patients("medications")
+    def _changes_for(self, patients: DataFrame, extract: Extract) -> DataFrame:
+        """Recompute these patients and return how their rows differ from the stored ones."""
+        hot = extract.hot_patients() | extract.hot_patients("medications")
 
         def theirs(rows: DataFrame) -> DataFrame:
             return hot.join(rows, patients, "patient_id", "left_semi")
 
+        tables = ("patients", "encounters", "medications")
         narrowed = extract.replacing(
-            period=now,
-            hot=hot,
-            encounters=theirs(in_hospital),
-            medications=theirs(extract.staged("medications")),
+            extract.period, hot, **{table: theirs(extract.staged(table)) for table in tables}
         )
         stays, onsets = inpatient_stays(narrowed, self._rules), theirs(chronic_onsets(extract))
         fresh = assemble_mart(stays, onsets, narrowed, self._rules)
-        return _differences(theirs(self.table.read(old)), fresh)
+        return _differences(theirs(self.read()), fresh)
 
     def _across_the_end(self, encounters: DataFrame, was: Period, now: Period) -> DataFrame:
         """The stays whose follow-up is complete under one extract end but not under the other."""

@@ -46,42 +46,55 @@ class CsvExtract:
     def fingerprint(self, tables: Sequence[str]) -> int:
         """A number that changes when any file of these tables is added, removed or rewritten."""
         self.require(tables)
-        each_file = F.xxhash64("path", "length", "modificationTime")
-        return self._listing(*tables).agg(F.bit_xor(each_file)).first()[0]
+        listing = self.spark.read.format("binaryFile").load([self.path(name) for name in tables])
+        return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def read(self, table: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
         """The table's records. One with the wrong number of fields fails the job that reads it.
 
-        Spark's CSV reader cannot split a file whose fields may hold line breaks, and in a CRLF
-        file it rewrites the line breaks inside fields. Such files are read block by block instead.
+        A quick pass over the lines comes first, because Spark's CSV reader has three gaps once
+        fields hold line breaks. It cannot split the file, it rewrites those breaks in a CRLF file,
+        and it lets an unclosed quote swallow all later records. Large and CRLF files with such
+        fields are therefore read block by block, and an unclosed quote is an error.
         """
-        first_file, largest = self._listing(table).agg(F.min("path"), F.max("length")).first()
-        header = first_file and self._first_line(first_file)
-        if not header:
+        lines = self.spark.read.text(self.path(table), lineSep="\n").select(
+            "value",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("block"),
+            has_odd_quotes(F.col("value")).cast("long").alias("toggles"),
+        )
+        header = lines.where((F.col("block") == 0) & ~F.col("value").isin(*_BLANK_LINES)).first()
+        if header is None:
             raise MalformedCsvError(f"{self.path(table)} has no header")
-        columns = [name.lower() for name in next(csv.reader([header]))]
-        if largest > max_unsplit_bytes or header.endswith("\r"):
-            return _parse_records(_join_lines(self._lines(self.path(table))), columns)
+        columns = [name.lower() for name in next(csv.reader([header.value]))]
+        unsplittable = _largest_file_with_line_breaks(lines)
+        if unsplittable > max_unsplit_bytes or (unsplittable and header.value.endswith("\r")):
+            return _parse_records(_join_lines(lines), columns)
         return self.spark.read.csv(
             self.path(table),
             StructType([StructField(name, StringType()) for name in columns]),
             header=True,
             enforceSchema=False,
             escape='"',
-            multiLine=True,
+            multiLine=unsplittable > 0,
             mode="FAILFAST",
         )
 
-    def _listing(self, *tables: str) -> DataFrame:
-        """The non-empty files of the tables. Their content is not read."""
-        return self.spark.read.format("binaryFile").load([self.path(table) for table in tables])
-
-    def _lines(self, path: str) -> DataFrame:
-        return self.spark.read.text(path, lineSep="\n")
 
-    def _first_line(self, path: str) -> str | None:
-        line = self._lines(path).where(~F.col("value").isin(*_BLANK_LINES)).first()
-        return line and line.value
+def _largest_file_with_line_breaks(lines: DataFrame) -> int:
+    """The size of the largest file that has a line break inside a field, or 0 if none has."""
+    has_inner_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    largest, unclosed = (
+        lines.where(F.col("value").contains('"') & ((F.col("toggles") == 1) | has_inner_return))
+        .groupBy("file", "file_size")
+        .agg(F.sum("toggles").alias("toggles"))
+        .selectExpr("coalesce(max(file_size), 0)", "min(if(toggles % 2 = 1, file, NULL))")
+        .first()
+    )
+    if unclosed:
+        raise MalformedCsvError(f"{unclosed} has a quote that is never closed")
+    return largest
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -91,20 +104,12 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     such lines over the file therefore tells every line which record it belongs to.
     """
     text = F.col("value")
+    is_filled = ~text.isin(*_BLANK_LINES)
     numbered = checkpoint(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            has_odd_quotes(text).cast("long").alias("toggles"),
-            (~text.isin(*_BLANK_LINES)).cast("long").alias("filled_lines"),
-            text,
+        lines.drop("file_size").withColumns(
+            {"place": F.monotonically_increasing_id(), "filled_lines": is_filled.cast("long")}
         )
     )
-    cut_off = numbered.groupBy("file").agg(F.sum("toggles").alias("n")).where("n % 2 = 1").first()
-    if cut_off:
-        raise MalformedCsvError(f"{cut_off.file} has a quote that is never closed")
-
     counted = running_totals_by_slice(
         numbered, ["file"], "block", [F.col("place")], {"toggles": F.sum, "filled_lines": F.sum}
     )
@@ -122,7 +127,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
         (F.col("filled_lines") == 1).alias("is_header"),
     ]
-    whole_lines = counted.where(~is_fragment & ~text.isin(*_BLANK_LINES))
+    whole_lines = counted.where(is_filled & ~is_fragment)
     return whole_lines.select(record).unionByName(joined.select(record))
 
 

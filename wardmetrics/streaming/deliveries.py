@@ -11,7 +11,7 @@ from wardmetrics.deliveries.reading import (
     file_statuses,
     parse_files,
 )
-from wardmetrics.operators.frames import literal_table, row_counts
+from wardmetrics.operators.frames import cached, literal_table, row_counts
 from wardmetrics.sources.incremental import BatchLog
 from wardmetrics.streaming.jobs import StreamJob
 
@@ -66,9 +66,7 @@ class FileLoader(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # Spark does not merge the small partitions of cached rows, and each would become a file.
-        parsed = parse_files(batch).coalesce(self.spark.sparkContext.defaultParallelism).persist()
-        try:
+        parts = self.spark.sparkContext.defaultParallelism
+        with cached(parse_files(batch).coalesce(parts)) as parsed:
             for name, rows in _outputs(parsed).items():
                 self._logs[name].append(batch_id, rows)
-        finally:
-            parsed.unpersist()

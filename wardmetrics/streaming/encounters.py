@@ -70,7 +70,7 @@ class EncounterChecks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, extract: Extract) -> None:
         super().__init__(spark, folder)
-        self._patients = extract.patients().select("patient_id", F.lit(True).alias("is_known"))
+        self._patients = extract.staged("patients").select("patient_id")
         self._offenders = KeyedTable(
             spark,
             f"{folder}/offenders",
@@ -98,9 +98,12 @@ class EncounterChecks(StreamJob):
             "unknown_patient": F.col("patient_id").isNotNull() & F.col("is_known").isNull(),
             "unknown_class": ~F.col("encounter_class").isin(*ENCOUNTER_CLASSES),
         }
+        # Narrowed to the batch first, the patient table is only scanned while batches are small.
+        named = self._patients.join(seen.select("patient_id").distinct(), "patient_id", "left_semi")
+        known = named.distinct().withColumn("is_known", F.lit(True))
         return (
             HotKeys.find(seen, "patient_id")
-            .join(seen, self._patients, "patient_id", "left", "encounter_id")
+            .join(seen, known, "patient_id", "left", "encounter_id")
             .select("encounter_id", named_values(problems, "problem", "applies"), "occurrences")
             .where("applies")
             .drop("applies")

@@ -11,6 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardmetrics.operators.frames import cached
 from wardmetrics.sources.incremental import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -72,14 +73,8 @@ def upserting(
     """A sink that upserts the ``changes`` made from each batch of updated aggregates."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if table.version == batch_id:
-            # The batch was stored just before a stop. Spark commits state only if it is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
+        # State is committed only if the batch is computed, also when the table has it already.
+        with cached(batch):
             table.upsert(batch_id, changes(batch))
-        finally:
-            batch.unpersist()
 
     return updates.writeStream.outputMode("update").foreachBatch(write)

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardmetrics.concurrency import run_concurrently
+from wardmetrics.operators.frames import cached
 from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.readmissions import mart
 from wardmetrics.readmissions.stays import (
+    TIMING_COLUMNS,
     admissions,
     classify,
     is_unplanned_acute,
@@ -16,7 +19,7 @@ from wardmetrics.readmissions.stays import (
     with_next_admission,
 )
 from wardmetrics.rules import DEFAULT_RULES, Rules
-from wardmetrics.sources.incremental import BATCH, BatchLog, KeyedTable
+from wardmetrics.sources.incremental import BatchLog, KeyedTable
 from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import ENCOUNTERS
@@ -27,9 +30,9 @@ from wardmetrics.streaming.jobs import StreamJob
 class Readmissions(StreamJob):
     """Maintains the flagged index stays. Patients, procedures and code lists come from ``extract``.
 
-    Each batch adds its unplanned acute stays to a log and moves the extract end. Two kinds of
-    patients are then judged again from that log: those with a new stay, and those with a stay
-    whose follow-up the new extract end completes.
+    Each batch adds its unplanned acute stays to a stored table and moves the extract end. Two
+    kinds of patients are then judged again: those with a new stay, and those with a stay whose
+    follow-up the new extract end completes.
     """
 
     input_schema = ENCOUNTERS.raw_schema
@@ -40,7 +43,7 @@ class Readmissions(StreamJob):
         super().__init__(spark, folder)
         self._extract = extract
         self._rules = rules
-        self._stays = BatchLog(spark, f"{folder}/unplanned_stays")
+        self._stays = KeyedTable(spark, f"{folder}/unplanned_stays", key=["encounter_id"])
         self._ends = BatchLog(spark, f"{folder}/extract_end", "ended_at timestamp_ntz")
         self._index_stays = KeyedTable(
             spark,
@@ -63,35 +66,40 @@ class Readmissions(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         arrived = Extract({"raw_encounters": batch})
-        stays = classify(
-            admissions(arrived), self._planned_encounters, self._extract.code_lists, self._rules
-        ).drop("encounter_description", "total_claim_cost", "length_of_stay_days")
-        self._stays.append(batch_id, stays.where(is_unplanned_acute()))
-
         old_end = self._end_after(batch_id - 1)
-        moved = F.greatest(F.max("ended_at"), old_end).alias("ended_at")
-        self._ends.append(batch_id, arrived.staged("encounters").agg(moved))
-        judged = self._judge(batch_id, old_end, self._end_after(batch_id))
-        self._index_stays.upsert(batch_id, judged)
+        end = arrived.staged("encounters").agg(F.greatest(F.max("ended_at"), old_end))
+        run_concurrently(
+            lambda: self._stays.upsert(batch_id, self._unplanned_stays(arrived)),
+            lambda: self._ends.append(batch_id, end.toDF("ended_at")),
+        )
+        new_end = self._end_after(batch_id)
+
+        stays = self._stays.read(batch_id)
+        completed = mart.follow_up_differs(old_end, new_end, self._rules.readmission_window_days)
+        touched = self._stays.changes(batch_id - 1, batch_id).union(stays.where(completed))
+        with cached(touched.select("patient_id").distinct()) as patients:
+            self._index_stays.upsert(batch_id, self._judge(stays, patients, new_end))
+
+    def _unplanned_stays(self, arrived: Extract) -> DataFrame:
+        code_lists = self._extract.code_lists
+        return (
+            classify(admissions(arrived), self._planned_encounters, code_lists, self._rules)
+            .where(is_unplanned_acute())
+            .select(*TIMING_COLUMNS)
+        )
 
     def _end_after(self, batch_id: int) -> Column:
         return instant(self._ends.read_numbered([batch_id]).first()[0] if batch_id >= 0 else None)
 
-    def _judge(self, batch_id: int, old_end: Column, new_end: Column) -> DataFrame:
+    def _judge(self, stays: DataFrame, patients: DataFrame, extract_end: Column) -> DataFrame:
+        """The flagged index stays of these patients."""
         window = self._rules.readmission_window_days
-        logged = self._stays.read_numbered(self._stays.batches(up_to=batch_id))
-        is_touched = (F.col(BATCH) == batch_id) | mart.follow_up_differs(old_end, new_end, window)
-        patients = logged.where(is_touched).select("patient_id").distinct()
-        hot = HotKeys.find(logged, "patient_id")
-        theirs = hot.join(logged.drop(BATCH), patients, "patient_id", "left_semi", "encounter_id")
-        followed = with_next_admission(theirs.distinct(), hot)
+        hot = HotKeys.find(stays, "patient_id")
+        theirs = hot.join(stays, patients, "patient_id", "left_semi", "encounter_id")
+        people = self._extract.staged("patients").join(patients, "patient_id", "left_semi")
         return (
-            mart.live_discharges(followed, self._extract.patients(), hot)
-            .where(mart.is_followed_up(new_end, window))
-            .select(
-                "encounter_id",
-                "patient_id",
-                "discharged_at",
-                mart.is_readmitted(window).alias(mart.READMITTED),
-            )
+            mart.live_discharges(with_next_admission(theirs, hot), people.distinct(), hot)
+            .where(mart.is_followed_up(extract_end, window))
+            .withColumn(mart.READMITTED, mart.is_readmitted(window))
+            .select("encounter_id", "patient_id", "discharged_at", mart.READMITTED)
         )
