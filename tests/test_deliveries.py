@@ -1,5 +1,8 @@
 """Validation and reading of delivered files. Their faults are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -34,6 +37,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         f'{HEADER}\n,,,,"cut off': ("malformed", None, None),
         f"{HEADER}\n,,,,,\n": ("malformed", None, None),
         f"{HEADER}\n \n": ("malformed", None, None),
+        '"': ("malformed", None, None),
         "PATIENT,CODE\n1\n": ("malformed", None, None),
         "STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION,\n,,,,,\n": ("incomplete", 6, 1),
     }
@@ -56,6 +60,29 @@ def test_fields_follow_their_own_header_and_keep_their_text(spark):
     assert record == (0, "\\", None, TIME, " 07 ", long_note.replace('""', '"'), "date")
 
 
+def test_whatever_a_csv_writer_produces_is_read_back(spark):
+    dice, contents, expected = random.Random(6), [], []
+    names = [field.source for field in PROCEDURES.fields]
+    for number in range(200):
+        records = [
+            {name: "".join(dice.choices('a ,"\r\n\\é🙂', k=dice.randrange(4))) for name in names}
+            for _ in range(dice.randrange(4))
+        ]
+        text = io.StringIO()
+        writer = csv.DictWriter(
+            text,
+            dice.sample([*names, "extra"], len(names) + 1),
+            lineterminator=dice.choice(["\n", "\r\n"]),
+            quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        )
+        writer.writeheader()
+        writer.writerows(records)
+        contents.append(text.getvalue())
+        expected += [(number, *(v or None for v in record.values()), "start") for record in records]
+    parsed = reading.parse_files(deliver(spark, "procedures", *contents))
+    assert_same_rows(reading.file_records(parsed, PROCEDURES).collect(), expected)
+
+
 def test_unusable_procedure_files_and_records_are_kept_for_review(spark, tmp_path):
     files = deliver(
         spark,

@@ -48,7 +48,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, at):
     counted = Timeline(["key"], HotKeys.find(rows, "key")).own_totals(
         rows, F.col("at"), F.col("at"), {"so_far": F.lit(1)}, {"so_far": F.sum}
     )
-    assert largest_partition_share(counted) < 0.25
+    assert largest_partition_share(counted) < 0.16
     expected = {n: n + 1 if at == "id" else 4000 for n in range(4000)}
     assert by_key(counted, "id", "so_far") == expected
 

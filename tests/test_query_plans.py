@@ -8,6 +8,7 @@ from tests.support import setting
 from wardmetrics import Extract
 from wardmetrics.deliveries.queries import inspect_extract_files
 from wardmetrics.measures.yearly import measures_by_demographics, quality_measures
+from wardmetrics.operators.running import with_position
 from wardmetrics.readmissions.journeys import readmission_pairs, stay_episodes
 from wardmetrics.readmissions.mart import readmission_mart
 
@@ -65,6 +66,14 @@ def test_the_mart_filters_encounters_in_the_scan(spark, tiny_dir, plan_of):
         assert "reasondescription" not in scan
 
 
+def test_ranking_moves_the_sliced_rows_once(spark, plan_of):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS parity")
+    plan = plan_of(with_position(rows, ["parity"], [rows.id]))
+    assert plan.count("shufflepartitionidpassthrough") == 1
+    # The other two shuffles carry one row per slice.
+    assert plan.count("hashpartitioning") == 2
+
+
 def test_delivered_files_are_spread_out_and_split_once(spark, tiny_dir, plan_of):
     plan = plan_of(inspect_extract_files(spark, tiny_dir).where("status = 'ok'"))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["file_id"]

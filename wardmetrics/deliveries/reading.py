@@ -36,8 +36,8 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     rows = F.transform(csv_text.split_records(content), csv_text.split_fields)
     is_ragged = F.exists("records", lambda record: F.size(record) != F.size("header"))
     status = (
-        F.when(F.col("header").isNull(), "empty")
-        .when(csv_text.has_odd_quotes(content) | is_ragged, "malformed")
+        F.when(csv_text.has_odd_quotes(content) | is_ragged, "malformed")
+        .when(F.col("header").isNull(), "empty")
         .when(F.expr(" OR ".join(map(_has_columns_of, DELIVERED_LAYOUTS))), OK)
         .otherwise("incomplete")
     )

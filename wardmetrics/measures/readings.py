@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.numbers import approx_percentiles
 from wardmetrics.measures.population import PATIENT_YEAR
+from wardmetrics.operators.frames import fenced
 from wardmetrics.rules import DIABETES, DIASTOLIC, HBA1C, HYPERTENSION, SYSTOLIC
 from wardmetrics.staging.extract import Extract
 
@@ -26,12 +27,9 @@ def _values_by_instant(extract: Extract, *groups: str) -> DataFrame:
         F.expr(f"max(if(loinc_code = '{code}', value_numeric, NULL)) AS {name}")
         for name, code in codes.items()
     ]
-    return (
-        extract.staged("observations", loinc_code=tuple(codes.values()))
-        .where("patient_id IS NOT NULL AND observed_at IS NOT NULL")
-        .groupBy("patient_id", "observed_at")
-        .agg(*highest)
-    )
+    results = extract.staged("observations", loinc_code=tuple(codes.values()))
+    instants = results.groupBy("patient_id", "observed_at").agg(*highest)
+    return fenced(instants).where("patient_id IS NOT NULL AND observed_at IS NOT NULL")
 
 
 def _latest_per_year(readings: DataFrame, *groups: str) -> DataFrame:

@@ -1,37 +1,38 @@
 """Follow links to the end of their path by pointer doubling."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardmetrics.operators.frames import union_all
 from wardmetrics.operators.hot_keys import HotKeys
-from wardmetrics.sources.scratch import checkpoint
+from wardmetrics.sources.tables import TableFolder
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """Move each ``node``'s ``target`` to the last node of its path, counting the ``steps``.
 
     A node has at most one link and there are no cycles; paths may merge. Each pass replaces a
-    target by the target's own, so a path of length n takes about log2(n) passes, and only the
-    nodes still under way are written again. ``links`` is read twice and should be stored.
+    target by the target's own, so a path of length n takes about log2(n) passes. A pass reads only
+    what the one before it wrote, which shrinks as nodes arrive. ``links`` should be stored.
     """
-    under_way = links.selectExpr("node", "target", "1L AS steps", "false AS arrived")
-    arrived = []
+    # Tables, unlike checkpoints, do not pass on size estimates, which square with every join.
+    passes = TableFolder.temporary(links.sparkSession, "paths")
+    known = under_way = links.selectExpr("node", "target", "1L AS steps", "false AS arrived")
+    arrived: list[DataFrame] = []
     while True:
-        onward = union_all([under_way, *arrived]).select(
-            F.col("node").alias("target"), F.struct("target", "steps", "arrived").alias("onward")
-        )
+        onward = known.selectExpr("node AS target", "struct(target, steps, arrived) AS onward")
         # Merging paths can leave most nodes pointing at a single target.
         joined = HotKeys.find(under_way, "target").join(under_way, onward, "target", "left", "node")
-        advanced = checkpoint(
-            joined.selectExpr(
-                "node",
-                "coalesce(onward.target, target) AS target",
-                "steps + coalesce(onward.steps, 0) AS steps",
-                "coalesce(onward.arrived, true) AS arrived",
-            )
+        stored = passes.replace(f"pass_{len(arrived)}", joined)
+        advanced = stored.selectExpr(
+            "node",
+            "coalesce(onward.target, target) AS target",
+            "steps + coalesce(onward.steps, 0) AS steps",
+            "coalesce(onward.arrived, true) AS arrived",
         )
         arrived.append(advanced.where("arrived"))
         under_way = advanced.where("NOT arrived")
         if under_way.isEmpty():
             return union_all(arrived).drop("arrived")
+        # Of the nodes that arrived in earlier passes, only this pass's targets can be asked again.
+        still_asked = stored.where("onward.arrived").selectExpr("target AS node", "onward.*")
+        known = advanced.unionByName(still_asked.distinct())

@@ -15,6 +15,8 @@ from wardmetrics.sources.scratch import checkpoint
 # Column name to aggregate. It must be one that also combines its own results: sum, min or max.
 type Totals = Mapping[str, Callable[[str], Column]]
 
+_SLICE = "_slice"
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Totals
@@ -25,14 +27,26 @@ def running_totals(
     large ties should be aggregated or broken first. The checkpoint fixes each row's slice, which
     keeps the result right when tasks are run again.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    return running_totals_by_slice(checkpoint(ranged), keys, "_slice", order, totals).drop("_slice")
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    # One slice to a task: hashing them would give some tasks several and others none.
+    placed = _with_openings(sliced, keys, _SLICE, totals).repartitionById(
+        max(sliced.rdd.getNumPartitions(), 1), _SLICE
+    )
+    return _accumulate(placed, [*keys, _SLICE], order, totals).drop(_SLICE)
 
 
 def running_totals_by_slice(
     rows: DataFrame, keys: Sequence[str], slice_column: str, order: Sequence[Column], totals: Totals
 ) -> DataFrame:
     """Like ``running_totals``, for rows whose ``slice_column`` already rises along the order."""
+    opened = _with_openings(rows, keys, slice_column, totals)
+    return _accumulate(opened, [*keys, slice_column], order, totals)
+
+
+def _with_openings(
+    rows: DataFrame, keys: Sequence[str], slice_column: str, totals: Totals
+) -> DataFrame:
     earlier_slices = (
         Window.partitionBy(*keys).orderBy(slice_column).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -42,14 +56,19 @@ def running_totals_by_slice(
         .withColumns({name: total(name).over(earlier_slices) for name, total in totals.items()})
         .withColumn("_opening", F.lit(True))
     )
+    return union_all([rows, openings])
+
+
+def _accumulate(
+    opened: DataFrame, slices: Sequence[str], order: Sequence[Column], totals: Totals
+) -> DataFrame:
     so_far = (
-        Window.partitionBy(*keys, slice_column)
+        Window.partitionBy(*slices)
         .orderBy(F.desc_nulls_last("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        union_all([rows, openings])
-        .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+        opened.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
         .where(F.col("_opening").isNull())
         .drop("_opening")
     )

@@ -23,7 +23,8 @@ TUNING_GRID: Sequence[Learner] = (
 )
 
 REPORT_DECIMALS = 4
-COHORT_FIELDS = ("index_stays", "patients", "readmissions", "base_rate")
+_COHORT_FIELDS = ("index_stays", "patients", "readmissions", "base_rate")
+_COHORT_SCHEMA = "index_stays bigint, patients bigint, readmissions bigint, base_rate double"
 
 # Metric names in the report, with the column of ``metrics`` that each comes from.
 REPORT_METRICS = {
@@ -73,16 +74,21 @@ def _rounded(value: float | None) -> float | None:
     return None if value is None else round(value, REPORT_DECIMALS) + 0.0
 
 
+def cohort_summary(rows: DataFrame) -> DataFrame:
+    """One row: the stays, patients and readmissions in ``modelling_rows``, and the base rate."""
+    counts = ("count(*)", "count(DISTINCT patient_id)", "count_if(label = 1)")
+    stays, patients, readmissions = rows.selectExpr(*counts).first()
+    summary = (stays, patients, readmissions, _rounded(readmissions / stays if stays else None))
+    return literal_table(rows.sparkSession, [summary], _COHORT_SCHEMA)
+
+
 def evaluation_report(
     rows: DataFrame, learners: Mapping[str, Learner] = STANDARD_LEARNERS
 ) -> dict[str, Any]:
     """The cohort, each model's pooled out-of-fold metrics and the logistic coefficients."""
     scored = checkpoint(out_of_fold_scores(rows, learners))
-    cohort = rows.selectExpr(
-        "count(*)", "count(DISTINCT patient_id)", "count_if(label = 1)", "avg(label)"
-    )
-    (*counts, base_rate), pooled, by_fold, refitted = run_concurrently(
-        cohort.first,
+    cohort, pooled, by_fold, refitted = run_concurrently(
+        lambda: cohort_summary(rows).first(),
         lambda: metrics.ranking_metrics(scored, list(learners)).collect(),
         lambda: metrics.fold_auc_range(scored, list(learners), "fold").collect(),
         lambda: Logistic().fit(TrainingSet(rows)),
@@ -91,7 +97,7 @@ def evaluation_report(
     for row in (*pooled, *by_fold):
         found[row.score_name] |= row.asDict()
     return {
-        **dict(zip(COHORT_FIELDS, (*counts, _rounded(base_rate)))),
+        **cohort.asDict(),
         "evaluation": f"Out-of-fold scores from {FOLDS} stratified folds by patient, seed {SEED}",
         "features": list(FEATURES),
         "models": {
@@ -104,13 +110,12 @@ def evaluation_report(
 
 def report_table(spark: SparkSession, report: Mapping[str, Any]) -> DataFrame:
     """An ``evaluation_report`` as one row per model."""
-    cohort = [report[field] for field in COHORT_FIELDS]
+    cohort = [report[field] for field in _COHORT_FIELDS]
     models = report["models"].items()
     return literal_table(
         spark,
         [(name, *cohort, *(found[metric] for metric in REPORT_METRICS)) for name, found in models],
-        "model string, index_stays bigint, patients bigint, readmissions bigint, base_rate double, "
-        + ", ".join(f"{metric} double" for metric in REPORT_METRICS),
+        ", ".join(["model string", _COHORT_SCHEMA, *(f"{name} double" for name in REPORT_METRICS)]),
     )
 
 

@@ -92,7 +92,7 @@ class Logistic:
             regParam=self.penalty / training.size,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-8,
+            tol=1e-10,
         ).fit(examples)
         return LogisticModel(
             list(training.features),

@@ -26,6 +26,12 @@ def _modelling_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFram
     return features.modelling_rows(readmission_mart(Extract.read(spark, data_dir)), *extra)
 
 
+def _labelled_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and labels of the modelling rows. Only age and gender can be missing."""
+    stays = outcomes(Extract.read(spark, data_dir)).dropna(subset=["age_at_admit", "gender"])
+    return stays.selectExpr("encounter_id", "patient_id", LABEL)
+
+
 def _fitted_scores(learner: Learner, rows: DataFrame) -> DataFrame:
     return learner.fit(TrainingSet(rows)).score(rows).select("encounter_id", "label", "score")
 
@@ -41,10 +47,14 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.risk_features(readmission_mart(Extract.read(spark, data_dir)), LABEL)
 
 
+def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stays and readmissions there are to learn from, without fitting anything."""
+    return evaluation.cohort_summary(_labelled_stays(spark, data_dir))
+
+
 def stratified_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds with similar readmission rates, each patient in exactly one."""
-    stays = outcomes(Extract.read(spark, data_dir)).dropna(subset=["age_at_admit", "gender"])
-    return assign_folds(checkpoint(stays.selectExpr("encounter_id", "patient_id", LABEL)))
+    return assign_folds(checkpoint(_labelled_stays(spark, data_dir)))
 
 
 def scale_and_weight_features(spark: SparkSession, data_dir: str) -> DataFrame:

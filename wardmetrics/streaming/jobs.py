@@ -5,7 +5,8 @@ therefore grows with the keys seen, and is kept in RocksDB instead of on the exe
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,21 @@ _STATE_DEFAULTS = {
 }
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint in one folder.
 
@@ -44,19 +60,22 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(landing, recursiveFileLookup=True)
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with a batch ``every`` so often, such as "1 minute", or else catch up and stop."""
+    def start(
+        self, arrivals: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start with a batch ``every`` so often, such as "1 minute", or else catch up and stop.
+
+        Each batch commits every one of the state's ``partitions``, so one per core is a good
+        number. It defaults to the session's shuffle partitions and is fixed by the first start.
+        """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self._writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query copies the session's settings as it starts, so the defaults need not stay set.
-        unset = [key for key in _STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, _STATE_DEFAULTS[key])
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        # A query copies the session's settings as it starts, so they need not stay set.
+        with _session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     @abstractmethod
     def read(self) -> DataFrame:
