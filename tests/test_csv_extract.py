@@ -76,6 +76,12 @@ def test_an_empty_or_cut_off_export_is_refused(spark, tmp_path, content):
         CsvExtract(spark, str(tmp_path)).read("t")
 
 
+def test_upper_case_headers_load_in_a_case_sensitive_session(spark, tmp_path):
+    write_csv(tmp_path / "t.csv", [["Id"], ["1"]])
+    with setting(spark, "spark.sql.caseSensitive", "true"):
+        assert CsvExtract(spark, str(tmp_path)).read("t").first().id == "1"
+
+
 def test_a_folder_name_may_hold_spaces(spark, tmp_path):
     write_csv(tmp_path / "June export" / "t.csv", [["A"], ["1"]])
     assert CsvExtract(spark, str(tmp_path / "June export")).read("t").collect() == [("1",)]

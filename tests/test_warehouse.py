@@ -124,8 +124,11 @@ def test_reconciliation_reports_a_lost_row_and_a_lost_cent_before_failing(csv_di
     assert report["checks"][-1]["abs_diff"] == 0.01
 
 
-def test_a_strict_build_holds_back_only_what_depends_on_bad_data(spark, warehouse, tmp_path):
-    def build(folder, **changes):
+@pytest.fixture
+def build(spark, warehouse, tmp_path):
+    """Builds the warehouse strictly from a tiny clean extract, with some tables changed."""
+
+    def run(folder, **changes):
         clean = {
             "patients": [patient("p")],
             "encounters": [
@@ -139,6 +142,17 @@ def test_a_strict_build_holds_back_only_what_depends_on_bad_data(spark, warehous
         raw = TableFolder(spark, str(tmp_path / folder))
         return Build(raw, raw["code_lists"], warehouse, strict=True).run()
 
+    return run
+
+
+def test_a_build_that_meets_an_unreadable_value_keeps_the_earlier_table(build, warehouse):
+    build("clean")
+    with pytest.raises(Exception, match="Unreadable time"):
+        build("unreadable", medications=[{"patient": "p", "start": "yesterday"}])
+    assert warehouse[MARTS]["readmission_mart"].count() == 1
+
+
+def test_a_strict_build_holds_back_only_what_depends_on_bad_data(build, warehouse):
     first = build("clean")
     assert first.passed and len(first.failures) == 18
 

@@ -25,6 +25,7 @@ from wardmetrics.readmissions.mart import assemble_mart
 from wardmetrics.readmissions.stays import inpatient_stays
 from wardmetrics.rules import DEFAULT_RULES, Rules
 from wardmetrics.sources.code_lists import LIST_NAMES
+from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import LAYOUTS
@@ -162,8 +163,11 @@ class Build:
         if self._strict and self._blocking(table):
             logger.error("Skipped %s because data that it depends on failed checks", table.name)
             return
-        layer = self._warehouse[table.layer]
-        self._published[table.name] = layer.replace(table.name, self._compute(table))
+        layer, rows = self._warehouse[table.layer], self._compute(table)
+        if layer.has(table.name):
+            # Writing starts by clearing the earlier copy, which must survive an error in the data.
+            rows = checkpoint(rows)
+        self._published[table.name] = layer.replace(table.name, rows)
         layer.expose_table(table.name)
 
     def _compute(self, table: Table) -> DataFrame:

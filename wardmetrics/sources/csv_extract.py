@@ -67,19 +67,20 @@ class CsvExtract:
         header = lines.where((F.col("block") == 0) & ~F.col("value").isin(*_BLANK_LINES)).first()
         if header is None:
             raise MalformedCsvError(f"{self.path(table)} has no header")
-        columns = [name.lower() for name in next(csv.reader([header.value]))]
+        names = next(csv.reader([header.value]))
+        columns = [name.lower() for name in names]
         unsplittable = _largest_file_with_line_breaks(lines)
         if unsplittable > max_unsplit_bytes or (unsplittable and header.value.endswith("\r")):
             return _parse_records(_join_lines(lines), columns)
         return self.spark.read.csv(
             self.path(table),
-            StructType([StructField(name, StringType()) for name in columns]),
+            StructType([StructField(name, StringType()) for name in names]),
             header=True,
             enforceSchema=False,
             escape='"',
             multiLine=unsplittable > 0,
             mode="FAILFAST",
-        )
+        ).toDF(*columns)
 
 
 def _largest_file_with_line_breaks(lines: DataFrame) -> int:

@@ -44,7 +44,7 @@ class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint in one folder.
 
     A job started again on the same folder carries on where it stopped, and loses or doubles
-    nothing.
+    nothing. The tables go by the checkpoint's batch numbers, so to start over, take a new folder.
     """
 
     input_schema: ClassVar[str]
