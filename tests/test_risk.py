@@ -48,6 +48,14 @@ def assert_scores(found, rows, expected):
     assert wanted and by_key(found, "encounter_id", "score") == pytest.approx(wanted, abs=1e-3)
 
 
+def assert_balanced_folds(found, rows):
+    assert sorted(found.encounter_id) == sorted(rows.encounter_id)
+    assert found.groupby("patient_id").fold.nunique().max() == 1
+    for counted in (found, found[found.label == 1]):
+        allowed = counted.patient_id.value_counts().max() + 0.01 * len(counted)
+        assert np.abs(np.bincount(counted.fold, minlength=5) - len(counted) / 5).max() <= allowed
+
+
 @pytest.fixture(scope="module")
 def stays(spark, large_dir):
     return modelling_rows(readmission_mart(Extract.read(spark, large_dir)))
@@ -137,6 +145,28 @@ def test_importance_finds_a_planted_signal(stays):
     assert {row.feature for row in ranked} == set(FEATURES)
 
 
+def test_the_sample_extract_splits_into_balanced_folds(spark, data_dir, all_stays):
+    found = queries.stratified_group_folds(spark, data_dir).toPandas()
+    assert_balanced_folds(found, all_stays[all_stays.outcome == "index_stay"])
+
+
+def test_coefficients_are_ranked_by_size(spark, data_dir, all_stays):
+    exact, _ = exact_logistic(all_stays[all_stays.outcome == "index_stay"])
+    ranks = np.argsort(np.argsort(-np.abs(exact))) + 1
+    found = queries.logistic_coefficients(spark, data_dir)
+    assert by_key(found, *found.columns) == {
+        name: pytest.approx(pair, abs=1e-3) for name, pair in zip(FEATURES, zip(exact, ranks))
+    }
+
+
+def test_estimated_roc_areas_are_close_to_the_exact_ones(spark, data_dir):
+    exact = run_sql(definition("score_metrics"), data_dir).select("score_name, stays, roc_auc")
+    found = queries.approx_roc_auc(spark, data_dir)
+    assert by_key(found, *found.columns) == {
+        row[0]: pytest.approx(row[1:], abs=0.005) for row in exact.fetchall()
+    }
+
+
 def test_recent_discharges_are_scored_by_the_index_stays(spark, data_dir, all_stays):
     _, score = exact_logistic(all_stays[all_stays.outcome == "index_stay"])
     recent = all_stays[all_stays.outcome == "short_follow_up"]
@@ -182,10 +212,7 @@ def test_folds_are_balanced_and_independent_of_row_order(spark, monkeypatch, siz
         columns=["encounter_id", "patient_id", "label"],
     )
     found = folds.assign_folds(spark.createDataFrame(rows)).toPandas()
-    assert len(found) == len(rows) and found.groupby("patient_id").fold.nunique().max() == 1
-    for counted in (found, found[found.label == 1]):
-        allowed = counted.patient_id.value_counts().max() + 0.01 * len(counted)
-        assert np.abs(np.bincount(counted.fold, minlength=5) - len(counted) / 5).max() <= allowed
+    assert_balanced_folds(found, rows)
     again = folds.assign_folds(spark.createDataFrame(rows[::-1]).repartition(3))
     assert by_key(again, "encounter_id", "fold") == dict(zip(found.encounter_id, found.fold))
 

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.concurrency import map_concurrently
+from wardmetrics.concurrency import map_concurrently, run_concurrently
 from wardmetrics.measures.yearly import all_contributions, summarize
 from wardmetrics.operators.frames import literal_table, row_counts
 from wardmetrics.plans.warehouse import (
@@ -117,10 +118,8 @@ class Build:
 
     def run(self) -> "Build":
         """Publish the layers in dependency order, check them and write the checks' report."""
-        for name, rows in publish_code_lists(self._code_lists, self._warehouse).items():
-            self._warehouse[REFERENCE].expose_table(name)
-            self._layers[name], self._published[name] = REFERENCE, rows
-        map_concurrently(self._publish_view, LAYOUTS)
+        views = (partial(self._publish_view, table) for table in LAYOUTS)
+        run_concurrently(self._publish_code_lists, *views)
         for step in BUILD_STEPS:
             if self._strict:
                 self._run_due_checks()
@@ -151,6 +150,11 @@ class Build:
         )
         return relations.join(row_counts(self._published, "relation"), "relation", "left")
 
+    def _publish_code_lists(self) -> None:
+        for name, rows in publish_code_lists(self._code_lists, self._warehouse).items():
+            self._warehouse[REFERENCE].expose_table(name)
+            self._layers[name], self._published[name] = REFERENCE, rows
+
     def _publish_view(self, table: str) -> None:
         raw, source, name = self._warehouse[RAW], f"raw_{table}", f"stage_{table}"
         raw.expose_table(source, stored_in=self._raw)

@@ -19,7 +19,7 @@ CONDITION_GROUPS = (
     "copd",
 )
 
-# LOINC codes of the results that the measures judge.
+# LOINC codes of the results that the measures use.
 HBA1C = "4548-4"
 SYSTOLIC = "8480-6"
 DIASTOLIC = "8462-4"
