@@ -1,6 +1,7 @@
 """Working storage that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +30,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the Spark application."""
     return files.make_temporary_folder(spark, _shared_folder(spark), purpose)
+
+
+def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty folder in shared storage that lasts as long as a ``with`` block."""
+    return files.temporary_folder(spark, _shared_folder(spark), purpose)
