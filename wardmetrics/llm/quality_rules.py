@@ -5,6 +5,7 @@ documents of its host: lines that many of them share are navigation or notices,
 that is little else is not worth keeping.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,28 +37,41 @@ class QualityLimits:
     max_removed_percent: int = 50
 
 
-def _repeated_word_count(tokens: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more."""
-    count = F.size(tokens) - 2
-    windows = F.arrays_zip(*(F.slice(tokens, first, count) for first in (1, 2, 3)))
-    numbered = F.transform(
-        windows, lambda window, start: F.struct(window.alias("words"), start.alias("start"))
-    )
+def _having_a_twin(items: Column, value: Callable[[Column], Column]) -> Column:
+    """The items whose value another has too, some of them twice. They must sort by that value."""
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), count - 1),
-            lambda at: ordered[at]["words"] == ordered[at - 1]["words"],
-        )
-        places = F.transform(
-            repeats,
-            lambda at: F.array(
-                *(ordered[twin]["start"] + step for twin in (at - 1, at) for step in range(3))
-            ),
+    def twins(ordered: Column) -> Column:
+        later = F.filter(
+            F.sequence(F.lit(1), F.size(ordered)),
+            lambda at: value(F.get(ordered, at)) == value(F.get(ordered, at - 1)),
         )
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.flatten(F.transform(later, lambda at: F.array(ordered[at - 1], ordered[at])))
+
+    return let(F.sort_array(items), twins)
+
+
+def _repeated_word_count(tokens: Column) -> Column:
+    """How many words lie in a three-word window that occurs twice or more.
+
+    Windows are first sorted as numbers, a hash above their start. Only those that share a hash are
+    then sorted by their words, which is several times slower but exact.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [tokens[start], tokens[start + 1], tokens[start + 2]]
+
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    return F.when(count > 1, let(F.sort_array(numbered), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), numbered)
+    suspects = F.array_distinct(_having_a_twin(numbers, lambda number: F.shiftright(number, 32)))
+    repeats = _having_a_twin(F.transform(suspects, spelled), lambda each: each.words)
+    places = F.flatten(F.transform(repeats, lambda each: F.sequence(each.start, each.start + 2)))
+    return F.when(F.size(tokens) > 3, F.size(F.array_distinct(places))).otherwise(0)
 
 
 def text_statistics(text: Column) -> Column:
