@@ -29,6 +29,8 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -137,6 +139,10 @@ class _Reader(HTMLParser):
                 self.end_block()
             self._open[self._stack.pop().tag] -= 1
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do. The base class fails on unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].hidden:
             self._text.append(data)
@@ -146,11 +152,14 @@ class _Reader(HTMLParser):
 def read_page(html: str) -> tuple[Tree, list[Block]]:
     """The tree and its visible blocks in page order, with references decoded and spacing tidied.
 
-    Elements nested deeper than ``MAX_DEPTH`` get no nodes, but their text is kept.
+    Elements nested deeper than ``MAX_DEPTH`` get no nodes, but their text is kept. Markup that the
+    end of the page cuts off is dropped.
     """
     reader = _Reader()
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.tree, reader.blocks
 
