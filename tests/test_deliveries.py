@@ -135,3 +135,12 @@ def test_files_are_compared_with_the_warehouse(spark):
             (4, "lost", "missing"),
         ],
     )
+
+
+def test_misshapen_times_of_the_usual_length_are_listed_and_quarantined(spark, tmp_path):
+    times = ["12019-03-10T2:30:00Z", "2019-3-10T2:30:00.1Z"]
+    files = deliver(spark, "procedures", "\n".join([HEADER, *(f"{time},,,," for time in times)]))
+    review = TableFolder(spark, str(tmp_path))
+    assert intake.stage_procedure_files(files, review).collect() == []
+    assert sorted(row.start for row in review["quarantined_procedures"].collect()) == times
+    assert sorted(row.bad_value for row in intake.typing_errors(files).collect()) == times

@@ -30,6 +30,7 @@ def test_other_iso_forms_keep_their_precision(spark):
 def test_unreadable_results_become_null_and_stay(spark):
     expected = {" 7.1 ": 7.1, "+7.1": 7.1, "71E-1": 7.1, ".5": 0.5, "-3": -3.0}
     expected |= dict.fromkeys(["n/a", ">14.0", "7,2", "NaN", "Infinity", "7d", "0x1p3", " "])
+    expected |= dict.fromkeys(["1e999", "-1e999"])
     rows = [result(text, "2020-01-01T00:00:00Z", "x", text) for text in expected]
     rows += [{**result("other", "never", "x", "1"), "type": kind} for kind in ("Numeric", None)]
     staged = make_extract(spark, observations=rows).staged("observations")
@@ -45,6 +46,10 @@ def test_unreadable_results_become_null_and_stay(spark):
         ("patients", patient("p", born="1960")),
         ("encounters", stay("e", "p", "2019-02-30T09:15:00Z", None)),
         ("encounters", stay("e", "p", None, None, total_claim_cost="1,204.50")),
+        ("encounters", stay("e", "p", "2019-3-10T2:30:00.1Z", None)),
+        ("encounters", stay("e", "p", None, "12019-03-10T2:30:00Z")),
+        ("encounters", stay("e", "p", None, "0000-03-10T02:30:00Z")),
+        ("encounters", stay("e", "p", None, None, total_claim_cost="1e999")),
         ("conditions", {"stop": "soon"}),
         ("observations", result("p", "12345", "x", "1")),
         ("medications", {"dispenses": "2.5"}),

@@ -6,8 +6,9 @@ catalog views. None depends on the session's time zone or ANSI setting.
 
 from dataclasses import dataclass
 
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?"
+_USUAL_CLOCK = "T[0-9][0-9]:[0-9][0-9]:[0-9][0-9]Z"
 _ZONE = "Z|[+-][0-9]{2}(?::?[0-9]{2})?"
 _DECIMAL = "^ *[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *$"
 
@@ -34,17 +35,21 @@ TEXT = ValueType("text", "if(<text> = '', NULL, <text>)")
 DATE = ValueType("date", f"try_cast(if(<text> RLIKE '^{_DATE}$', <text>, NULL) AS DATE)")
 
 # Times count as written: a zone suffix is dropped, never applied. Nearly all of them look like
-# 2019-03-10T02:30:00Z, and skipping the pattern for those more than halves the cost of a scan.
+# 2019-03-10T02:30:00Z, and testing for just that shape is cheaper than taking the text apart.
 TIME = ValueType(
     "time",
-    "try_cast(if(octet_length(<text>) = 20 AND endswith(<text>, 'Z'), substring(<text>, 1, 19), "
+    f"try_cast(if(<text> RLIKE '^{_DATE}{_USUAL_CLOCK}$', substring(<text>, 1, 19), "
     f"regexp_extract(<text>, '^({_DATE}(?:{_CLOCK})?)(?:{_ZONE})?$', 1)) AS TIMESTAMP_NTZ)",
 )
 
 WHOLE_NUMBER = ValueType("whole number", "try_cast(<text> AS INT)")
 
-# The pattern keeps out NaN and Infinity, which a bare cast accepts and which win every maximum.
-NUMBER = ValueType("number", f"try_cast(if(<text> RLIKE '{_DECIMAL}', <text>, NULL) AS DOUBLE)")
+# A bare cast accepts NaN and Infinity, and turns 1e999 into the latter. They would win every maximum.
+NUMBER = ValueType(
+    "number",
+    f"nullif(nullif(try_cast(if(<text> RLIKE '{_DECIMAL}', <text>, NULL) AS DOUBLE), "
+    "double('Infinity')), double('-Infinity'))",
+)
 
 MONEY_TYPE = "decimal(38,6)"
 EXACT_AMOUNT = ValueType(
