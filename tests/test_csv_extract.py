@@ -7,13 +7,21 @@ import random
 import pytest
 
 from tests.support import assert_same_rows, largest_partition_share, setting
-from wardmetrics.sources.csv_extract import MAX_UNSPLIT_BYTES, CsvExtract, MalformedCsvError
+from wardmetrics.sources import csv_extract
+from wardmetrics.sources.csv_extract import CsvExtract, MalformedCsvError
+from wardmetrics.sources.record_census import count_records
 
 # Made-up values that CSV readers are known to alter.
 TRICKY = ["007", " padded ", "NULL", "a,b", '"', '""', "back\\", '\\"', "#", "\t", None]
 TRICKY += ["検査🙂", "two\nlines", "cr\r\nlf", "ends\r", "\n\n", 'x\n1,2,3\n"y"', "long " * 400]
 
-both_readers = pytest.mark.parametrize("limit", [MAX_UNSPLIT_BYTES, 0], ids=["whole", "in blocks"])
+at_any_block_size = pytest.mark.usefixtures("block_size")
+
+
+@pytest.fixture(params=["128m", "7"], ids=["whole", "in blocks"])
+def block_size(spark, request):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", request.param):
+        yield
 
 
 def write_csv(path, rows, line_end="\n", encoding="utf-8", quoting=csv.QUOTE_MINIMAL):
@@ -22,19 +30,21 @@ def write_csv(path, rows, line_end="\n", encoding="utf-8", quoting=csv.QUOTE_MIN
         csv.writer(file, lineterminator=line_end, quoting=quoting).writerows(rows)
 
 
-@both_readers
+@pytest.mark.parametrize("block", ["128m", "3000"], ids=["whole", "in blocks"])
 @pytest.mark.parametrize(
     "dialect", [{}, {"line_end": "\r\n"}, {"encoding": "utf-8-sig", "quoting": csv.QUOTE_ALL}]
 )
-def test_every_value_survives(spark, tmp_path, limit, dialect):
+def test_every_value_survives(spark, tmp_path, block, dialect):
     dice = random.Random(1)
     rows = [dice.choices(TRICKY, k=3) for _ in range(200)] + [[None] * 3] * 2
     write_csv(tmp_path / "notes.csv", [["Id", "A.B", "NOTE"], *rows], **dialect)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
-        table = CsvExtract(spark, str(tmp_path)).read("notes", limit)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", block):
+        table = CsvExtract(spark, str(tmp_path)).read("notes")
         assert table.columns == ["id", "a.b", "note"]
         assert_same_rows(table.collect(), rows)
         assert table.count() == len(rows)
+        broken = sum(any({"\r", "\n"} & set(value or "") for value in row) for row in rows)
+        assert count_records(spark, str(tmp_path / "notes.csv")).first() == (len(rows), broken, 0)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -43,30 +53,30 @@ def test_a_large_file_is_read_by_many_tasks(spark, many_slices, tmp_path, line_e
     rows = [(str(number), note) for number in range(1000)]
     write_csv(tmp_path / "t.csv", [("A", "B"), *rows], line_end, "utf-8-sig")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        table = CsvExtract(spark, str(tmp_path)).read("t", max_unsplit_bytes=1000)
+        table = CsvExtract(spark, str(tmp_path)).read("t")
         assert largest_partition_share(table) < 0.35
         assert_same_rows(table.collect(), rows)
 
 
-@both_readers
-def test_a_table_may_be_a_folder_of_files(spark, tmp_path, limit):
+@at_any_block_size
+def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     folder = tmp_path / "t.csv"
     write_csv(folder / "a.csv", [["A", "B"]])
     (folder / "b.csv").write_text('a,b\n\n1,"2\n"\n\n3,4')
     (folder / "c.csv.gz").write_bytes(gzip.compress(b"A,B\n5,6\n"))
     (folder / "_SUCCESS").touch()
-    table = CsvExtract(spark, str(tmp_path)).read("t", limit)
+    table = CsvExtract(spark, str(tmp_path)).read("t")
     assert_same_rows(table.collect(), [("1", "2\n"), ("3", "4"), ("5", "6")])
 
 
-@both_readers
+@at_any_block_size
 @pytest.mark.parametrize("value", ["one line", "two\nlines"])
 @pytest.mark.parametrize("second_file", ["A,B\n1\n", "A,B\n1,2,3\n", "A,B\n1,2,\n", "B,A\n1,2\n"])
-def test_a_wrong_field_count_or_header_fails(spark, tmp_path, limit, value, second_file):
+def test_a_wrong_field_count_or_header_fails(spark, tmp_path, value, second_file):
     write_csv(tmp_path / "t.csv" / "a.csv", [["A", "B"], ["1", value]])
     (tmp_path / "t.csv" / "b.csv").write_text(second_file)
     with pytest.raises(Exception, match="(?i)malformed|number of fields|header"):
-        CsvExtract(spark, str(tmp_path)).read("t", limit).collect()
+        CsvExtract(spark, str(tmp_path)).read("t").collect()
 
 
 @pytest.mark.parametrize("content", ["", "\n\n", 'A,B\n1,"cut off\n2,3\n'])
@@ -85,3 +95,40 @@ def test_upper_case_headers_load_in_a_case_sensitive_session(spark, tmp_path):
 def test_a_folder_name_may_hold_spaces(spark, tmp_path):
     write_csv(tmp_path / "June export" / "t.csv", [["A"], ["1"]])
     assert CsvExtract(spark, str(tmp_path / "June export")).read("t").collect() == [("1",)]
+
+
+@at_any_block_size
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_line_ends_may_differ_between_files(spark, tmp_path, names):
+    write_csv(tmp_path / "t.csv" / f"{names[0]}.csv", [("A", "B"), ("1", "p\nq")])
+    write_csv(tmp_path / "t.csv" / f"{names[1]}.csv", [("A", "B"), ("2", "x\r\ny")], "\r\n")
+    table = CsvExtract(spark, str(tmp_path)).read("t")
+    assert_same_rows(table.collect(), [("1", "p\nq"), ("2", "x\r\ny")])
+
+
+@at_any_block_size
+@pytest.mark.parametrize(
+    ("content", "counts"),
+    [
+        # These files are quoted wrongly on purpose.
+        ('A,B\n1,5" cut\n2,plain\n3,7" cut\n', (3, 0, 2)),
+        ('A,B\r\n1,5" cut\r\n2,plain\r\n3,7" cut\r\n', (3, 0, 2)),
+        ('A,B\n1,"ab"cd\n', (1, 0, 0)),
+        ('\nA,B,C\n5" cut,"x\n\n,,\n""y",7" cut\n\n4,a "b" c,', (2, 1, 2)),
+    ],
+)
+def test_stray_quotes_fail_the_load_but_not_the_count(spark, tmp_path, content, counts):
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    with pytest.raises(MalformedCsvError, match="stray quote"):
+        CsvExtract(spark, str(tmp_path)).read("t")
+    assert count_records(spark, str(tmp_path / "t.csv")).first() == counts
+
+
+def test_one_line_records_are_neither_stored_nor_shuffled(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(csv_extract, "checkpoint", lambda rows: stored.append(rows) or rows)
+    rows = [(str(number), 'a "plain", note') for number in range(100)] + [("x", "two\nlines")]
+    write_csv(tmp_path / "t.csv", [("A", "B"), *rows])
+    assert_same_rows(CsvExtract(spark, str(tmp_path)).read("t").collect(), rows)
+    (outline,) = stored
+    assert {line.value for line in outline.collect()} == {None, "A,B", 'x,"two', 'lines"'}

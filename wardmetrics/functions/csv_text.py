@@ -14,11 +14,24 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
+_STRICT_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def is_well_quoted(record: Column, fields: int | None = None) -> Column:
+    """Whether each field has no quote or is wholly quoted, and there are as many as ``fields``."""
+    more = "*" if fields is None else f"{{{fields - 1}}}"
+    unquoted = F.lit(True) if fields is None else _occurrences(record, ",") == fields - 1
+    quoted = record.rlike(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD}){more}+\z")
+    return F.when(record.contains('"'), quoted).otherwise(unquoted)
 
 
 def has_odd_quotes(text: Column) -> Column:
     """Whether the text opens or closes a quoted field without doing the other."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    return _occurrences(text, '"') % 2 == 1
 
 
 def split_records(text: Column) -> Column:

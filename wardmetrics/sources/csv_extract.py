@@ -2,28 +2,35 @@
 
 A table is ``<folder>/<table>.csv``: one file, or a folder of files with the same header. Column
 names are folded to lower case and empty fields become null; every other value survives exactly.
+
+One grammar holds at every size. Records end in LF or CRLF, and a field either has no quote or is
+wholly quoted, with inner quotes doubled. Anything else fails. Spark's CSV reader is not used: it
+cannot split a file with line breaks in fields, rewrites some of them, and forgives stray quotes.
 """
 
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from wardmetrics.functions.csv_text import column_names, field_value, has_odd_quotes, split_fields
+from wardmetrics.functions.csv_text import (
+    column_names,
+    field_value,
+    has_odd_quotes,
+    is_well_quoted,
+    split_fields,
+)
 from wardmetrics.operators.running import running_totals_by_slice
 from wardmetrics.sources import files
 from wardmetrics.sources.scratch import checkpoint
-
-# The largest file that one task is left to read alone.
-MAX_UNSPLIT_BYTES = 256 * 1024 * 1024
+from wardmetrics.sources.tables import TableFolder
 
 _BLANK_LINES = ("", "\r")
 
 
 class MalformedCsvError(ValueError):
-    """A CSV export has no header or ends inside a quoted field."""
+    """A CSV export lacks its header, has a stray quote or ends inside a quoted field."""
 
 
 class CsvExtract:
@@ -49,96 +56,125 @@ class CsvExtract:
         listing = self.spark.read.format("binaryFile").load([self.path(name) for name in tables])
         return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
-    def read(self, table: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """The table's records. One with the wrong number of fields fails the job that reads it.
 
-        A quick pass over the lines comes first, because Spark's CSV reader has three gaps once
-        fields hold line breaks. It cannot split the file, it rewrites those breaks in a CRLF file,
-        and it lets an unclosed quote swallow all later records. Large and CRLF files with such
-        fields are therefore read block by block, and an unclosed quote is an error.
+        Files are read as lines, in blocks. A line that is a whole record is parsed where it is
+        read. A first pass sets the few others aside, and only those are shuffled and joined.
         """
         lines = self.spark.read.text(self.path(table), lineSep="\n").select(
             "value",
             F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("block"),
-            has_odd_quotes(F.col("value")).cast("long").alias("toggles"),
         )
         header = lines.where((F.col("block") == 0) & ~F.col("value").isin(*_BLANK_LINES)).first()
         if header is None:
             raise MalformedCsvError(f"{self.path(table)} has no header")
-        names = next(csv.reader([header.value]))
-        columns = [name.lower() for name in names]
-        unsplittable = _largest_file_with_line_breaks(lines)
-        if unsplittable > max_unsplit_bytes or (unsplittable and header.value.endswith("\r")):
-            return _parse_records(_join_lines(lines), columns)
-        return self.spark.read.csv(
-            self.path(table),
-            StructType([StructField(name, StringType()) for name in names]),
-            header=True,
-            enforceSchema=False,
-            escape='"',
-            multiLine=unsplittable > 0,
-            mode="FAILFAST",
-        ).toDF(*columns)
-
-
-def _largest_file_with_line_breaks(lines: DataFrame) -> int:
-    """The size of the largest file that has a line break inside a field, or 0 if none has."""
-    has_inner_return = F.instr("value", "\r").between(1, F.length("value") - 1)
-    largest, unclosed = (
-        lines.where(F.col("value").contains('"') & ((F.col("toggles") == 1) | has_inner_return))
-        .groupBy("file", "file_size")
-        .agg(F.sum("toggles").alias("toggles"))
-        .selectExpr("coalesce(max(file_size), 0)", "min(if(toggles % 2 = 1, file, NULL))")
-        .first()
-    )
-    if unclosed:
-        raise MalformedCsvError(f"{unclosed} has a quote that is never closed")
-    return largest
+        columns = [name.lower() for name in next(csv.reader([header.value]))]
+        lines = lines.withColumns(
+            {"place": F.monotonically_increasing_id(), "alone": _stands_alone(columns)}
+        )
+
+        # A line inside a quoted field may look like a whole record. Every line with that text is
+        # then set aside too, so which lines are never depends on how the files were split.
+        while _validate_and_find_decoys(outline := _outline(lines)):
+            lines = _setting_aside_decoys(lines, outline)
+        whole = lines.where("alone").select(_text().alias("text"), F.lit(False).alias("is_header"))
+        return _parse_records(whole.unionByName(_join_lines(outline)), columns)
+
+
+def _text() -> Column:
+    """A line or record without the carriage return of a CRLF."""
+    value = F.col("value")
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+
 
+def _stands_alone(columns: list[str]) -> Column:
+    """Whether a line reads as one whole record that is not a header."""
+    header = ",".join(columns)
+    is_short = F.octet_length("value") <= 2 * len(header.encode()) + 2 * len(columns)
+    as_header = is_short & (F.lower(F.replace(_text(), F.lit('"'))) == header.replace('"', ""))
+    return ~F.col("value").isin(*_BLANK_LINES) & ~as_header & is_well_quoted(_text(), len(columns))
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Turn text lines into records, with ``is_header`` set on the first record of each file.
 
-    A line with an odd number of quotes enters or leaves a multi-line field. A running count of
-    such lines over the file therefore tells every line which record it belongs to.
+def _outline(lines: DataFrame) -> DataFrame:
+    """The lines set aside, and without their text each block's first and last other line.
+
+    A line with an odd number of quotes enters or leaves a multi-line field, so the running count of
+    ``toggles`` over a file is odd wherever a field is open. ``filled_lines`` runs likewise.
     """
-    text = F.col("value")
-    is_filled = ~text.isin(*_BLANK_LINES)
-    numbered = checkpoint(
-        lines.drop("file_size").withColumns(
-            {"place": F.monotonically_increasing_id(), "filled_lines": is_filled.cast("long")}
-        )
+    value = F.col("value")
+    marks = {"toggles": has_odd_quotes(value), "filled_lines": ~value.isin(*_BLANK_LINES)}
+    sparse = checkpoint(
+        lines.groupBy("file", "block", F.when(~F.col("alone"), F.struct("place", value)).alias("own"))
+        .agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
+        .select("file", "block", "own.value", F.explode("places").alias("place"))
+        .withColumns({name: mark.eqNullSafe(True).cast("long") for name, mark in marks.items()})
     )
-    counted = running_totals_by_slice(
-        numbered, ["file"], "block", [F.col("place")], {"toggles": F.sum, "filled_lines": F.sum}
+    totals = dict.fromkeys(marks, F.sum)
+    counted = running_totals_by_slice(sparse, ["file"], "block", [F.col("place")], totals)
+    following = F.lead("place").over(Window.partitionBy("file", "block").orderBy("place"))
+    # The lines from this one to the next in the outline that were taken for whole records.
+    first, end = F.col("place") + F.isnotnull(value).cast("long"), F.col("end")
+    return counted.withColumn("end", F.coalesce(following, F.col("place") + 1)).withColumn(
+        "decoys_from", F.when((F.col("toggles") % 2 == 1) & (first < end), first)
+    )
+
+
+def _validate_and_find_decoys(outline: DataFrame) -> bool:
+    """Refuse faulty files, and say whether any supposed whole record lies inside a field."""
+    value, ends_open = F.col("value"), F.col("toggles") % 2 == 1
+
+    def quote_if(condition: Column) -> Column:
+        return F.when(condition, '"').otherwise("")
+
+    closed = F.concat(quote_if(ends_open != has_odd_quotes(value)), _text(), quote_if(ends_open))
+    fault = (
+        F.when(F.bool_or(~is_well_quoted(closed)), "has a stray quote")
+        .when(F.max("toggles") % 2 == 1, "has a quote that is never closed")
+        .when(F.bool_or(value.isNull() & (F.col("filled_lines") == 0)), "has another header")
     )
-    is_fragment = (F.col("toggles") % 2 == 1) | has_odd_quotes(text)
-    fragments = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
-    joined = (
-        counted.where(is_fragment)
-        .groupBy("file", F.expr("(toggles + 1) DIV 2"))
+    by_file = outline.groupBy("file").agg(fault.alias("fault"), F.count("decoys_from").alias("n"))
+    message, decoys = by_file.selectExpr("min(concat(file, ' ', fault))", "sum(n)").collect()[0]
+    if message:
+        raise MalformedCsvError(f"Malformed CSV: {message}")
+    return bool(decoys)
+
+
+def _setting_aside_decoys(lines: DataFrame, outline: DataFrame) -> DataFrame:
+    """Both lists are stored, so that Spark knows their size and broadcasts them if it allows."""
+    folder = TableFolder.temporary(lines.sparkSession, "decoys")
+    places = outline.select(F.explode(F.sequence("decoys_from", F.col("end") - 1)).alias("place"))
+    decoys = lines.join(folder.replace("places", places), "place", "left_semi")
+    texts = folder.replace("texts", decoys.select("value", F.lit(True).alias("decoy")).distinct())
+    marked = lines.join(texts, "value", "left")
+    return marked.withColumn("alone", F.col("alone") & F.isnull("decoy")).drop("decoy")
+
+
+def _join_lines(outline: DataFrame) -> DataFrame:
+    """Turn the lines set aside into records, with ``is_header`` set on the first of each file."""
+    value = F.col("value")
+    is_fragment = (F.col("toggles") % 2 == 1) | has_odd_quotes(value)
+    record = F.when(is_fragment, F.expr("-((toggles + 1) DIV 2)")).otherwise(F.col("filled_lines"))
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
+    return (
+        outline.where(value.isNotNull() & (is_fragment | ~value.isin(*_BLANK_LINES)))
+        .groupBy("file", record)
         .agg(
-            F.array_join(fragments["value"], "\n").alias("value"),
-            F.min("filled_lines").alias("filled_lines"),
+            F.array_join(parts["value"], "\n").alias("value"),
+            (F.min("filled_lines") == 1).alias("is_header"),
         )
+        .select(_text().alias("text"), "is_header")
     )
-    record = [
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
-        (F.col("filled_lines") == 1).alias("is_header"),
-    ]
-    whole_lines = counted.where(is_filled & ~is_fragment)
-    return whole_lines.select(record).unionByName(joined.select(record))
 
 
 def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
     """Check every header and field count against ``columns``, and return the data records."""
     fields, is_header = F.col("fields"), F.col("is_header")
-    wrong_header = is_header & (column_names("fields") != F.lit(columns))
+    wrong_header = is_header & ~column_names("fields").eqNullSafe(F.lit(columns))
     data_record = (
-        F.when(wrong_header, F.raise_error("The files of one CSV export have different headers"))
-        .when(F.size(fields) != len(columns), F.raise_error("Wrong number of fields in CSV record"))
+        F.when(wrong_header, F.raise_error("Malformed CSV: the files have different headers"))
+        .when(F.size(fields) != len(columns), F.raise_error("Malformed CSV: wrong number of fields"))
         .when(~is_header, F.array(fields))
     )
     return (
