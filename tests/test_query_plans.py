@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from wardmetrics import Extract
 from wardmetrics.deliveries.queries import inspect_extract_files
 from wardmetrics.measures.yearly import measures_by_demographics, quality_measures
 from wardmetrics.operators.running import with_position
+from wardmetrics.quality import queries as quality
 from wardmetrics.readmissions.journeys import readmission_pairs, stay_episodes
 from wardmetrics.readmissions.mart import readmission_mart
 
@@ -66,6 +68,29 @@ def test_the_mart_filters_encounters_in_the_scan(spark, tiny_dir, plan_of):
         assert "reasondescription" not in scan
 
 
+@pytest.mark.parametrize("table", ["raw_conditions", "raw_procedures"])
+def test_listed_codes_are_filtered_in_the_scan(spark, tiny_dir, plan_of, table):
+    (scan,) = scans_of(plan_of(readmission_mart(Extract.read(spark, tiny_dir))), table)
+    assert re.search(r"PushedFilters: .*In\(code,", scan)
+
+
+def test_one_scan_finds_the_period_and_the_hot_patients(spark, tiny_dir, skewed, monkeypatch):
+    apart, together = Extract.read(spark, tiny_dir), Extract.read(spark, tiny_dir)
+    monkeypatch.setattr(together, "staged", Mock(wraps=together.staged))
+    together.prepare()
+    assert together.hot_patients()
+    assert (together.period, together.hot_patients()) == (apart.period, apart.hot_patients())
+    together.staged.assert_called_once_with("encounters")
+
+
+def test_the_column_checks_work_out_the_stays_once(spark, tiny_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(quality, "checkpoint", Mock(wraps=quality.checkpoint))
+    checks = quality.column_checks(spark, tiny_dir)
+    plans = [plan_of(call.args[0]) for call in quality.checkpoint.mock_calls] + [plan_of(checks)]
+    # Only the stays need procedures.
+    assert len(scans_of("\n\n".join(plans), "raw_procedures")) == 1
+
+
 def test_ranking_moves_the_sliced_rows_once(spark, plan_of):
     rows = spark.range(100).selectExpr("id", "id % 2 AS parity")
     plan = plan_of(with_position(rows, ["parity"], [rows.id]))

@@ -3,6 +3,7 @@
 They are written for DuckDB and for clarity, not for speed, and serve to cross-check the Spark
 jobs on small data. A file reads others as tables by naming them in a ``-- uses:`` line. A line
 ``-- inserts: name`` stands for a whole definition, evaluated over the tables in scope there.
+``<package>`` stands for the library's folder.
 """
 
 import re
@@ -14,7 +15,7 @@ _INSERTS = re.compile(r"^-- inserts: (\w+)$", re.MULTILINE)
 
 def _source(name: str) -> str:
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return path.read_text(encoding="utf-8")
+    return path.read_text(encoding="utf-8").replace("<package>", str(Path(__file__).parent))
 
 
 def _collect_uses(sql: str, found: dict[str, str]) -> dict[str, str]:

@@ -8,6 +8,7 @@ never its result.
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,16 @@ HOT_SHARE = 0.1
 SALTS = 2048
 
 
-def _bucket(key: str) -> Column:
+def bucket_of(key: str) -> Column:
+    """The hash bucket that a row is counted in."""
     return F.expr(f"int(pmod(xxhash64(`{key}`), {BUCKETS}))")
 
 
+def may_be_hot(rows: Column) -> Column:
+    """Whether a bucket with so many rows could be worth splitting."""
+    return rows > MIN_HOT_ROWS
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hash buckets that hold a hot key, with their rows. Null is a key too. Falsy if empty."""
@@ -39,10 +46,12 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count all rows and mark the buckets that stand far above an even share."""
-        large = rows.groupBy(_bucket(key)).count().where(f"count > {MIN_HOT_ROWS}").collect()
-        if not large:
-            return cls()
-        total = rows.count()
+        large = rows.groupBy(bucket_of(key)).count().where(may_be_hot(F.col("count"))).collect()
+        return cls.among(large, rows.count()) if large else cls()
+
+    @classmethod
+    def among(cls, large: Iterable[tuple[int, int]], total: int) -> "HotKeys":
+        """The hot ones of the buckets that ``may_be_hot``, given with their rows."""
         limit = min(ALWAYS_HOT_ROWS, HOT_SHARE * total) + 2 * total / BUCKETS
         return cls(Counter({bucket: load for bucket, load in large if load > limit}))
 
@@ -54,7 +63,7 @@ class HotKeys:
 
     def include(self, key: str) -> Column:
         """Whether a row's key is hot. Never null."""
-        return _bucket(key).isin(sorted(self.loads))
+        return bucket_of(key).isin(sorted(self.loads))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str | None = None
@@ -75,4 +84,4 @@ class HotKeys:
         """The number of salts for a key: its bucket's share of all of them, or 1 if not hot."""
         total = self.loads.total()
         shares = ", ".join(f"{b}, {math.ceil(SALTS * n / total)}" for b, n in self.loads.items())
-        return F.when(self.include(key), F.expr(f"map({shares})")[_bucket(key)]).otherwise(1)
+        return F.when(self.include(key), F.expr(f"map({shares})")[bucket_of(key)]).otherwise(1)

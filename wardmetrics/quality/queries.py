@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.concurrency import map_concurrently
-from wardmetrics.measures.yearly import quality_measures
+from wardmetrics.measures.yearly import all_contributions, summarize
 from wardmetrics.operators.frames import union_all
 from wardmetrics.quality import offenders
 from wardmetrics.quality.checks import COLUMN_CHECKS, run_checks
 from wardmetrics.quality.links import encounter_links
-from wardmetrics.readmissions.mart import readmission_mart
-from wardmetrics.rules import ENCOUNTER_CLASSES
+from wardmetrics.readmissions.history import chronic_onsets
+from wardmetrics.readmissions.mart import READMITTED, assemble_mart
+from wardmetrics.readmissions.stays import inpatient_stays
+from wardmetrics.rules import DEFAULT_RULES, ENCOUNTER_CLASSES
 from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.staging.extract import Extract
 
@@ -33,13 +34,23 @@ def _staging_offenders(extract: Extract, check_name: str, value_as: str | None =
     return union_all(found)
 
 
+def _marts_to_check(extract: Extract) -> dict[str, DataFrame]:
+    """Both marts, from stays and onsets worked out once, with only the columns that are used."""
+    extract.prepare("patients", "procedures", "conditions", hot_in=("encounters", "medications"))
+    onsets = checkpoint(chronic_onsets(extract))
+    mart = assemble_mart(inpatient_stays(extract), onsets, extract, DEFAULT_RULES)
+    mart = checkpoint(mart.select("encounter_id", "patient_id", "discharged_at", READMITTED))
+    counted = all_contributions(extract, mart, onsets, DEFAULT_RULES)
+    measures = checkpoint(summarize(counted, extract, DEFAULT_RULES).select("measure_id"))
+    return {"readmission_mart": mart, "quality_measures": measures}
+
+
 def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared column check, over staging and both marts."""
     extract = Extract.read(spark, data_dir)
-    marts = {"readmission_mart": readmission_mart, "quality_measures": quality_measures}
-    built = map_concurrently(lambda mart: checkpoint(mart(extract)), marts.values())
+    marts = _marts_to_check(extract)
     staged = {name for check in COLUMN_CHECKS for name in check.reads} - marts.keys()
-    relations = dict(zip(marts, built)) | {name: _staged(extract, name) for name in staged}
+    relations = marts | {name: _staged(extract, name) for name in staged}
     return run_checks(COLUMN_CHECKS, relations)
 
 

@@ -85,7 +85,7 @@ def _sole_reasons(extract: Extract) -> DataFrame:
     reasons = []
     for list_name in PLANNED_LISTS:
         table, column = MATCHED_COLUMNS[list_name]
-        matched = extract.code_lists.matching(extract.staged(table), column, list_name)
+        matched = extract.listed(table, list_name, column)
         reason = F.struct(F.lit(list_name).alias("list_name"), "category")
         reasons.append(matched.select("encounter_id", reason.alias("reason")))
     return (

@@ -25,7 +25,7 @@ _CONDITION_BITS = "condition_bits"
 def chronic_onsets(extract: Extract) -> DataFrame:
     """The earliest onset of each chronic condition group per patient. Resolution is ignored."""
     return (
-        extract.code_lists.matching(extract.staged("conditions"), "snomed_code", CHRONIC_CONDITION)
+        extract.listed("conditions", CHRONIC_CONDITION)
         .groupBy("patient_id", F.col("category").alias("condition_group"))
         .agg(F.min("onset_date").alias("first_onset_date"))
     )

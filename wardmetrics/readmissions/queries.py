@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.readmissions import code_review, history, journeys, mart, reports, stays
+from wardmetrics.sources.code_lists import beside_defaults
 from wardmetrics.staging.extract import Extract
 
 
@@ -90,3 +91,8 @@ def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the readmission measure would move without each category of planned-stay rules."""
     return code_review.category_impact(Extract.read(spark, data_dir))
+
+
+def review_default_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipped rule lists beside the site's own, in plain words, for a clinician to review."""
+    return beside_defaults(Extract.read(spark, data_dir).raw["code_lists"])

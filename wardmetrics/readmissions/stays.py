@@ -50,8 +50,7 @@ def admissions(extract: Extract, *extra: str) -> DataFrame:
 
 def planned_procedure_encounters(extract: Extract) -> DataFrame:
     """The encounters with an always-planned procedure. Only the id links the two, not the time."""
-    procedures = extract.staged("procedures")
-    planned = extract.code_lists.matching(procedures, "snomed_code", PLANNED_PROCEDURE)
+    planned = extract.listed("procedures", PLANNED_PROCEDURE)
     return planned.select("encounter_id").where(F.col("encounter_id").isNotNull()).distinct()
 
 

@@ -4,60 +4,46 @@ They travel as one table of ``list_name``, ``code``, ``category`` and an optiona
 Codes are text and match exactly, so case, spaces and leading zeros matter.
 """
 
+import csv
 import json
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.frames import literal_table
+from wardmetrics.operators.frames import literal_table, union_all
 
 CHRONIC_CONDITION = "chronic_condition"
 PLANNED_ADMISSION = "planned_admission"
 PLANNED_PROCEDURE = "planned_procedure"
 LIST_NAMES = (CHRONIC_CONDITION, PLANNED_ADMISSION, PLANNED_PROCEDURE)
 
-# The lists that apply when a site brings none of its own, by list and category. Conditions and
-# procedures are SNOMED CT codes; planned admissions are encounter descriptions.
-STANDARD_CODES = {
-    CHRONIC_CONDITION: {
-        "diabetes": ["44054006"],
-        "hypertension": ["59621000"],
-        "heart_failure": ["88805009"],
-        "coronary_heart_disease": ["53741008"],
-        "chronic_kidney_disease": ["431855005", "431856006", "433144002", "431857002", "46177005"],
-        "copd": ["87433001", "185086009"],
-    },
-    PLANNED_ADMISSION: {
-        "scheduled treatment program": ["Drug rehabilitation and detoxification"],
-        "scheduled screening": ["Screening surveillance (regime/therapy)"],
-    },
-    PLANNED_PROCEDURE: {
-        "cancer_treatment": [
-            "367336001",
-            "703423002",
-            "108290001",
-            "385798007",
-            "33195004",
-            "447759004",
-            "384692006",
-        ],
-        "dialysis": ["265764009", "302497006"],
-    },
-}
+# The lists that apply when a site brings none of its own. Conditions and procedures are SNOMED CT
+# codes; planned admissions are encounter descriptions.
+DEFAULT_LISTS = resources.files(__package__) / "default_code_lists.csv"
 
 # Lists up to this many rows are compiled into the plan; longer ones are joined.
 MAX_INLINE_ENTRIES = 500
 
 
 def standard_code_lists(spark: SparkSession) -> DataFrame:
-    """The built-in lists as a code-list table."""
-    entries = [
-        (list_name, code, category)
-        for list_name, categories in STANDARD_CODES.items()
-        for category, codes in categories.items()
-        for code in codes
-    ]
-    return literal_table(spark, entries, "list_name string, code string, category string")
+    """The shipped lists as a code-list table, with their descriptions."""
+    header, *entries = csv.reader(DEFAULT_LISTS.read_text(encoding="utf-8").splitlines())
+    return literal_table(spark, entries, ", ".join(f"{name} string" for name in header))
+
+
+def beside_defaults(site_lists: DataFrame) -> DataFrame:
+    """Every distinct entry of a site's lists or the shipped ones, with both its descriptions."""
+    shipped = standard_code_lists(site_lists.sparkSession)
+    site = site_lists.where(F.col("list_name").isin(*LIST_NAMES))
+    both = union_all([shipped.withColumn("shipped", F.lit(True)), site])
+    is_shipped, wording = F.isnotnull("shipped"), F.nullif("description", F.lit(""))
+    origin = F.when(F.bool_and(is_shipped), "default").when(F.bool_or(is_shipped), "both")
+    return both.groupBy("list_name", "code", "category").agg(
+        origin.otherwise("site").alias("origin"),
+        F.min(F.when(is_shipped, wording)).alias("default_description"),
+        F.min(F.when(~is_shipped, wording)).alias("site_description"),
+    )
 
 
 class CodeLists:
@@ -78,6 +64,12 @@ class CodeLists:
         listed = self._entries.where(F.col("list_name").isin(*list_names))
         return listed.select("list_name", "category").distinct()
 
+    def short_list(self, list_name: str) -> list[str] | None:
+        """A list's codes if they are few enough to filter a scan by; else None."""
+        if self._inline is None:
+            return None
+        return sorted({code for name, code, _ in self._inline if name == list_name})
+
     def matching(self, rows: DataFrame, column: str, list_name: str) -> DataFrame:
         """The rows whose ``column`` is on the list, once for each ``category`` that lists it."""
         tagged = self.tag(rows, column, list_name, "category")

@@ -8,13 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.concurrency import run_concurrently
-from wardmetrics.operators.hot_keys import HotKeys
+from wardmetrics.operators.hot_keys import HotKeys, bucket_of, may_be_hot
 from wardmetrics.sources.code_lists import CodeLists
 from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.layouts import LAYOUTS
 from wardmetrics.staging.period import Period, instant
 
 
+def _period_and_hot(encounters: DataFrame) -> tuple[Period, HotKeys]:
+    """The period and the hot patients from one scan, which groups by year and by hash bucket."""
+    found = (
+        encounters.withColumns({"year": F.year("started_at"), "bucket": bucket_of("patient_id")})
+        .groupingSets([["year"], ["bucket"]], "year", "bucket")
+        .agg(F.max("ended_at").alias("end"), F.count("*").alias("rows"))
+        .where(F.isnull("bucket") | may_be_hot(F.col("rows")))
+        .collect()
+    )
+    years = [row for row in found if row.bucket is None]
+    large = [(row.bucket, row.rows) for row in found if row.bucket is not None]
+    period = Period.from_ends({row.year: row.end for row in years})
+    return period, HotKeys.among(large, sum(row.rows for row in years))
+
+
 class Extract:
     """Typed access to raw tables named ``raw_patients``, ``raw_encounters`` and so on.
 
@@ -60,6 +75,12 @@ class Extract:
         """The rule lists that go with this extract."""
         return CodeLists(self.raw["code_lists"] if self._code_lists is None else self._code_lists)
 
+    def listed(self, table: str, list_name: str, column: str = "snomed_code") -> DataFrame:
+        """The rows of a table that a rule list matches, once for each ``category`` that does."""
+        codes = self.code_lists.short_list(list_name)
+        rows = self.staged(table) if codes is None else self.staged(table, **{column: codes})
+        return self.code_lists.matching(rows, column, list_name)
+
     @property
     def period(self) -> Period:
         """The time that the extract's encounters cover."""
@@ -82,11 +103,15 @@ class Extract:
         """Open these tables and look up the small facts side by side. This only saves time."""
         run_concurrently(
             lambda: self.code_lists,
-            lambda: self.period,
-            *(partial(self.hot_patients, table) for table in hot_in),
+            self._look_over_encounters if "encounters" in hot_in else lambda: self.period,
+            *(partial(self.hot_patients, table) for table in hot_in if table != "encounters"),
             *(partial(self.raw.__getitem__, f"raw_{table}") for table in tables),
         )
 
+    def _look_over_encounters(self) -> None:
+        if self._period is None and self._hot.get("encounters") is None:
+            self._period, self._hot["encounters"] = _period_and_hot(self.staged("encounters"))
+
     def replacing(
         self, period: Period | None = None, hot: HotKeys | None = None, **staged: DataFrame
     ) -> "Extract":

@@ -72,8 +72,8 @@ class Layout:
         names = [field.source for field in self.fields] + ([self.only[0]] if self.only else [])
         return ", ".join(f"`{name}` string" for name in names)
 
-    def stage(self, raw: DataFrame, **wanted: Sequence[str]) -> DataFrame:
-        """Type a raw table or stream.
+    def stage(self, raw: DataFrame, *extra: str, **wanted: Sequence[str]) -> DataFrame:
+        """Type a raw table or stream, and add any ``extra`` expressions over its raw columns.
 
         ``wanted`` keeps the rows with one of the given values in a staged text column. The test
         is made on the raw column, where Parquet can use it to skip data.
@@ -82,7 +82,7 @@ class Layout:
         rows = raw.where(self._condition(columns))
         for name, values in wanted.items():
             rows = rows.where(F.col(_raw_column(columns, *self.field(name).sources)).isin(*values))
-        return rows.selectExpr(*self.projection(columns))
+        return rows.selectExpr(*self.projection(columns), *extra)
 
     def view_sql(self, raw_relation: str, columns: Sequence[str]) -> str:
         """The query of a view that types a raw relation with these columns."""

@@ -24,7 +24,12 @@ class Period:
     @classmethod
     def of(cls, encounters: DataFrame) -> "Period":
         """Find both in one scan, which yields one row per calendar year."""
-        ends = dict(encounters.groupBy(F.year("started_at")).agg(F.max("ended_at")).collect())
+        by_year = encounters.groupBy(F.year("started_at")).agg(F.max("ended_at"))
+        return cls.from_ends(dict(by_year.collect()))
+
+    @classmethod
+    def from_ends(cls, ends: dict[int | None, datetime | None]) -> "Period":
+        """The period of encounters, given the latest end of those that start in each year."""
         years = sorted(year for year in ends if year is not None)
         return cls(tuple(years), max(filter(None, ends.values()), default=None))
 
