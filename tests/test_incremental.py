@@ -1,9 +1,14 @@
 """Tables kept batch by batch lose and double nothing."""
 
+from pathlib import Path
+
+import pytest
+
 from tests.support import by_key
 from wardmetrics.operators.frames import literal_table
 from wardmetrics.sources import incremental
 from wardmetrics.sources.incremental import DELETED, BatchLog, KeyedTable
+from wardmetrics.sources.scratch import checkpoint, releasing_checkpoints
 
 SCHEMA = f"key string, rank int, value string, {DELETED} boolean"
 
@@ -45,3 +50,31 @@ def test_precedence_and_deletions_outlast_compaction(spark, tmp_path, monkeypatc
     reopened = KeyedTable(spark, str(tmp_path), ["key"], ["rank"])
     assert reopened.version == 2
     assert by_key(reopened.read(), "key", "value") == {"a": "newest", "c": "newer"}
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    large = spark.range(5000).selectExpr("string(id)", "0", "sha1(string(id))", "false")
+    table.store_snapshot(0, large.toDF("key", "rank", "value", DELETED))
+    for version in range(1, 6):
+        table.upsert(version, rows(spark, ("0", 0, f"v{version}"), (str(version), 0, None)))
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["_batch=0"]
+    assert len({name.split("_batch=")[1][0] for name in table.read().inputFiles()}) == 3
+    values = by_key(table.read(), "key", "value")
+    assert (len(values), values["0"]) == (4995, "v5")
+
+
+def test_forty_batches_leave_few_snapshots_and_no_checkpoints(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 4)
+    checkpoint(spark.range(1))
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before, table = set(shared.iterdir()), KeyedTable(spark, str(tmp_path), ["key"], keep_snapshots=2)
+    for version in range(40):
+        with releasing_checkpoints():
+            table.upsert(version, checkpoint(rows(spark, (str(version % 7), version, "x"))))
+    assert set(shared.iterdir()) <= before
+    assert len(list(tmp_path.glob("snapshots/*"))) == 2 and len(list(tmp_path.glob("*/*"))) < 10
+    assert sorted(by_key(table.read(), "key", "rank").values()) == list(range(33, 40))
+    with pytest.raises(LookupError):
+        table.read(3)

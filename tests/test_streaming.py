@@ -6,7 +6,16 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_definition, raw_tables, result
+from tests.support import (
+    assert_matches_definition,
+    by_key,
+    make_extract,
+    patient,
+    raw_tables,
+    result,
+    stay,
+    visit,
+)
 from wardmetrics import Extract
 from wardmetrics.rules import DIASTOLIC, SYSTOLIC
 from wardmetrics.streaming.deliveries import FileLoader
@@ -102,3 +111,21 @@ def test_a_pressure_half_waits_for_its_partner_across_restarts(spark, tmp_path):
     earlier_pair = [("01-01", SYSTOLIC, "200"), ("01-01", DIASTOLIC, "120")]
     assert after(*earlier_pair) == [(6, 130, 80)]
     assert after(("06-01", SYSTOLIC, "135"), ("06-01", DIASTOLIC, "70")) == [(6, 135, 80)]
+
+
+def test_a_batch_for_one_patient_reads_only_that_patients_bucket(spark, tmp_path):
+    people = [f"p{number}" for number in range(30)]
+    extract = make_extract(spark, patients=[patient(who) for who in people])
+    feed = Feed(spark, tmp_path, partial(Readmissions, extract=extract))
+    first = [stay(who, who, "2020-01-01", "2020-01-03") for who in people]
+    feed.run(raw_tables(encounters=[*first, visit("last", "p1", "2021-01-01")])["raw_encounters"])
+
+    # The other buckets are corrupted on purpose, so that reading any of them fails the job.
+    stored = list((tmp_path / "job" / "unplanned_stays").rglob("*.parquet"))
+    others = [path for path in stored if "p0" not in pq.ParquetFile(path).read()[0].to_pylist()]
+    assert len(others) == len(stored) - 1 > 5
+    for path in others:
+        path.write_bytes(b"not parquet")
+    late = raw_tables(encounters=[stay("back", "p0", "2020-01-10", "2020-01-11")])
+    flags = by_key(feed.run(late["raw_encounters"]).read(), "encounter_id", "readmitted_30d")
+    assert flags == dict.fromkeys([*people, "back"], False) | {"p0": True}

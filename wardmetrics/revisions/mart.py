@@ -5,18 +5,19 @@ only two kinds of patients are recomputed: those with a revised hospital encount
 a stay whose follow-up the moved extract end completes or cuts short.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.concurrency import run_concurrently
 from wardmetrics.operators.frames import cached, union_all
 from wardmetrics.readmissions.history import chronic_onsets
 from wardmetrics.readmissions.mart import assemble_mart, follow_up_differs, readmission_mart
 from wardmetrics.readmissions.stays import inpatient_stays
 from wardmetrics.revisions.encounters import ANALYSED_COLUMNS, EncounterStore
 from wardmetrics.rules import DEFAULT_RULES, EMERGENCY, INPATIENT, Rules
-from wardmetrics.sources.incremental import DELETED, KeyedTable
-from wardmetrics.sources.scratch import checkpoint
+from wardmetrics.sources.incremental import DELETED, BatchLog, KeyedTable
+from wardmetrics.sources.scratch import checkpoint, releasing_checkpoints
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.period import Period, instant
 
@@ -26,17 +27,24 @@ class MartStore:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.table = KeyedTable(spark, folder, ["encounter_id"])
+        self._spark = spark
         self._rules = rules
+        self._ends = BatchLog(spark, f"{folder}/extract_end", "ended_at timestamp_ntz")
 
     def refresh(self, extract: Extract, encounters: EncounterStore) -> None:
         """Build the mart or bring it up to date. ``extract`` has the other, unchanged tables."""
         built, current = self.table.version, encounters.table.version
-        if built is None:
-            whole = extract.replacing(encounters=encounters.table.read(current))
-            rows = readmission_mart(whole, self._rules).withColumn(DELETED, F.lit(False))
-            self.table.store_snapshot(current, rows)
-        elif built < current:
-            self._catch_up(extract, encounters.table, built, current)
+        if built == current:
+            return
+        revised = extract.replacing(encounters=encounters.table.read(current))
+        revised.prepare(hot_in=("encounters", "medications"))
+        self._ends.append(current, self._spark.range(1).select(revised.end.alias("ended_at")))
+        with releasing_checkpoints():
+            if built is None:
+                rows = readmission_mart(revised, self._rules).withColumn(DELETED, F.lit(False))
+                self.table.store_snapshot(current, rows)
+            else:
+                self._catch_up(revised, encounters.table, built, current)
 
     def read(self) -> DataFrame:
         """The stored mart."""
@@ -44,18 +52,20 @@ class MartStore:
 
     def _catch_up(self, extract: Extract, encounters: KeyedTable, old: int, new: int) -> None:
         """Insert, update and delete the rows that differ between two versions of the encounters."""
-        before, after = encounters.read(old), encounters.read(new)
-        was, now, in_hospital = run_concurrently(
-            lambda: Period.of(before),
-            lambda: Period.of(after),
-            lambda: checkpoint(_in_hospital(after)),
-        )
-        revised = encounters.changes(old, new)
+        before, revised = encounters.read(old), encounters.changes(old, new)
         replaced = _in_hospital(before).join(revised, "encounter_id", "left_semi")
-        touched = [replaced, _in_hospital(revised), self._across_the_end(in_hospital, was, now)]
+        touched = [replaced, _in_hospital(revised)]
+        was, now = self._end_at(old, before), extract.period.end
+        if was != now:
+            touched.append(self._across_the_end(extract.staged("encounters"), was, now))
         with cached(union_all(touched).select("patient_id").distinct()) as patients:
-            current = extract.replacing(period=now, encounters=in_hospital)
-            self.table.upsert(new, self._changes_for(patients, current))
+            self.table.upsert(new, self._changes_for(patients, extract))
+
+    def _end_at(self, version: int, encounters: DataFrame) -> datetime | None:
+        """The extract end that a version of the mart was built with; a scan if none was stored."""
+        if self._ends.has(version):
+            return self._ends.read_numbered([version]).first().ended_at
+        return Period.of(encounters).end
 
     def _changes_for(self, patients: DataFrame, extract: Extract) -> DataFrame:
         """Recompute these patients and return how their rows differ from the stored ones."""
@@ -64,21 +74,25 @@ class MartStore:
         def theirs(rows: DataFrame) -> DataFrame:
             return hot.join(rows, patients, "patient_id", "left_semi")
 
-        tables = ("patients", "encounters", "medications")
         narrowed = extract.replacing(
-            extract.period, hot, **{table: theirs(extract.staged(table)) for table in tables}
+            extract.period,
+            hot,
+            encounters=checkpoint(theirs(_in_hospital(extract.staged("encounters")))),
+            **{table: theirs(extract.staged(table)) for table in ("patients", "medications")},
         )
         stays, onsets = inpatient_stays(narrowed, self._rules), theirs(chronic_onsets(extract))
         fresh = assemble_mart(stays, onsets, narrowed, self._rules)
         return _differences(theirs(self.read()), fresh)
 
-    def _across_the_end(self, encounters: DataFrame, was: Period, now: Period) -> DataFrame:
+    def _across_the_end(
+        self, encounters: DataFrame, was: datetime | None, now: datetime | None
+    ) -> DataFrame:
         """The stays whose follow-up is complete under one extract end but not under the other."""
         window = self._rules.readmission_window_days
         return (
             encounters.where(F.col("encounter_class") == INPATIENT)
             .withColumnRenamed("ended_at", "discharged_at")
-            .where(follow_up_differs(instant(was.end), instant(now.end), window))
+            .where(follow_up_differs(instant(was), instant(now), window))
         )
 
 

@@ -59,6 +59,15 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(content.encode())
 
 
+def publish_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a new JSON file that appears whole or not at all. The path must not exist yet."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    write_json(spark, draft.toString(), document)
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"Another writer has published {path}")
+
+
 def copy_file(spark: SparkSession, source: str, destination: str) -> None:
     """Copy one file, in place of any earlier file at the destination."""
     source_system, source_location = _locate(spark, source)
@@ -79,6 +88,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made in this run. Nothing else is ever removed."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a new, uniquely named folder and remove it again when the block ends."""
@@ -86,6 +102,4 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
     try:
         yield folder
     finally:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        remove_own_folder(spark, folder)

@@ -12,15 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardmetrics.operators.frames import literal_table
+from wardmetrics.operators.frames import literal_table, union_all
 from wardmetrics.sources import files
+from wardmetrics.sources.buckets import BUCKET, Buckets
 from wardmetrics.sources.tables import is_whole, write_table
 
 BATCH = "_batch"
 DELETED = "is_deleted"
 
-# Once this many batches of changes have piled up, they are folded into a new snapshot.
+# Once this many batches of changes have piled up, they are folded into one of the next tier, and so
+# on, which rewrites a row once for each tier. The snapshot is rewritten only when the changes since
+# have reached a share of its size, so that cost too is in proportion to what has arrived.
 COMPACT_AFTER = 16
+TIERS = 3
+SNAPSHOT_AT_SHARE = 0.5
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -36,10 +41,16 @@ class BatchLog:
     """An append-only table. Give the ``schema`` if it may be read before its first batch."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
+        self._buckets = buckets
+        self._written: set[int] = set()
         self.schema = schema
 
     def _path(self, batch: int) -> str:
@@ -62,11 +73,24 @@ class BatchLog:
         candidates = (batch for batch in reversed(self._started()) if batch <= up_to)
         return next(filter(self.has, candidates), None)
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The stored bytes of the given batches."""
+        return sum(files.size(self._spark, self._path(batch)) for batch in batches)
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it already is."""
-        self.schema = self.schema or rows.schema
+        partitions = [BUCKET] if self._buckets else []
+        rows = self._buckets.assign(rows) if self._buckets else rows
+        self.schema = rows.schema
         if not self.has(batch):
-            write_table(rows, self._path(batch))
+            write_table(rows, self._path(batch), *partitions)
+            self._written.add(batch)
+
+    def retire(self, before: int) -> None:
+        """Remove the batches before a number, but only those that this very object wrote."""
+        for batch in sorted(batch for batch in self._written if batch < before):
+            files.remove_own_folder(self._spark, self._path(batch))
+            self._written.remove(batch)
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given whole batches, each with its number in ``BATCH``."""
@@ -75,7 +99,10 @@ class BatchLog:
         reader = self._spark.read.option("basePath", self._folder)
         if self.schema:
             reader = reader.schema(self.schema)
-        return reader.parquet(*map(self._path, batches))
+        rows = reader.parquet(*map(self._path, batches))
+        # Empty batches have no bucket folders from which Spark could learn of that column.
+        lacks_buckets = self._buckets and BUCKET not in rows.columns
+        return rows.withColumn(BUCKET, F.lit(0)) if lacks_buckets else rows
 
     def read(self) -> DataFrame:
         """The rows of all whole batches."""
@@ -88,6 +115,10 @@ class KeyedTable:
     An upsert costs in proportion to the batch, not to the table. Of the rows stored for a key the
     one with the greatest ``precedence`` counts, and among equals the one of the latest batch. A
     counting row that has ``DELETED`` set hides its key.
+
+    ``buckets`` must be by a column that never changes for a key, and the same for the table's life.
+    With ``keep_snapshots``, versions before that many snapshots can no longer be read, and those of
+    their folders that this object wrote are removed.
     """
 
     def __init__(
@@ -97,11 +128,17 @@ class KeyedTable:
         key: Sequence[str],
         precedence: Sequence[str] = (),
         schema: StructType | str | None = None,
+        buckets: Buckets | None = None,
+        keep_snapshots: int | None = None,
     ) -> None:
         self._key = list(key)
         self._precedence = list(precedence)
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{folder}/changes", schema)
+        self._keep_snapshots = keep_snapshots
+        names = ["snapshots", "changes", *(f"tier_{tier}" for tier in range(1, TIERS))]
+        self._snapshots, *self._tiers = (
+            BatchLog(spark, f"{folder}/{name}", schema, buckets) for name in names
+        )
+        self._changes = self._tiers[0]
 
     @property
     def version(self) -> int | None:
@@ -116,32 +153,68 @@ class KeyedTable:
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Store a batch of changes, at most one per key, unless that version already is."""
         self._changes.append(version, rows)
-        if len(self._pending(self._snapshots.latest(), version)) >= COMPACT_AFTER:
-            self.store_snapshot(version, self._merged(version))
-
-    def read(self, version: float = float("inf")) -> DataFrame:
-        """The table as it is now, or as it was at a version."""
-        rows = self._merged(version)
+        for tier, log in enumerate(self._tiers):
+            pending = self._pending(self._snapshots.latest(), version)
+            if len(pending.get(log, ())) < COMPACT_AFTER:
+                return
+            if self._outweigh_snapshot(pending):
+                self.store_snapshot(version, self._merged(version))
+                self._retire()
+            elif tier + 1 < TIERS:
+                folded = self._winners(log.read_numbered(pending[log]))
+                self._tiers[tier + 1].append(version, folded)
+
+    def read(self, version: float = float("inf"), where: Column | None = None) -> DataFrame:
+        """The table as it is now, or as it was at a version.
+
+        ``where`` filters the stored files, so it must give one answer for all rows of a key.
+        """
+        if version < self._oldest_kept():
+            raise LookupError(f"Version {version} is older than the snapshots that are kept")
+        rows = self._merged(version, where)
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The changes sent between two versions, whether or not they came to count."""
-        return self._changes.read_numbered(self._changes.batches(after, up_to)).drop(BATCH)
-
-    def _pending(self, snapshot: int | None, version: float) -> list[int]:
-        return self._changes.batches(-1 if snapshot is None else snapshot, version)
+        return self._changes.read_numbered(self._changes.batches(after, up_to)).drop(BATCH, BUCKET)
+
+    def _pending(self, snapshot: int | None, version: float) -> dict[BatchLog, list[int]]:
+        """The fewest batches that lead from a snapshot to a version, by tier."""
+        reached, pending = -1 if snapshot is None else snapshot, {}
+        for log in reversed(self._tiers):
+            if batches := log.batches(reached, version):
+                pending[log], reached = batches, batches[-1]
+        return pending
+
+    def _outweigh_snapshot(self, pending: dict[BatchLog, list[int]]) -> bool:
+        changed = sum(log.size(batches) for log, batches in pending.items())
+        return changed >= SNAPSHOT_AT_SHARE * self._snapshots.size(self._snapshots.batches()[-1:])
+
+    def _oldest_kept(self) -> int:
+        snapshots = self._snapshots.batches() if self._keep_snapshots else []
+        is_full = snapshots and len(snapshots) >= self._keep_snapshots
+        return snapshots[-self._keep_snapshots] if is_full else 0
+
+    def _retire(self) -> None:
+        oldest = self._oldest_kept()
+        for log in (*self._tiers, self._snapshots):
+            log.retire(oldest)
+
+    def _merged(self, version: float, where: Column | None = None) -> DataFrame:
+        def scan(log: BatchLog, batches: list[int]) -> DataFrame:
+            rows = log.read_numbered(batches)
+            return (rows.where(where) if batches and where is not None else rows).drop(BUCKET)
 
-    def _merged(self, version: float) -> DataFrame:
         snapshot = self._snapshots.latest(version)
-        pending = self._pending(snapshot, version)
+        pending = [scan(*tier) for tier in self._pending(snapshot, version).items()]
         if snapshot is None:
-            return self._winners(self._changes.read_numbered(pending))
-        base = self._snapshots.read_numbered([snapshot])
+            return self._winners(union_all(pending or [scan(self._changes, [])]))
+        base = scan(self._snapshots, [snapshot])
         if not pending:
             return base.drop(BATCH)
 
         # Only the changed keys are ranked. While they are few, the snapshot is not shuffled.
-        changes = self._changes.read_numbered(pending)
+        changes = union_all(pending)
         same_key = reduce(Column.__and__, (base[k].eqNullSafe(changes[k]) for k in self._key))
         contested = changes
         if self._precedence:

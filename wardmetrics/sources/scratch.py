@@ -1,12 +1,16 @@
 """Working storage that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.sources import files
 
+_to_release: ContextVar[list[DataFrame]] = ContextVar("checkpoints")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -24,7 +28,23 @@ def _shared_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in shared storage, cutting their lineage."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _to_release.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made within a block when it ends, so that a loop leaves none behind."""
+    made: list[DataFrame] = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for rows in made:
+            folder = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            files.remove_own_folder(rows.sparkSession, folder)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

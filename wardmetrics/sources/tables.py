@@ -6,10 +6,10 @@ from wardmetrics.sources import files
 from wardmetrics.sources.scratch import scratch_folder
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at the path, mark it as whole and return the stored rows."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,7 @@
 """Streams of raw encounters: running emergency use, and the encounter checks."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,11 +10,14 @@ from wardmetrics.measures.yearly import rate_per_1000
 from wardmetrics.operators.frames import named_values
 from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.rules import DEFAULT_RULES, EMERGENCY, ENCOUNTER_CLASSES, Rules
-from wardmetrics.sources.incremental import KeyedTable
+from wardmetrics.sources.buckets import DEFAULT_BUCKETS, BucketedLookup, Buckets
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import ENCOUNTERS
 from wardmetrics.streaming.jobs import StreamJob, upserting
 
+# How many parts the encounters of one patient and year are spread over before they count as one.
+PATIENT_SALTS = 256
+
 
 class EdUtilization(StreamJob):
     """Keeps emergency visits per 1,000 active patients current, for the running year too."""
@@ -22,9 +27,8 @@ class EdUtilization(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
         self._rules = rules
-        self._figures = KeyedTable(
-            spark,
-            f"{folder}/yearly",
+        self._figures = self._table(
+            "yearly",
             key=["measurement_year"],
             schema="measurement_year int, numerator bigint, denominator bigint, rate double",
         )
@@ -35,24 +39,23 @@ class EdUtilization(StreamJob):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         counted = {"numerator": F.col("encounter_id"), "denominator": F.col("patient_id")}
-        # A streaming dropDuplicates would send every row of a busy patient to one task, whereas an
-        # aggregate combines them first. Each batch has its own fixed timestamp, also on replay, so
-        # an id is new when its first and last sighting are the same.
+        identity = ["measurement_year", "counts_in", "id"]
+        # Only an id's first sighting passes. The salted step keeps a busy patient off one task.
         sightings = (
             ENCOUNTERS.stage(arrivals)
             .withColumn("measurement_year", F.year("started_at"))
             .where(F.col("measurement_year") >= self._rules.first_measurement_year)
             .select("*", named_values(counted, "counts_in", "id"))
             .where((F.col("counts_in") == "denominator") | (F.col("encounter_class") == EMERGENCY))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("measurement_year", "counts_in", "id")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .select(*identity, F.pmod(F.hash("encounter_id"), F.lit(PATIENT_SALTS)).alias("salt"))
+            .dropDuplicates()
+            .dropDuplicates(identity)
         )
         return upserting(sightings, self._figures, self._raised_figures)
 
     def _raised_figures(self, sightings: DataFrame) -> DataFrame:
         sides = ("numerator", "denominator")
-        added = sightings.where("is_new").select(
+        added = sightings.select(
             "measurement_year", *((F.col("counts_in") == s).cast("long").alias(s) for s in sides)
         )
         return (
@@ -68,12 +71,14 @@ class EncounterChecks(StreamJob):
 
     input_schema = ENCOUNTERS.raw_schema
 
-    def __init__(self, spark: SparkSession, folder: str, extract: Extract) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, extract: Extract, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
         super().__init__(spark, folder)
-        self._patients = extract.staged("patients").select("patient_id")
-        self._offenders = KeyedTable(
-            spark,
-            f"{folder}/offenders",
+        self._extract = extract
+        self._by_patient = Buckets("patient_id", buckets)
+        self._offenders = self._table(
+            "offenders",
             key=["encounter_id", "problem"],
             schema="encounter_id string, problem string, occurrences bigint",
         )
@@ -91,6 +96,11 @@ class EncounterChecks(StreamJob):
         )
         return upserting(seen, self._offenders, self._problems)
 
+    @cached_property
+    def _patients(self) -> BucketedLookup:
+        ids = self._extract.staged("patients").select("patient_id").distinct()
+        return BucketedLookup(ids, self._by_patient)
+
     def _problems(self, seen: DataFrame) -> DataFrame:
         problems = {
             "repeated_id": F.col("occurrences") > 1,
@@ -98,9 +108,9 @@ class EncounterChecks(StreamJob):
             "unknown_patient": F.col("patient_id").isNotNull() & F.col("is_known").isNull(),
             "unknown_class": ~F.col("encounter_class").isin(*ENCOUNTER_CLASSES),
         }
-        # Narrowed to the batch first, the patient table is only scanned while batches are small.
-        named = self._patients.join(seen.select("patient_id").distinct(), "patient_id", "left_semi")
-        known = named.distinct().withColumn("is_known", F.lit(True))
+        named = seen.select("patient_id").distinct()
+        known = self._patients.near(seen).join(named, "patient_id", "left_semi")
+        known = known.withColumn("is_known", F.lit(True))
         return (
             HotKeys.find(seen, "patient_id")
             .join(seen, known, "patient_id", "left", "encounter_id")

@@ -5,7 +5,7 @@ therefore grows with the keys seen, and is kept in RocksDB instead of on the exe
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardmetrics.operators.frames import cached
+from wardmetrics.sources.buckets import Buckets
 from wardmetrics.sources.incremental import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -45,14 +46,22 @@ class StreamJob(ABC):
 
     A job started again on the same folder carries on where it stopped, and loses or doubles
     nothing. The tables go by the checkpoint's batch numbers, so to start over, take a new folder.
+    A running job removes what it wrote before the last ``keep_snapshots`` snapshots of a table.
     """
 
     input_schema: ClassVar[str]
+    keep_snapshots: ClassVar[int | None] = 2
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def _table(
+        self, name: str, key: Sequence[str], schema: str | None, buckets: Buckets | None = None
+    ) -> KeyedTable:
+        folder = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, folder, key, (), schema, buckets, self.keep_snapshots)
+
     def arrivals(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that appear under a folder, as a stream in the job's input schema."""
         reader = self.spark.readStream.schema(self.input_schema)

@@ -59,6 +59,7 @@ class _Register(StreamJob):
             precedence=["observed_at", *self.values],
             schema="patient_id string, measurement_year int, observed_at timestamp_ntz, "
             + ", ".join(f"{name} double" for name in self.values),
+            keep_snapshots=self.keep_snapshots,
         )
 
     def read(self) -> DataFrame:

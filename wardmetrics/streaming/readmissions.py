@@ -1,5 +1,6 @@
 """Keep index stays and their readmission flags current while encounters arrive in any order."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardmetrics.concurrency import run_concurrently
+from wardmetrics.functions.times import days
 from wardmetrics.operators.frames import cached
 from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.readmissions import mart
@@ -19,8 +21,9 @@ from wardmetrics.readmissions.stays import (
     with_next_admission,
 )
 from wardmetrics.rules import DEFAULT_RULES, Rules
-from wardmetrics.sources.incremental import BatchLog, KeyedTable
-from wardmetrics.sources.scratch import checkpoint
+from wardmetrics.sources.buckets import DEFAULT_BUCKETS, BucketedLookup, Buckets
+from wardmetrics.sources.incremental import BatchLog
+from wardmetrics.sources.scratch import releasing_checkpoints
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import ENCOUNTERS
 from wardmetrics.staging.period import instant
@@ -32,22 +35,28 @@ class Readmissions(StreamJob):
 
     Each batch adds its unplanned acute stays to a stored table and moves the extract end. Two
     kinds of patients are then judged again: those with a new stay, and those with a stay whose
-    follow-up the new extract end completes.
+    follow-up the new extract end completes. Stays, patients and planned encounters are stored in
+    ``buckets``, and only those of these patients are read. The number is fixed by the first start.
     """
 
     input_schema = ENCOUNTERS.raw_schema
 
     def __init__(
-        self, spark: SparkSession, folder: str, extract: Extract, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        extract: Extract,
+        rules: Rules = DEFAULT_RULES,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, folder)
         self._extract = extract
         self._rules = rules
-        self._stays = KeyedTable(spark, f"{folder}/unplanned_stays", key=["encounter_id"])
+        self._by_patient = Buckets("patient_id", buckets).fixed_in(spark, folder)
+        self._stays = self._table("unplanned_stays", ["encounter_id"], None, self._by_patient)
         self._ends = BatchLog(spark, f"{folder}/extract_end", "ended_at timestamp_ntz")
-        self._index_stays = KeyedTable(
-            spark,
-            f"{folder}/index_stays",
+        self._index_stays = self._table(
+            "index_stays",
             key=["encounter_id"],
             schema="encounter_id string, patient_id string, discharged_at timestamp_ntz, "
             f"{mart.READMITTED} boolean",
@@ -61,44 +70,60 @@ class Readmissions(StreamJob):
         return arrivals.writeStream.foreachBatch(self._take_in)
 
     @cached_property
-    def _planned_encounters(self) -> DataFrame:
-        return checkpoint(planned_procedure_encounters(self._extract))
+    def _planned_encounters(self) -> BucketedLookup:
+        by_encounter = Buckets("encounter_id", self._by_patient.count)
+        return BucketedLookup(planned_procedure_encounters(self._extract), by_encounter)
+
+    @cached_property
+    def _patients(self) -> BucketedLookup:
+        return BucketedLookup(self._extract.patients(), self._by_patient)
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         arrived = Extract({"raw_encounters": batch})
         old_end = self._end_after(batch_id - 1)
-        end = arrived.staged("encounters").agg(F.greatest(F.max("ended_at"), old_end))
+        end = arrived.staged("encounters").agg(F.greatest(F.max("ended_at"), instant(old_end)))
         run_concurrently(
             lambda: self._stays.upsert(batch_id, self._unplanned_stays(arrived)),
             lambda: self._ends.append(batch_id, end.toDF("ended_at")),
+            lambda: self._patients,
         )
         new_end = self._end_after(batch_id)
 
-        stays = self._stays.read(batch_id)
-        completed = mart.follow_up_differs(old_end, new_end, self._rules.readmission_window_days)
-        touched = self._stays.changes(batch_id - 1, batch_id).union(stays.where(completed))
-        with cached(touched.select("patient_id").distinct()) as patients:
-            self._index_stays.upsert(batch_id, self._judge(stays, patients, new_end))
+        touched = self._stays.changes(batch_id - 1, batch_id)
+        if new_end != old_end:
+            completed = self._stays.read(batch_id, self._completed(old_end, new_end))
+            touched = touched.unionByName(completed)
+        with releasing_checkpoints(), cached(touched.select("patient_id").distinct()) as patients:
+            stays = self._stays.read(batch_id, self._by_patient.touched_by(patients))
+            self._index_stays.upsert(batch_id, self._judge(stays, patients, instant(new_end)))
+        self._ends.retire(batch_id - 1)
 
     def _unplanned_stays(self, arrived: Extract) -> DataFrame:
-        code_lists = self._extract.code_lists
+        stays = admissions(arrived)
+        planned = self._planned_encounters.near(stays)
         return (
-            classify(admissions(arrived), self._planned_encounters, code_lists, self._rules)
+            classify(stays, planned, self._extract.code_lists, self._rules)
             .where(is_unplanned_acute())
             .select(*TIMING_COLUMNS)
         )
 
-    def _end_after(self, batch_id: int) -> Column:
-        return instant(self._ends.read_numbered([batch_id]).first()[0] if batch_id >= 0 else None)
+    def _end_after(self, batch_id: int) -> datetime | None:
+        return self._ends.read_numbered([batch_id]).first()[0] if batch_id >= 0 else None
+
+    def _completed(self, old_end: datetime | None, new_end: datetime) -> Column:
+        """Whether a stay's follow-up ends between the two, as a range that Parquet can skip by."""
+        discharged, window = F.col("discharged_at"), days(self._rules.readmission_window_days)
+        is_complete = discharged <= instant(new_end) - window
+        return is_complete & (discharged > instant(old_end) - window) if old_end else is_complete
 
     def _judge(self, stays: DataFrame, patients: DataFrame, extract_end: Column) -> DataFrame:
         """The flagged index stays of these patients."""
         window = self._rules.readmission_window_days
         hot = HotKeys.find(stays, "patient_id")
         theirs = hot.join(stays, patients, "patient_id", "left_semi", "encounter_id")
-        people = self._extract.staged("patients").join(patients, "patient_id", "left_semi")
+        people = self._patients.near(patients).join(patients, "patient_id", "left_semi")
         return (
-            mart.live_discharges(with_next_admission(theirs, hot), people.distinct(), hot)
+            mart.live_discharges(with_next_admission(theirs, hot), people, hot)
             .where(mart.is_followed_up(extract_end, window))
             .withColumn(mart.READMITTED, mart.is_readmitted(window))
             .select("encounter_id", "patient_id", "discharged_at", mart.READMITTED)
