@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_definition, by_key, patient, raw_tables, stay, visit
 from wardmetrics import Rules, cli
 from wardmetrics.plans.build import Build
-from wardmetrics.plans.load import EXTRACT_TABLES, load_extract
-from wardmetrics.plans.reconcile import reconcile_extract
+from wardmetrics.plans.load import EXTRACT_TABLES, load_extract, loaded_volumes
+from wardmetrics.plans.quarantine import quarantine_and_publish
+from wardmetrics.plans.reconcile import audit_records, reconcile_extract
 from wardmetrics.plans.refresh import Refresh
-from wardmetrics.plans.warehouse import INTERMEDIATE, MARTS, RAW, JobFailedError, Warehouse
+from wardmetrics.plans.warehouse import (
+    INTERMEDIATE,
+    MARTS,
+    QUARANTINE,
+    RAW,
+    Draft,
+    JobFailedError,
+    Warehouse,
+)
 from wardmetrics.risk.features import FEATURES
+from wardmetrics.sources.csv_extract import CsvExtract
 from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.sources.tables import TableFolder
 
@@ -110,6 +120,40 @@ def test_a_malformed_record_leaves_the_earlier_load_intact(csv_dir, warehouse):
     assert {table: warehouse[RAW][f"raw_{table}"].count() for table in tables} == loaded
 
 
+def test_a_load_that_stops_in_mid_write_publishes_nothing(spark, csv_dir, warehouse, monkeypatch):
+    loaded = sorted(load_extract(csv_dir, warehouse).collect())
+    append_line(csv_dir, "providers", "new,,,,")
+    write = Draft.write
+
+    def failing(draft, name, rows):
+        fault = F.assert_true(F.lit(name != "raw_payers"), "disk full")
+        return write(draft, name, rows.where(F.isnull(fault)))
+
+    monkeypatch.setattr(Draft, "write", failing)
+    with pytest.raises(Exception, match="disk full"):
+        load_extract(csv_dir, warehouse)
+    assert sorted(loaded_volumes(Warehouse(spark, warehouse.root)).collect()) == loaded
+    abandoned = warehouse[RAW].superseded()
+    assert len(abandoned) >= 8 and warehouse[RAW].path("raw_providers") not in abandoned
+
+
+def test_reconciliation_catches_a_faulty_loader_and_an_untypable_row(csv_dir, warehouse, monkeypatch):
+    read = CsvExtract.read
+
+    def merging(exports, table):
+        rows = read(exports, table)
+        return rows.dropDuplicates(["patient"]) if table == "conditions" else rows
+
+    monkeypatch.setattr(CsvExtract, "read", merging)
+    append_line(csv_dir, "medications", "yesterday" + "," * 9)
+    load_extract(csv_dir, warehouse)
+    with pytest.raises(JobFailedError, match="in: conditions, medications$"):
+        reconcile_extract(csv_dir, warehouse)
+    verdicts = by_key(audit_records(csv_dir, warehouse), "table_name", "passed")
+    assert [table for table, passed in verdicts.items() if not passed] == ["conditions"]
+    assert warehouse.read_report("record_audit")["passed"] is False
+
+
 def test_reconciliation_reports_a_lost_row_and_a_lost_cent_before_failing(csv_dir, warehouse):
     append_line(csv_dir, "encounters", "e" + "," * 11 + "1.01" + "," * 3)
     load_extract(csv_dir, warehouse)
@@ -168,6 +212,29 @@ def test_a_strict_build_holds_back_only_what_depends_on_bad_data(build, warehous
     assert warehouse[MARTS]["readmission_mart"].count() == 1
 
 
+def test_quarantine_stores_rows_whole_and_replaces_an_earlier_one(spark, warehouse, tmp_path):
+    tables = raw_tables(
+        patients=[patient("p"), patient("p"), patient("unborn", born="")],
+        encounters=[visit("a", "p", None), visit("b", "unborn", None), visit("c", "p", None, "?")],
+    )
+    for name, table in tables.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    raw = TableFolder(spark, str(tmp_path))
+    warehouse[QUARANTINE].replace("raw_encounters", raw["raw_encounters"])
+    quarantine_and_publish(raw, raw["code_lists"], warehouse)
+    held = warehouse[QUARANTINE]
+    assert held["raw_encounters"].columns == [*raw["raw_encounters"].columns, "outcome"]
+    assert by_key(held["raw_patients"], "id", "outcome") == {
+        "p": "repeated_id",
+        "unborn": "null_value",
+    }
+    assert by_key(held["raw_encounters"], "id", "outcome") == {
+        "b": "unknown_patient",
+        "c": "unknown_class",
+    }
+    assert warehouse.read_report("data_checks")["passed"] is True
+
+
 def test_the_command_line_runs_each_stage_alone(spark, csv_dir, tmp_path):
     target = tmp_path / "target"
     lists = tmp_path / "lists.csv"

@@ -49,11 +49,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def compute_and_discard(rows: DataFrame) -> None:
-    """Compute every column of every row for the sake of the errors or effects that this has."""
-    rows.write.format("noop").mode("append").save()
-
-
 def named_values(values: Mapping[str, Column], name: str, value: str) -> Column:
     """Generator: one row per entry, with its key in column ``name`` and its value in ``value``."""
     cells = (cell for key, column in values.items() for cell in (F.lit(key), column))

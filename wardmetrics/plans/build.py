@@ -18,6 +18,7 @@ from wardmetrics.plans.warehouse import (
     REFERENCE,
     STAGING,
     JobFailedError,
+    Layer,
     Warehouse,
 )
 from wardmetrics.quality.checks import Check, checks_over, count_failures
@@ -26,7 +27,6 @@ from wardmetrics.readmissions.mart import assemble_mart
 from wardmetrics.readmissions.stays import inpatient_stays
 from wardmetrics.rules import DEFAULT_RULES, Rules
 from wardmetrics.sources.code_lists import LIST_NAMES
-from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import LAYOUTS
@@ -156,7 +156,8 @@ class Build:
             self._layers[name], self._published[name] = REFERENCE, rows
 
     def _publish_view(self, table: str) -> None:
-        raw, source, name = self._warehouse[RAW], f"raw_{table}", f"stage_{table}"
+        raw = self._raw if isinstance(self._raw, Layer) else self._warehouse[RAW]
+        source, name = f"raw_{table}", f"stage_{table}"
         raw.expose_table(source, stored_in=self._raw)
         query = LAYOUTS[table].view_sql(raw.catalog_name(source), self._raw[source].columns)
         self._layers[name] = STAGING
@@ -167,11 +168,8 @@ class Build:
         if self._strict and self._blocking(table):
             logger.error("Skipped %s because data that it depends on failed checks", table.name)
             return
-        layer, rows = self._warehouse[table.layer], self._compute(table)
-        if layer.has(table.name):
-            # Writing starts by clearing the earlier copy, which must survive an error in the data.
-            rows = checkpoint(rows)
-        self._published[table.name] = layer.replace(table.name, rows)
+        layer = self._warehouse[table.layer]
+        self._published[table.name] = layer.replace(table.name, self._compute(table))
         layer.expose_table(table.name)
 
     def _compute(self, table: Table) -> DataFrame:

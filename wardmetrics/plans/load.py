@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardmetrics.concurrency import map_concurrently
-from wardmetrics.operators.frames import compute_and_discard, union_all
+from wardmetrics.operators.frames import union_all
 from wardmetrics.plans.warehouse import RAW, Warehouse
 from wardmetrics.sources.csv_extract import CsvExtract
 from wardmetrics.staging.layouts import LAYOUTS
@@ -18,19 +18,24 @@ def load_extract(
 ) -> DataFrame:
     """Replace the raw tables, and return the rows, filled cells and characters stored in each.
 
-    A missing export or a malformed record fails the job and leaves an earlier load as it was. To
-    that end, a load that has something to replace parses all exports once before it writes.
+    All tables are published together once all are written. A missing export, a malformed record or
+    a stop at any moment therefore leaves the earlier load as it was, and the job can be run again.
     """
-    exports, raw = CsvExtract(warehouse.spark, csv_dir), warehouse[RAW]
+    exports, draft = CsvExtract(warehouse.spark, csv_dir), warehouse[RAW].draft()
     exports.require(tables)
-    records = dict(zip(tables, map_concurrently(exports.read, tables)))
-    if any(raw.has(f"raw_{table}") for table in tables):
-        map_concurrently(compute_and_discard, records.values())
 
     def load(table: str) -> DataFrame:
-        return _volume(table, raw.replace(f"raw_{table}", records[table]))
+        return _volume(table, draft.write(f"raw_{table}", exports.read(table)))
 
-    return union_all(map_concurrently(load, tables))
+    volumes = map_concurrently(load, tables)
+    draft.publish()
+    return union_all(volumes)
+
+
+def loaded_volumes(warehouse: Warehouse, tables: Sequence[str] = EXTRACT_TABLES) -> DataFrame:
+    """The figures of ``load_extract`` for the raw tables as they are published."""
+    raw = warehouse[RAW]
+    return union_all(map_concurrently(lambda table: _volume(table, raw[f"raw_{table}"]), tables))
 
 
 def _volume(table: str, stored: DataFrame) -> DataFrame:

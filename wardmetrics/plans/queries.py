@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.measures import yearly
 from wardmetrics.operators.frames import union_all
-from wardmetrics.plans import build
+from wardmetrics.plans import build, quarantine
 from wardmetrics.plans.model import publish_risk_report
 from wardmetrics.plans.warehouse import INTERMEDIATE, MARTS, Warehouse
 from wardmetrics.readmissions import mart
@@ -64,6 +64,12 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.select("relation", "status", "blocking_checks", "row_count")
 
 
+def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set failing rows aside and build strictly from the rest; count the rows of each outcome."""
+    raw = TableFolder(spark, data_dir)
+    return quarantine.quarantine_and_publish(raw, raw["code_lists"], Warehouse.temporary(spark))
+
+
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate both risk models, publish the report and return each model's metrics."""
     rows = mart.readmission_mart(Extract.read(spark, data_dir))

@@ -1,18 +1,23 @@
 """Prove that every CSV record reached the raw and staged tables, and that no money was lost."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.concurrency import map_concurrently
 from wardmetrics.functions.numbers import agrees_to_the_cent
-from wardmetrics.functions.parsing import EXACT_AMOUNT, MONEY_TYPE
+from wardmetrics.functions.parsing import EXACT_AMOUNT, MONEY_TYPE, NUMBER
 from wardmetrics.operators.frames import literal_table, union_all
 from wardmetrics.plans.warehouse import RAW, JobFailedError, Warehouse
 from wardmetrics.sources.csv_extract import CsvExtract
+from wardmetrics.sources.record_census import count_records
 from wardmetrics.sources.scratch import checkpoint
-from wardmetrics.staging.extract import Extract
+from wardmetrics.staging.layouts import LAYOUTS
 
 RECONCILIATION_REPORT = "reconciliation"
+AUDIT_REPORT = "record_audit"
 
 # Observations are left out because staging keeps only the numeric ones.
 RECONCILED_TABLES = ("patients", "encounters", "conditions", "medications", "procedures")
@@ -20,33 +25,37 @@ RECONCILED_TABLES = ("patients", "encounters", "conditions", "medications", "pro
 _CLAIM_TABLE, _CLAIM = "encounters", "total_claim_cost"
 
 
+def _side_by_side(figures: list[DataFrame], key: str) -> DataFrame:
+    """Merge rows that each hold some of the figures of one key."""
+    stacked = union_all(figures)
+    return stacked.groupBy(key).agg(*(F.max(c).alias(c) for c in stacked.columns if c != key))
+
+
 def compare_with_source(csv_dir: str, warehouse: Warehouse) -> DataFrame:
-    """One check per table on its row counts, and one on the claim total. Each file is read once.
+    """One check per table on its row counts, and one on the claim total.
 
-    Both totals are summed as decimals. A sum of doubles drifts with the number of rows and their
-    order, and on a large extract would miss by more than a cent when nothing is wrong.
+    The files' records are counted without the loader's parser, and a stored row counts as staged
+    only if every value in it can be typed. Both totals are summed as decimals. A sum of doubles
+    drifts with the number of rows and their order, and on a large extract would miss by more than a
+    cent when nothing is wrong.
     """
-    exports, extract = CsvExtract(warehouse.spark, csv_dir), Extract(warehouse[RAW])
+    exports = CsvExtract(warehouse.spark, csv_dir)
     exports.require(RECONCILED_TABLES)
 
     def measure(table: str) -> DataFrame:
-        name = f"'{table}' AS check_name"
-        in_files, in_staging = ["count(*) AS csv_rows"], ["count(*) AS staging_rows"]
+        name = F.lit(table).alias("check_name")
+        unreadable = reduce(or_, (f.is_unreadable() for f in LAYOUTS[table].fields if f.can_fail))
+        stored = [F.count("*").alias("raw_rows"), F.count_if(~unreadable).alias("staging_rows")]
+        in_files = [count_records(warehouse.spark, exports.path(table)).select(name, "csv_rows")]
         if table == _CLAIM_TABLE:
-            written, typed = EXACT_AMOUNT.or_null(_CLAIM), f"CAST({_CLAIM} AS {MONEY_TYPE})"
-            in_files.append(f"coalesce(sum({written}), 0) AS csv_total")
-            in_staging.append(f"coalesce(sum({typed}), 0) AS warehouse_total")
-        return union_all(
-            [
-                exports.read(table).selectExpr(name, *in_files),
-                extract.raw[f"raw_{table}"].selectExpr(name, "count(*) AS raw_rows"),
-                extract.staged(table).selectExpr(name, *in_staging),
-            ]
-        )
-
-    figures = union_all(map_concurrently(measure, RECONCILED_TABLES))
-    each_figure = [F.max(name).alias(name) for name in figures.columns if name != "check_name"]
-    side_by_side = checkpoint(figures.groupBy("check_name").agg(*each_figure))
+            written = F.expr(f"coalesce(sum({EXACT_AMOUNT.or_null(_CLAIM)}), 0) AS csv_total")
+            typed = f"CAST({NUMBER.or_null(_CLAIM)} AS {MONEY_TYPE})"
+            in_files.append(exports.read(table).select(name, written))
+            stored.append(F.expr(f"coalesce(sum({typed}), 0) AS warehouse_total"))
+        return union_all([*in_files, warehouse[RAW][f"raw_{table}"].select(name, *stored)])
+
+    figures = map_concurrently(measure, RECONCILED_TABLES)
+    side_by_side = checkpoint(_side_by_side(figures, "check_name"))
     counts = side_by_side.select("check_name", "csv_rows", "raw_rows", "staging_rows")
     difference = F.abs(F.col("csv_total") - F.col("warehouse_total"))
     total = side_by_side.where(F.col("check_name") == _CLAIM_TABLE).select(
@@ -70,3 +79,25 @@ def reconcile_extract(csv_dir: str, warehouse: Warehouse) -> DataFrame:
     if failed:
         raise JobFailedError(f"The warehouse does not match the extract in: {', '.join(failed)}")
     return literal_table(warehouse.spark, checks, comparison.schema)
+
+
+def audit_records(csv_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Per table, the files' records beside the stored rows, and those that readers get wrong.
+
+    Unlike ``reconcile_extract`` this accepts files with stray quotes, so it can show what another
+    loader lost from them. A difference fails the report that it writes, but not the job.
+    """
+    exports = CsvExtract(warehouse.spark, csv_dir)
+    exports.require(RECONCILED_TABLES)
+
+    def measure(table: str) -> DataFrame:
+        stored = warehouse[RAW][f"raw_{table}"].agg(F.count("*").alias("raw_rows"))
+        counts = union_all([count_records(warehouse.spark, exports.path(table)), stored])
+        return counts.withColumn("table_name", F.lit(table))
+
+    audit = _side_by_side(map_concurrently(measure, RECONCILED_TABLES), "table_name")
+    audit = audit.withColumn("passed", F.col("csv_rows") == F.col("raw_rows"))
+    tables = sorted(audit.collect())
+    report = {"passed": all(t.passed for t in tables), "tables": [t.asDict() for t in tables]}
+    warehouse.write_report(AUDIT_REPORT, report)
+    return literal_table(warehouse.spark, tables, audit.schema)
