@@ -1,6 +1,7 @@
 """Folds, metrics and models against brute force, an exact optimum and held-out accuracy."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,12 @@ from tests.support import by_key, run_sql
 from wardmetrics import Extract
 from wardmetrics.definitions import definition
 from wardmetrics.operators.frames import literal_table
+from wardmetrics.plans.queries import risk_report
 from wardmetrics.readmissions.mart import readmission_mart
 from wardmetrics.risk import evaluation, folds, metrics, queries
 from wardmetrics.risk.features import ADMISSION_FEATURES, FEATURES, TrainingSet, modelling_rows
 from wardmetrics.risk.models import Boosting, Logistic, load_model, save_model
+from wardmetrics.sources.scratch import checkpoint
 
 SCORED = "encounter_id string, label int, score double"
 
@@ -94,9 +97,15 @@ def test_with_nothing_to_learn_the_score_is_constant(stays, learner, kept, score
     assert scored.select("score").distinct().collect() == [(score,)]
 
 
-def test_the_boosted_model_fits_well_and_survives_saving(spark, stays, tmp_path):
-    model = Boosting().fit(TrainingSet(stays))
-    rows = model.score(stays).toPandas()
+def test_the_boosted_model_grows_every_tree_fits_well_and_survives_saving(
+    spark, large_dir, stays, tmp_path, monkeypatch
+):
+    fitted, fit = [], Boosting.fit
+    monkeypatch.setattr(Boosting, "fit", lambda *given: fitted.append(fit(*given)) or fitted[-1])
+    rows = queries.boosted_risk_model(spark, large_dir).toPandas()
+    (model,) = fitted
+    assert model.trees.getNumTrees == 300 and model.trees.getMinInstancesPerNode() == 20
+    assert dict(zip(rows.encounter_id, rows.label)) == by_key(stays, "encounter_id", "label")
     weights = 1 / rows.groupby("label").label.transform("size")
     likelihood = np.where(rows.label == 1, rows.score, 1 - rows.score)
     assert pairwise_auc(rows.label, rows.score) >= 0.75
@@ -106,13 +115,42 @@ def test_the_boosted_model_fits_well_and_survives_saving(spark, stays, tmp_path)
     assert_scores(load_model(spark, str(tmp_path)).score(stays), rows, rows.score)
 
 
-def test_boosting_without_a_minimum_gain_grows_every_tree(stays):
-    assert Boosting(max_trees=3, min_gain=None).fit(TrainingSet(stays)).trees.getNumTrees == 3
+@pytest.fixture(scope="module")
+def fold_scores(stays):
+    return checkpoint(evaluation.out_of_fold_scores(stays))
+
+
+@pytest.fixture
+def scored_stays(stays, fold_scores, monkeypatch):
+    """The stays with their out-of-fold scores, which queries then reuse instead of fitting again."""
+    monkeypatch.setattr(evaluation, "out_of_fold_scores", Mock(return_value=fold_scores))
+    scores = fold_scores.drop("label", "patient_id").toPandas()
+    return stays.toPandas().merge(scores, on="encounter_id", how="outer", validate="1:1")
+
+
+def test_the_report_agrees_with_its_out_of_fold_scores(spark, large_dir, scored_stays):
+    rows, expected = scored_stays, {}
+    for model in evaluation.STANDARD_LEARNERS:
+        by_fold = [pairwise_auc(part.label, part[model]) for _, part in rows.groupby("fold")]
+        precisions = [rows.label[rows[model] >= score].mean() for score in rows[model][rows.label == 1]]
+        top = rows.sort_values([model, "encounter_id"], ascending=[False, True])[: len(rows) // 10]
+        cohort = len(rows), rows.patient_id.nunique(), rows.label.sum(), rows.label.mean()
+        areas = pairwise_auc(rows.label, rows[model]), np.mean(precisions), min(by_fold), max(by_fold)
+        capture = top.label.sum() / rows.label.sum()
+        expected[model] = pytest.approx((*cohort, *areas, capture), abs=5.1e-5)
+    report = risk_report(spark, large_dir)
+    assert by_key(report, *report.columns) == expected
 
 
-def test_out_of_fold_scores_come_from_the_other_folds_and_predict(stays):
-    scores = evaluation.out_of_fold_scores(stays).drop("label", "patient_id").toPandas()
-    rows = stays.toPandas().merge(scores, on="encounter_id", how="outer", validate="1:1")
+def test_out_of_fold_scores_are_listed_by_model(spark, large_dir, scored_stays):
+    listed = queries.out_of_fold_scores(spark, large_dir)
+    models, keys = list(evaluation.STANDARD_LEARNERS), listed.columns[1:-1]
+    expected = scored_stays.melt(keys, models, "model", "score")[listed.columns]
+    assert sorted(listed.collect()) == sorted(expected.itertuples(index=False, name=None))
+
+
+def test_out_of_fold_scores_come_from_the_other_folds_and_predict(scored_stays):
+    rows = scored_stays
     assert rows.groupby("patient_id").fold.nunique().max() == 1
     for fold, held_out in rows.groupby("fold"):
         _, score = exact_logistic(rows[rows.fold != fold])
@@ -127,19 +165,23 @@ def test_a_lone_patient_is_scored_without_any_training_rows(stays):
     assert [found["roc_auc_oof"] for found in report["models"].values()] == [0.5, 0.5]
 
 
-def test_tuning_ranks_the_candidates_and_saves_the_best(spark, stays, tmp_path):
+def test_tuning_ranks_the_candidates_and_saves_the_best(spark, large_dir, stays):
     grid = [Boosting(max_depth=1, max_trees=1), Logistic()]
-    best, other = evaluation.tune(stays, str(tmp_path), grid).orderBy("rank").collect()
+    best, other = queries.tune_risk_models(spark, large_dir, grid=grid).orderBy("rank").collect()
     assert (best.model, best.penalty, best.is_best) == (Logistic.name, 1, True)
     assert (other.max_depth, other.is_best) == (1, False)
     assert best.roc_auc_oof > other.roc_auc_oof
     coefficients, _ = exact_logistic(stays.toPandas())
-    assert load_model(spark, str(tmp_path)).coefficients == pytest.approx(coefficients, abs=1e-3)
+    assert load_model(spark, best.model_path).coefficients == pytest.approx(coefficients, abs=1e-3)
+    assert other.model_path is None
+    assert {getattr(learner, "max_trees", 300) for learner in evaluation.TUNING_GRID} == {300}
 
 
-def test_importance_finds_a_planted_signal(stays):
+def test_importance_finds_a_planted_signal(spark, large_dir, stays, monkeypatch):
     planted = stays.withColumn("label", F.expr("int(is_female = 1 AND hash(encounter_id) > 0)"))
-    ranked = evaluation.feature_importance(planted).orderBy("importance_rank").collect()
+    monkeypatch.setattr(queries, "_modelling_rows", Mock(return_value=planted))
+    found = queries.boosted_feature_importance(spark, large_dir)
+    ranked = found.orderBy("importance_rank").collect()
     assert (ranked[0].feature, ranked[0].coefficient_rank) == ("is_female", 1)
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert {row.feature for row in ranked} == set(FEATURES)
@@ -150,6 +192,16 @@ def test_the_sample_extract_splits_into_balanced_folds(spark, data_dir, all_stay
     assert_balanced_folds(found, all_stays[all_stays.outcome == "index_stay"])
 
 
+def test_fitted_scores_and_their_deciles_follow_the_exact_optimum(spark, data_dir, all_stays):
+    index = all_stays[all_stays.outcome == "index_stay"]
+    scores = exact_logistic(index)[1](index)
+    assert_scores(queries.logistic_risk_model(spark, data_dir), index, scores)
+    bands = queries.risk_decile_lift(spark, data_dir).orderBy("decile").toPandas()
+    caught = np.cumsum(index.label.to_numpy()[np.argsort(-scores)])[bands.stays.cumsum() - 1]
+    assert (len(bands), bands.stays.sum()) == (10, len(index)) and np.ptp(bands.stays) <= 1
+    assert list(bands.readmissions.cumsum()) == list(caught)
+
+
 def test_coefficients_are_ranked_by_size(spark, data_dir, all_stays):
     exact, _ = exact_logistic(all_stays[all_stays.outcome == "index_stay"])
     ranks = np.argsort(np.argsort(-np.abs(exact))) + 1

@@ -122,7 +122,8 @@ def report_table(spark: SparkSession, report: Mapping[str, Any]) -> DataFrame:
 def tune(rows: DataFrame, best_model_dir: str, grid: Sequence[Learner] = TUNING_GRID) -> DataFrame:
     """Rank the candidates by out-of-fold ROC area on shared folds, and save the best one.
 
-    The winner is refitted on all rows before it is saved. Ties go to the earlier candidate.
+    The winner is refitted on all rows before it is saved, and its row has the folder to give to
+    ``load_model`` in ``model_path``. Ties go to the earlier candidate.
     """
     spark = rows.sparkSession
     candidates = {f"candidate_{number}": learner for number, learner in enumerate(grid)}
@@ -134,13 +135,14 @@ def tune(rows: DataFrame, best_model_dir: str, grid: Sequence[Learner] = TUNING_
     def describe(rank: int, name: str) -> tuple:
         learner, area = candidates[name], areas[name]
         settings = map(vars(learner).get, ("penalty", "max_depth", "learning_rate"))
-        return (learner.name, *settings, area.roc_auc, area.average_precision, rank, rank == 1)
+        standing = rank, rank == 1, best_model_dir if rank == 1 else None
+        return (learner.name, *settings, area.roc_auc, area.average_precision, *standing)
 
     return literal_table(
         spark,
         [describe(rank, name) for rank, name in enumerate(ranking, start=1)],
         "model string, penalty double, max_depth int, learning_rate double, "
-        "roc_auc_oof double, pr_auc_oof double, rank int, is_best boolean",
+        "roc_auc_oof double, pr_auc_oof double, rank int, is_best boolean, model_path string",
     )
 
 

@@ -1,7 +1,6 @@
 """Model inputs: the features of a stay, and a training set with its scaling and class weights."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +56,11 @@ class TrainingSet:
         """Whether there is anything to tell apart."""
         return 0 < self.positives < self.size
 
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """The distinct combinations of features and label, each with its number of ``stays``.
-
-        Features take few values, so this grows far more slowly than the data. Weighting by
-        ``stays`` gives the same loss as the full rows, and each pass of a fit reads much less.
-        """
-        counted = self._rows.groupBy(*self.features, "label").agg(F.count("*").alias("stays"))
-        return checkpoint(counted).coalesce(self.size // MIN_ROWS_PER_TASK + 1)
+    @property
+    def examples(self) -> DataFrame:
+        """The features and label of every row, in tasks that are worth starting."""
+        rows = self._rows.select(*self.features, "label")
+        return rows.coalesce(self.size // MIN_ROWS_PER_TASK + 1)
 
     def class_weight(self) -> Column:
         """The weight of a row, such that each label present carries half of the rows' number."""

@@ -81,10 +81,10 @@ class Logistic:
         if not training.has_both_labels:
             return ConstantModel.of(training)
         scaled = standardized(training.features, training.means, training.scales)
-        examples = training.profiles.select(
+        examples = training.examples.select(
             array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"),
             "label",
-            (F.col("stays") * (training.class_weight() if self.balanced else 1.0)).alias("weight"),
+            (training.class_weight() if self.balanced else F.lit(1.0)).alias("weight"),
         )
         # MLlib divides the loss by the total weight, which is the number of rows either way.
         fitted = LogisticRegression(
@@ -107,9 +107,7 @@ class Logistic:
 class Boosting:
     """Class-weighted gradient-boosted trees under log loss.
 
-    Every tree costs several passes over the data, so boosting ends before ``max_trees`` once a
-    tree lowers the training loss by less than the fraction ``min_gain``, or by less than a single
-    stay's share of the weight, which is noise. With ``min_gain=None`` all trees are grown.
+    All ``max_trees`` are grown at any size of data, and a leaf holds at least ``min_leaf_stays``.
     """
 
     name: ClassVar[str] = "gradient_boosting"
@@ -117,7 +115,6 @@ class Boosting:
     max_depth: int = 3
     learning_rate: float = 0.05
     max_trees: int = 300
-    min_gain: float | None = 0.001
     min_leaf_stays: int = 20
     seed: int = 42
 
@@ -125,10 +122,10 @@ class Boosting:
         """Fit the model across the cluster."""
         if not training.has_both_labels:
             return ConstantModel.of(training)
-        examples = training.profiles.select(
+        examples = training.examples.select(
             array_to_vector(F.array(*training.features)).alias("features"),
             "label",
-            (F.col("stays") * training.class_weight()).alias("weight"),
+            training.class_weight().alias("weight"),
         )
         classifier = GBTClassifier(
             weightCol="weight",
@@ -136,15 +133,9 @@ class Boosting:
             stepSize=self.learning_rate,
             maxIter=self.max_trees,
             maxBins=255,
-            minWeightFractionPerNode=min(self.min_leaf_stays / training.size, 0.49),
+            minInstancesPerNode=self.min_leaf_stays,
             seed=self.seed,
         )
-        if self.min_gain is not None:
-            # MLlib watches the loss of marked rows only, so each profile comes once more, marked.
-            examples = examples.withColumn("is_watched", F.explode(F.lit([False, True])))
-            one_stay = 0.5 / min(training.positives, training.size - training.positives)
-            classifier.setValidationIndicatorCol("is_watched")
-            classifier.set(classifier.validationTol, max(self.min_gain, one_stay))
         return BoostedModel(list(training.features), classifier.fit(examples))
 
 

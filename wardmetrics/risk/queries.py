@@ -1,5 +1,8 @@
 """Risk-model queries over the extract in ``data_dir``, under the default rules."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from wardmetrics.risk import applications, evaluation, features, metrics
 from wardmetrics.risk.features import LABEL, TrainingSet
 from wardmetrics.risk.folds import assign_folds
 from wardmetrics.risk.models import Boosting, Learner, Logistic
-from wardmetrics.sources.scratch import checkpoint, scratch_folder
+from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.staging.extract import Extract
 
 # Mart columns that serve as one-variable scores, which any model should beat.
@@ -92,9 +95,19 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tune_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Penalties, depths and learning rates by cross-validated ROC area. The best is saved."""
-    return evaluation.tune(_modelling_rows(spark, data_dir), scratch_folder(spark, "best_model"))
+def tune_risk_models(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    grid: Sequence[Learner] = evaluation.TUNING_GRID,
+) -> DataFrame:
+    """Penalties, depths and learning rates by cross-validated ROC area.
+
+    The best model is kept in ``target``, or else in a new folder under Spark's warehouse.
+    """
+    if target is None:
+        target = f"{spark.conf.get('spark.sql.warehouse.dir')}/risk_models/{uuid.uuid4().hex}"
+    return evaluation.tune(_modelling_rows(spark, data_dir), target, grid)
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
