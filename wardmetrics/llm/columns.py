@@ -72,6 +72,7 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     name = unused_name(rows, "record")
-    rows = rows.withColumn(name, record)
+    # Behind a generator the struct is computed once, not again by each filter on one of its fields.
+    rows = rows.withColumn(name, F.explode(F.array(record)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -21,7 +21,7 @@ from wardmetrics.llm.columns import (
     without_lines,
     words,
 )
-from wardmetrics.llm.storage import stored, stored_briefly
+from wardmetrics.llm.storage import stored, stored_briefly, stored_large
 
 SYMBOLS = "#*$%&|<>"
 
@@ -78,7 +78,7 @@ def text_statistics(text: Column) -> Column:
     """A struct of counts within one text; all are 0 for null.
 
     ``word_chars`` counts code points in words, ``n_dup_lines`` the lines with a word that equal an
-    earlier line, and ``n_repeat_words`` the words in any occurrence of a repeated three-word window.
+    earlier line, and ``n_repeat_words`` the words that repeated three-word windows cover.
     """
     text = or_empty(text)
     worded = F.filter(lines(text), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -146,7 +146,7 @@ def apply_quality_rules(
     """
     with stored_briefly(_hashed_lines(docs, host)) as hashed:
         frequent = stored(_frequent_lines(hashed, limits))
-        removals = stored(
+        removals = stored_large(
             hashed.join(frequent, ["host", "line"], "left_semi")
             .select("key", "number", "tokens")
             .distinct()

@@ -47,6 +47,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, "corpus"))
 
 
+def stored_large(rows: DataFrame) -> DataFrame:
+    """Like ``stored``, for a table that grows in step with the corpus and is never broadcast."""
+    return stored(rows).hint("merge")
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stored``, for a large table that is not needed after the block."""
