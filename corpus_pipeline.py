@@ -49,7 +49,10 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without words or without an id are in no group and stay.
     """
-    return _filtered(docs, mark_near_duplicates, F.col("kept")).dropDuplicates(["doc_id", "text"])
+    kept = _filtered(docs, mark_near_duplicates, F.col("kept"))
+    # Counting the ids is far cheaper than shuffling the texts once more for nothing.
+    ids_are_unique = docs.groupBy("doc_id").count().filter("count > 1").isEmpty()
+    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
