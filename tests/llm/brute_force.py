@@ -50,7 +50,8 @@ def components(vertices, links) -> dict:
 
 def near_duplicates(texts: dict, width: int, percent: int = 80) -> dict:
     """For each id, the number of shingles and the component."""
-    sets, holders = {doc_id: shingles(text, width) for doc_id, text in texts.items()}, defaultdict(list)
+    sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
+    holders = defaultdict(list)
     for doc_id, found in sets.items():
         for shingle in found:
             holders[shingle].append(doc_id)

@@ -20,8 +20,9 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +33,8 @@ def expected_ids():
 
 def test_awkward_texts_get_the_same_ids_and_decode_exactly(spark, expected_ids):
     dice = random.Random(6)
-    pieces = [*" \n\t\r\0\x1c\x85\xa0\u2003\u2581\ufeff", "'s", "'LL", "検査", "🙂", "e\u0301", "٣", "12"]
-    pieces += ["<|endoftext|>", "<unk>", "the", "a" * 40]
+    pieces = [*" \n\t\r\0\x1c\x85\xa0\u2003\u2581\ufeff", "'s", "'LL", "検査", "🙂", "e\u0301"]
+    pieces += ["٣", "12", "<|endoftext|>", "<unk>", "the", "a" * 40]
     texts = {at: "".join(dice.choices(pieces, k=30)) for at in range(300)}
     texts |= {-1: "ab" * 5000, -2: "".join(f"a{chr(point)} 1" for point in range(0x800))}
     vocabulary = Vocabulary.read(queries.VOCABULARY_FILE)
@@ -49,7 +50,8 @@ def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
 
 
 def test_unknown_ids_decode_to_null(spark):
-    lists = literal_table(spark, enumerate([[97], None, [97, 256], [-1], [None]]), "n int, ids array<int>")
+    rows = enumerate([[97], None, [97, 256], [-1], [None]])
+    lists = literal_table(spark, rows, "n int, ids array<int>")
     found = by_key(decode(lists, Vocabulary.from_ranks(SINGLE_BYTES)), "n", "decoded")
     assert found == {0: b"a", 1: b"", 2: None, 3: None, 4: None}
 

@@ -15,7 +15,8 @@ from wardmetrics.operators.frames import literal_table
 
 def leaks(spark, texts, items, matching=Matching()):
     benchmark = literal_table(spark, enumerate(items), "item_id long, text string")
-    return by_key(mark_contaminated(documents(spark, texts), benchmark, matching), "doc_id", "leaks")
+    marked = mark_contaminated(documents(spark, texts), benchmark, matching)
+    return by_key(marked, "doc_id", "leaks")
 
 
 def test_substring_distance_is_exact():
@@ -60,9 +61,11 @@ def test_only_whole_items_count_whatever_their_case_and_punctuation(spark):
 
 
 def test_the_sample_documents_with_an_item_are_marked(spark, data_dir):
-    items = [text.casefold() for text in sample_column(data_dir, "benchmark", "text").values()]
-    texts = {at: text.casefold() for at, text in sample_column(data_dir, "documents", "text").items()}
-    spaced = [" ".join(item.split()) for item in items]
-    expected = {at: any(map(" ".join(text.split()).__contains__, spaced)) for at, text in texts.items()}
+    def folded(table):
+        texts = sample_column(data_dir, table, "text")
+        return {at: " ".join(text.casefold().split()) for at, text in texts.items()}
+
+    items = folded("benchmark").values()
+    expected = {at: any(item in text for item in items) for at, text in folded("documents").items()}
     assert any(expected.values())
     assert by_key(queries.decontamination(spark, data_dir), "doc_id", "contaminated") == expected

@@ -14,6 +14,8 @@ from wardmetrics.llm.dom import Tree, match_trees, read_page
 from wardmetrics.llm.main_text import extract_main_text
 from wardmetrics.operators.frames import literal_table
 
+MARKUP_PIECES = [*"<>/![]-&#;=\"' x9", "<p>", "</p>", "<li>", "<td", "<![", "<svg>"]
+
 
 def extracted(spark, pages):
     rows = [(at, f"http://{host}/{at}", page) for at, (host, page) in enumerate(pages)]
@@ -26,7 +28,7 @@ def extracted(spark, pages):
     [
         ("<p>a<b>b</b>\n c<p>&lt;i&gt; &amp;amp; &#x1F642;<br>d", ["ab c", "<i> &amp; 🙂", "d"]),
         ('<title>t</title><script>"</p>"</script><!-- c --><p>a<svg>x</svg>b</div>c', ["abc"]),
-        ('<p hidden>x<p>a<div style="display: none"><p>y</div><ul><li>b<li>c</ul>', ["a", "b", "c"]),
+        ('<p hidden>x<p>a<div style="display:none"><p>y</div><ul><li>b<li>c</ul>', ["a", "b", "c"]),
         ("<div>" * 5000 + "deep<style>x</style>", ["deep"]),
         (f"<![x]>a&#{'9' * 5000};<div class=", ["a\N{REPLACEMENT CHARACTER}"]),
     ],
@@ -37,7 +39,7 @@ def test_blocks(page, blocks):
 
 
 @settings(max_examples=500, database=None, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/![]-&#;=\"' x9", "<p>", "</p>", "<li>", "<td", "<![", "<svg>"])))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_any_markup_gives_a_tree_that_matches_itself(pieces):
     tree, _ = read_page("".join(pieces))
     assert sorted(match_trees(tree, Tree(tree.shape))) == [(n, n) for n in range(len(tree.nodes))]
@@ -67,13 +69,16 @@ def test_a_template_is_learned_where_the_markup_says_nothing(spark):
 
 
 def test_without_a_template_the_markup_decides(spark):
-    furniture = """<header><h1>Site</h1></header><nav>Menu</nav><div class="cookieNotice">Crumbs</div>
-        {}<section id="comments"><article><p>A comment that is longer than the story</article>
+    furniture = """<header><h1>Site</h1></header><nav>Menu</nav>
+        <div class="cookieNotice">Crumbs</div>{}
+        <section id="comments"><article><p>A comment that is longer than the story</article>
         </section><aside>More</aside><form>Search</form><footer>End</footer>"""
-    story = "<article><header><h1>Head</h1></header><p>One <a>link</a><div class=ad>Buy</div></article>"
+    story = "<article><header><h1>Head</h1></header><p>One <a>link</a>"
+    story += "<div class=ad>Buy</div></article>"
     framed = "<form><div class='with-sidebar'><h1>Head</h1><p>One link</div></form><nav>Menu</nav>"
     pages = [("a.example", furniture.format(story)), ("b.example", framed)]
-    pages += [("copies.example", furniture.format(story))] * 5 + [("c.example", furniture.format(""))]
+    pages += [("copies.example", furniture.format(story))] * 5
+    pages += [("c.example", furniture.format(""))]
     assert extracted(spark, pages) == ["Head\nOne link"] * 7 + [""]
 
 

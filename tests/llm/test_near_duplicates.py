@@ -49,5 +49,6 @@ def test_dense_groups_lose_no_link(spark, blocks):
     texts = {at: edited(original, at % 8, at) for at in range(120)}
     texts |= {at: edited(variant, at % 5, at) for at in range(120, 160)}
     texts |= dict(enumerate(["Two words", "two\n WORDS", "two", "É", "é", "", "", None], 200))
-    found = mark_near_duplicates(documents(spark, texts), Similarity(), Forest(node_limit=4), blocks)
+    docs = documents(spark, texts)
+    found = mark_near_duplicates(docs, Similarity(), Forest(node_limit=4), blocks)
     assert groups(found) == brute_force.near_duplicates(texts, 5)

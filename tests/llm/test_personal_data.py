@@ -52,12 +52,14 @@ def test_viterbi_and_the_gradient_agree_with_enumeration():
         assert tuple(labels[part]) == max(scores, key=scores.get)
 
     def loss(weights):
-        found = [(path_scores(Crf(weights), features[:, part]), labels[part]) for part in parts]
-        return sum(np.logaddexp.reduce([*all.values()]) - all[tuple(seen)] for all, seen in found)
+        model = Crf(weights)
+        found = [(path_scores(model, features[:, part]), tuple(labels[part])) for part in parts]
+        return sum(np.logaddexp.reduce([*each.values()]) - each[seen] for each, seen in found)
 
     nudge = dice.normal(size=crf.weights.shape) * 1e-6
     change = (loss(crf.weights + nudge) - loss(crf.weights - nudge)) / 2
-    assert (crf.gradient(features, lengths, labels) * nudge).sum() == pytest.approx(change, rel=1e-4)
+    predicted = (crf.gradient(features, lengths, labels) * nudge).sum()
+    assert predicted == pytest.approx(change, rel=1e-4)
 
 
 def test_the_tagger_finds_held_out_spans(spark):
@@ -65,12 +67,13 @@ def test_the_tagger_finds_held_out_spans(spark):
     held_out = {seed: sentence(seed) for seed in range(1000, 1300)}
     docs = documents(spark, {seed: text for seed, (text, _) in held_out.items()})
     found = by_key(find_personal_data(docs, tagger), "doc_id", "spans")
-    assert sum([s[:3] for s in found[seed]] == spans for seed, (_, spans) in held_out.items()) >= 294
+    right = [[span[:3] for span in found[seed]] == spans for seed, (_, spans) in held_out.items()]
+    assert sum(right) >= 294
 
 
 def test_patterns_match_as_plain_regular_expressions_do(spark):
-    pieces = ["a@b.example", "_", "@", ".", "-", " ", "🙂", "1", "0001.", "10.0.0.255", "256", "+", "\n"]
-    pieces += ["4111 1111 1111 1111", "+1 (202) 555-0100", "4111111111111111@c.example"]
+    pieces = ["a@b.example", "_", "@", ".", "-", " ", "🙂", "1", "0001.", "10.0.0.255", "256"]
+    pieces += ["+", "\n", "4111 1111 1111 1111", "+1 (202) 555-0100", "4111111111111111@c.example"]
     dice = random.Random(3)
     texts = {at: "".join(dice.choices(pieces, k=8)) for at in range(1500)}
     texts[-1] = "7" * 3000 + " @ 1.2.3." + "9" * 3000

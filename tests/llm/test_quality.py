@@ -19,10 +19,11 @@ def test_statistics_of_the_sample_match_their_sql(spark, data_dir):
 
 
 def test_statistics_at_the_edges(spark):
-    texts = [None, "", "a", "a a", "a a a", "a a a a", "a b c d a b\nc", "a b c A b c", "🙂\xa0é <#>"]
-    texts += ["x\n \n \nx\nx\r\n\n", "ab c d a bc d", "a\vb\fc\x1cd\u2028e"]
-    found = documents(spark, list(enumerate(texts))).withColumn("all", text_statistics(F.col("text")))
-    assert by_key(found, "doc_id", "all") == dict(enumerate(map(brute_force.text_statistics, texts)))
+    texts = [None, "", "a", "a a", "a a a", "a a a a", "a b c d a b\nc", "a b c A b c"]
+    texts += ["🙂\xa0é <#>", "x\n \n \nx\nx\r\n\n", "ab c d a bc d", "a\vb\fc\x1cd\u2028e"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = by_key(docs.withColumn("counts", text_statistics(F.col("text"))), "doc_id", "counts")
+    assert found == dict(enumerate(map(brute_force.text_statistics, texts)))
 
 
 def test_lines_are_counted_by_distinct_document_within_their_host(spark):
@@ -49,8 +50,9 @@ def test_the_classifier_is_right_on_held_out_labels(spark, large_dir):
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
+    held_out = [row for row in rows if row.held_out]
     for label in (0, 1):
-        predicted = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        predicted = [row.predicted for row in held_out if labels.get(row.doc_id) == label]
         assert predicted.count(label) >= 0.95 * len(predicted) > 0
 
 

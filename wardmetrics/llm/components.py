@@ -1,4 +1,4 @@
-"""Connected components: of a small graph inside a task, and of a table of links across a cluster."""
+"""Connected components: of a small graph in a task, and of a table of links on a cluster."""
 
 import numpy as np
 from pyspark.sql import DataFrame

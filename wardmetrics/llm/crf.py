@@ -81,7 +81,8 @@ class Crf:
         for before, now in reversed(steps):
             onward = local[now] * backward[now]
             backward[before] = onward @ moves.T
-            result.transitions[:] += moves * (forward[before].T @ onward) - seen[before].T @ seen[now]
+            result.transitions[:] += moves * (forward[before].T @ onward)
+            result.transitions[:] -= seen[before].T @ seen[now]
 
         excess = forward * backward - seen
         for label, column in enumerate(excess.T):

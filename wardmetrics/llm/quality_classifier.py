@@ -42,6 +42,10 @@ class Training:
     penalty: float = 1e-5
     seed: int = 0
 
+    def descend(self, gradient: Callable, start: np.ndarray) -> np.ndarray:
+        """The weights that these settings reach along a gradient."""
+        return minimize(gradient, start, self.steps, self.learning_rate, self.penalty)
+
 
 def _features(texts: pa.Array) -> pa.Array:
     """Shares from 0 to 1 that suit any language: kinds of character, repetition and brevity."""
@@ -166,12 +170,10 @@ def fit_quality_model(
         basis[-1, :-1] = -unlabelled[:, :-1].mean(axis=0) / scale[:-1]
         positive, unlabelled = positive @ basis, unlabelled @ basis
 
-        def fit(gradient: Callable, start: np.ndarray) -> np.ndarray:
-            return minimize(gradient, start, training.steps, training.learning_rate, training.penalty)
-
-        contrast = fit(_contrast_gradient(positive, unlabelled), np.zeros(N_FEATURES + 1))
+        start = np.zeros(N_FEATURES + 1)
+        contrast = training.descend(_contrast_gradient(positive, unlabelled), start)
         prior = _class_prior(trusted, corpus, QualityModel(tuple((basis @ contrast).tolist())))
-    weights = fit(_risk_gradient(positive, unlabelled, prior), contrast)
+    weights = training.descend(_risk_gradient(positive, unlabelled, prior), contrast)
     return QualityModel(tuple((basis @ weights).tolist()), prior)
 
 

@@ -88,7 +88,8 @@ class BlockedBloomFilter:
         """For each word of the block, a mask of the one bit that stands for the key."""
         choices = F.xxhash64(F.lit("bits"), key)
         places = (F.shiftright(choices, 6 * word).bitwiseAND(63) for word in range(WORDS_PER_BLOCK))
-        return [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+        one = F.lit(1).cast("long")
+        return [F.call_function("shiftleft", one, at.cast("int")) for at in places]
 
     @classmethod
     def build(cls, keys: DataFrame, bits_per_key: int, max_bytes: int) -> "BlockedBloomFilter":
@@ -120,7 +121,7 @@ def mark_listed(
 ) -> DataFrame:
     """Add ``canonical_url``, and ``listed``: whether ``listed`` has a ``url`` of the same page.
 
-    The answer is exact at any size of the filter. A URL that is null or has no host is never listed.
+    The answer is exact at any size of the filter. A URL without a host is never listed.
     """
     name, canonical = unused_name(pages, "key"), F.col("canonical_url")
     keys = stored(listed.select(canonical_url(F.col("url")).alias("key")).dropna().distinct())
