@@ -69,7 +69,8 @@ def test_forty_batches_leave_few_snapshots_and_no_checkpoints(spark, tmp_path, m
     monkeypatch.setattr(incremental, "COMPACT_AFTER", 4)
     checkpoint(spark.range(1))
     shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    before, table = set(shared.iterdir()), KeyedTable(spark, str(tmp_path), ["key"], keep_snapshots=2)
+    before = set(shared.iterdir())
+    table = KeyedTable(spark, str(tmp_path), ["key"], keep_snapshots=2)
     for version in range(40):
         with releasing_checkpoints():
             table.upsert(version, checkpoint(rows(spark, (str(version % 7), version, "x"))))

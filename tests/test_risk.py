@@ -122,7 +122,7 @@ def fold_scores(stays):
 
 @pytest.fixture
 def scored_stays(stays, fold_scores, monkeypatch):
-    """The stays with their out-of-fold scores, which queries then reuse instead of fitting again."""
+    """The stays with their out-of-fold scores, which queries reuse instead of fitting again."""
     monkeypatch.setattr(evaluation, "out_of_fold_scores", Mock(return_value=fold_scores))
     scores = fold_scores.drop("label", "patient_id").toPandas()
     return stays.toPandas().merge(scores, on="encounter_id", how="outer", validate="1:1")
@@ -132,10 +132,11 @@ def test_the_report_agrees_with_its_out_of_fold_scores(spark, large_dir, scored_
     rows, expected = scored_stays, {}
     for model in evaluation.STANDARD_LEARNERS:
         by_fold = [pairwise_auc(part.label, part[model]) for _, part in rows.groupby("fold")]
-        precisions = [rows.label[rows[model] >= score].mean() for score in rows[model][rows.label == 1]]
+        scores = rows[model]
+        precisions = [rows.label[scores >= score].mean() for score in scores[rows.label == 1]]
         top = rows.sort_values([model, "encounter_id"], ascending=[False, True])[: len(rows) // 10]
         cohort = len(rows), rows.patient_id.nunique(), rows.label.sum(), rows.label.mean()
-        areas = pairwise_auc(rows.label, rows[model]), np.mean(precisions), min(by_fold), max(by_fold)
+        areas = pairwise_auc(rows.label, scores), np.mean(precisions), min(by_fold), max(by_fold)
         capture = top.label.sum() / rows.label.sum()
         expected[model] = pytest.approx((*cohort, *areas, capture), abs=5.1e-5)
     report = risk_report(spark, large_dir)

@@ -137,7 +137,7 @@ def test_a_load_that_stops_in_mid_write_publishes_nothing(spark, csv_dir, wareho
     assert len(abandoned) >= 8 and warehouse[RAW].path("raw_providers") not in abandoned
 
 
-def test_reconciliation_catches_a_faulty_loader_and_an_untypable_row(csv_dir, warehouse, monkeypatch):
+def test_reconciliation_catches_a_faulty_loader_and_a_bad_time(csv_dir, warehouse, monkeypatch):
     read = CsvExtract.read
 
     def merging(exports, table):

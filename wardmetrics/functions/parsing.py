@@ -44,7 +44,7 @@ TIME = ValueType(
 
 WHOLE_NUMBER = ValueType("whole number", "try_cast(<text> AS INT)")
 
-# A bare cast accepts NaN and Infinity, and turns 1e999 into the latter. They would win every maximum.
+# A bare cast accepts NaN and Infinity, which win every maximum, and turns 1e999 into the latter.
 NUMBER = ValueType(
     "number",
     f"nullif(nullif(try_cast(if(<text> RLIKE '{_DECIMAL}', <text>, NULL) AS DOUBLE), "

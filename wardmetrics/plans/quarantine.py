@@ -50,11 +50,13 @@ def quarantine(raw: TableFolder, warehouse: Warehouse) -> None:
     ``unknown_class`` and ``repeated_id`` (every copy but one). Both layers hold rows as they were
     sent, and replace those of any earlier run. The raw tables are only read.
     """
-    extract, accepted, held = Extract(raw), warehouse[ACCEPTED].draft(), warehouse[QUARANTINE].draft()
+    extract = Extract(raw)
+    accepted, held = warehouse[ACCEPTED].draft(), warehouse[QUARANTINE].draft()
 
     def divide(table: str, patients: DataFrame | None = None) -> DataFrame:
         rows, layout = _judged(extract, table, patients), LAYOUTS[table]
-        fit, unfit = rows.where("outcome IS NULL").drop("outcome"), rows.where("outcome IS NOT NULL")
+        fit = rows.where("outcome IS NULL").drop("outcome")
+        unfit = rows.where("outcome IS NOT NULL")
         ids = [layout.field(name).source for name in _checked_columns(table, "unique")]
         kept = accepted.write(f"raw_{table}", fit.dropDuplicates(ids) if ids else fit)
         if ids:

@@ -1,4 +1,4 @@
-"""Store rows in folders by a hash of their key, so that a few keys are found without a full scan."""
+"""Store rows in folders by a hash of their key, so that a few keys need no full scan."""
 
 from dataclasses import dataclass
 

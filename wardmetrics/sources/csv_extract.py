@@ -105,8 +105,9 @@ def _outline(lines: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     marks = {"toggles": has_odd_quotes(value), "filled_lines": ~value.isin(*_BLANK_LINES)}
+    own = F.when(~F.col("alone"), F.struct("place", value)).alias("own")
     sparse = checkpoint(
-        lines.groupBy("file", "block", F.when(~F.col("alone"), F.struct("place", value)).alias("own"))
+        lines.groupBy("file", "block", own)
         .agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
         .select("file", "block", "own.value", F.explode("places").alias("place"))
         .withColumns({name: mark.eqNullSafe(True).cast("long") for name, mark in marks.items()})
@@ -172,9 +173,10 @@ def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
     """Check every header and field count against ``columns``, and return the data records."""
     fields, is_header = F.col("fields"), F.col("is_header")
     wrong_header = is_header & ~column_names("fields").eqNullSafe(F.lit(columns))
+    wrong_count = F.size(fields) != len(columns)
     data_record = (
         F.when(wrong_header, F.raise_error("Malformed CSV: the files have different headers"))
-        .when(F.size(fields) != len(columns), F.raise_error("Malformed CSV: wrong number of fields"))
+        .when(wrong_count, F.raise_error("Malformed CSV: wrong number of fields"))
         .when(~is_header, F.array(fields))
     )
     return (

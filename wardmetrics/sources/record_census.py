@@ -90,12 +90,12 @@ def count_records(spark: SparkSession, path: str) -> DataFrame:
         start = _tally(mode, F.col("first"), *zeros)
         return F.aggregate("lines", start, _take_line, lambda last: _skip_to(last, F.col("end")))
 
-    tallied = F.struct("file_block_start", F.transform(F.lit([*_MODES]), tally_from).alias("tallies"))
+    tallies = F.transform(F.lit([*_MODES]), tally_from).alias("tallies")
     in_order = F.sort_array(F.collect_list("block"))
     chained = F.aggregate(in_order, _tally(F.lit(_BETWEEN), F.lit(0), *zeros), _take_block)
     cut_off = (F.col("mode") != _BETWEEN).cast("long")
     return (
-        blocks.select("file_path", tallied.alias("block"))
+        blocks.select("file_path", F.struct("file_block_start", tallies).alias("block"))
         .groupBy("file_path")
         .agg(chained.alias("file"))
         .select("file.*")

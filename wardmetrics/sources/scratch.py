@@ -35,7 +35,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_checkpoints() -> Iterator[None]:
-    """Remove the checkpoints made within a block when it ends, so that a loop leaves none behind."""
+    """Remove the checkpoints made within a block when it ends, so that a loop leaves none."""
     made: list[DataFrame] = []
     token = _to_release.set(made)
     try:
