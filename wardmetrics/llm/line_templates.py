@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.llm.columns import attach, document_key, let, lines, without_lines, words
-from wardmetrics.llm.storage import stored, stored_briefly
+from wardmetrics.llm.storage import stored, stored_briefly, stored_large
 
 WILDCARD = "<*>"
 
@@ -71,7 +71,7 @@ def _with_templates(crowded: DataFrame, tree: TemplateTree) -> DataFrame:
 
     slot = ["leaf", "place", "token"]
     constants = _recurring(fields(crowded, "content"), slot, tree)
-    constants = stored(constants.filter(_masked(F.col("token")) != WILDCARD).select(*slot))
+    constants = stored_large(constants.filter(_masked(F.col("token")) != WILDCARD).select(*slot))
     variables = (
         fields(crowded.select("line", "leaf", "tokens").distinct(), "line")
         .join(constants, slot, "left_anti")
@@ -88,7 +88,7 @@ def _with_templates(crowded: DataFrame, tree: TemplateTree) -> DataFrame:
     needed = F.greatest(F.lit(tree.min_constant_tokens), tree.min_constant_share * F.size(tokens))
     fits = F.size(tokens) - F.array_size(variable) >= needed
     template = F.array_join(F.when(fits, F.sort_array(parts)["token"]).otherwise(tokens), " ")
-    return crowded.join(stored(variables), "line", "left").select(
+    return crowded.join(stored_large(variables), "line", "left").select(
         "key", "content", "number", template.alias("template")
     )
 
@@ -99,7 +99,7 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     A template recurs only if its leaf does, so all other lines are set aside after one count.
     """
     routed = _routed_lines(docs, tree)
-    leaves = stored(_recurring(routed, ["leaf"], tree).select("leaf"))
+    leaves = stored_large(_recurring(routed, ["leaf"], tree).select("leaf"))
     candidates = (
         routed.join(leaves, "leaf", "left_semi")
         .withColumn("tokens", words(F.col("line")))
@@ -132,7 +132,7 @@ def drop_template_lines(
     if keep_first:
         dropped = dropped.filter(F.col("key.id") != F.col("first"))
     numbers = F.sort_array(F.collect_set("number")).alias("dropped_lines")
-    findings = stored(dropped.groupBy("key").agg(numbers))
+    findings = stored_large(dropped.groupBy("key").agg(numbers))
     return attach(docs, document_key("text"), findings).withColumns(
         {
             "text": without_lines(F.col("text"), F.col("dropped_lines")),
