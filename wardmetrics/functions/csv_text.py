@@ -50,7 +50,8 @@ def field_value(field: str) -> str:
     """SQL for the text that a field stands for. An empty field, quoted or not, is null."""
     inside = f"substr({field}, 2, length({field}) - 2)"
     return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN replace({inside}, '""', '"')
+                    WHEN startswith({field}, '"') AND endswith({field}, '"')
+                        THEN replace({inside}, '""', '"')
                     ELSE {field} END"""
 
 

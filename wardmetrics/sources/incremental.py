@@ -81,7 +81,7 @@ class BatchLog:
         """Store a batch, unless it already is."""
         partitions = [BUCKET] if self._buckets else []
         rows = self._buckets.assign(rows) if self._buckets else rows
-        self.schema = rows.schema
+        self.schema = self.schema or rows.schema
         if not self.has(batch):
             write_table(rows, self._path(batch), *partitions)
             self._written.add(batch)
@@ -153,6 +153,8 @@ class KeyedTable:
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Store a batch of changes, at most one per key, unless that version already is."""
         self._changes.append(version, rows)
+        for log in (self._snapshots, *self._tiers):
+            log.schema = log.schema or self._changes.schema
         for tier, log in enumerate(self._tiers):
             pending = self._pending(self._snapshots.latest(), version)
             if len(pending.get(log, ())) < COMPACT_AFTER:
