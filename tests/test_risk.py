@@ -181,6 +181,7 @@ def test_tuning_ranks_the_candidates_and_saves_the_best(spark, large_dir, stays)
 def test_importance_finds_a_planted_signal(spark, large_dir, stays, monkeypatch):
     planted = stays.withColumn("label", F.expr("int(is_female = 1 AND hash(encounter_id) > 0)"))
     monkeypatch.setattr(queries, "_modelling_rows", Mock(return_value=planted))
+    monkeypatch.setattr(evaluation, "Boosting", lambda: Boosting(max_trees=30))
     found = queries.boosted_feature_importance(spark, large_dir)
     ranked = found.orderBy("importance_rank").collect()
     assert (ranked[0].feature, ranked[0].coefficient_rank) == ("is_female", 1)

@@ -25,7 +25,9 @@ from wardmetrics.plans.warehouse import (
     JobFailedError,
     Warehouse,
 )
+from wardmetrics.risk.evaluation import STANDARD_LEARNERS
 from wardmetrics.risk.features import FEATURES
+from wardmetrics.risk.models import Boosting
 from wardmetrics.sources.csv_extract import CsvExtract
 from wardmetrics.sources.scratch import checkpoint
 from wardmetrics.sources.tables import TableFolder
@@ -60,7 +62,10 @@ def append_line(csv_dir, table, line):
         file.write(line + "\n")
 
 
-def test_a_stopped_refresh_resumes_and_publishes_everything(spark, refresh, warehouse, tiny_dir):
+def test_a_stopped_refresh_resumes_and_publishes_everything(
+    spark, refresh, warehouse, tiny_dir, monkeypatch
+):
+    monkeypatch.setitem(STANDARD_LEARNERS, Boosting.name, Boosting(max_trees=10))
     assert refresh.run(stop_after="build") == ["load", "build"]
     assert replace(refresh).run() == ["reconcile", "model"]
 
