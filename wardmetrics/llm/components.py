@@ -23,8 +23,11 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end to that end's least neighbour."""
-    moved = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    """Move each edge's lower end to that end's least neighbour.
+
+    A centre may have most edges. Spark splits its part of the join only if both sides are tables.
+    """
+    moved = edges.join(stored(_least_neighbours(edges)).toDF("low", "least"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 

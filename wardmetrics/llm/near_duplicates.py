@@ -60,7 +60,9 @@ def _confirm(tiled: DataFrame, similarity: Similarity) -> DataFrame:
         found = [tile["hood"], tile["doc_id"], tile["doc_id"].take(roots), settled]
         return pa.table(found, ["hood", "doc_id", "root", "settled"])
 
-    tiles = tiled.select("hood", "tile", "doc_id", "is_pivot", "text").groupBy("hood", "tile")
+    # Rows already partitioned by neighbourhood would otherwise stay so, a huge one in one task.
+    spread = tiled.select("hood", "tile", "doc_id", "is_pivot", "text").repartition("hood", "tile")
+    tiles = spread.groupBy("hood", "tile")
     return stored(tiles.applyInArrow(link, "hood long, doc_id long, root long, settled boolean"))
 
 
