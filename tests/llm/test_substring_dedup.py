@@ -35,16 +35,25 @@ def test_dense_repeats_are_found_exactly(spark, shard_bytes):
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     passage = prose("passage").replace("é", "z")[:200]
-    texts = {5: passage, 6: passage[:99], 7: passage[99:198], 8: f"<{passage[50:150]}>", 9: "q" * 101}
+    texts = {5: passage, 6: passage[:99], 7: passage[99:198], 8: f"<{passage[50:150]}>"}
+    texts[9] = "q" * 101
     found = by_key(remove_repeats(documents(spark, texts)), "doc_id", "removed_spans")
     assert found == {5: [], 6: [], 7: [], 8: [(1, 101)], 9: [(1, 101)]}
 
 
+def test_runs_of_one_byte_in_many_lengths_overflow_no_shard(spark, monkeypatch):
+    monkeypatch.setattr("wardmetrics.llm.suffix_array.MAX_SYMBOLS", 3000)
+    texts = {at: "-" * (100 + at) for at in range(100)}
+    found = remove_repeats(documents(spark, texts), RepeatSearch(shard_bytes=1000))
+    expected = brute_force.without_repeats(texts)
+    assert by_key(found, "doc_id", "removed_spans", "kept_bytes") == expected
+
+
 def test_the_sample_matches_brute_force(spark, tiny_dir):
     texts = sample_column(tiny_dir, "documents", "text")
-    expected = {
-        at: (size := len(texts[at].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
-        for at, (spans, kept) in brute_force.without_repeats(texts).items()
-    }
+    expected = {}
+    for at, (spans, kept) in brute_force.without_repeats(texts).items():
+        size = len(texts[at].encode())
+        expected[at] = size, size - len(kept), len(spans), sha256(kept).hexdigest()
     found = queries.substring_dedup(spark, tiny_dir)
     assert by_key(found, *found.columns) == expected

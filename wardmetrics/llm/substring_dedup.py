@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.llm.batches import combine, eight_bytes, expand, map_batches, mix, run_starts
 from wardmetrics.llm.columns import attach, document_key, let, or_empty
-from wardmetrics.llm.storage import stored, stored_briefly
+from wardmetrics.llm.storage import stored, stored_briefly, stored_large
 from wardmetrics.llm.suffix_array import MAX_SYMBOLS, later_repeats
 
 WINDOWS_PER_CHUNK = 1 << 16
@@ -73,13 +73,14 @@ def _segments(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.nda
     """The runs of windows with one anchor in a text, a chunk at a time.
 
     A run is ``periodic`` if its anchor lies in several places. Only then can it repeat itself.
+    Where the anchor is the whole window, windows go singly, so that an anchor has one segment.
     """
     for chunk in range(0, len(data) - length + 1, WINDOWS_PER_CHUNK):
         hashes = _gram_hashes(data[chunk : chunk + WINDOWS_PER_CHUNK + length - 1], gram)
         numbered = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
         places = _sliding_minimum(numbered, length - gram + 1).astype(np.uint32)
         anchors = hashes[places]
-        starts = run_starts(anchors)
+        starts = run_starts(anchors) if gram < length else np.arange(len(anchors))
         ends = np.append(starts[1:], len(anchors))
         yield anchors[starts], chunk + starts, ends - starts, places[starts] != places[ends - 1]
 
@@ -91,7 +92,7 @@ def _cut(contents: pa.Array, length: int, gram: int) -> pa.Array:
         found += chunks
         counts.append(sum(len(chunk[0]) for chunk in chunks))
     types = {"anchor": np.int64, "offset": np.int32, "windows": np.int32, "periodic": bool}
-    fields = [np.concatenate(parts).astype(kind) for parts, kind in zip(zip(*found), types.values())]
+    fields = [np.concatenate(part).astype(kind) for part, kind in zip(zip(*found), types.values())]
     segments = pa.StructArray.from_arrays(fields, list(types))
     return pa.ListArray.from_arrays(np.cumsum(counts), segments)
 
@@ -111,25 +112,24 @@ def _suspects(pieces: DataFrame, length: int, gram: int) -> DataFrame:
         )
 
 
-def _first_copies(pieces: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """Each distinct suspect segment with its text, at the place where it first occurs."""
+def _with_text(pieces: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    """The suspect segments, each with its ``content``."""
+
+    def filled(segment: Column, content: Column) -> Column:
+        first, size = segment["start"] - F.col("base") + 1, segment["windows"] + length - 1
+        return segment.withField("content", F.substring(content, first, size))
+
     listed = F.collect_list(F.struct("anchor", "start", "windows")).alias("segments")
-    with_text = F.transform(
-        "segments",
-        lambda segment: segment.withField(
-            "content",
-            F.substring(
-                "content", segment["start"] - F.col("base") + 1, segment["windows"] + length - 1
-            ),
-        ),
-    )
-    return (
-        pieces.join(suspects.groupBy("key", "base").agg(listed), ["key", "base"])
-        .select("key", F.inline(with_text))
-        .groupBy("anchor", "windows", "content")
-        .agg(F.min(F.struct("key", "start")).alias("first"))
-        .select("anchor", "first.key", "first.start", "windows", "content")
-    )
+    cut = let(F.col("content"), lambda whole: F.transform("segments", lambda s: filled(s, whole)))
+    joined = pieces.join(suspects.groupBy("key", "base").agg(listed), ["key", "base"])
+    return joined.select("key", F.inline(cut))
+
+
+def _first_copies(segments: DataFrame) -> DataFrame:
+    """Each distinct segment, at the place where it first occurs."""
+    first = F.min(F.struct("key", "start")).alias("first")
+    distinct = segments.groupBy("anchor", "windows", "content").agg(first)
+    return distinct.select("anchor", "first.*", "windows", "content")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], search: RepeatSearch) -> Iterator[pa.Table]:
@@ -172,7 +172,7 @@ def _repeated_windows(pieces: DataFrame, search: RepeatSearch, grams: list[int])
     """
     gram, *longer = grams
     suspects = _suspects(pieces, search.length, gram)
-    with stored_briefly(_first_copies(pieces, suspects, search.length)) as firsts:
+    with stored_briefly(_first_copies(_with_text(pieces, suspects, search.length))) as firsts:
         size = F.sum(F.col("windows") + search.length - 1).alias("size")
         sizes = firsts.groupBy("anchor").agg(size)
         too_large = (F.col("size") > search.shard_bytes) & F.lit(bool(longer))
@@ -233,7 +233,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     )
     spans = F.col("removed_spans")
     return (
-        attach(docs, key, stored(findings))
+        attach(docs, key, stored_large(findings))
         .withColumn("removed_spans", F.coalesce(spans, F.array()))
         .withColumn("kept_bytes", let(content, lambda whole: _outside(whole, spans)))
     )
