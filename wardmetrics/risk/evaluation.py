@@ -52,8 +52,9 @@ def out_of_fold_scores(
     folded = checkpoint(assign_folds(rows))
 
     def score_fold(fold: int) -> DataFrame:
-        training = TrainingSet(folded.where(F.col("fold") != fold))
-        held_out = folded.where(F.col("fold") == fold)
+        held_out, others = folded.where(F.col("fold") == fold), folded.where(F.col("fold") != fold)
+        # A fold with nothing to score needs nothing fitted.
+        training = TrainingSet(held_out if held_out.isEmpty() else others)
         for name, model in zip(learners, _fit_all(list(learners.values()), training)):
             held_out = model.score(held_out, name)
         return held_out.select("encounter_id", "patient_id", "label", "fold", *learners)
