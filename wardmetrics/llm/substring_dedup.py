@@ -13,6 +13,7 @@ Hashes only decide where bytes are compared. Every removal rests on the bytes th
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -125,11 +126,20 @@ def _with_text(pieces: DataFrame, suspects: DataFrame, length: int) -> DataFrame
     return joined.select("key", F.inline(cut))
 
 
-def _first_copies(segments: DataFrame) -> DataFrame:
-    """Each distinct segment, at the place where it first occurs."""
-    first = F.min(F.struct("key", "start")).alias("first")
-    distinct = segments.groupBy("anchor", "windows", "content").agg(first)
-    return distinct.select("anchor", "first.*", "windows", "content")
+@contextmanager
+def _first_copies(segments: DataFrame) -> Iterator[DataFrame]:
+    """Each distinct segment, at the place where it first occurs.
+
+    Segments overlap, so stored in order they take little room. Storing them frees the shuffle of
+    the whole texts before theirs begins.
+    """
+    with ExitStack() as tables:
+        with stored_briefly(segments) as cut:
+            first = F.min(F.struct("key", "start")).alias("first")
+            distinct = cut.groupBy("anchor", "windows", "content").agg(first)
+            firsts = distinct.select("anchor", "first.*", "windows", "content")
+            firsts = tables.enter_context(stored_briefly(firsts))
+        yield firsts
 
 
 def _shards(batches: Iterator[pa.RecordBatch], search: RepeatSearch) -> Iterator[pa.Table]:
@@ -172,7 +182,7 @@ def _repeated_windows(pieces: DataFrame, search: RepeatSearch, grams: list[int])
     """
     gram, *longer = grams
     suspects = _suspects(pieces, search.length, gram)
-    with stored_briefly(_first_copies(_with_text(pieces, suspects, search.length))) as firsts:
+    with _first_copies(_with_text(pieces, suspects, search.length)) as firsts:
         size = F.sum(F.col("windows") + search.length - 1).alias("size")
         sizes = firsts.groupBy("anchor").agg(size)
         too_large = (F.col("size") > search.shard_bytes) & F.lit(bool(longer))
