@@ -108,7 +108,7 @@ def _suspects(pieces: DataFrame, length: int, gram: int) -> DataFrame:
         start = (F.col("base") + F.col("offset")).alias("start")
         return stored(
             segments.join(stored(shared.select("anchor")), "anchor", "left_semi").select(
-                "key", "base", "anchor", start, "windows"
+                "key", "base", "anchor", start, "windows", "periodic"
             )
         )
 
@@ -120,7 +120,7 @@ def _with_text(pieces: DataFrame, suspects: DataFrame, length: int) -> DataFrame
         first, size = segment["start"] - F.col("base") + 1, segment["windows"] + length - 1
         return segment.withField("content", F.substring(content, first, size))
 
-    listed = F.collect_list(F.struct("anchor", "start", "windows")).alias("segments")
+    listed = F.collect_list(F.struct("anchor", "start", "windows", "periodic")).alias("segments")
     cut = let(F.col("content"), lambda whole: F.transform("segments", lambda s: filled(s, whole)))
     joined = pieces.join(suspects.groupBy("key", "base").agg(listed), ["key", "base"])
     return joined.select("key", F.inline(cut))
@@ -136,8 +136,8 @@ def _first_copies(segments: DataFrame) -> Iterator[DataFrame]:
     with ExitStack() as tables:
         with stored_briefly(segments) as cut:
             first = F.min(F.struct("key", "start")).alias("first")
-            distinct = cut.groupBy("anchor", "windows", "content").agg(first)
-            firsts = distinct.select("anchor", "first.*", "windows", "content")
+            distinct = cut.groupBy("anchor", "windows", "periodic", "content").agg(first)
+            firsts = distinct.select("anchor", "first.*", "windows", "periodic", "content")
             firsts = tables.enter_context(stored_briefly(firsts))
         yield firsts
 
@@ -157,11 +157,17 @@ def _shards(batches: Iterator[pa.RecordBatch], search: RepeatSearch) -> Iterator
         yield pending
 
 
+def _contested(shard: pa.Table) -> pa.Table:
+    """Leave out segments whose anchor lies in one place only: no other suffix can match theirs."""
+    sizes = np.diff(run_starts(shard["anchor"].to_numpy()), append=len(shard))
+    return shard.filter(np.repeat(sizes > 1, sizes) | shard["periodic"].to_numpy())
+
+
 def _sort_shards(
     batches: Iterator[pa.RecordBatch], search: RepeatSearch
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that repeat an earlier window of their shard."""
-    for shard in _shards(batches, search):
+    for shard in filter(len, map(_contested, _shards(batches, search))):
         key = shard["key"].combine_chunks()
         shard = shard.take(np.lexsort([shard["start"], key.field("version"), key.field("id")]))
         data = np.frombuffer(b"".join(shard["content"].to_pylist()), np.uint8)
