@@ -122,7 +122,9 @@ def _risk_gradient(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
     """The features of the rows with the lowest draws, and a column of ones."""
-    chosen = rows.orderBy("draw").limit(size).select("features").collect()
+    # Without the filter, every task would send its own lowest draws.
+    likely = rows.filter(F.col("draw") * rows.count() < 2 * size)
+    chosen = likely.orderBy("draw").limit(size).select("features").collect()
     features = np.array([row.features for row in chosen]).reshape(-1, N_FEATURES)
     return np.column_stack([features, np.ones(len(features))])
 
@@ -156,7 +158,7 @@ def fit_quality_model(
     All documents count as unlabelled, the trusted ones included. Null, repeated and unknown ids do
     no harm. Without any trusted text there is nothing to learn, and every text scores 0.5.
     """
-    draw = F.xxhash64("text", F.lit(training.seed)).alias("draw")
+    draw = (F.xxhash64("text", F.lit(training.seed)) / 2.0**64 + 0.5).alias("draw")
     measured = docs.select("doc_id", text_features("text").alias("features"), draw)
     with stored_briefly(measured) as corpus:
         trusted = corpus.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
