@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import struct
+import sys
 from hashlib import sha256
 from pathlib import Path
 
@@ -13,7 +14,8 @@ import tiktoken
 from tests.llm.corpus import documents, sample_column
 from tests.support import by_key
 from wardmetrics.llm import queries
-from wardmetrics.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from wardmetrics.llm.byte_bpe import Vocabulary, decode, encode
+from wardmetrics.llm.pretokens import SPLIT_PATTERN
 from wardmetrics.operators.frames import literal_table
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -43,6 +45,22 @@ def test_awkward_texts_get_the_same_ids_and_decode_exactly(spark, expected_ids):
     assert by_key(found, "doc_id", "ids", "decoded") == expected
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
+    # Any byte merges with the letter, digit or sign before it, unless a pre-token ends between.
+    pairs = [bytes([first, byte]) for first in b"a1!" for byte in range(256)]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    points = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    texts = {
+        at: "".join(f"a{each}\n1{each}\n!{each}\n" for each in points[at : at + 4096])
+        for at in range(0, len(points), 4096)
+    }
+    docs = spark.createDataFrame(texts.items(), "doc_id long, text string")
+    found = encode(docs, Vocabulary.from_ranks(ranks)).select("doc_id", "ids").toArrow()
+    expected, rows = library_encoder(ranks), zip(found["doc_id"].to_pylist(), found["ids"])
+    right = [at for at, ids in rows if ids.values.to_numpy().tolist() == expected(texts[at])]
+    assert sorted(right) == sorted(texts)
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     ranks = SINGLE_BYTES | {b"bc": 300, b"ab": 310, b"xyz": 400}
     found = encode(documents(spark, {1: "abc,xyz,xyzz"}), Vocabulary.from_ranks(ranks)).first().ids

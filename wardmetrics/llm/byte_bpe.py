@@ -16,16 +16,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wardmetrics.llm.batches import map_batches, valid_text
+from wardmetrics.llm.pretokens import SPLIT_PATTERN, split_texts, too_new_characters
 from wardmetrics.llm.sharing import Shared
 
-# The pattern by which the GPT-2 family of vocabularies cuts text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_REMEMBERED_PRETOKENS = 300_000
 MAX_REMEMBERED_LENGTH = 64
 
@@ -141,10 +139,9 @@ class _Codec:
         by_id = {rank: _token(processor.id_to_piece(index)) for index, rank in enumerate(ranks)}
         return pa.array(map(by_id.get, range(max(ranks) + 1)), pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        pattern, look_up = regex.compile(self.vocabulary.pattern), self.pretoken_ids.__getitem__
-        pretokens = (pattern.findall(text, concurrent=False) for text in texts.to_pylist())
-        packed = [b"".join(map(look_up, each)) for each in pretokens]
+    def encode(self, texts: pa.Array, unassigned: str) -> pa.Array:
+        pretokens = split_texts(texts, self.vocabulary.pattern, unassigned)
+        packed = [b"".join(map(self.pretoken_ids.__getitem__, each)) for each in pretokens]
         bounds = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
 
@@ -162,8 +159,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each match of the split pattern is encoded by itself, and no string is a special token. A null
     or empty text has no ids. Bytes that are not UTF-8 are encoded as U+FFFD.
     """
-    codec = Shared(docs.sparkSession, _Codec(vocabulary))
-    ids = map_batches(lambda texts: codec.value.encode(texts), valid_text("text"), "array<int>")
+    codec, unassigned = Shared(docs.sparkSession, _Codec(vocabulary)), too_new_characters()
+    ids = map_batches(
+        lambda texts: codec.value.encode(texts, unassigned), valid_text("text"), "array<int>"
+    )
     return docs.withColumn("ids", ids)
 
 
