@@ -4,7 +4,17 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import CODE_LISTS, assert_same_rows, by_key, make_extract, patient, stay, visit
+from tests.support import (
+    CODE_LISTS,
+    assert_same_rows,
+    by_key,
+    largest_partition_share,
+    make_extract,
+    patient,
+    setting,
+    stay,
+    visit,
+)
 from wardmetrics import Rules
 from wardmetrics.operators.frames import literal_table
 from wardmetrics.readmissions import journeys, mart
@@ -157,6 +167,15 @@ def test_codes_match_exactly_whatever_the_size_of_the_lists(spark, max_inline):
     assert list(tagged.values()) == [None] * 5
 
 
+def test_a_hot_code_is_spread_out_when_its_list_cannot_be_broadcast(spark, skewed):
+    lists = CodeLists(make_extract(spark).raw["code_lists"], max_inline=0)
+    rows = spark.range(0, 4000, 1, 16).selectExpr("if(id % 10 = 0, string(id), 'dm') AS code")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        tagged = lists.tag(rows, "code", CHRONIC_CONDITION, "found")
+        assert (tagged.count(), tagged.where("found = array('diabetes')").count()) == (4000, 3600)
+        assert largest_partition_share(lists.matching(rows, "code", CHRONIC_CONDITION)) < 0.7
+
+
 def test_the_standard_lists_are_usable(spark):
     rows = literal_table(spark, [("44054006",)], "code string")
     matched = CodeLists(standard_code_lists(spark)).matching(rows, "code", CHRONIC_CONDITION)

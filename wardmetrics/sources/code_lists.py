@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.frames import literal_table, union_all
+from wardmetrics.operators.hot_keys import HotKeys
 
 CHRONIC_CONDITION = "chronic_condition"
 PLANNED_ADMISSION = "planned_admission"
@@ -50,8 +51,8 @@ class CodeLists:
     """Matches rows against a code-list table.
 
     A few codes cover most rows of any clinical table, so a shuffle by code would be badly skewed.
-    Short lists therefore become plain ``IN`` tests. Longer ones are joined, and Spark broadcasts
-    them if their measured size allows.
+    Short lists therefore become plain ``IN`` tests. Longer ones are joined with their hot codes
+    salted, and Spark broadcasts them if their measured size allows.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> None:
@@ -83,7 +84,8 @@ class CodeLists:
                 .groupBy(F.col("code").alias(column))
                 .agg(F.collect_set("category").alias(output))
             )
-            return rows.join(listed, column, "left").select(*rows.columns, output)
+            tagged = HotKeys.find(rows, column).join(rows, listed, column, "left")
+            return tagged.select(*rows.columns, output)
 
         categories: dict[str, list[str]] = {}
         for name, code, category in self._inline:
