@@ -9,7 +9,7 @@ from decimal import Decimal
 from tests.support import assert_same_rows, by_key, make_extract
 from wardmetrics.deliveries import comparison, intake, reading
 from wardmetrics.operators.frames import literal_table
-from wardmetrics.sources.tables import TableFolder
+from wardmetrics.sources.versions import VersionedFolder
 from wardmetrics.staging.layouts import ENCOUNTERS, PROCEDURES
 
 HEADER = "START,PATIENT,ENCOUNTER,CODE,DESCRIPTION"
@@ -91,7 +91,7 @@ def test_unusable_procedure_files_and_records_are_kept_for_review(spark, tmp_pat
         f"DATE,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n{TIME},older,,,\nsoon,x,,,\nsoon,y,,,",
         f"{HEADER}\n{TIME},in a ragged file,,,\n,",
     )
-    review = TableFolder(spark, str(tmp_path))
+    review = VersionedFolder(spark, str(tmp_path))
     staged = intake.stage_procedure_files(files, review)
     assert by_key(staged, "patient_id", "performed_at", "time_column") == {
         "no start": (None, "start"),
@@ -106,6 +106,14 @@ def test_unusable_procedure_files_and_records_are_kept_for_review(spark, tmp_pat
     )
 
 
+def test_a_second_intake_replaces_the_review_without_removing_the_first(spark, tmp_path):
+    for files in deliver(spark, "procedures", ""), deliver(spark, "procedures", HEADER, ""):
+        intake.receive(files, PROCEDURES, VersionedFolder(spark, str(tmp_path)))
+    review = VersionedFolder(spark, str(tmp_path))
+    assert [row.file_id for row in review["rejected_procedures_files"].collect()] == [1]
+    assert [row.file_id for row in spark.read.parquet(*review.superseded()).collect()] == [0]
+
+
 def test_files_are_compared_with_the_warehouse(spark):
     stored = {"id": "e", "total_claim_cost": "10.10", "reasoncode": ""}
     raw = make_extract(spark, encounters=[stored, stored]).raw["raw_encounters"]
@@ -140,7 +148,7 @@ def test_files_are_compared_with_the_warehouse(spark):
 def test_misshapen_times_of_the_usual_length_are_listed_and_quarantined(spark, tmp_path):
     times = ["12019-03-10T2:30:00Z", "2019-3-10T2:30:00.1Z"]
     files = deliver(spark, "procedures", "\n".join([HEADER, *(f"{time},,,," for time in times)]))
-    review = TableFolder(spark, str(tmp_path))
+    review = VersionedFolder(spark, str(tmp_path))
     assert intake.stage_procedure_files(files, review).collect() == []
     assert sorted(row.start for row in review["quarantined_procedures"].collect()) == times
     assert sorted(row.bad_value for row in intake.typing_errors(files).collect()) == times

@@ -7,7 +7,8 @@ import pytest
 from tests.support import by_key
 from wardmetrics.operators.frames import literal_table
 from wardmetrics.sources import incremental
-from wardmetrics.sources.incremental import DELETED, BatchLog, KeyedTable
+from wardmetrics.sources.buckets import Buckets
+from wardmetrics.sources.incremental import BATCH, DELETED, BatchLog, KeyedTable
 from wardmetrics.sources.scratch import checkpoint, releasing_checkpoints
 
 SCHEMA = f"key string, rank int, value string, {DELETED} boolean"
@@ -31,6 +32,24 @@ def test_a_log_shows_whole_batches_once(spark, tmp_path):
     assert sorted(BatchLog(spark, str(tmp_path)).read().collect()) == [(0,), (1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("buckets", [None, Buckets("id", 2)])
+def test_torn_batches_are_passed_over_and_never_removed(spark, tmp_path, buckets):
+    def reopened():
+        return BatchLog(spark, str(tmp_path), buckets=buckets)
+
+    reopened().append(0, spark.range(2))
+    for torn in "_batch=1", "retry_1/_batch=1":
+        reopened().append(1, spark.range(90, 99))
+        (tmp_path / torn / "_SUCCESS").unlink()
+    earlier_files, log = set(tmp_path.rglob("*.parquet")), reopened()
+    log.append(1, spark.range(2, 4))
+    log.append(2, spark.range(4, 5))
+    found = reopened().read_numbered(log.batches())
+    assert by_key(found, "id", BATCH) == {0: 0, 1: 0, 2: 1, 3: 1, 4: 2}
+    log.retire(3)
+    assert set(tmp_path.rglob("*.parquet")) == earlier_files and log.batches() == [0]
+
+
 def test_without_precedence_the_latest_batch_counts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.store_snapshot(0, rows(spark, ("a", 9, "old"), ("b", 9, "old"), (None, 9, "old")))

@@ -13,7 +13,7 @@ from wardmetrics.deliveries.reading import (
 )
 from wardmetrics.operators.frames import union_all
 from wardmetrics.sources.scratch import checkpoint
-from wardmetrics.sources.tables import TableFolder
+from wardmetrics.sources.versions import VersionedFolder
 from wardmetrics.staging.layouts import PROCEDURES, Layout
 
 
@@ -22,7 +22,7 @@ def deliveries_of(deliveries: DataFrame, layout: Layout) -> DataFrame:
     return deliveries.where(F.col("source_table") == layout.table)
 
 
-def receive(deliveries: DataFrame, layout: Layout, review: TableFolder) -> DataFrame:
+def receive(deliveries: DataFrame, layout: Layout, review: VersionedFolder) -> DataFrame:
     """The text records of a table's sound files. The others are listed in ``review``."""
     parsed = checkpoint(parse_files(deliveries_of(deliveries, layout)))
     rejected = file_statuses(parsed).where(F.col("status") != OK)
@@ -30,7 +30,7 @@ def receive(deliveries: DataFrame, layout: Layout, review: TableFolder) -> DataF
     return file_records(parsed, layout)
 
 
-def stage_procedure_files(deliveries: DataFrame, review: TableFolder) -> DataFrame:
+def stage_procedure_files(deliveries: DataFrame, review: VersionedFolder) -> DataFrame:
     """Typed procedures from files of any export version.
 
     One bad time should not hold up a site's whole file, so its record is quarantined in ``review``.

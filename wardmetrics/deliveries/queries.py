@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.deliveries import comparison, intake, reading
 from wardmetrics.sources.tables import TableFolder
+from wardmetrics.sources.versions import VersionedFolder
 from wardmetrics.staging.layouts import ENCOUNTERS
 
 
@@ -15,7 +16,7 @@ def inspect_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound encounter files as one all-text table, in export column order."""
     deliveries = TableFolder(spark, data_dir)["extract_files"]
-    records = intake.receive(deliveries, ENCOUNTERS, TableFolder.temporary(spark, "review"))
+    records = intake.receive(deliveries, ENCOUNTERS, VersionedFolder.temporary(spark, "review"))
     leading = ["file_id", "id", "start", "stop"]
     return records.select(*leading, *(name for name in records.columns if name not in leading))
 
@@ -23,7 +24,7 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_procedure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed procedures from all sound procedure files, whichever export version wrote them."""
     deliveries = TableFolder(spark, data_dir)["extract_files"]
-    return intake.stage_procedure_files(deliveries, TableFolder.temporary(spark, "review"))
+    return intake.stage_procedure_files(deliveries, VersionedFolder.temporary(spark, "review"))
 
 
 def find_typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:

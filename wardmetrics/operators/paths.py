@@ -22,7 +22,7 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         onward = known.selectExpr("node AS target", "struct(target, steps, arrived) AS onward")
         # Merging paths can leave most nodes pointing at a single target.
         joined = HotKeys.find(under_way, "target").join(under_way, onward, "target", "left", "node")
-        stored = passes.replace(f"pass_{len(arrived)}", joined)
+        stored = passes.add(f"pass_{len(arrived)}", joined)
         advanced = stored.selectExpr(
             "node",
             "coalesce(onward.target, target) AS target",

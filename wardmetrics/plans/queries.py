@@ -24,9 +24,9 @@ def readmission_mart(
     rules = Rules(readmission_window_days=window_days)
     extract, tables = Extract.read(spark, data_dir), TableFolder.temporary(spark, "marts")
     extract.prepare("patients", "procedures", "conditions", hot_in=("encounters", "medications"))
-    stays = tables.replace(build.STAYS.name, inpatient_stays(extract, rules))
+    stays = tables.add(build.STAYS.name, inpatient_stays(extract, rules))
     rows = mart.assemble_mart(stays, chronic_onsets(extract), extract, rules)
-    stored = tables.replace(build.READMISSIONS.name, rows)
+    stored = tables.add(build.READMISSIONS.name, rows)
     build.check_marts({build.STAYS.name: stays, build.READMISSIONS.name: stored}, rules)
     return stored
 
@@ -34,7 +34,7 @@ def readmission_mart(
 def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the mart of all five measures for every complete year."""
     rows = yearly.quality_measures(Extract.read(spark, data_dir))
-    stored = TableFolder.temporary(spark, "marts").replace(build.MEASURES.name, rows)
+    stored = TableFolder.temporary(spark, "marts").add(build.MEASURES.name, rows)
     build.check_marts({build.MEASURES.name: stored}, DEFAULT_RULES)
     return stored
 

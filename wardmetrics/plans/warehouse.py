@@ -1,16 +1,14 @@
 """Where a warehouse keeps its layers and reports, and how they appear in Spark's catalog."""
 
-import uuid
 from collections.abc import Mapping
-from functools import cached_property
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.sources import files
 from wardmetrics.sources.scratch import scratch_folder
-from wardmetrics.sources.tables import TableFolder, is_whole, write_table
+from wardmetrics.sources.tables import TableFolder
+from wardmetrics.sources.versions import VersionedFolder
 
 RAW = "raw"
 ACCEPTED = "accepted"
@@ -25,96 +23,20 @@ class JobFailedError(RuntimeError):
     """A job ran to its end and wrote its report, but the data did not pass."""
 
 
-class Draft:
-    """New versions of some of a layer's tables, which no reader sees until they are published."""
-
-    def __init__(self, layer: "Layer") -> None:
-        self._layer = layer
-        self._versions: dict[str, str] = {}
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table in a new folder and return the stored rows."""
-        version = f"{name}.{uuid.uuid4().hex}.parquet"
-        stored = write_table(rows, f"{self._layer.folder}/{version}")
-        self._versions[name] = version
-        return stored
-
-    def publish(self) -> None:
-        """Put all the tables written in place of their earlier versions, at one instant."""
-        self._layer.switch_to(self._versions)
-
-
-class Layer(TableFolder):
-    """One layer: a folder of Parquet tables, and a catalog namespace for reading them in SQL.
-
-    No table is ever overwritten. A numbered manifest names the folder of each table's version, and
-    publishing adds the next manifest. A ``Layer`` goes by the manifest that it saw first, or last
-    wrote, so its tables always belong together. A layer must have one writing job at a time.
-    """
+class Layer(VersionedFolder):
+    """One layer: a folder of versioned tables, and a catalog namespace for reading them in SQL."""
 
     def __init__(self, spark: SparkSession, folder: str, namespace: str) -> None:
         super().__init__(spark, folder)
         self._namespace = f"`{namespace}`"
-        self._manifests = f"{folder}/_manifests"
-        self._switching = Lock()
-
-    def _newest_manifest(self) -> tuple[int, dict[str, str]]:
-        names = files.child_names(self.spark, self._manifests)
-        number = max((int(n.partition(".")[0]) for n in names if n.endswith(".json")), default=0)
-        path = f"{self._manifests}/{number}.json"
-        return number, files.read_json(self.spark, path) if number else {}
-
-    @cached_property
-    def _versions(self) -> dict[str, str]:
-        return self._newest_manifest()[1]
-
-    def path(self, name: str) -> str:
-        """Where the table's published version is stored."""
-        version = self._versions.get(name)
-        return f"{self.folder}/{version}" if version else super().path(name)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if not self.has(name):
-            raise FileNotFoundError(f"{self.path(name)} is missing or was left unfinished")
-        return super().__getitem__(name)
-
-    def draft(self) -> Draft:
-        """Begin to replace several tables together."""
-        return Draft(self)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish a new version of one table and return the stored rows."""
-        draft = self.draft()
-        stored = draft.write(name, rows)
-        draft.publish()
-        self._opened[name] = stored
-        return stored
 
     def switch_to(self, versions: Mapping[str, str]) -> None:
         """Publish stored versions of tables, then repoint those that the catalog lists."""
-        with self._switching:
-            number, published = self._newest_manifest()
-            published |= versions
-            files.publish_json(self.spark, f"{self._manifests}/{number + 1}.json", published)
-            self._versions = published
+        super().switch_to(versions)
         for name in versions:
-            self._opened.pop(name, None)
             if self.spark.catalog.tableExists(self.catalog_name(name)):
                 self.expose_table(name)
 
-    def superseded(self) -> list[str]:
-        """The folders of replaced and abandoned versions, for whoever decides when they may go."""
-        _, published = self._newest_manifest()
-        return [
-            f"{self.folder}/{version}"
-            for version in files.child_names(self.spark, self.folder)
-            if version != published.get(version.partition(".")[0], version)
-        ]
-
-    def has(self, name: str) -> bool:
-        """Whether the table is stored in full."""
-        return is_whole(self.spark, self.path(name))
-
     def catalog_name(self, name: str) -> str:
         """What SQL calls one of this layer's relations."""
         return f"{self._namespace}.`{name}`"

@@ -45,7 +45,7 @@ def revised_extract(extract: Extract, revisions: DataFrame) -> Extract:
     unrevised = much_copied.join(originals, winners, "encounter_id", "left_anti")
     merged = union_all([unrevised, winners.where(~F.col(DELETED))]).select(*ANALYSED_COLUMNS)
     # Analyses scan a few columns of the encounters several times, which Parquet serves best.
-    stored = TableFolder.temporary(merged.sparkSession, "revised").replace("encounters", merged)
+    stored = TableFolder.temporary(merged.sparkSession, "revised").add("encounters", merged)
     return extract.replacing(encounters=stored)
 
 

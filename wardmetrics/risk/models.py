@@ -1,5 +1,6 @@
 """The logistic and the gradient-boosted readmission model: fitting, scoring, saving, loading."""
 
+import uuid
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -143,10 +144,10 @@ type Learner = Logistic | Boosting
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Store a fitted model in a folder, in place of any earlier one."""
+    """Store a fitted model in a folder, in place of any earlier one, whose trees stay stored."""
     if isinstance(model, BoostedModel):
-        model.trees.write().overwrite().save(f"{folder}/trees")
-        fields = {"features": model.features}
+        fields = {"features": model.features, "trees": f"trees.{uuid.uuid4().hex}"}
+        model.trees.save(f"{folder}/{fields['trees']}")
     else:
         fields = asdict(model)
     files.write_json(spark, f"{folder}/model.json", {"kind": type(model).__name__, **fields})
@@ -157,5 +158,6 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     fields = files.read_json(spark, f"{folder}/model.json")
     kind = fields.pop("kind")
     if kind == BoostedModel.__name__:
-        return BoostedModel(trees=GBTClassificationModel.load(f"{folder}/trees"), **fields)
+        trees = GBTClassificationModel.load(f"{folder}/{fields.pop('trees', 'trees')}")
+        return BoostedModel(trees=trees, **fields)
     return LogisticModel(**fields) if kind == LogisticModel.__name__ else ConstantModel(**fields)

@@ -146,8 +146,8 @@ def _setting_aside_decoys(lines: DataFrame, outline: DataFrame) -> DataFrame:
     """Both lists are stored, so that Spark knows their size and broadcasts them if it allows."""
     folder = TableFolder.temporary(lines.sparkSession, "decoys")
     places = outline.select(F.explode(F.sequence("decoys_from", F.col("end") - 1)).alias("place"))
-    decoys = lines.join(folder.replace("places", places), "place", "left_semi")
-    texts = folder.replace("texts", decoys.select("value", F.lit(True).alias("decoy")).distinct())
+    decoys = lines.join(folder.add("places", places), "place", "left_semi")
+    texts = folder.add("texts", decoys.select("value", F.lit(True).alias("decoy")).distinct())
     marked = lines.join(texts, "value", "left")
     return marked.withColumn("alone", F.col("alone") & F.isnull("decoy")).drop("decoy")
 

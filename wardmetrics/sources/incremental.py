@@ -2,11 +2,14 @@
 
 Each batch goes to its own numbered folder and counts only once it is whole. Nothing that counts
 is ever rewritten, so a reader sees a batch entirely or not at all, and a batch that is sent again
-changes nothing. Each table must have one writer at a time.
+changes nothing. A batch that a stop left torn stays where it is, unread, and is written again under
+a ``retry_<n>`` folder. Each table must have one writer at a time.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count, groupby
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,11 +53,19 @@ class BatchLog:
         self._spark = spark
         self._folder = folder
         self._buckets = buckets
-        self._written: set[int] = set()
+        self._written: dict[int, str] = {}
         self.schema = schema
 
+    def _locate(self, batch: int) -> tuple[str, bool]:
+        """The first of a batch's places that is not torn, and whether the batch is there."""
+        for attempt in count():
+            root = f"{self._folder}/retry_{attempt}" if attempt else self._folder
+            path = f"{root}/{BATCH}={batch}"
+            if (whole := is_whole(self._spark, path)) or not files.exists(self._spark, path):
+                return path, whole
+
     def _path(self, batch: int) -> str:
-        return f"{self._folder}/{BATCH}={batch}"
+        return self._locate(batch)[0]
 
     def _started(self) -> list[int]:
         names = files.child_names(self._spark, self._folder)
@@ -62,7 +73,7 @@ class BatchLog:
 
     def has(self, batch: int) -> bool:
         """Whether the batch is stored in full."""
-        return is_whole(self._spark, self._path(batch))
+        return self._locate(batch)[1]
 
     def batches(self, after: int = -1, up_to: float = float("inf")) -> list[int]:
         """The numbers of the whole batches in a range, in rising order."""
@@ -82,24 +93,28 @@ class BatchLog:
         partitions = [BUCKET] if self._buckets else []
         rows = self._buckets.assign(rows) if self._buckets else rows
         self.schema = self.schema or rows.schema
-        if not self.has(batch):
-            write_table(rows, self._path(batch), *partitions)
-            self._written.add(batch)
+        path, is_stored = self._locate(batch)
+        if not is_stored:
+            write_table(rows, path, *partitions)
+            self._written[batch] = path
 
     def retire(self, before: int) -> None:
         """Remove the batches before a number, but only those that this very object wrote."""
         for batch in sorted(batch for batch in self._written if batch < before):
-            files.remove_own_folder(self._spark, self._path(batch))
-            self._written.remove(batch)
+            files.remove_own_folder(self._spark, self._written.pop(batch))
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given whole batches, each with its number in ``BATCH``."""
         if not batches:
             return literal_table(self._spark, [], self.schema).withColumn(BATCH, F.lit(0))
-        reader = self._spark.read.option("basePath", self._folder)
+        by_root = groupby(sorted(map(self._path, batches), key=dirname), dirname)
+        return union_all([self._scan(root, list(paths)) for root, paths in by_root])
+
+    def _scan(self, root: str, paths: list[str]) -> DataFrame:
+        reader = self._spark.read.option("basePath", root)
         if self.schema:
             reader = reader.schema(self.schema)
-        rows = reader.parquet(*map(self._path, batches))
+        rows = reader.parquet(*paths)
         # Empty batches have no bucket folders from which Spark could learn of that column.
         lacks_buckets = self._buckets and BUCKET not in rows.columns
         return rows.withColumn(BUCKET, F.lit(0)) if lacks_buckets else rows

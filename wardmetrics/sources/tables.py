@@ -1,5 +1,7 @@
 """A folder of Parquet tables, addressed by name."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.sources import files
@@ -7,9 +9,9 @@ from wardmetrics.sources.scratch import scratch_folder
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet table at the path, mark it as whole and return the stored rows."""
+    """Write a Parquet table at an unused path, mark it as whole and return the stored rows."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -26,10 +28,10 @@ class TableFolder:
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
 
-    @staticmethod
-    def temporary(spark: SparkSession, purpose: str) -> "TableFolder":
+    @classmethod
+    def temporary(cls, spark: SparkSession, purpose: str) -> Self:
         """An empty folder in scratch storage."""
-        return TableFolder(spark, scratch_folder(spark, purpose))
+        return cls(spark, scratch_folder(spark, purpose))
 
     def path(self, name: str) -> str:
         """Where the table is stored."""
@@ -40,7 +42,7 @@ class TableFolder:
             self._opened[name] = self.spark.read.parquet(self.path(name))
         return self._opened[name]
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rewrite the table in full and return the stored rows."""
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table under a name that is not taken yet, and return the stored rows."""
         self._opened[name] = write_table(rows, self.path(name))
         return self._opened[name]
