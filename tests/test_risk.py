@@ -113,6 +113,10 @@ def test_the_boosted_model_grows_every_tree_fits_well_and_survives_saving(
     assert 0.45 < np.average(rows.score, weights=weights) < 0.55
     save_model(spark, model, str(tmp_path))
     assert_scores(load_model(spark, str(tmp_path)).score(stays), rows, rows.score)
+    earlier_files = set(tmp_path.rglob("*"))
+    save_model(spark, model, str(tmp_path))
+    assert earlier_files < set(tmp_path.rglob("*"))
+    assert load_model(spark, str(tmp_path)).trees.getNumTrees == 300
 
 
 @pytest.fixture(scope="module")
