@@ -8,22 +8,26 @@ import sys
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, sample_column
-from tests.support import by_key
-from wardmetrics.llm import queries
+from tests.llm.corpus import documents, prose, sample_column
+from tests.support import by_key, setting
+from wardmetrics.llm import byte_bpe, queries
 from wardmetrics.llm.byte_bpe import Vocabulary, decode, encode
-from wardmetrics.llm.pretokens import SPLIT_PATTERN
+from wardmetrics.llm.pretokens import SPLIT_PATTERN, Splitter
 from wardmetrics.operators.frames import literal_table
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def library_encoder(ranks):
+def library_encoder(ranks, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding(
-        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
@@ -61,6 +65,30 @@ def test_every_code_point_is_split_as_the_library_splits_it(spark):
     assert sorted(right) == sorted(texts)
 
 
+@settings(max_examples=1500, deadline=None, derandomize=True)
+@given(st.lists(st.text("'stmdrevl \n\xa0é1!🙂", max_size=12), max_size=5))
+def test_a_batch_is_split_as_the_pattern_splits_each_text(texts):
+    found = Splitter().split(pa.array(["left out ", *texts])[1:]).cast(pa.list_(pa.string()))
+    assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_a_vocabulary_may_bring_its_own_pattern(spark):
+    ranks, pattern = SINGLE_BYTES | {b"12": 256, b"34": 257}, r"\p{N}{1,3}|\p{L}+|\s"
+    texts = {1: "1234 é!34", 2: "", 3: "a\U00010d50"}
+    found = encode(documents(spark, texts), Vocabulary.from_ranks(ranks, pattern))
+    expected = {at: library_encoder(ranks, pattern)(text) for at, text in texts.items()}
+    assert by_key(found, "doc_id", "ids") == expected
+
+
+def test_forgetting_pretokens_changes_no_ids(spark, expected_ids, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MAX_REMEMBERED_PRETOKENS", 100)
+    texts = {at: f"the {prose(at % 7)}" for at in range(40)}
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        found = encode(documents(spark, texts), Vocabulary.read(queries.VOCABULARY_FILE))
+        ids = by_key(found, "doc_id", "ids")
+    assert ids == {at: expected_ids(text) for at, text in texts.items()}
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     ranks = SINGLE_BYTES | {b"bc": 300, b"ab": 310, b"xyz": 400}
     found = encode(documents(spark, {1: "abc,xyz,xyzz"}), Vocabulary.from_ranks(ranks)).first().ids

@@ -53,6 +53,21 @@ def map_batches(function: Callable[[pa.Array], pa.Array], values: Column, return
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
+def concatenated(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts or binary values end to end, and the offsets between them."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_values(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the stretches between consecutive bounds, which count elements of ``data``."""
+    offsets = (bounds * data.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all others."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardmetrics.llm.batches import map_batches, valid_text
-from wardmetrics.llm.pretokens import SPLIT_PATTERN, split_texts, too_new_characters
+from wardmetrics.llm.batches import binary_values, concatenated, map_batches, valid_text
+from wardmetrics.llm.pretokens import SPLIT_PATTERN, Splitter
 from wardmetrics.llm.sharing import Shared
 
 MAX_REMEMBERED_PRETOKENS = 300_000
@@ -30,6 +30,7 @@ MAX_REMEMBERED_LENGTH = 64
 # Bytes become the letters from U+0100 on, none of which SentencePiece treats as white space.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_LETTERS_IN_UTF8 = np.frombuffer("".join(map(chr, _TO_BYTES)).encode(), np.uint16)
 
 # Field numbers and enumeration values of SentencePiece's model file, a protocol buffer.
 _MODEL_PIECE, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
@@ -47,6 +48,11 @@ def _token(piece: str) -> bytes:
     return piece.translate(_TO_BYTES).encode("latin-1")
 
 
+def _objects(values: pa.Array) -> list[bytes]:
+    """Several times faster than ``to_pylist``, which makes an Arrow scalar of every value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _varint(number: int) -> bytes:
     if number < 0x80:
         return bytes([number])
@@ -102,48 +108,52 @@ class Vocabulary:
         return cls.from_ranks({base64.b64decode(token): int(rank) for token, _, rank in entries})
 
 
-class _PretokenIds(dict):
-    """The ids of pre-tokens as packed integers, merged on demand. Short ones are remembered."""
-
-    def __init__(self, processor: SentencePieceProcessor, ranks: tuple[int, ...]) -> None:
-        self.processor, self.ranks = processor, ranks
-
-    def __missing__(self, pretoken: str) -> bytes:
-        piece = _piece(pretoken.encode())
-        # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
-        whole = self.processor.piece_to_id(piece)
-        found = [whole] if whole < len(self.ranks) else self.processor.encode(piece)
-        packed = struct.pack(f"<{len(found)}i", *[self.ranks[index] for index in found])
-        if len(self) >= MAX_REMEMBERED_PRETOKENS:
-            self.clear()
-        if len(pretoken) <= MAX_REMEMBERED_LENGTH:
-            self[pretoken] = packed
-        return packed
-
-
-@dataclass
 class _Codec:
     """What a task needs to encode or decode; it loads the model on first use."""
 
-    vocabulary: Vocabulary
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.model, self.ranks = vocabulary.model, np.array(vocabulary.ranks, np.int32)
+        self.remembered: dict[bytes, bytes] = {}
 
     @cached_property
-    def pretoken_ids(self) -> _PretokenIds:
-        processor = SentencePieceProcessor(model_proto=self.vocabulary.model)
-        return _PretokenIds(processor, self.vocabulary.ranks)
+    def processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model)
 
     @cached_property
     def tokens(self) -> pa.Array:
         """The bytes of each id; null for ids that the vocabulary skips."""
-        processor, ranks = self.pretoken_ids.processor, self.pretoken_ids.ranks
-        by_id = {rank: _token(processor.id_to_piece(index)) for index, rank in enumerate(ranks)}
-        return pa.array(map(by_id.get, range(max(ranks) + 1)), pa.binary())
+        pieces = self.processor.id_to_piece(list(range(len(self.ranks))))
+        by_id = dict(zip(self.ranks.tolist(), map(_token, pieces)))
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-    def encode(self, texts: pa.Array, unassigned: str) -> pa.Array:
-        pretokens = split_texts(texts, self.vocabulary.pattern, unassigned)
-        packed = [b"".join(map(self.pretoken_ids.__getitem__, each)) for each in pretokens]
-        bounds = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
+    @cached_property
+    def whole_tokens(self) -> dict[bytes, bytes]:
+        """A pre-token that is in the vocabulary is one token, even if no merges lead to it."""
+        packed = (rank.tobytes() for rank in self.ranks)
+        return dict(zip(self.tokens.take(self.ranks).to_pylist(), packed))
+
+    def merge(self, pretokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token, as packed integers."""
+        data, bounds = concatenated(pretokens)
+        pieces = _objects(binary_values(_LETTERS_IN_UTF8[data], bounds))
+        merged = pa.array(self.processor.encode(pieces, num_threads=1), pa.list_(pa.int32()))
+        return binary_values(self.ranks[merged.values.to_numpy()], merged.offsets.to_numpy())
+
+    def look_up(self, pretokens: pa.Array) -> pa.Array:
+        """Like ``merge``, which is spared the short pre-tokens of recent batches."""
+        if not 0 < len(self.remembered) <= len(self.ranks) + MAX_REMEMBERED_PRETOKENS:
+            self.remembered = self.whole_tokens.copy()
+        packed = pa.array(list(map(self.remembered.get, _objects(pretokens))), pa.binary())
+        new = pretokens.filter(packed.is_null())
+        merged, short = self.merge(new), pc.less_equal(pc.binary_length(new), MAX_REMEMBERED_LENGTH)
+        self.remembered.update(zip(_objects(new.filter(short)), _objects(merged.filter(short))))
+        return pc.replace_with_mask(packed, packed.is_null(), merged)
+
+    def encode(self, pretokens: pa.ListArray) -> pa.Array:
+        numbered = pretokens.values.dictionary_encode()
+        packed, bounds = concatenated(self.look_up(numbered.dictionary).take(numbered.indices))
+        ids = packed.view(np.int32)
+        return pa.ListArray.from_arrays(bounds[pretokens.offsets.to_numpy()] // ids.itemsize, ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -159,11 +169,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each match of the split pattern is encoded by itself, and no string is a special token. A null
     or empty text has no ids. Bytes that are not UTF-8 are encoded as U+FFFD.
     """
-    codec, unassigned = Shared(docs.sparkSession, _Codec(vocabulary)), too_new_characters()
-    ids = map_batches(
-        lambda texts: codec.value.encode(texts, unassigned), valid_text("text"), "array<int>"
-    )
-    return docs.withColumn("ids", ids)
+    codec = Shared(docs.sparkSession, _Codec(vocabulary))
+    splitter = Shared(docs.sparkSession, Splitter(vocabulary.pattern))
+
+    def ids(texts: pa.Array) -> pa.Array:
+        return codec.value.encode(splitter.value.split(texts))
+
+    return docs.withColumn("ids", map_batches(ids, valid_text("text"), "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

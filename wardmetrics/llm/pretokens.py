@@ -6,7 +6,6 @@ treated as unassigned here too, even though the ``regex`` package knows it.
 """
 
 import sys
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -15,35 +14,83 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 
+from wardmetrics.llm.batches import binary_values, concatenated
+
 # The pattern by which the GPT-2 family of vocabularies cuts text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+
+_OTHER, _LETTER, _DIGIT, _WHITE_SPACE = range(4)
+_NEVER_ASSIGNED = 0xFFFF
+
 
-_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
-_NEVER_ASSIGNED = chr(0xFFFF)
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
 @cache
-def too_new_characters() -> str:
-    """A character class with the letters and digits that tiktoken does not know as such."""
-    known = regex.findall(_LETTER_OR_DIGIT, "".join(map(chr, range(sys.maxunicode + 1))))
+def _unicode_tables() -> tuple[np.ndarray, dict[int, int]]:
+    """Each code point's class for tiktoken, and a stand-in for each one that it does not know."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    # An encoding skips whatever its pattern does not match.
-    probe = tiktoken.Encoding(
-        "probe", pat_str=_LETTER_OR_DIGIT, mergeable_ranks=single_bytes, special_tokens={}
-    )
-    skipped = set(known) - set(probe.decode(probe.encode_ordinary("".join(known))))
-    points = np.array(sorted(map(ord, skipped | {_NEVER_ASSIGNED})))
-    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
-
-
-def split_texts(texts: pa.Array, pattern: str, unassigned: str) -> Iterator[list[str]]:
-    """The matches in each text. Characters of the class ``unassigned`` are no letters or digits."""
-    compiled = regex.compile(pattern)
-    affected = pc.match_substring_regex(texts, unassigned).to_pylist()
-    for text, is_affected in zip(texts.to_pylist(), affected):
-        if is_affected:
-            matches = compiled.finditer(regex.sub(unassigned, _NEVER_ASSIGNED, text))
-            yield [text[match.start() : match.end()] for match in matches]
-        else:
-            yield compiled.findall(text, concurrent=False)
+    classes, too_new = np.full(len(everything), _OTHER, np.uint8), set()
+    for kind, pattern in {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _WHITE_SPACE: r"\s"}.items():
+        members = "".join(regex.findall(pattern, everything))
+        # An encoding skips whatever its pattern does not match.
+        probe = tiktoken.Encoding(
+            "probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        known = probe.decode(probe.encode_ordinary(members))
+        classes[_code_points(known)] = kind
+        too_new |= set(members) - set(known)
+    return classes, dict.fromkeys(map(ord, too_new), _NEVER_ASSIGNED)
+
+
+class Splitter:
+    """Finds a pattern's matches. Those of ``SPLIT_PATTERN`` are found a whole batch at a time."""
+
+    def __init__(self, pattern: str = SPLIT_PATTERN) -> None:
+        self._pattern = pattern
+        self._classes, self._stand_ins = _unicode_tables()
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The pre-tokens of each non-null text, as bytes."""
+        if self._pattern != SPLIT_PATTERN:
+            return pa.array(map(self._matches, texts.to_pylist()), pa.list_(pa.binary()))
+        data, _ = concatenated(texts)
+        text_edges = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy()))
+        cuts = self._cuts(_code_points(data.tobytes().decode()), text_edges)
+        first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        pretokens = binary_values(data, first_bytes[cuts])
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_edges), pretokens)
+
+    def _matches(self, text: str) -> list[str]:
+        found = regex.finditer(self._pattern, text.translate(self._stand_ins))
+        return [text[match.start() : match.end()] for match in found]
+
+    def _cuts(self, points: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+        """Where the matches of ``SPLIT_PATTERN`` begin, and where the last one ends.
+
+        A match is a run of one class, with two exceptions. The last white space before other text
+        leaves its run, and joins the next if it is a space. An apostrophe that begins a match takes
+        the rest of a contraction from the letters after it.
+        """
+        classes = self._classes.take(points)
+        is_edge = np.zeros(len(points) + 1, bool)
+        is_edge[text_edges] = True
+        is_cut = is_edge.copy()
+        is_cut[1:-1] |= classes[1:] != classes[:-1]
+
+        blank = classes == _WHITE_SPACE
+        last_blank = blank[:-1] & ~blank[1:] & ~is_edge[1:-1]
+        is_cut[:-2] |= last_blank
+        is_cut[1:-1] &= ~(last_blank & (points[:-1] == ord(" ")))
+
+        apostrophes = np.flatnonzero(is_cut[:-1] & (points == ord("'")))
+        for contraction in _CONTRACTIONS:
+            starts = apostrophes
+            for step, letter in enumerate(contraction[1:], 1):
+                starts = starts[~is_edge[starts + step]]
+                starts = starts[points[starts + step] == ord(letter)]
+            is_cut[starts + 1], is_cut[starts + len(contraction)] = False, True
+        return np.flatnonzero(is_cut)
