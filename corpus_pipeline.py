@@ -65,8 +65,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether they decode to its text. Null is read as empty."""
     vocabulary = byte_bpe.Vocabulary.read(VOCABULARY_FILE)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
-    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text", digest), vocabulary)
-    return byte_bpe.decode(encoded.drop("text"), vocabulary).select(
+    texts = docs.select("doc_id", "lang", "source", "text", digest)
+    return byte_bpe.round_trip(texts, vocabulary).select(
         "doc_id",
         "lang",
         "source",

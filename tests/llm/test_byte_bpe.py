@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, sample_column
 from tests.support import by_key, setting
 from wardmetrics.llm import byte_bpe, queries
-from wardmetrics.llm.byte_bpe import Vocabulary, decode, encode
+from wardmetrics.llm.byte_bpe import Vocabulary, decode, encode, round_trip
 from wardmetrics.llm.pretokens import SPLIT_PATTERN, Splitter
 from wardmetrics.operators.frames import literal_table
 
@@ -95,6 +95,17 @@ def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     assert found == library_encoder(ranks)("abc,xyz,xyzz") and 400 in found
 
 
+def test_one_pass_gives_ids_as_a_list_or_packed(spark):
+    docs = documents(spark, {1: "ab", 2: "", 3: None})
+    vocabulary = Vocabulary.from_ranks(SINGLE_BYTES)
+    listed, packed = (
+        by_key(round_trip(docs, vocabulary, packed), "doc_id", "ids", "decoded")
+        for packed in (False, True)
+    )
+    assert listed == {1: ([97, 98], b"ab"), 2: ([], b""), 3: ([], b"")}
+    assert packed == {1: (b"a\0\0\0b\0\0\0", b"ab"), 2: (b"", b""), 3: (b"", b"")}
+
+
 def test_unknown_ids_decode_to_null(spark):
     rows = enumerate([[97], None, [97, 256], [-1], [None]])
     lists = literal_table(spark, rows, "n int, ids array<int>")

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wardmetrics.llm.batches import binary_values, concatenated, map_batches, valid_text
+from wardmetrics.llm.columns import with_fields
 from wardmetrics.llm.pretokens import SPLIT_PATTERN, Splitter
 from wardmetrics.llm.sharing import Shared
 
 MAX_REMEMBERED_PRETOKENS = 300_000
 MAX_REMEMBERED_LENGTH = 64
+BYTES_PER_ID = 4
+
+_PACKED_ID = f"<i{BYTES_PER_ID}"
 
 # Bytes become the letters from U+0100 on, none of which SentencePiece treats as white space.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -112,7 +116,8 @@ class _Codec:
     """What a task needs to encode or decode; it loads the model on first use."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.model, self.ranks = vocabulary.model, np.array(vocabulary.ranks, np.int32)
+        self.model, self.ranks = vocabulary.model, np.array(vocabulary.ranks, _PACKED_ID)
+        self.splitter = Splitter(vocabulary.pattern)
         self.remembered: dict[bytes, bytes] = {}
 
     @cached_property
@@ -149,11 +154,12 @@ class _Codec:
         self.remembered.update(zip(_objects(new.filter(short)), _objects(merged.filter(short))))
         return pc.replace_with_mask(packed, packed.is_null(), merged)
 
-    def encode(self, pretokens: pa.ListArray) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        pretokens = self.splitter.split(texts)
         numbered = pretokens.values.dictionary_encode()
         packed, bounds = concatenated(self.look_up(numbered.dictionary).take(numbered.indices))
-        ids = packed.view(np.int32)
-        return pa.ListArray.from_arrays(bounds[pretokens.offsets.to_numpy()] // ids.itemsize, ids)
+        text_bounds = bounds[pretokens.offsets.to_numpy()] // BYTES_PER_ID
+        return pa.ListArray.from_arrays(text_bounds, packed.view(_PACKED_ID))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -162,6 +168,13 @@ class _Codec:
         tokens = self.tokens.take(pc.if_else(known, ids, None))
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), b"")
 
+    def round_trip(self, texts: pa.Array, packed: bool) -> pa.Array:
+        ids = self.encode(texts)
+        decoded = self.decode(ids)
+        if packed:
+            ids = binary_values(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``. Nothing is shuffled.
@@ -170,12 +183,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     or empty text has no ids. Bytes that are not UTF-8 are encoded as U+FFFD.
     """
     codec = Shared(docs.sparkSession, _Codec(vocabulary))
-    splitter = Shared(docs.sparkSession, Splitter(vocabulary.pattern))
-
-    def ids(texts: pa.Array) -> pa.Array:
-        return codec.value.encode(splitter.value.split(texts))
-
-    return docs.withColumn("ids", map_batches(ids, valid_text("text"), "array<int>"))
+    ids = map_batches(lambda texts: codec.value.encode(texts), valid_text("text"), "array<int>")
+    return docs.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -186,3 +195,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     codec = Shared(rows.sparkSession, _Codec(vocabulary))
     decoded = map_batches(lambda lists: codec.value.decode(lists), F.col("ids"), "binary")
     return rows.withColumn("decoded", decoded)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, so that a task needs only one Python worker.
+
+    With ``packed``, ``ids`` holds bytes: little-endian 32-bit integers, as in a token file.
+    """
+    codec = Shared(docs.sparkSession, _Codec(vocabulary))
+    fields = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        return codec.value.round_trip(texts, packed)
+
+    return with_fields(docs, map_batches(both_ways, valid_text("text"), fields))

@@ -75,7 +75,7 @@ class Splitter:
         leaves its run, and joins the next if it is a space. An apostrophe that begins a match takes
         the rest of a contraction from the letters after it.
         """
-        classes = self._classes.take(points)
+        classes = self._classes[points]
         is_edge = np.zeros(len(points) + 1, bool)
         is_edge[text_edges] = True
         is_cut = is_edge.copy()

@@ -1,13 +1,9 @@
 """The corpus operators over whole tables, as functions of a session and the tables' folder."""
 
-from hashlib import sha256
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.llm import byte_bpe
-from wardmetrics.llm.batches import map_batches
 from wardmetrics.llm.columns import or_empty
 from wardmetrics.llm.decontamination import mark_contaminated
 from wardmetrics.llm.line_templates import drop_template_lines
@@ -88,24 +84,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ids_sha256(ids: Column) -> Column:
-    """The digest of the ids as little-endian unsigned 32-bit integers."""
-
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (each.values.to_numpy().astype("<u4") for each in lists)
-        return pa.array([sha256(each).hexdigest() for each in packed], pa.string())
-
-    return map_batches(digest, ids, "string")
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(VOCABULARY_FILE)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode(encoded.select("doc_id", "ids"), vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, vocabulary, packed=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_sha256(F.col("ids")).alias("ids_sha256"),
+        (F.length("ids") / byte_bpe.BYTES_PER_ID).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
