@@ -1,11 +1,13 @@
 """Revisions give the same tables however they arrive."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_definition, by_key, make_extract, patient, stay, visit
 from wardmetrics import Extract
 from wardmetrics.revisions.encounters import EncounterStore, split_by_time
 from wardmetrics.revisions.mart import MartStore
+from wardmetrics.sources import incremental
 
 
 def revisions_of(spark, number, *encounters, voided=False):
@@ -53,9 +55,83 @@ def test_a_refresh_writes_only_the_rows_that_change(spark, tmp_path):
     mart.refresh(extract, encounters)
     mart.refresh(extract, encounters)
     assert flags() == {"a": False, "b": True, "c": False, "return": False, "recent": False}
-    written = by_key(mart.table.changes(0, 2), "encounter_id", "patient_id")
-    assert set(written) == {"a", "b", "return", "recent"}
+    written = mart.table.changes(0, 2).select("encounter_id", "patient_id", incremental.DELETED)
+    assert sorted(written.collect()) == [
+        ("a", "a", False),
+        ("b", "b", False),
+        ("recent", "d", False),
+        ("return", "a", True),
+        ("return", "b", False),
+    ]
 
     encounters.apply(revisions_of(spark, 3, {"id": "late"}, {"id": "return"}, voided=True))
     mart.refresh(extract, encounters)
     assert flags() == {"a": False, "b": False, "c": False}
+
+
+def open_stores(spark, folder, **settings):
+    encounters = EncounterStore(spark, str(folder / "encounters"), **settings)
+    return encounters, MartStore(spark, str(folder / "mart"))
+
+
+def one_stay_each(spark, people):
+    stays = [stay(who, who, "2020-01-01", "2020-01-03") for who in people]
+    last = visit("last", "stranger", "2021-01-01")
+    return make_extract(spark, patients=list(map(patient, people)), encounters=[*stays, last])
+
+
+def test_a_revision_for_one_patient_reads_only_that_patients_buckets(spark, tmp_path):
+    people = [f"p{number}" for number in range(30)]
+    extract, (encounters, mart) = one_stay_each(spark, people), open_stores(spark, tmp_path)
+    encounters.initialize(extract)
+    mart.refresh(extract, encounters)
+
+    # The other buckets are corrupted on purpose, so that reading any of them fails the job.
+    others = {
+        path: path.read_bytes()
+        for path in tmp_path.rglob("_bucket=*/*.parquet")
+        if "p0" not in pq.ParquetFile(path).read()[0].to_pylist()
+    }
+    assert len(others) > 30
+    for path in others:
+        path.write_bytes(b"not parquet")
+    encounters, mart = open_stores(spark, tmp_path)
+    encounters.apply(revisions_of(spark, 1, stay("p0", "p0", "2020-01-01", "2020-01-06")))
+    mart.refresh(make_extract(spark), encounters)
+    for path, content in others.items():
+        path.write_bytes(content)
+    lengths = by_key(mart.read(), "encounter_id", "length_of_stay_days")
+    assert lengths == dict.fromkeys(people, 2) | {"p0": 5}
+
+
+def test_a_stopped_refresh_catches_up_after_its_encounters_expired(spark, tmp_path, monkeypatch):
+    extract = one_stay_each(spark, "abc")
+    encounters, mart = open_stores(spark, tmp_path, keep_snapshots=1)
+    encounters.initialize(extract)
+    mart.refresh(extract, encounters)
+
+    def stop(*_):
+        raise InterruptedError
+
+    encounters.apply(revisions_of(spark, 1, stay("back", "a", "2020-01-10", "2020-01-11")))
+    monkeypatch.setattr(mart.table, "upsert", stop)
+    with pytest.raises(InterruptedError):
+        mart.refresh(extract, encounters)
+    with monkeypatch.context() as eager:
+        eager.setattr(incremental, "COMPACT_AFTER", 1)
+        eager.setattr(incremental, "SNAPSHOT_AT_SHARE", 0)
+        encounters.apply(revisions_of(spark, 2, {"id": "b"}, voided=True))
+    assert [path.name for path in tmp_path.glob("encounters/snapshots/_batch=*")] == ["_batch=2"]
+
+    encounters, mart = open_stores(spark, tmp_path, keep_snapshots=None)
+    assert not encounters.table.keeps(1)
+    mart.refresh(extract, encounters)
+    flags = by_key(mart.read(), "encounter_id", "readmitted_30d")
+    assert flags == {"a": True, "back": False, "c": False}
+
+
+def test_a_store_of_empty_batches_can_be_read_by_a_later_run(spark, tmp_path):
+    encounters = EncounterStore(spark, str(tmp_path))
+    encounters.initialize(make_extract(spark))
+    encounters.apply(revisions_of(spark, 1))
+    assert EncounterStore(spark, str(tmp_path)).read().collect() == []

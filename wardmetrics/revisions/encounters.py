@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.operators.frames import union_all
 from wardmetrics.operators.hot_keys import HotKeys
+from wardmetrics.sources.buckets import DEFAULT_BUCKETS, Buckets
 from wardmetrics.sources.incremental import DELETED, KeyedTable, top_per_key
 from wardmetrics.sources.tables import TableFolder
 from wardmetrics.staging.extract import Extract
@@ -25,6 +26,7 @@ ANALYSED_COLUMNS = (
     "encounter_description",
     "total_claim_cost",
 )
+KEEP_SNAPSHOTS = 2
 
 _KEY = ["encounter_id"]
 _PRECEDENCE = ["revised_at", "revision_id"]
@@ -60,10 +62,23 @@ def split_by_time(revisions: DataFrame, batches: int) -> list[DataFrame]:
 
 
 class EncounterStore:
-    """The current version of every encounter, kept in a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, _KEY, _PRECEDENCE)
+    """The current version of every encounter, kept in a folder.
+
+    Rows are stored in ``buckets``, whose number is fixed by the folder's first use. Versions before
+    the last ``keep_snapshots`` snapshots expire, and the store removes those that it wrote itself.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: int = DEFAULT_BUCKETS,
+        keep_snapshots: int | None = KEEP_SNAPSHOTS,
+    ) -> None:
+        self._buckets = Buckets("encounter_id", buckets).fixed_in(spark, folder)
+        self.table = KeyedTable(
+            spark, folder, _KEY, _PRECEDENCE, buckets=self._buckets, keep_snapshots=keep_snapshots
+        )
 
     def initialize(self, extract: Extract) -> None:
         """Store the extract's distinct encounters, unless that was done before."""
@@ -85,3 +100,10 @@ class EncounterStore:
     def read(self) -> DataFrame:
         """One row per encounter, with its ``revision_id`` if it was ever revised."""
         return self.table.read().drop("revised_at")
+
+    def revised_between(self, old: int, new: int) -> list[DataFrame]:
+        """The encounters revised between two versions, as of each. Only their buckets are read."""
+        revised = self.table.changes(old, new).select(*_KEY)
+        near = self._buckets.touched_by(revised)
+        versions = (self.table.read(each, near).select(*ANALYSED_COLUMNS) for each in (old, new))
+        return [rows.join(revised, _KEY, "left_semi") for rows in versions]

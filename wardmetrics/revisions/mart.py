@@ -2,7 +2,8 @@
 
 A mart row depends on its own patient's records and on the extract end, and on nothing else. So
 only two kinds of patients are recomputed: those with a revised hospital encounter, and those with
-a stay whose follow-up the moved extract end completes or cuts short.
+a stay whose follow-up the moved extract end completes or cuts short. The mart and all that it is
+made from are stored in buckets, of which a refresh reads those of these patients.
 """
 
 from datetime import datetime
@@ -10,104 +11,183 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.concurrency import map_concurrently
 from wardmetrics.operators.frames import cached, union_all
+from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.readmissions.history import chronic_onsets
-from wardmetrics.readmissions.mart import assemble_mart, follow_up_differs, readmission_mart
-from wardmetrics.readmissions.stays import inpatient_stays
-from wardmetrics.revisions.encounters import ANALYSED_COLUMNS, EncounterStore
+from wardmetrics.readmissions.mart import assemble_mart, follow_up_differs
+from wardmetrics.readmissions.stays import (
+    admissions,
+    classify,
+    planned_procedure_encounters,
+    with_next_admission,
+)
+from wardmetrics.revisions.encounters import ANALYSED_COLUMNS, KEEP_SNAPSHOTS, EncounterStore
 from wardmetrics.rules import DEFAULT_RULES, EMERGENCY, INPATIENT, Rules
+from wardmetrics.sources.buckets import BUCKET, DEFAULT_BUCKETS, Buckets
 from wardmetrics.sources.incremental import DELETED, BatchLog, KeyedTable
-from wardmetrics.sources.scratch import checkpoint, releasing_checkpoints
+from wardmetrics.sources.scratch import releasing_checkpoints
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.period import Period, instant
 
+# An encounter that moves to another patient leaves one bucket and enters another.
+_KEY = ["encounter_id", "patient_id"]
 
-class MartStore:
-    """The readmission mart, kept in a folder. Its version is that of the encounters it reflects."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        self.table = KeyedTable(spark, folder, ["encounter_id"])
+class MartStore:
+    """The readmission mart, kept in a folder. Its version is that of the encounters it reflects.
+
+    ``buckets`` and ``keep_snapshots`` are as for an ``EncounterStore``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Rules = DEFAULT_RULES,
+        buckets: int = DEFAULT_BUCKETS,
+        keep_snapshots: int | None = KEEP_SNAPSHOTS,
+    ) -> None:
         self._spark = spark
+        self._folder = folder
         self._rules = rules
+        self._by_patient = Buckets("patient_id", buckets).fixed_in(spark, folder)
+        self._by_encounter = Buckets("encounter_id", self._by_patient.count)
+        self.table, self._visits = (
+            KeyedTable(spark, path, _KEY, buckets=self._by_patient, keep_snapshots=keep_snapshots)
+            for path in (f"{folder}/rows", f"{folder}/hospital_visits")
+        )
         self._ends = BatchLog(spark, f"{folder}/extract_end", "ended_at timestamp_ntz")
 
     def refresh(self, extract: Extract, encounters: EncounterStore) -> None:
-        """Build the mart or bring it up to date. ``extract`` has the other, unchanged tables."""
+        """Build the mart or bring it up to date. A refresh that was stopped may simply be repeated.
+
+        ``extract`` has the other, unchanging tables. They are copied by the first call.
+        """
         built, current = self.table.version, encounters.table.version
         if built == current:
             return
-        revised = extract.replacing(encounters=encounters.table.read(current))
-        revised.prepare(hot_in=("encounters", "medications"))
-        self._ends.append(current, self._spark.range(1).select(revised.end.alias("ended_at")))
+        self._follow(encounters, current)
         with releasing_checkpoints():
-            if built is None:
-                rows = readmission_mart(revised, self._rules).withColumn(DELETED, F.lit(False))
-                self.table.store_snapshot(current, rows)
+            if built is None or not self._visits.keeps(built):
+                with cached(_patients_of(self._visits.read(current))) as patients:
+                    _, fresh = self._recompute(patients, extract, current)
+                    self.table.store_snapshot(current, fresh.withColumn(DELETED, F.lit(False)))
             else:
-                self._catch_up(revised, encounters.table, built, current)
+                with cached(self._touched_patients(built, current)) as patients:
+                    hot, fresh = self._recompute(patients, extract, current)
+                    near = self.table.read(built, self._by_patient.touched_by(patients))
+                    stored = hot.join(near, patients, "patient_id", "left_semi")
+                    self.table.upsert(current, _differences(stored, fresh))
+        self._ends.retire(current)
 
     def read(self) -> DataFrame:
         """The stored mart."""
         return self.table.read()
 
-    def _catch_up(self, extract: Extract, encounters: KeyedTable, old: int, new: int) -> None:
-        """Insert, update and delete the rows that differ between two versions of the encounters."""
-        before, revised = encounters.read(old), encounters.changes(old, new)
-        replaced = _in_hospital(before).join(revised, "encounter_id", "left_semi")
-        touched = [replaced, _in_hospital(revised)]
-        was, now = self._end_at(old, before), extract.period.end
+    def _follow(self, encounters: EncounterStore, new: int) -> None:
+        """Bring the stored extract end and then the hospital visits up to a version."""
+        old = self._visits.version
+        if old == new:
+            return
+        if old is not None and encounters.table.keeps(old):
+            before, after = encounters.revised_between(old, new)
+            with cached(before), cached(after):
+                lost, gained = Period.of(before).end, Period.of(after).end
+                end = max(filter(None, [self._end_at(old), gained]), default=None)
+                if end == lost and end != gained:
+                    # The encounter that ended last no longer does. Only a scan finds the next.
+                    end = Period.of(encounters.table.read(new)).end
+                self._store_end(new, end)
+                self._visits.upsert(new, _differences(_in_hospital(before), _in_hospital(after)))
+            return
+        everything = encounters.table.read(new)
+        self._store_end(new, Period.of(everything).end)
+        visits = _in_hospital(everything)
+        if old is None:
+            self._visits.store_snapshot(new, visits.withColumn(DELETED, F.lit(False)))
+        else:
+            self._visits.upsert(new, _differences(self._visits.read(old), visits))
+
+    def _store_end(self, version: int, end: datetime | None) -> None:
+        row = self._spark.range(1, numPartitions=1).select(instant(end).alias("ended_at"))
+        self._ends.append(version, row)
+
+    def _end_at(self, version: int) -> datetime | None:
+        return self._ends.read_numbered([version]).first().ended_at
+
+    def _touched_patients(self, old: int, new: int) -> DataFrame:
+        """Those with a changed visit, or a stay that is followed up in only one of two versions."""
+        touched, was, now = [self._visits.changes(old, new)], self._end_at(old), self._end_at(new)
         if was != now:
-            touched.append(self._across_the_end(extract.staged("encounters"), was, now))
-        with cached(union_all(touched).select("patient_id").distinct()) as patients:
-            self.table.upsert(new, self._changes_for(patients, extract))
-
-    def _end_at(self, version: int, encounters: DataFrame) -> datetime | None:
-        """The extract end that a version of the mart was built with; a scan if none was stored."""
-        if self._ends.has(version):
-            return self._ends.read_numbered([version]).first().ended_at
-        return Period.of(encounters).end
-
-    def _changes_for(self, patients: DataFrame, extract: Extract) -> DataFrame:
-        """Recompute these patients and return how their rows differ from the stored ones."""
-        hot = extract.hot_patients() | extract.hot_patients("medications")
+            window = self._rules.readmission_window_days
+            touched.append(
+                self._visits.read(new)
+                .where(F.col("encounter_class") == INPATIENT)
+                .withColumnRenamed("ended_at", "discharged_at")
+                .where(follow_up_differs(instant(was), instant(now), window))
+            )
+        return _patients_of(union_all(touched))
+
+    def _fixed_tables(self, extract: Extract) -> list[DataFrame]:
+        """Bucketed patients, medications, onsets and planned encounters, stored on first use."""
+        people, medications = extract.patients(), extract.staged("medications")
+        tables = {
+            "patients": people.select("patient_id", "gender", "birth_date", "death_date"),
+            "medications": medications.select("patient_id", "started_at", "stopped_at"),
+            "onsets": chronic_onsets(extract),
+            "planned": planned_procedure_encounters(extract),
+        }
+
+        def stored(name: str) -> DataFrame:
+            buckets = self._by_encounter if name == "planned" else self._by_patient
+            log = BatchLog(self._spark, f"{self._folder}/{name}", buckets=buckets)
+            log.append(0, tables[name])
+            return log.read()
+
+        return map_concurrently(stored, tables)
+
+    def _recompute(
+        self, patients: DataFrame, extract: Extract, version: int
+    ) -> tuple[HotKeys, DataFrame]:
+        """Which of these patients are hot, and the mart rows of all of them."""
+        people, medications, onsets, planned = self._fixed_tables(extract)
+        near = self._by_patient.touched_by(patients)
+        visits = self._visits.read(version, near)
+        hot = HotKeys.find(union_all([visits, medications.where(near)]), "patient_id")
 
         def theirs(rows: DataFrame) -> DataFrame:
-            return hot.join(rows, patients, "patient_id", "left_semi")
+            return hot.join(rows.drop(BUCKET), patients, "patient_id", "left_semi")
 
         narrowed = extract.replacing(
-            extract.period,
+            Period((), self._end_at(version)),
             hot,
-            encounters=checkpoint(theirs(_in_hospital(extract.staged("encounters")))),
-            **{table: theirs(extract.staged(table)) for table in ("patients", "medications")},
-        )
-        stays, onsets = inpatient_stays(narrowed, self._rules), theirs(chronic_onsets(extract))
-        fresh = assemble_mart(stays, onsets, narrowed, self._rules)
-        return _differences(theirs(self.read()), fresh)
-
-    def _across_the_end(
-        self, encounters: DataFrame, was: datetime | None, now: datetime | None
-    ) -> DataFrame:
-        """The stays whose follow-up is complete under one extract end but not under the other."""
-        window = self._rules.readmission_window_days
-        return (
-            encounters.where(F.col("encounter_class") == INPATIENT)
-            .withColumnRenamed("ended_at", "discharged_at")
-            .where(follow_up_differs(instant(was), instant(now), window))
+            encounters=theirs(visits),
+            patients=theirs(people.where(near)),
+            medications=theirs(medications.where(near)),
         )
+        stays = admissions(narrowed)
+        planned = planned.where(self._by_encounter.touched_by(stays)).drop(BUCKET)
+        stays = with_next_admission(classify(stays, planned, extract.code_lists, self._rules), hot)
+        return hot, assemble_mart(stays, theirs(onsets.where(near)), narrowed, self._rules)
 
 
 def _in_hospital(encounters: DataFrame) -> DataFrame:
-    """The encounters of the only two classes that the mart looks at."""
-    is_used = F.col("encounter_class").isin(INPATIENT, EMERGENCY)
+    """The only encounters that the mart looks at: those of two classes that name a patient."""
+    is_used = F.col("encounter_class").isin(INPATIENT, EMERGENCY) & F.isnotnull("patient_id")
     return encounters.where(is_used).select(*ANALYSED_COLUMNS)
 
 
+def _patients_of(visits: DataFrame) -> DataFrame:
+    return visits.select("patient_id").distinct()
+
+
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh rows that are new or altered, and a deletion for each stored row that has gone."""
-    values = f"struct({', '.join(name for name in fresh.columns if name != 'encounter_id')})"
+    values = f"struct({', '.join(name for name in fresh.columns if name not in _KEY)})"
     return (
-        stored.selectExpr("encounter_id", f"{values} AS was")
-        .join(fresh.selectExpr("encounter_id", f"{values} AS now"), "encounter_id", "full")
+        stored.selectExpr(*_KEY, f"{values} AS was")
+        .join(fresh.selectExpr(*_KEY, f"{values} AS now"), _KEY, "full")
         .where("was IS DISTINCT FROM now")
-        .selectExpr("encounter_id", "now.*", f"now IS NULL AS {DELETED}")
+        .selectExpr(*_KEY, "now.*", f"now IS NULL AS {DELETED}")
     )

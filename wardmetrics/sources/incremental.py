@@ -54,6 +54,10 @@ class BatchLog:
         self._folder = folder
         self._buckets = buckets
         self._written: dict[int, str] = {}
+        # An empty batch has no bucket folders, and so no file that tells a later run its columns.
+        self._schema_file = f"{folder}/schema.json"
+        if buckets and not schema and files.exists(spark, self._schema_file):
+            schema = StructType.fromJson(files.read_json(spark, self._schema_file))
         self.schema = schema
 
     def _locate(self, batch: int) -> tuple[str, bool]:
@@ -95,6 +99,8 @@ class BatchLog:
         self.schema = self.schema or rows.schema
         path, is_stored = self._locate(batch)
         if not is_stored:
+            if self._buckets and not files.exists(self._spark, self._schema_file):
+                files.publish_json(self._spark, self._schema_file, rows.schema.jsonValue())
             write_table(rows, path, *partitions)
             self._written[batch] = path
 
@@ -115,9 +121,9 @@ class BatchLog:
         if self.schema:
             reader = reader.schema(self.schema)
         rows = reader.parquet(*paths)
-        # Empty batches have no bucket folders from which Spark could learn of that column.
-        lacks_buckets = self._buckets and BUCKET not in rows.columns
-        return rows.withColumn(BUCKET, F.lit(0)) if lacks_buckets else rows
+        # Spark learns of these columns from the paths of files, which empty batches may lack.
+        from_paths = [BATCH, BUCKET] if self._buckets else []
+        return rows.withColumns({name: F.lit(0) for name in from_paths if name not in rows.columns})
 
     def read(self) -> DataFrame:
         """The rows of all whole batches."""
@@ -161,6 +167,13 @@ class KeyedTable:
         stored = [log.latest() for log in (self._snapshots, self._changes)]
         return max((number for number in stored if number is not None), default=None)
 
+    def keeps(self, version: float) -> bool:
+        """Whether a version, and the changes after it, can still be read."""
+        # An earlier run may have kept fewer snapshots than this one, and removed the others.
+        starts = (log.latest(version) for log in (self._snapshots, self._changes))
+        was_removed = all(start is None for start in starts) and bool(self._snapshots.batches())
+        return version >= self._oldest_kept() and not was_removed
+
     def store_snapshot(self, version: int, rows: DataFrame) -> None:
         """Store the whole table as of a version. Folders of earlier versions become history."""
         self._snapshots.append(version, rows)
@@ -186,7 +199,7 @@ class KeyedTable:
 
         ``where`` filters the stored files, so it must give one answer for all rows of a key.
         """
-        if version < self._oldest_kept():
+        if not self.keeps(version):
             raise LookupError(f"Version {version} is older than the snapshots that are kept")
         rows = self._merged(version, where)
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
