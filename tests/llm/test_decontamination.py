@@ -60,6 +60,13 @@ def test_only_whole_items_count_whatever_their_case_and_punctuation(spark):
     assert found == dict.fromkeys(texts, []) | {0: [(0, 0, 40)], 1: [(1, 0, 16)]}
 
 
+def test_the_closest_of_distant_copies_counts_in_a_text_with_the_whole_benchmark(spark):
+    items = [prose(at, 30) for at in range(100)]
+    altered = " ".join(edited(item, 3, at) for at, item in enumerate(items))
+    found = leaks(spark, {0: " ".join([altered, *items])}, items)
+    assert found == {0: [(at, 0, len(altered.split()) + 30 * (at + 1)) for at in range(100)]}
+
+
 def test_the_sample_documents_with_an_item_are_marked(spark, data_dir):
     def folded(table):
         texts = sample_column(data_dir, table, "text")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.llm.batches import combine, expand, map_batches, tokenize, valid_text
+from wardmetrics.llm.batches import combine, expand, map_batches, run_starts, tokenize, valid_text
 from wardmetrics.llm.cgk import Walks, calibrated_walks, substring_distance
 from wardmetrics.llm.columns import attach, document_key
 from wardmetrics.llm.sharing import Shared
@@ -68,18 +68,36 @@ def _pairs(symbols: np.ndarray) -> np.ndarray:
     return combine(symbols[:-1], symbols[1:]).view(np.int64)
 
 
+class _Sieve:
+    """Passes the given hashes, and at most one in ``slots_each`` of all others."""
+
+    def __init__(self, hashes: np.ndarray, slots_each: int) -> None:
+        self._slots = np.zeros(1 << (slots_each * len(hashes)).bit_length(), bool)
+        self._slots[hashes & len(self._slots) - 1] = True
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        return self._slots.take(hashes & len(self._slots) - 1)
+
+
+def _owned(pairs: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Hashes of pairs as belonging to the items that start at these words of the benchmark."""
+    return combine(pairs.view(np.uint64), origins).view(np.int64)
+
+
 @dataclass(frozen=True)
 class _SizeClass:
     """The keys of items of about one length, with each key's position in the benchmark's words.
 
     An edit destroys at most two pairs of neighbouring words. A match therefore has ``min_pairs`` of
-    the class's pairs within ``reach`` words, and windows without them need not be embedded.
+    its item's pairs within ``reach`` words. A window without so many pairs of the whole class need
+    not be embedded, and a collision without so many of that one item need not be verified.
     """
 
     walks: Walks
     keys: np.ndarray
     origins: np.ndarray
-    known_pairs: np.ndarray
+    class_pairs: _Sieve
+    item_pairs: _Sieve
     min_pairs: int
     reach: int
 
@@ -91,17 +109,16 @@ class _SizeClass:
         keys = walks.keys(symbols[starts[:, None] + np.arange(walks.size)])
         order = np.argsort(keys, axis=None)
         pairs = np.concatenate([_pairs(symbols[start:end]) for start, end in spans])
-        known = np.zeros(1 << (32 * len(pairs)).bit_length(), bool)
-        known[pairs & len(known) - 1] = True
+        sieves = _Sieve(pairs, 32), _Sieve(_owned(pairs, np.repeat(starts, lengths - 1)), 8)
         origins = starts[order // keys.shape[1]].astype(np.int32)
         min_pairs, reach = (lengths - 1 - 2 * edits).min(), (lengths + edits).max()
-        return cls(walks, keys.ravel()[order], origins, known, min_pairs, reach)
+        return cls(walks, keys.ravel()[order], origins, *sieves, min_pairs, reach)
 
     def collisions(
         self, symbols: np.ndarray, pairs: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
+    ) -> Iterator[list[int]]:
         """The text and start of each window that shares a key, with the origin of that key."""
-        known = np.pad(self.known_pairs[pairs & len(self.known_pairs) - 1], (1, self.reach))
+        known = np.pad(self.class_pairs.passes(pairs), (1, self.reach))
         seen = np.cumsum(known, dtype=np.int32)
         enough = seen[self.reach :] - seen[: -self.reach] >= self.min_pairs
         possible = np.flatnonzero(enough[: len(symbols)])
@@ -110,12 +127,32 @@ class _SizeClass:
             texts = np.searchsorted(bounds, starts, "right") - 1
             places = starts[:, None] + np.arange(self.walks.size)
             inside = places < bounds[texts + 1, None]
-            keys = self.walks.keys(symbols.take(places, mode="clip") * inside)
-            low = np.searchsorted(self.keys, keys.ravel())
-            key, place = expand(np.searchsorted(self.keys, keys.ravel(), "right") - low)
-            hits = np.unique(key // keys.shape[1] << 32 | self.origins[low[key] + place])
-            windows, origins = np.divmod(hits, 1 << 32)
-            yield from zip(texts[windows].tolist(), starts[windows].tolist(), origins.tolist())
+            hits = self._look_up(self.walks.keys(symbols.take(places, mode="clip") * inside))
+            for some in np.array_split(hits, 1 + len(hits) // WINDOWS_PER_LOOKUP):
+                windows, origins = np.divmod(some, 1 << 32)
+                near = pairs.take(starts[windows, None] + np.arange(self.reach), mode="clip")
+                own = self.item_pairs.passes(_owned(near, origins[:, None])).sum(axis=1)
+                found = np.column_stack([texts[windows], starts[windows], origins])
+                yield from found[own >= self.min_pairs].tolist()
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Each row of keys with each origin that has one of them, packed into one number."""
+        low = np.searchsorted(self.keys, keys)
+        shared = self.keys.take(low, mode="clip") == keys
+        rows, low = np.nonzero(shared)[0], low[shared]
+        key, place = expand(np.searchsorted(self.keys, keys[shared], "right") - low)
+        hits = np.sort(rows[key] << 32 | self.origins[low[key] + place])
+        return hits[run_starts(hits)]
+
+
+def _closest(item: np.ndarray, text: np.ndarray, guesses: set[int]) -> tuple[int, int]:
+    """The distance and end of the item's best match around any of its guessed starts."""
+    starts, found = np.array(sorted(guesses)), []
+    for near in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * len(item)) + 1):
+        low = max(0, near[0] - len(item))
+        distance, end = substring_distance(item, text[low : near[-1] + 2 * len(item)])
+        found.append((distance, low + end))
+    return min(found)
 
 
 class _ItemIndex:
@@ -142,20 +179,18 @@ class _ItemIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """The verified leaks of each text."""
         symbols, bounds = _symbols(texts.to_pylist())
-        pairs, guesses = _pairs(symbols), defaultdict(list)
+        pairs, guesses = _pairs(np.pad(symbols, (0, 1))), defaultdict(set)
         for size_class in self.classes:
             for text, start, origin in size_class.collisions(symbols, pairs, bounds):
                 item = self.bounds.searchsorted(origin, "right") - 1
-                guesses[text, item].append(start - bounds[text] - (origin - self.bounds[item]))
+                guesses[text, item].add(start - bounds[text] - (origin - self.bounds[item]))
 
         leaks = [[] for _ in range(len(texts))]
         for (text, item), starts in guesses.items():
             wanted = self.symbols[self.bounds[item] : self.bounds[item + 1]]
-            low, high = max(0, min(starts) - len(wanted)), max(starts) + 2 * len(wanted)
-            around = symbols[bounds[text] : bounds[text + 1]][low:high]
-            distance, end = substring_distance(wanted, around)
+            distance, end = _closest(wanted, symbols[bounds[text] : bounds[text + 1]], starts)
             if distance <= self.matching.edits(len(wanted)):
-                leaks[text].append((self.item_ids[item], distance, low + end))
+                leaks[text].append((self.item_ids[item], distance, end))
         return pa.array(leaks, pa.list_(_LEAK))
 
 
