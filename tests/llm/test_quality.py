@@ -67,6 +67,30 @@ def test_the_class_prior_is_estimated_without_any_bad_label(spark, good):
     assert sum((score >= 0.3) == (at < good) for at, score in scores.items()) >= 970
 
 
+def mixed_texts(good, total):
+    # The junk after the good texts is made up for the test.
+    return {at: prose(at, 30) if at < good else prose(at, 3) + " $$$" * 20 for at in range(total)}
+
+
+def test_a_large_group_of_copies_lifts_no_junk(spark):
+    texts = mixed_texts(700, 1000) | dict.fromkeys(range(1000, 1500), prose("copied", 30))
+    docs = documents(spark, texts)
+    trusted = docs.where("doc_id NOT BETWEEN 700 AND 999 AND doc_id % 2 = 0")
+    model = fit_quality_model(docs, trusted, Training(max_examples=300))
+    assert model.prior == pytest.approx(0.7, abs=0.03)
+    scores = by_key(score_quality(docs, model), "doc_id", "score")
+    assert {at for at, score in scores.items() if score < 0.3} == set(range(700, 1000))
+
+
+def test_the_bound_on_trusted_texts_leaves_the_corpus_whole(spark):
+    docs = documents(spark, mixed_texts(400, 600))
+    bounded, whole = (
+        fit_quality_model(docs, docs.where("doc_id < 50"), Training(max_examples=bound))
+        for bound in (50, 600)
+    )
+    assert bounded.weights == pytest.approx(whole.weights, abs=1e-3)
+
+
 def test_without_trusted_texts_every_score_is_a_half(spark):
     docs = documents(spark, {1: "some text", 2: None})
     model = fit_quality_model(docs, docs.limit(0))

@@ -9,6 +9,7 @@ share is estimated first, from the scores above which the corpus looks like the
 
 import string
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.llm.batches import combine, expand, map_batches, run_starts, tokenize, valid_text
-from wardmetrics.llm.descent import minimize
+from wardmetrics.llm.newton import Examples, minimize_risk, spread_examples
 from wardmetrics.llm.storage import stored_briefly
 
 SCORE_BINS = 1000
@@ -31,20 +32,20 @@ N_FEATURES = len(_BYTE_CLASSES) + len(_ECHO_DISTANCES) + 2
 
 @dataclass(frozen=True)
 class Training:
-    """Weights are fitted on at most ``max_examples`` trusted texts and as many of the corpus.
+    """Weights are fitted on every distinct text of the corpus and on a sample of the trusted ones.
 
-    The sample is chosen by a hash of the text. The class prior is always estimated from all rows.
+    The sample has at most ``max_examples`` texts, chosen by a hash. The class prior is estimated
+    from all distinct texts of both. A fit that has not settled after ``steps`` gives a warning.
     """
 
     max_examples: int = 20_000
     steps: int = 600
-    learning_rate: float = 0.1
     penalty: float = 1e-5
     seed: int = 0
 
-    def descend(self, gradient: Callable, start: np.ndarray) -> np.ndarray:
-        """The weights that these settings reach along a gradient."""
-        return minimize(gradient, start, self.steps, self.learning_rate, self.penalty)
+    def descend(self, risk: Callable, basis: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The weights that minimise a risk under these settings."""
+        return minimize_risk(risk, basis, start, self.steps, self.penalty)
 
 
 def _features(texts: pa.Array) -> pa.Array:
@@ -91,42 +92,55 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _contrast_gradient(positive: np.ndarray, unlabelled: np.ndarray) -> Callable:
-    """Of the logistic loss for telling trusted texts from the corpus."""
+def _acceptance(margins: np.ndarray, order: int) -> np.ndarray:
+    """The sigmoid loss on bad text, or its derivative of that order."""
+    scores = _sigmoid(margins)
+    if order == 0:
+        return scores
+    return scores * (1 - scores) * (1 if order == 1 else 1 - 2 * scores)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        missed, accepted = _sigmoid(-(positive @ weights)), _sigmoid(unlabelled @ weights)
-        return accepted @ unlabelled / len(unlabelled) - missed @ positive / len(positive)
 
-    return gradient
+def _logistic(margins: np.ndarray, order: int) -> np.ndarray:
+    """The logistic loss on text to reject, or its derivative of that order."""
+    return _acceptance(margins, order - 1) if order else np.logaddexp(0, margins)
 
 
-def _risk_gradient(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> Callable:
-    """Of the non-negative risk under the sigmoid loss."""
+def _contrast_risk(positive: Examples, unlabelled: Examples) -> Callable:
+    """The logistic loss for telling trusted texts from the corpus."""
 
-    def acceptance(examples: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = _sigmoid(examples @ weights)
-        return scores.mean(), scores * (1 - scores) @ examples / len(examples)
+    def missed(margins: np.ndarray, order: int) -> np.ndarray:
+        return (-1) ** order * _logistic(-margins, order)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted, trusted_slope = acceptance(positive, weights)
-        corpus, corpus_slope = acceptance(unlabelled, weights)
-        negative_slope = corpus_slope - prior * trusted_slope
-        # A negative estimate of the loss on bad text is overfitting; step back out of it.
-        if corpus - prior * trusted < 0:
-            return -negative_slope
-        return negative_slope - prior * trusted_slope
+    return lambda mean: (mean(positive, missed), mean(unlabelled, _logistic))
 
-    return gradient
 
+def _quality_risk(positive: Examples, unlabelled: Examples, prior: float) -> Callable:
+    """The sigmoid loss on good text, less a constant, and the estimate of that on bad text."""
 
-def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """The features of the rows with the lowest draws, and a column of ones."""
+    def terms(mean: Callable) -> tuple[np.ndarray, np.ndarray]:
+        explained = prior * mean(positive, _acceptance)
+        return -explained, mean(unlabelled, _acceptance) - explained
+
+    return terms
+
+
+def _sample(rows: DataFrame, size: int, seed: int) -> np.ndarray:
+    """The features of the rows with the lowest draws."""
+    drawn = rows.withColumn("draw", F.xxhash64("digest", F.lit(seed)) / 2.0**64 + 0.5)
     # Without the filter, every task would send its own lowest draws.
-    likely = rows.filter(F.col("draw") * rows.count() < 2 * size)
+    likely = drawn.filter(F.col("draw") * rows.count() < 2 * size)
     chosen = likely.orderBy("draw").limit(size).select("features").collect()
-    features = np.array([row.features for row in chosen]).reshape(-1, N_FEATURES)
-    return np.column_stack([features, np.ones(len(features))])
+    return np.array([row.features for row in chosen]).reshape(-1, N_FEATURES)
+
+
+def _basis(corpus: Examples) -> np.ndarray:
+    """The matrix that centres and scales features. Rare ones are not blown up."""
+    moments = corpus.mean(lambda rows: np.append(rows.sum(axis=0), (rows**2).sum(axis=0)))
+    mean, square = moments.reshape(2, -1)[:, :-1]
+    scale = np.sqrt(np.maximum(square - mean**2, 0)) + 0.05
+    basis = np.diag(np.append(1 / scale, 1))
+    basis[-1, :-1] = -mean / scale
+    return basis
 
 
 def _tail_shares(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray, int]:
@@ -155,27 +169,29 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``text`` of a corpus, of which those in ``trusted_ids.doc_id`` are good.
 
-    All documents count as unlabelled, the trusted ones included. Null, repeated and unknown ids do
-    no harm. Without any trusted text there is nothing to learn, and every text scores 0.5.
+    All texts count as unlabelled, the trusted ones included. Copies of a text count once, and it is
+    trusted if any of them is. Null, repeated and unknown ids do no harm. Without any trusted text
+    there is nothing to learn, and every text scores 0.5.
     """
-    draw = (F.xxhash64("text", F.lit(training.seed)) / 2.0**64 + 0.5).alias("draw")
-    measured = docs.select("doc_id", text_features("text").alias("features"), draw)
-    with stored_briefly(measured) as corpus:
-        trusted = corpus.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
-        positive, unlabelled = (_sample(rows, training.max_examples) for rows in (trusted, corpus))
-        if not len(positive) or not len(unlabelled):
+    digest = F.unhex(F.sha2(valid_text("text"), 256)).alias("digest")
+    measured = docs.select("doc_id", digest, "text").select(
+        "doc_id", "digest", text_features("text").alias("features")
+    )
+    with ExitStack() as held:
+        rows = held.enter_context(stored_briefly(measured))
+        trusted, corpus = (
+            held.enter_context(stored_briefly(some.drop("doc_id").dropDuplicates(["digest"])))
+            for some in (rows.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"), rows)
+        )
+        sample = _sample(trusted, training.max_examples, training.seed)
+        if not len(sample):
             return QualityModel()
 
-        # Descend on centred and scaled features. Rare ones are not blown up.
-        scale = np.append(unlabelled[:, :-1].std(axis=0) + 0.05, 1)
-        basis = np.diag(1 / scale)
-        basis[-1, :-1] = -unlabelled[:, :-1].mean(axis=0) / scale[:-1]
-        positive, unlabelled = positive @ basis, unlabelled @ basis
-
-        start = np.zeros(N_FEATURES + 1)
-        contrast = training.descend(_contrast_gradient(positive, unlabelled), start)
+        positive, unlabelled = Examples([sample]), held.enter_context(spread_examples(corpus))
+        basis, start = _basis(unlabelled), np.zeros(N_FEATURES + 1)
+        contrast = training.descend(_contrast_risk(positive, unlabelled), basis, start)
         prior = _class_prior(trusted, corpus, QualityModel(tuple((basis @ contrast).tolist())))
-    weights = training.descend(_risk_gradient(positive, unlabelled, prior), contrast)
+        weights = training.descend(_quality_risk(positive, unlabelled, prior), basis, contrast)
     return QualityModel(tuple((basis @ weights).tolist()), prior)
 
 
