@@ -44,6 +44,14 @@ def test_a_line_that_is_rare_in_a_large_host_stays(spark):
     assert by_key(judged, "doc_id", "text") == texts
 
 
+def test_a_notice_is_removed_however_large_its_host(spark):
+    notice = prose("notice", 70)
+    texts = {at: prose(at) + f"\n{notice}\nsee also" * (at < 6) for at in range(1400)}
+    expected = {at: (prose(at) + "\nsee also" * (at < 6), at >= 6) for at in texts}
+    judged = apply_quality_rules(documents(spark, texts))
+    assert by_key(judged, "doc_id", "text", "kept") == expected
+
+
 def test_the_classifier_is_right_on_held_out_labels(spark, large_dir):
     labels = sample_column(large_dir, "labels", "quality")
     rows = queries.quality_classifier(spark, large_dir).collect()

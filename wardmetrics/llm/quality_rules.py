@@ -28,13 +28,18 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is removed when it is above both line limits within its host."""
+    """A line is removed when more than ``max_line_documents`` of its host's documents have it.
+
+    A line of at most ``short_line_words`` words recurs by chance in a large host, so it must also
+    be in more than ``max_line_share`` of them.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
     max_line_share: float = 0.005
     max_removed_percent: int = 50
+    short_line_words: int = 2
 
 
 def _having_a_twin(items: Column, value: Callable[[Column], Column]) -> Column:
@@ -117,12 +122,13 @@ def _frequent_lines(hashed: DataFrame, limits: QualityLimits) -> DataFrame:
     """The pairs of host and line that are above the limits."""
     documents = F.count_distinct("content")
     hosts = hashed.groupBy("host").agg(documents.alias("host_documents"))
+    is_common = F.col("documents") > limits.max_line_share * F.col("host_documents")
     return (
         hashed.groupBy("host", "line")
-        .agg(documents.alias("documents"))
+        .agg(documents.alias("documents"), F.max("tokens").alias("tokens"))
         .filter(F.col("documents") > limits.max_line_documents)
         .join(stored(hosts), "host")
-        .filter(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        .filter((F.col("tokens") > limits.short_line_words) | is_common)
         .select("host", "line")
     )
 
