@@ -60,6 +60,22 @@ def test_only_whole_items_count_whatever_their_case_and_punctuation(spark):
     assert found == dict.fromkeys(texts, []) | {0: [(0, 0, 40)], 1: [(1, 0, 16)]}
 
 
+def test_verbatim_copies_of_short_items_are_reported_apart(spark):
+    items = ["Paris", "yes or no", "Yes, or no?", "one two three four", "你好", "", prose("item", 5)]
+    benchmark = literal_table(spark, enumerate(items), "item_id long, text string")
+    cases = {
+        "In PARIS, yes or no: Paris!": (False, [(0, 0, 2), (1, 0, 5), (2, 0, 5)]),
+        f"{items[6]} one two three four": (True, [(3, 0, 9)]),
+        "他说你好": (False, [(4, 0, 4)]),
+        "Parisian one two four three": (False, []),
+        None: (False, []),
+    }
+    # Any two of these in a row would spell an item across the end of a text.
+    cases |= {f"no {at} yes or": (False, []) for at in range(12)}
+    marked = mark_contaminated(documents(spark, list(enumerate(cases))), benchmark)
+    assert by_key(marked, "text", "contaminated", "short_matches") == cases
+
+
 def test_the_closest_of_distant_copies_counts_in_a_text_with_the_whole_benchmark(spark):
     items = [prose(at, 30) for at in range(100)]
     altered = " ".join(edited(item, 3, at) for at, item in enumerate(items))

@@ -3,11 +3,13 @@
 Items of similar length share an index of their keys under repeated CGK walks. Every item-sized
 window of a document that could match is hashed in the same way, and each item that it collides with
 is verified by exact edit distance. The corpus is only scanned; the index goes to it in blocks.
+Items too short for this are looked up word for word, and reported apart.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from math import ceil, log
 
@@ -31,8 +33,10 @@ WINDOWS_PER_LOOKUP = 2048
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
 _UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
-_LEAKS = "array<struct<item_id: long, edit_distance: long, end_word: long>>"
-_LEAK = pa.struct([(name, pa.int64()) for name in ("item_id", "edit_distance", "end_word")])
+_LEAKS = "array<struct<item_id: long, edit_distance: long, end_word: long, is_short: boolean>>"
+_LEAK = pa.struct(
+    dict.fromkeys(("item_id", "edit_distance", "end_word"), pa.int64()) | {"is_short": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,9 @@ class Matching:
 
     Up to ``max_edit_percent`` of an item's words may be inserted, deleted or replaced. ``recall``
     holds for copies with that many edits at random places; verbatim copies are always found. An
-    item of fewer than ``min_words`` words could occur by chance and is no evidence. At most
-    ``block_chars`` of the benchmark, plus one item, are indexed and broadcast at a time.
+    item of fewer than ``min_words`` words could occur by chance and is no evidence, so only its
+    verbatim copies are sought, and they are reported apart. At most ``block_chars`` of the
+    benchmark, plus one item, are indexed and broadcast at a time.
     """
 
     max_edit_percent: int = 20
@@ -145,6 +150,33 @@ class _SizeClass:
         return hits[run_starts(hits)]
 
 
+class _ShortItems:
+    """The items of one length, given as rows of words, that are looked up word for word."""
+
+    def __init__(self, items: np.ndarray, words: np.ndarray) -> None:
+        keys = reduce(combine, words.T).view(np.int64)
+        order = np.argsort(keys)
+        self.keys, self.items, self.words = keys[order], items[order], words[order]
+        self.sieve = _Sieve(keys, 32)
+
+    def copies(self, symbols: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
+        """Each text with each item that it holds, and the word before which the first copy ends."""
+        size = self.words.shape[1]
+        if len(symbols) < size:
+            return []
+        windows = np.lib.stride_tricks.sliding_window_view(symbols, size)
+        keys = reduce(combine, windows.T).view(np.int64)
+        starts = np.flatnonzero(self.sieve.passes(keys))
+        low, high = (np.searchsorted(self.keys, keys[starts], side) for side in ("left", "right"))
+        hit, place = expand(high - low)
+        starts, rows = starts[hit], low[hit] + place
+        texts = np.searchsorted(bounds, starts, "right") - 1
+        same = (windows[starts] == self.words[rows]).all(axis=1)
+        found = np.column_stack([texts, self.items[rows], starts + size - bounds[texts]])
+        found = found[same & (starts + size <= bounds[texts + 1])]
+        return found[np.unique(found[:, 0] << 32 | found[:, 1], return_index=True)[1]].tolist()
+
+
 def _closest(item: np.ndarray, text: np.ndarray, guesses: set[int]) -> tuple[int, int]:
     """The distance and end of the item's best match around any of its guessed starts."""
     starts, found = np.array(sorted(guesses)), []
@@ -175,9 +207,14 @@ class _ItemIndex:
         self.classes = [
             _SizeClass.build(self.symbols, np.array(found), matching) for found in spans.values()
         ]
+        self.short, lengths = [], np.diff(self.bounds)
+        for size in np.unique(lengths[(lengths > 0) & (lengths < matching.min_words)]):
+            found = np.flatnonzero(lengths == size)
+            words = self.symbols[self.bounds[found, None] + np.arange(size)]
+            self.short.append(_ShortItems(found, words))
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """The verified leaks of each text."""
+        """The verified leaks of each text, and its copies of short items."""
         symbols, bounds = _symbols(texts.to_pylist())
         pairs, guesses = _pairs(np.pad(symbols, (0, 1))), defaultdict(set)
         for size_class in self.classes:
@@ -190,7 +227,10 @@ class _ItemIndex:
             wanted = self.symbols[self.bounds[item] : self.bounds[item + 1]]
             distance, end = _closest(wanted, symbols[bounds[text] : bounds[text + 1]], starts)
             if distance <= self.matching.edits(len(wanted)):
-                leaks[text].append((self.item_ids[item], distance, end))
+                leaks[text].append((self.item_ids[item], distance, end, False))
+        for short in self.short:
+            for text, item, end in short.copies(symbols, bounds):
+                leaks[text].append((self.item_ids[item], 0, end, True))
         return pa.array(leaks, pa.list_(_LEAK))
 
 
@@ -223,12 +263,19 @@ def mark_contaminated(
     and the number of the word before which the match ends. Case and punctuation are ignored, and in
     scripts written without spaces each letter is a word.
 
+    Also adds ``short_matches``, in the same form: the first verbatim copy of each item of fewer
+    than ``min_words`` words. These alone do not make a document contaminated.
+
     Null and empty texts are clean, and as items they match nothing. With an empty benchmark every
     document is clean. Repeated items count once; null and repeated ids do no harm.
     """
     blocks = _blocks(benchmark, matching.block_chars)
     leaks = union_all([_leaks(docs, _ItemIndex(block, matching)) for block in blocks])
-    findings = stored(leaks.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
-    return attach(docs, document_key("text"), findings).withColumns(
-        {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())}
+    leak, is_short = F.col("leak").dropFields("is_short"), F.col("leak.is_short")
+    kinds = {"leaks": F.when(~is_short, leak), "short_matches": F.when(is_short, leak)}
+    lists = [F.sort_array(F.collect_set(kind)).alias(name) for name, kind in kinds.items()]
+    return (
+        attach(docs, document_key("text"), stored(leaks.groupBy("key").agg(*lists)))
+        .withColumns({name: F.coalesce(name, F.array()) for name in kinds})
+        .withColumn("contaminated", F.size("leaks") > 0)
     )

@@ -21,7 +21,10 @@ MIN_QUALITY_SCORE = 0.3
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it contains benchmark items, which, and at how few edits."""
+    """For each document, whether it contains benchmark items, which, and at how few edits.
+
+    ``short_items`` lists the items that it holds verbatim but that are too short to be evidence.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return mark_contaminated(docs, benchmark).select(
         "doc_id",
@@ -29,6 +32,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("leaks").cast("long").alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
         F.array_min("leaks.edit_distance").alias("min_edit_distance"),
+        F.concat_ws(",", F.col("short_matches.item_id").cast("array<string>")).alias("short_items"),
     )
 
 
