@@ -11,6 +11,7 @@ from wardmetrics.concurrency import map_concurrently, run_concurrently
 from wardmetrics.operators.frames import literal_table, union_all
 from wardmetrics.risk import metrics
 from wardmetrics.risk.features import FEATURES, TrainingSet
+from wardmetrics.risk.fold_boosting import can_share_passes, fit_together
 from wardmetrics.risk.folds import FOLDS, SEED, assign_folds
 from wardmetrics.risk.models import Boosting, ConstantModel, Learner, Logistic, Model, save_model
 from wardmetrics.sources.scratch import checkpoint
@@ -51,11 +52,26 @@ def out_of_fold_scores(
     """
     folded = checkpoint(assign_folds(rows))
 
-    def score_fold(fold: int) -> DataFrame:
+    def training_for(fold: int) -> TrainingSet:
         held_out, others = folded.where(F.col("fold") == fold), folded.where(F.col("fold") != fold)
         # A fold with nothing to score needs nothing fitted.
-        training = TrainingSet(held_out if held_out.isEmpty() else others)
-        for name, model in zip(learners, _fit_all(list(learners.values()), training)):
+        return TrainingSet(held_out if held_out.isEmpty() else others)
+
+    def fit_others(training: TrainingSet) -> dict[Learner, Model]:
+        shares = training.has_both_labels
+        others = [each for each in learners.values() if not (shares and can_share_passes(each))]
+        return dict(zip(others, _fit_all(others, training)))
+
+    trainings = map_concurrently(training_for, range(FOLDS))
+    boosted, others = run_concurrently(
+        lambda: fit_together(trainings, learners.values()),
+        lambda: map_concurrently(fit_others, trainings),
+    )
+
+    def score_fold(fold: int) -> DataFrame:
+        held_out = folded.where(F.col("fold") == fold)
+        for name, learner in learners.items():
+            model = boosted.get((trainings[fold], learner)) or others[fold][learner]
             held_out = model.score(held_out, name)
         return held_out.select("encounter_id", "patient_id", "label", "fold", *learners)
 
@@ -131,7 +147,9 @@ def tune(rows: DataFrame, best_model_dir: str, grid: Sequence[Learner] = TUNING_
     scored = out_of_fold_scores(rows, candidates)
     areas = {row.score_name: row for row in metrics.curve_areas(scored, list(candidates)).collect()}
     ranking = sorted(candidates, key=lambda name: -(areas[name].roc_auc or 0))
-    save_model(spark, candidates[ranking[0]].fit(TrainingSet(rows)), best_model_dir)
+    best, training = candidates[ranking[0]], TrainingSet(rows)
+    refitted = fit_together([training], [best]).get((training, best)) or best.fit(training)
+    save_model(spark, refitted, best_model_dir)
 
     def describe(rank: int, name: str) -> tuple:
         learner, area = candidates[name], areas[name]

@@ -9,9 +9,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.risk.ensemble import Ensemble
 from wardmetrics.risk.features import TrainingSet, standardized
 from wardmetrics.sources import files
 
+MAX_BINS = 255
+
 
 @dataclass(frozen=True)
 class ConstantModel:
@@ -60,7 +63,7 @@ class BoostedModel:
         return self.trees.transform(vectors).select(*rows.columns, probability.alias(name))
 
 
-type Model = ConstantModel | LogisticModel | BoostedModel
+type Model = ConstantModel | LogisticModel | BoostedModel | Ensemble
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,7 @@ class Boosting:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             maxIter=self.max_trees,
-            maxBins=255,
+            maxBins=MAX_BINS,
             minInstancesPerNode=self.min_leaf_stays,
             seed=self.seed,
         )
@@ -160,4 +163,6 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     if kind == BoostedModel.__name__:
         trees = GBTClassificationModel.load(f"{folder}/{fields.pop('trees', 'trees')}")
         return BoostedModel(trees=trees, **fields)
+    if kind == Ensemble.__name__:
+        return Ensemble(**fields)
     return LogisticModel(**fields) if kind == LogisticModel.__name__ else ConstantModel(**fields)
