@@ -5,7 +5,7 @@ from collections import defaultdict
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, sample_column
 from tests.support import by_key
-from wardmetrics.llm import queries
+from wardmetrics.llm import line_templates, queries
 from wardmetrics.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 
 TREE = TemplateTree(min_documents=4)
@@ -41,6 +41,21 @@ def test_the_first_document_may_keep_its_lines(spark):
     assert by_key(cleaned, "doc_id", "dropped_lines") == expected
 
 
+def test_prose_that_only_starts_alike_is_not_matched_token_by_token(spark, monkeypatch):
+    tables, store = [], line_templates.stored_large
+    monkeypatch.setattr(
+        line_templates, "stored_large", lambda rows: tables.append(store(rows)) or tables[-1]
+    )
+    alike = {at: f"It was {prose(at, 30)}" for at in range(40)}
+    posted = {at: f"Posted by {prose(at, 1)} in the forum" for at in range(40, 44)}
+    counters = {at: f"1 2 3 go\n{prose(at)}" for at in range(44, 48)}
+    found = recurring_templates(documents(spark, alike | posted | counters), TREE)
+    expected = {"Posted by <*> in the forum": 4, "1 2 3 go": 4}
+    assert by_key(found, "template", "documents") == expected
+    (matched,) = (table for table in tables if "line" in table.columns)
+    assert matched.count() == len(posted)
+
+
 def test_the_sample_loses_its_boilerplate_and_little_else(spark, data_dir):
     texts, holders = sample_column(data_dir, "documents", "text"), defaultdict(set)
     for text in texts.values():

@@ -64,31 +64,43 @@ def _recurring(rows: DataFrame, keys: list[str], tree: TemplateTree, *more: Colu
 
 
 def _with_templates(crowded: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add each line's template. It is worked out once for each distinct line."""
+    """Add each line's template. It is worked out once for each distinct line.
+
+    The larger a corpus, the more of its prose starts alike. Such a leaf has constants in too few
+    places for any of its lines to fit a template, so their tokens are not looked up.
+    """
 
     def fields(rows: DataFrame, owner: str) -> DataFrame:
         return rows.select(owner, "leaf", F.posexplode("tokens").alias("place", "token"))
 
+    tokens = F.col("tokens")
+    needed = F.greatest(F.lit(tree.min_constant_tokens), tree.min_constant_share * F.size(tokens))
     slot = ["leaf", "place", "token"]
     constants = _recurring(fields(crowded, "content"), slot, tree)
     constants = stored_large(constants.filter(_masked(F.col("token")) != WILDCARD).select(*slot))
-    variables = (
-        fields(crowded.select("line", "leaf", "tokens").distinct(), "line")
-        .join(constants, slot, "left_anti")
+    places = constants.groupBy("leaf").agg(F.count_distinct("place").alias("places"))
+    may_fit = (
+        crowded.select("line", "leaf", "tokens")
+        .distinct()
+        .join(stored_large(places), "leaf")
+        .filter(F.col("places") >= needed)
+    )
+    matches = (
+        fields(may_fit, "line")
+        .join(constants, slot, "left_semi")
         .groupBy("line")
-        .agg(F.collect_list("place").alias("variable"))
+        .agg(F.collect_list("place").alias("constant"))
     )
 
-    tokens, variable = F.col("tokens"), F.col("variable")
-    constant = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), variable)
+    constant = F.coalesce("constant", F.array())
+    variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), constant)
     parts = F.concat(
         F.transform(constant, lambda at: F.struct(at.alias("at"), tokens[at].alias("token"))),
         F.transform(variable, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
     )
-    needed = F.greatest(F.lit(tree.min_constant_tokens), tree.min_constant_share * F.size(tokens))
-    fits = F.size(tokens) - F.array_size(variable) >= needed
+    fits = (F.size(constant) >= needed) & (F.size(constant) < F.size(tokens))
     template = F.array_join(F.when(fits, F.sort_array(parts)["token"]).otherwise(tokens), " ")
-    return crowded.join(stored_large(variables), "line", "left").select(
+    return crowded.join(stored_large(matches), "line", "left").select(
         "key", "content", "number", template.alias("template")
     )
 
