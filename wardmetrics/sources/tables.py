@@ -11,7 +11,7 @@ from wardmetrics.sources.scratch import scratch_folder
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table at an unused path, mark it as whole and return the stored rows."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
