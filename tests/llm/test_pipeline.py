@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import by_key
-from wardmetrics.llm import byte_bpe
+from wardmetrics.llm import byte_bpe, line_templates
 from wardmetrics.llm.queries import VOCABULARY_FILE
 from wardmetrics.operators.frames import literal_table
 
@@ -51,3 +51,15 @@ def test_each_stage_takes_odd_rows_and_none(spark, folder, name, staying):
         assert result.dtypes == docs.dtypes and {row.kept for row in found} == {"mine"}
         assert all(row.n_chars == len(row.text) for row in found if row.text is not None)
     assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_lines_that_only_start_alike_pass_without_a_token_lookup(spark, monkeypatch):
+    tables, store = [], line_templates.stored_large
+    monkeypatch.setattr(
+        line_templates, "stored_large", lambda rows: tables.append(store(rows)) or tables[-1]
+    )
+    texts = {at: f"It was {prose(at)}" for at in range(30)}
+    kept = corpus_pipeline.deduplicate_lines(spark, documents(spark, texts), "")
+    assert by_key(kept, "doc_id", "text") == texts
+    (matched,) = (table for table in tables if "line" in table.columns)
+    assert matched.isEmpty()
