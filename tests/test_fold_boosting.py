@@ -75,3 +75,10 @@ def test_the_tuned_winner_is_refitted_across_slices_and_saved(spark, stays, tmp_
     saved = by_key(load_model(spark, str(tmp_path)).score(stays), "encounter_id", "score")
     alone = by_key(learner.fit(TrainingSet(stays)).score(stays), "encounter_id", "score")
     assert saved == pytest.approx(alone, abs=1e-9)
+
+
+def test_the_report_fits_no_boosted_model_on_its_own(stays, monkeypatch):
+    monkeypatch.setattr(Boosting, "fit", lambda *_: pytest.fail("A fold was fitted on its own"))
+    report = evaluation.evaluation_report(stays, {Boosting.name: Boosting(max_trees=3)})
+    assert report["index_stays"] == stays.count()
+    assert report["models"][Boosting.name]["roc_auc_oof"] > 0.55
