@@ -5,9 +5,11 @@ import uuid
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from tests.support import by_key
 from wardmetrics.risk import evaluation, fold_boosting
+from wardmetrics.risk.ensemble import nodes_reached
 from wardmetrics.risk.features import FEATURES, TrainingSet
 from wardmetrics.risk.models import Boosting, load_model
 from wardmetrics.sources.scratch import checkpoint
@@ -45,6 +47,41 @@ def test_a_round_takes_one_job_per_level_for_all_folds_and_candidates(spark, sta
     assert jobs(12) - jobs(2) == pytest.approx(10 * 3, abs=3)
 
 
+def test_slices_are_added_up_without_a_shuffle_unless_their_histograms_are_many(stays, monkeypatch):
+    monkeypatch.setattr(fold_boosting, "MIN_TASK_LOAD", 700)
+    monkeypatch.setattr(fold_boosting, "MAX_TASK_LOAD", 700)
+    shuffles, reduce_by_key = [], RDD.reduceByKey
+    monkeypatch.setattr(RDD, "reduceByKey", lambda *a: shuffles.append(a) or reduce_by_key(*a))
+
+    def scores():
+        training, learner = TrainingSet(stays), Boosting(max_trees=3)
+        model = fold_boosting.fit_together([training], [learner])[training, learner]
+        return by_key(model.score(stays), "encounter_id", "score")
+
+    collected = scores()
+    assert not shuffles
+    monkeypatch.setattr(fold_boosting, "MAX_COLLECTED_BYTES", 1000)
+    assert scores() == pytest.approx(collected, abs=1e-12)
+    assert len(shuffles) == 3 * 3
+
+
+@pytest.mark.parametrize("depth", [0, 2, fold_boosting.MAX_SHARED_DEPTH - 1])
+def test_joint_histograms_give_each_feature_its_own_counts_and_sums(depth):
+    dice, widths, size = np.random.default_rng(3), [2, 255, 1, 80, 2, 255, 9, 2, 30], 2000
+    bins = np.array([dice.integers(0, width, size) for width in widths], np.uint8)
+    labels, margins = dice.integers(0, 2, size, np.uint8), dice.normal(size=size)
+    levels = [[(node, 1, 220 - 40 * at) for node in range(1 << at)] for at in range(depth)]
+    halves = [(bins[:, at], labels[at], {0: margins[at]}) for at in np.split(np.arange(size), 2)]
+    ((_, found),) = fold_boosting._histograms(False, {0: ([], levels, widths)}, halves)
+
+    signs, expected = 2.0 * labels - 1, np.zeros((2, sum(widths), 1 << depth, 2))
+    for column, first_bin in zip(bins, np.cumsum([0, *widths])):
+        cells = first_bin + column, nodes_reached(bins, levels), labels
+        np.add.at(expected[0], cells, 1)
+        np.add.at(expected[1], cells, 4 * signs / (1 + np.exp(2 * signs * margins)))
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-9)
+
+
 def test_each_fold_gets_the_scores_of_a_separate_fit(stays, monkeypatch):
     monkeypatch.setattr(fold_boosting, "ROWS_PER_BLOCK", 100)
     monkeypatch.setattr(fold_boosting, "ROUNDS_PER_CACHE", 3)

@@ -2,7 +2,7 @@
 
 MLlib runs a job for each level of each tree of each model, and cross-validation has many models.
 Here one job serves that level of them all: tasks sum histograms over their slice of a training
-set, and the executors add those up and pick the splits. Bins, loss, splits and leaves follow
+set, and the splits are picked from the slices' total. Bins, loss, splits and leaves follow
 MLlib's rules, as in ``Boosting.fit``. Every training stay counts in every round.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, product
+from math import prod
 
 import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
@@ -33,6 +34,11 @@ MIN_TASK_LOAD = 250_000
 MAX_TASK_LOAD = 5_000_000
 # The cached margins take in new trees this often. Until then, each pass applies those itself.
 ROUNDS_PER_CACHE = 10
+# A joint histogram of several features stays small enough for a processor's cache.
+MAX_JOINT_CELLS = 1 << 14
+# A histogram's size does not depend on the number of stays. Up to this many bytes of them in a
+# pass are added up on the driver, which saves each of the hundreds of passes a shuffle.
+MAX_COLLECTED_BYTES = 16 << 20
 
 
 def can_share_passes(learner: Learner) -> bool:
@@ -80,9 +86,48 @@ def _with_trees(trees: Broadcast, block: tuple) -> tuple:
     return bins, labels, {at: advanced(own, bins, trees.value[at]) for at, own in margins.items()}
 
 
+def _empty_joints(widths: Sequence[int], groups: int) -> list[tuple[list[int], np.ndarray]]:
+    """Bundles of features, each with a cell for every combination of its bins and a group."""
+    bundles: list[list[int]] = []
+    for feature in sorted(range(len(widths)), key=lambda at: -widths[at]):
+        for bundle in bundles:
+            if prod(widths[at] for at in (*bundle, feature)) * groups <= MAX_JOINT_CELLS:
+                bundle.append(feature)
+                break
+        else:
+            bundles.append([feature])
+    return [(own, np.zeros([*(widths[at] for at in own), groups], complex)) for own in bundles]
+
+
+def _add_stays(joints: list[tuple], bins: np.ndarray, group: np.ndarray, sums: np.ndarray) -> None:
+    """Add each stay to one cell per bundle. Real parts count stays, imaginary ones sum values."""
+    entries = np.ones(len(group), complex)
+    entries.imag = sums
+    for bundle, joint in joints:
+        cells = bins[bundle[0]].astype(np.uint16)
+        for column, width in zip([*bins[bundle[1:]], group], joint.shape[1:]):
+            cells *= width
+            cells += column
+        np.add.at(joint.reshape(-1), cells.astype(np.intp), entries)
+
+
+def _by_feature(joints: list[tuple]) -> np.ndarray:
+    """Sum joint histograms down to each feature's counts and sums by bin, node and label."""
+    found = {}
+    for bundle, joint in joints:
+        for feature in bundle:
+            found[feature] = joint.reshape(len(joint), -1, joint.shape[-1]).sum(1)
+            joint = joint.sum(0)
+    cells = np.concatenate([found[feature] for feature in sorted(found)])
+    return np.array([cells.real, cells.imag]).reshape(2, len(cells), -1, 2)
+
+
 def _histograms(is_first_round: bool, requests: Mapping, blocks: Iterable[tuple]) -> Iterable:
-    """For each model asked for, its stays and their summed residuals by bin, node and label."""
-    totals = {}
+    """For each model asked for, its stays and their summed residuals by bin, node and label.
+
+    Most features have few bins, so one update of a joint histogram serves several of them.
+    """
+    joints = {}
     for bins, labels, margins in blocks:
         for model in margins.keys() & requests.keys():
             recent, levels, widths, *_ = requests[model]
@@ -90,15 +135,10 @@ def _histograms(is_first_round: bool, requests: Mapping, blocks: Iterable[tuple]
             if not is_first_round:
                 current = advanced(margins[model], bins, recent)
                 residuals = 4 * signs / (1 + np.exp(2 * signs * current))
-            groups, group = 2 << len(levels), 2 * nodes_reached(bins, levels) + labels
-            counts, sums = [], []
-            for column, width in zip(bins, widths):
-                cells = (column * np.uint16(groups) + group).astype(np.intp)
-                counts.append(np.bincount(cells, minlength=width * groups))
-                sums.append(np.bincount(cells, residuals, width * groups))
-            histogram = np.concatenate(counts + sums).reshape(2, sum(widths), -1, 2)
-            totals[model] = totals.get(model, 0) + histogram
-    return totals.items()
+            if model not in joints:
+                joints[model] = _empty_joints(widths, 2 << len(levels))
+            _add_stays(joints[model], bins, 2 * nodes_reached(bins, levels) + labels, residuals)
+    return [(model, _by_feature(own)) for model, own in joints.items()]
 
 
 def _best_splits(requests: Mapping, total: tuple[int, np.ndarray]) -> tuple:
@@ -132,6 +172,13 @@ class _Fit:
     learner: Boosting
     model: Ensemble
     levels: list[Level]
+    slices: int
+
+    @property
+    def histogram_bytes(self) -> int:
+        """What the slices send for the next level: two doubles by bin, node and label."""
+        bins = sum(len(cuts) + 1 for cuts in self.model.edges)
+        return self.slices * 16 * bins * (2 << len(self.levels))
 
     def request(self, cached_rounds: int) -> tuple:
         """What tasks need, beside their cached blocks, to find the next level."""
@@ -150,6 +197,19 @@ class _Fit:
             self.levels = []
 
 
+def _next_levels(histograms: RDD, requests: Mapping, fits: Sequence[_Fit], groups: int) -> list:
+    """Add up each model's histograms and pick its splits, on the executors if there are many."""
+    pick = partial(_best_splits, requests)
+    if histograms.getNumPartitions() <= groups:
+        return histograms.map(pick).collect()
+    if sum(fits[model].histogram_bytes for model in requests) > MAX_COLLECTED_BYTES:
+        return histograms.reduceByKey(np.add, groups).map(pick).collect()
+    totals = {}
+    for model, histogram in histograms.collect():
+        totals[model] = totals.get(model, 0) + histogram
+    return list(map(pick, totals.items()))
+
+
 def _grow_round(blocks: RDD, fits: Sequence[_Fit], groups: int, number: int) -> None:
     """Give one more tree to each model that is owed one, in one job per level."""
     while requests := {
@@ -157,10 +217,8 @@ def _grow_round(blocks: RDD, fits: Sequence[_Fit], groups: int, number: int) ->
         for model, fit in enumerate(fits)
         if len(fit.model.trees) == number < fit.learner.max_trees
     }:
-        totals = blocks.mapPartitions(partial(_histograms, number == 0, requests))
-        if blocks.getNumPartitions() > groups:
-            totals = totals.reduceByKey(np.add, groups)
-        for model, level, children in totals.map(partial(_best_splits, requests)).collect():
+        histograms = blocks.mapPartitions(partial(_histograms, number == 0, requests))
+        for model, level, children in _next_levels(histograms, requests, fits, groups):
             fits[model].add_level(level, children)
 
 
@@ -196,9 +254,10 @@ def fit_together(
     for (training, seed), edges in zip(groups, map_concurrently(lambda g: _bin_edges(*g), groups)):
         own = [learner for learner in learners if learner.seed == seed]
         models = list(range(len(fits), len(fits) + len(own)))
-        fits += [_Fit(training, each, Ensemble([*training.features], edges), []) for each in own]
         load = training.size * len(own)
         slices = min(load // MIN_TASK_LOAD + 1, cores * (load // (MAX_TASK_LOAD * cores) + 1))
+        for each in own:
+            fits.append(_Fit(training, each, Ensemble([*training.features], edges), [], slices))
         rows = training.examples.repartition(slices).rdd
         blocks.append(rows.mapPartitions(partial(_blocks, edges, models)))
     _grow(context.union(blocks), fits, len(groups))
