@@ -3,11 +3,13 @@
 import csv
 import gzip
 import random
+from itertools import product
 
 import pytest
 
 from tests.support import assert_same_rows, largest_partition_share, setting
-from wardmetrics.sources import csv_extract
+from wardmetrics.operators.frames import literal_table
+from wardmetrics.sources import csv_extract, record_census
 from wardmetrics.sources.csv_extract import CsvExtract, MalformedCsvError
 from wardmetrics.sources.record_census import count_records
 
@@ -132,3 +134,33 @@ def test_one_line_records_are_neither_stored_nor_shuffled(spark, tmp_path, monke
     assert_same_rows(CsvExtract(spark, str(tmp_path)).read("t").collect(), rows)
     (outline,) = stored
     assert {line.value for line in outline.collect()} == {None, "A,B", 'x,"two', 'lines"'}
+
+
+def test_one_line_records_are_not_checked_a_second_time(spark, tmp_path, capsys):
+    rows = [("a", "c"), ("A", "1,2"), ("x", "two\nlines")]
+    write_csv(tmp_path / "t.csv", [("A", "B"), *rows])
+    table = CsvExtract(spark, str(tmp_path)).read("t")
+    table.explain()
+    above_scan, _ = capsys.readouterr().out.split("FileScan text")
+    assert "Generate" not in above_scan
+    assert_same_rows(table.collect(), rows)
+
+
+def test_every_short_line_is_read_as_a_walk_over_its_characters_reads_it(spark):
+    def walk(line):
+        state, stray = "start", False
+        for character in line:
+            if state == "inside":
+                state = "closed" if character == '"' else "inside"
+            elif character != '"':
+                state = "start" if character == "," else "plain"
+            elif state == "plain":
+                stray = True
+            else:
+                state = "inside"
+        return state == "inside", stray
+
+    lines = ["".join(line) for size in range(7) for line in product('",x🙂', repeat=size)]
+    table = literal_table(spark, [(line,) for line in lines], "line string")
+    found = table.select("line", record_census._reading(table.line)).collect()
+    assert dict(found) == {line: walk(line) for line in lines}

@@ -3,7 +3,8 @@
 The dialect is RFC 4180: commas, double-quoted fields with quotes doubled, LF or CRLF record ends,
 and line breaks allowed inside quotes. ``from_csv`` needs a schema up front, so it cannot serve
 text whose layout is known only from its own header. The patterns are possessive, which keeps
-them linear in time and flat in stack use on long fields.
+them linear in time and flat in stack use on long fields. A field's characters are matched greedily
+inside a possessive or atomic group, which Java does much faster than a possessive run of its own.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n|\z))++'
-_FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
-_STRICT_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD_AND_COMMA = r'((?:[^",]+|"(?>[^"]*)")*+),'
+_STRICT_FIELD = r'(?>"(?:[^"]+|"")*+"|[^",]*)'
 
 
 def _occurrences(text: Column, character: str) -> Column:

@@ -79,8 +79,11 @@ class CsvExtract:
         # then set aside too, so which lines are never depends on how the files were split.
         while _validate_and_find_decoys(outline := _outline(lines)):
             lines = _setting_aside_decoys(lines, outline)
-        whole = lines.where("alone").select(_text().alias("text"), F.lit(False).alias("is_header"))
-        return _parse_records(whole.unionByName(_join_lines(outline)), columns)
+        # A line that stands alone is already known to be data with the right number of fields.
+        whole = lines.where("alone").select(split_fields(_text()).alias("fields"))
+        joined = _checked_fields(_join_lines(outline), columns)
+        values = [field_value(f"fields[{place}]") for place in range(len(columns))]
+        return whole.selectExpr(values).union(joined.selectExpr(values)).toDF(*columns)
 
 
 def _text() -> Column:
@@ -91,9 +94,14 @@ def _text() -> Column:
 
 def _stands_alone(columns: list[str]) -> Column:
     """Whether a line reads as one whole record that is not a header."""
+
+    def reads_as(text: Column, names: str) -> Column:
+        return F.lower(F.replace(text, F.lit('"'))) == names.replace('"', "")
+
     header = ",".join(columns)
     is_short = F.octet_length("value") <= 2 * len(header.encode()) + 2 * len(columns)
-    as_header = is_short & (F.lower(F.replace(_text(), F.lit('"'))) == header.replace('"', ""))
+    starts_alike = reads_as(F.substring_index(_text(), ",", 1), header.partition(",")[0])
+    as_header = is_short & starts_alike & reads_as(_text(), header)
     return ~F.col("value").isin(*_BLANK_LINES) & ~as_header & is_well_quoted(_text(), len(columns))
 
 
@@ -169,8 +177,8 @@ def _join_lines(outline: DataFrame) -> DataFrame:
     )
 
 
-def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
-    """Check every header and field count against ``columns``, and return the data records."""
+def _checked_fields(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Check every header and field count against ``columns``; return the data records' fields."""
     fields, is_header = F.col("fields"), F.col("is_header")
     wrong_header = is_header & ~column_names("fields").eqNullSafe(F.lit(columns))
     wrong_count = F.size(fields) != len(columns)
@@ -179,9 +187,5 @@ def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
         .when(wrong_count, F.raise_error("Malformed CSV: wrong number of fields"))
         .when(~is_header, F.array(fields))
     )
-    return (
-        records.select(is_header, split_fields(F.col("text")).alias("fields"))
-        .select(F.explode(data_record).alias("fields"))
-        .selectExpr([field_value(f"fields[{place}]") for place in range(len(columns))])
-        .toDF(*columns)
-    )
+    split = records.select(is_header, split_fields(F.col("text")).alias("fields"))
+    return split.select(F.explode(data_record).alias("fields"))

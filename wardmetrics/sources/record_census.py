@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 COUNTS = ("csv_rows", "multiline_rows", "stray_quote_rows")
 
 _BETWEEN, _INSIDE, _INSIDE_AFTER_STRAY = _MODES = range(3)
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
-_ENDS_INSIDE = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+\z'
+_OPENED_FIELD = r'(?<![^,])"(?:[^"]+|"")*+'
+# Each skips from quote to quote, and matches if it meets one that it has no way to pass.
+_HAS_STRAY = rf'^(?:[^"]+|{_OPENED_FIELD}"?)*+"'
+_ENDS_INSIDE = rf'^(?:[^"]+|{_OPENED_FIELD}"|(?<=[^,])")*+"'
 
 
 def _reading(line: Column) -> Column:
     """What a line does when it is read from the start of a field."""
-    stray = F.regexp_replace(line, _QUOTED_FIELD, "").contains('"')
-    return F.struct(line.rlike(_ENDS_INSIDE).alias("stays_open"), stray.alias("stray"))
+    stays_open, stray = line.rlike(_ENDS_INSIDE), line.rlike(_HAS_STRAY)
+    return F.struct(stays_open.alias("stays_open"), stray.alias("stray"))
 
 
 def _notable(line: Column) -> Column:
     """A few flags for a line that may be other than one plain record; else null."""
-    blank, has_return = line.isin("", "\r"), F.instr(line, "\r").between(1, F.length(line) - 1)
+    blank = line.isin("", "\r")
+    has_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
     flags = F.struct(
         "number",
         blank.alias("blank"),
@@ -78,11 +81,12 @@ def count_records(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(path, lineSep="\n")
         .select("value", "_metadata.file_path", "_metadata.file_block_start")
         .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("notable", _notable(F.col("value")))
         .groupBy("file_path", "file_block_start")
         .agg(
             F.min("number").alias("first"),
             (F.max("number") + 1).alias("end"),
-            F.sort_array(F.collect_list(_notable(F.col("value")))).alias("lines"),
+            F.sort_array(F.collect_list("notable")).alias("lines"),
         )
     )
 
