@@ -20,6 +20,15 @@ def test_each_kind_of_column_check_counts_in_its_own_way(spark):
     assert checks.count_failures(list(expected), relations) == expected
 
 
+def test_all_checks_are_counted_by_one_shuffle_even_without_rows(spark, capsys):
+    rows = spark.range(8, numPartitions=2).selectExpr("string(id) AS id").where("id = 'none'")
+    wanted = [checks.unique("t", "id"), checks.not_null("t", "id"), checks.not_null("u", "id")]
+    results = checks.run_checks(wanted, {"t": rows, "u": rows})
+    results.explain()
+    assert capsys.readouterr().out.count("SinglePartition") == 1
+    assert_same_rows(results.collect(), [(c.name, c.relation, "id", 0, True) for c in wanted])
+
+
 def test_measure_rules(spark):
     measures = literal_table(
         spark,

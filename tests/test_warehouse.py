@@ -4,6 +4,7 @@ import csv
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,6 +25,7 @@ from wardmetrics.plans.warehouse import (
     JobFailedError,
     Warehouse,
 )
+from wardmetrics.quality import checks
 from wardmetrics.risk.evaluation import STANDARD_LEARNERS
 from wardmetrics.risk.features import FEATURES
 from wardmetrics.risk.models import Boosting
@@ -217,6 +219,34 @@ def test_a_strict_build_holds_back_only_what_depends_on_bad_data(build, warehous
     assert warehouse[MARTS]["readmission_mart"].count() == 1
 
 
+def test_missing_text_is_looked_for_in_the_scan_and_all_of_it_found(build, monkeypatch, capsys):
+    run_checks = checks.run_checks
+    monkeypatch.setattr(checks, "run_checks", Mock(wraps=run_checks))
+    texts = ["p", " ", "", "", None]
+    failures = build(
+        "gaps",
+        patients=[patient(text, born="") for text in texts],
+        encounters=[visit(text, who, None) for text, who in zip(texts, ["", None, "p", "p", "p"])],
+        observations=[{"code": text, "type": kind} for text in texts for kind in ("numeric", None)],
+    ).failures
+    assert {(c.relation, c.column): n for c, n in failures.items() if n} == {
+        ("stage_patients", "patient_id"): 3,
+        ("stage_patients", "birth_date"): 5,
+        ("stage_encounters", "encounter_id"): 3,
+        ("stage_encounters", "patient_id"): 2,
+        ("stage_observations", "loinc_code"): 3,
+    }
+    run_checks(*checks.run_checks.call_args.args).explain("formatted")
+    plan = capsys.readouterr().out
+    pushed = [f"Or(IsNull({name}),EqualTo({name},))" for name in ("id", "patient", "code")]
+    assert [plan.count(condition) for condition in pushed] == [2, 1, 1]
+
+
+def test_an_unreadable_birth_date_fails_a_build_that_skips_the_marts(build):
+    with pytest.raises(Exception, match="Unreadable date"):
+        build("unreadable", patients=[patient("p", born="long ago")] * 2)
+
+
 def test_quarantine_stores_rows_whole_and_replaces_an_earlier_one(spark, warehouse, tmp_path):
     tables = raw_tables(
         patients=[patient("p"), patient("p"), patient("unborn", born="")],

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.concurrency import map_concurrently, run_concurrently
+from wardmetrics.functions.parsing import TEXT
 from wardmetrics.measures.yearly import all_contributions, summarize
 from wardmetrics.operators.frames import literal_table, row_counts
 from wardmetrics.plans.warehouse import (
@@ -21,7 +22,7 @@ from wardmetrics.plans.warehouse import (
     Layer,
     Warehouse,
 )
-from wardmetrics.quality.checks import Check, checks_over, count_failures
+from wardmetrics.quality.checks import COLUMN_CHECKS, Check, checks_over, count_failures, not_null
 from wardmetrics.readmissions.history import chronic_onsets
 from wardmetrics.readmissions.mart import assemble_mart
 from wardmetrics.readmissions.stays import inpatient_stays
@@ -86,6 +87,22 @@ def check_marts(relations: Mapping[str, DataFrame], rules: Rules) -> None:
     require_passed(count_failures(checks_over(relations, rules), relations))
 
 
+def _null_suspects(table: str, raw: DataFrame) -> dict[Check, DataFrame]:
+    """For each not-null check of a text column, the staged rows that could fail it.
+
+    They are picked on the raw column, where Parquet's statistics rule out most data unread. Typed
+    columns are left out, because their check must still meet every unreadable value.
+    """
+    layout, suspects = LAYOUTS[table], {}
+    spelled = {name.lower(): name for name in reversed(raw.columns)}
+    for field in layout.fields:
+        check = not_null(f"stage_{table}", field.name)
+        if check in COLUMN_CHECKS and field.value_type is TEXT:
+            text = F.col(spelled[field.source])
+            suspects[check] = layout.stage(raw.where(text.isNull() | (text == "")))
+    return suspects
+
+
 class Build:
     """One build of a warehouse from raw tables and code lists.
 
@@ -109,6 +126,7 @@ class Build:
         self._strict = strict
         self._layers: dict[str, str] = {}
         self._published: dict[str, DataFrame] = {}
+        self._suspects: dict[Check, DataFrame] = {}
         self.failures: dict[Check, int] = {}
 
     @property
@@ -162,6 +180,7 @@ class Build:
         query = LAYOUTS[table].view_sql(raw.catalog_name(source), self._raw[source].columns)
         self._layers[name] = STAGING
         self._published[name] = self._warehouse[STAGING].expose_view(name, query)
+        self._suspects.update(_null_suspects(table, self._raw[source]))
 
     def _publish_table(self, table: Table) -> None:
         self._layers[table.name] = table.layer
@@ -185,7 +204,7 @@ class Build:
 
     def _run_due_checks(self) -> None:
         due = [c for c in checks_over(self._published, self._rules) if c not in self.failures]
-        for check, count in count_failures(due, self._published).items():
+        for check, count in count_failures(due, self._published, self._suspects).items():
             self.failures[check] = count
             if count:
                 logger.warning("Check %s has %d failures", check, count)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.numbers import sum_or_zero
 from wardmetrics.measures.yearly import MEASURE_IDS
 from wardmetrics.operators.frames import union_all
 from wardmetrics.quality import offenders
@@ -102,26 +103,36 @@ def checks_over(relations: Iterable[str], rules: Rules) -> list[Check]:
     return [c for c in (*COLUMN_CHECKS, *mart_rules(rules)) if available.issuperset(c.reads)]
 
 
-def run_checks(checks: Iterable[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check, with its number of ``failures``. The checks run side by side."""
-    results = []
-    for check in checks:
-        found = check.find(*(relations[name] for name in check.reads))
-        failures = "coalesce(sum(failures), 0)" if "failures" in found.columns else "count(*)"
-        results.append(
-            found.select(
-                F.lit(check.name).alias("check_name"),
-                F.lit(check.relation).alias("relation"),
-                F.lit(check.column).cast("string").alias("column_name"),
-                F.expr(failures).alias("failures"),
-            )
-        )
-    return union_all(results).withColumn("passed", F.col("failures") == 0)
-
-
-def count_failures(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> dict[Check, int]:
+def run_checks(
+    checks: Iterable[Check],
+    relations: Mapping[str, DataFrame],
+    suspects: Mapping[Check, DataFrame] | None = None,
+) -> DataFrame:
+    """One row per check, with its number of ``failures``. One stage counts those of all checks.
+
+    A check with ``suspects``, the only rows of its relation that could fail it, reads just those.
+    """
+    offences, cells = [], []
+    for number, check in enumerate(checks):
+        rows, *others = (relations[name] for name in check.reads)
+        found = check.find((suspects or {}).get(check, rows), *others)
+        failures = "failures" if "failures" in found.columns else "1L AS failures"
+        offences.append(found.selectExpr(f"{number} AS number", failures))
+        cells += [F.lit(text).cast("string") for text in (check.name, check.relation, check.column)]
+        cells.append(sum_or_zero(F.when(F.col("number") == number, F.col("failures"))))
+    names = ("check_name", "relation", "column_name", "failures")
+    results = union_all(offences).select(F.stack(F.lit(len(offences)), *cells).alias(*names))
+    return results.withColumn("passed", F.col("failures") == 0)
+
+
+def count_failures(
+    checks: Sequence[Check],
+    relations: Mapping[str, DataFrame],
+    suspects: Mapping[Check, DataFrame] | None = None,
+) -> dict[Check, int]:
     """Run the checks now and return the failures of each."""
     if not checks:
         return {}
-    found = {tuple(row[:3]): row.failures for row in run_checks(checks, relations).collect()}
+    results = run_checks(checks, relations, suspects).collect()
+    found = {tuple(row[:3]): row.failures for row in results}
     return {check: found[check.name, check.relation, check.column] for check in checks}
