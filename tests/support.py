@@ -1,5 +1,7 @@
 """Helpers to compare results and to build small extracts. All records in the tests are made up."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -38,6 +40,25 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """The ``stages`` run and the ``rows_read`` within a block, filled in when it ends."""
+    tag, work = uuid.uuid4().hex, Counter()
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for number in {number for job in jobs for number in job.stageIds()}:
+        if tracker.getStageInfo(number).isDefined():
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(stages=int(stage.numCompleteTasks() > 0), rows_read=stage.inputRecords())
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB over the Parquet tables of a folder."""
     connection = duckdb.connect()

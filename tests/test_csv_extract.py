@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_same_rows, largest_partition_share, setting
+from tests.support import assert_same_rows, largest_partition_share, setting, work_done
 from wardmetrics.operators.frames import literal_table
 from wardmetrics.sources import csv_extract, record_census
 from wardmetrics.sources.csv_extract import CsvExtract, MalformedCsvError
@@ -71,6 +71,23 @@ def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     assert_same_rows(table.collect(), [("1", "2\n"), ("3", "4"), ("5", "6")])
 
 
+@at_any_block_size
+def test_tables_prepared_together_keep_their_own_records(spark, tmp_path):
+    tables = {
+        "plain": [("A", "B"), ("1", "2"), ("1", "2"), (None, None), ("3", "4")],
+        "empty": [("A", "B", "C")],
+        "broken": [("C",), ("x\n\ny",), ("x\n\ny",), ("A,B",)],
+        "nested": [("B", "A"), ("x\n1,2\ny", None), ("1", "2"), ("A", "B")],
+    }
+    for name, rows in tables.items():
+        write_csv(tmp_path / f"{name}.csv", rows)
+    exports = CsvExtract(spark, str(tmp_path))
+    exports.prepare(list(tables))
+    for name, (header, *rows) in tables.items():
+        assert exports.read(name).columns == [column.lower() for column in header]
+        assert_same_rows(exports.read(name).collect(), rows)
+
+
 @at_any_block_size
 @pytest.mark.parametrize("value", ["one line", "two\nlines"])
 @pytest.mark.parametrize("second_file", ["A,B\n1\n", "A,B\n1,2,3\n", "A,B\n1,2,\n", "B,A\n1,2\n"])
@@ -136,6 +153,24 @@ def test_one_line_records_are_neither_stored_nor_shuffled(spark, tmp_path, monke
     assert {line.value for line in outline.collect()} == {None, "A,B", 'x,"two', 'lines"'}
 
 
+def test_a_record_inside_a_field_costs_one_scan_however_the_file_is_split_later(spark, tmp_path):
+    rows = [(str(number % 400), "b") for number in range(1000)]
+    rows[500] = (None, "first\n7,b\n7,b\n8,b\nlast")
+    write_csv(tmp_path / "t.csv", [("A", "B"), *rows])
+    with work_done(spark) as work:
+        table = CsvExtract(spark, str(tmp_path)).read("t")
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+            assert_same_rows(table.collect(), rows)
+    assert 3 <= work["rows_read"] / len(rows) < 3.1
+
+
+def test_a_record_inside_a_field_may_not_have_a_stray_quote(spark, tmp_path):
+    # This file is quoted wrongly on purpose.
+    (tmp_path / "t.csv").write_text('A,B\n1,"first\n2,"b"\nlast"\n')
+    with pytest.raises(MalformedCsvError, match="stray quote"):
+        CsvExtract(spark, str(tmp_path)).read("t")
+
+
 def test_one_line_records_are_not_checked_a_second_time(spark, tmp_path, capsys):
     rows = [("a", "c"), ("A", "1,2"), ("x", "two\nlines")]
     write_csv(tmp_path / "t.csv", [("A", "B"), *rows])

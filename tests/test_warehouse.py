@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, by_key, patient, raw_tables, stay, visit
+from tests.support import (
+    assert_matches_definition,
+    by_key,
+    patient,
+    raw_tables,
+    stay,
+    visit,
+    work_done,
+)
 from wardmetrics import Rules, cli
 from wardmetrics.plans.build import Build
 from wardmetrics.plans.load import EXTRACT_TABLES, load_extract, loaded_volumes
@@ -127,6 +135,29 @@ def test_a_malformed_record_leaves_the_earlier_load_intact(csv_dir, warehouse):
     assert {table: warehouse[RAW][f"raw_{table}"].count() for table in tables} == loaded
 
 
+def count_lines(csv_dir):
+    return sum(path.read_bytes().count(b"\n") for path in Path(csv_dir).iterdir())
+
+
+@pytest.mark.parametrize("record", ["too,few", 'too,"few\nin two lines"'])
+def test_a_malformed_extract_is_refused_after_one_pass(spark, csv_dir, warehouse, record):
+    append_line(csv_dir, "payers", record)
+    with work_done(spark) as work, pytest.raises(Exception, match="wrong number of fields"):
+        load_extract(csv_dir, warehouse)
+    assert 1 <= work["rows_read"] / count_lines(csv_dir) < 1.1
+    assert not list(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_the_tables_of_a_load_share_their_first_pass(spark, csv_dir, warehouse):
+    with work_done(spark) as one:
+        load_extract(csv_dir, warehouse, ["patients"])
+    with work_done(spark) as nine:
+        load_extract(csv_dir, warehouse)
+    # A further table adds a stage to find its header and one to write it.
+    assert nine["stages"] - one["stages"] <= 2 * 8
+    assert 2 <= nine["rows_read"] / count_lines(csv_dir) < 2.1
+
+
 def test_a_load_that_stops_in_mid_write_publishes_nothing(spark, csv_dir, warehouse, monkeypatch):
     loaded = sorted(load_extract(csv_dir, warehouse).collect())
     append_line(csv_dir, "providers", "new,,,,")

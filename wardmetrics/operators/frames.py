@@ -35,6 +35,17 @@ def fenced(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"stack(1, {names}) AS ({names})")
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """The same rows, planned now, so that every later job reads them in the same partitions.
+
+    Nothing is stored. Spark otherwise splits files anew for each job, by the cores it then has.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    partitions = plan.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(partitions, plan.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once and keep them for the length of a block.

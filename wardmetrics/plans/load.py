@@ -20,9 +20,11 @@ def load_extract(
 
     All tables are published together once all are written. A missing export, a malformed record or
     a stop at any moment therefore leaves the earlier load as it was, and the job can be run again.
+    Every file is checked before any table is written, so a malformed extract costs only that pass.
     """
     exports, draft = CsvExtract(warehouse.spark, csv_dir), warehouse[RAW].draft()
     exports.require(tables)
+    exports.prepare(tables)
 
     def load(table: str) -> DataFrame:
         return _volume(table, draft.write(f"raw_{table}", exports.read(table)))

@@ -10,10 +10,12 @@ cannot split a file with line breaks in fields, rewrites some of them, and forgi
 
 import csv
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardmetrics.concurrency import map_concurrently
 from wardmetrics.functions.csv_text import (
     column_names,
     field_value,
@@ -21,24 +23,36 @@ from wardmetrics.functions.csv_text import (
     is_well_quoted,
     split_fields,
 )
+from wardmetrics.operators.frames import pinned, union_all
 from wardmetrics.operators.running import running_totals_by_slice
 from wardmetrics.sources import files
-from wardmetrics.sources.scratch import checkpoint
-from wardmetrics.sources.tables import TableFolder
+from wardmetrics.sources.scratch import checkpoint, scratch_folder
+from wardmetrics.sources.tables import TableFolder, write_table
 
 _BLANK_LINES = ("", "\r")
+_FILE = ("export", "file")
 
 
 class MalformedCsvError(ValueError):
     """A CSV export lacks its header, has a stray quote or ends inside a quoted field."""
 
 
+@dataclass
+class _Export:
+    """A table's header and lines, and the fields of its multi-line records if it has any."""
+
+    columns: list[str]
+    lines: DataFrame
+    joined: DataFrame | None = None
+
+
 class CsvExtract:
     """A folder of CSV exports."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._prepared: dict[str, _Export] = {}
 
     def path(self, table: str) -> str:
         """Where the table's file, or folder of files, is."""
@@ -56,12 +70,26 @@ class CsvExtract:
         listing = self.spark.read.format("binaryFile").load([self.path(name) for name in tables])
         return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
+    def prepare(self, tables: Sequence[str]) -> None:
+        """Make one first pass for all these tables, in place of one for each that is ``read``."""
+        self._prepared = dict(zip(tables, self._first_pass(tables)))
+
     def read(self, table: str) -> DataFrame:
-        """The table's records. One with the wrong number of fields fails the job that reads it.
+        """The table's records. One with the wrong number of fields fails the first pass.
 
         Files are read as lines, in blocks. A line that is a whole record is parsed where it is
         read. A first pass sets the few others aside, and only those are shuffled and joined.
         """
+        export = self._prepared.get(table) or self._first_pass([table])[0]
+        values = [field_value(f"fields[{place}]") for place in range(len(export.columns))]
+        # A line that stands alone is already known to be data with the right number of fields.
+        whole = export.lines.where(_stands_alone(export.columns))
+        records = whole.select(split_fields(_text()).alias("fields")).selectExpr(values)
+        if export.joined is not None:
+            records = records.union(export.joined.selectExpr(values))
+        return records.toDF(*export.columns)
+
+    def _open(self, table: str) -> _Export:
         lines = self.spark.read.text(self.path(table), lineSep="\n").select(
             "value",
             F.col("_metadata.file_path").alias("file"),
@@ -70,20 +98,28 @@ class CsvExtract:
         header = lines.where((F.col("block") == 0) & ~F.col("value").isin(*_BLANK_LINES)).first()
         if header is None:
             raise MalformedCsvError(f"{self.path(table)} has no header")
-        columns = [name.lower() for name in next(csv.reader([header.value]))]
-        lines = lines.withColumns(
-            {"place": F.monotonically_increasing_id(), "alone": _stands_alone(columns)}
-        )
-
-        # A line inside a quoted field may look like a whole record. Every line with that text is
-        # then set aside too, so which lines are never depends on how the files were split.
-        while _validate_and_find_decoys(outline := _outline(lines)):
-            lines = _setting_aside_decoys(lines, outline)
-        # A line that stands alone is already known to be data with the right number of fields.
-        whole = lines.where("alone").select(split_fields(_text()).alias("fields"))
-        joined = _checked_fields(_join_lines(outline), columns)
-        values = [field_value(f"fields[{place}]") for place in range(len(columns))]
-        return whole.selectExpr(values).union(joined.selectExpr(values)).toDF(*columns)
+        return _Export([name.lower() for name in next(csv.reader([header.value]))], lines)
+
+    def _first_pass(self, tables: Sequence[str]) -> list[_Export]:
+        """Check the tables' files and join their multi-line records, in stages that all share."""
+        exports = map_concurrently(self._open, tables)
+        marked = [_marked_lines(export, number) for number, export in enumerate(exports)]
+        outline = _outline(union_all(marked))
+
+        # A decoy is a line inside a quoted field that looks like a whole record. It neither opens
+        # nor closes a field, so the outline stays true and lacks only its text.
+        def take_out_decoys(number: int) -> DataFrame:
+            own = outline.where(F.col("export") == number)
+            exports[number].lines, decoys = _setting_aside_decoys(marked[number], own)
+            return decoys
+
+        if with_decoys := _validate_and_find_decoys(outline):
+            decoys = checkpoint(union_all(map_concurrently(take_out_decoys, with_decoys)))
+            outline = union_all([outline, decoys])
+            _validate_and_find_decoys(outline)
+        for number, joined in _store_joined(outline, exports).items():
+            exports[number].joined = joined
+        return exports
 
 
 def _text() -> Column:
@@ -105,6 +141,12 @@ def _stands_alone(columns: list[str]) -> Column:
     return ~F.col("value").isin(*_BLANK_LINES) & ~as_header & is_well_quoted(_text(), len(columns))
 
 
+def _marked_lines(export: _Export, number: int) -> DataFrame:
+    """An export's lines, each with a ``place`` that is the same in every job that reads them."""
+    placed = pinned(export.lines.withColumn("place", F.monotonically_increasing_id()))
+    return placed.withColumns({"export": F.lit(number), "alone": _stands_alone(export.columns)})
+
+
 def _outline(lines: DataFrame) -> DataFrame:
     """The lines set aside, and without their text each block's first and last other line.
 
@@ -114,24 +156,26 @@ def _outline(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     marks = {"toggles": has_odd_quotes(value), "filled_lines": ~value.isin(*_BLANK_LINES)}
     own = F.when(~F.col("alone"), F.struct("place", value)).alias("own")
-    sparse = checkpoint(
-        lines.groupBy("file", "block", own)
+    sparse = (
+        lines.groupBy(*_FILE, "block", own)
         .agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
-        .select("file", "block", "own.value", F.explode("places").alias("place"))
+        .select(*_FILE, "block", "own.value", F.explode("places").alias("place"))
         .withColumns({name: mark.eqNullSafe(True).cast("long") for name, mark in marks.items()})
     )
     totals = dict.fromkeys(marks, F.sum)
-    counted = running_totals_by_slice(sparse, ["file"], "block", [F.col("place")], totals)
-    following = F.lead("place").over(Window.partitionBy("file", "block").orderBy("place"))
+    counted = running_totals_by_slice(sparse, _FILE, "block", [F.col("place")], totals)
+    following = F.lead("place").over(Window.partitionBy(*_FILE, "block").orderBy("place"))
     # The lines from this one to the next in the outline that were taken for whole records.
     first, end = F.col("place") + F.isnotnull(value).cast("long"), F.col("end")
-    return counted.withColumn("end", F.coalesce(following, F.col("place") + 1)).withColumn(
-        "decoys_from", F.when((F.col("toggles") % 2 == 1) & (first < end), first)
+    return checkpoint(
+        counted.withColumn("end", F.coalesce(following, F.col("place") + 1)).withColumn(
+            "decoys_from", F.when((F.col("toggles") % 2 == 1) & (first < end), first)
+        )
     )
 
 
-def _validate_and_find_decoys(outline: DataFrame) -> bool:
-    """Refuse faulty files, and say whether any supposed whole record lies inside a field."""
+def _validate_and_find_decoys(outline: DataFrame) -> list[int]:
+    """Refuse faulty files, and name the exports with a supposed whole record inside a field."""
     value, ends_open = F.col("value"), F.col("toggles") % 2 == 1
 
     def quote_if(condition: Column) -> Column:
@@ -143,21 +187,24 @@ def _validate_and_find_decoys(outline: DataFrame) -> bool:
         .when(F.max("toggles") % 2 == 1, "has a quote that is never closed")
         .when(F.bool_or(value.isNull() & (F.col("filled_lines") == 0)), "has another header")
     )
-    by_file = outline.groupBy("file").agg(fault.alias("fault"), F.count("decoys_from").alias("n"))
-    message, decoys = by_file.selectExpr("min(concat(file, ' ', fault))", "sum(n)").collect()[0]
+    by_file = outline.groupBy(*_FILE).agg(fault.alias("fault"), F.count("decoys_from").alias("n"))
+    ((message, with_decoys),) = by_file.selectExpr(
+        "min(concat(file, ' ', fault))", "collect_set(if(n > 0, export, NULL))"
+    ).collect()
     if message:
         raise MalformedCsvError(f"Malformed CSV: {message}")
-    return bool(decoys)
+    return with_decoys
+
 
+def _setting_aside_decoys(lines: DataFrame, outline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An export's other lines, and its decoys with the running counts of its outline.
 
-def _setting_aside_decoys(lines: DataFrame, outline: DataFrame) -> DataFrame:
-    """Both lists are stored, so that Spark knows their size and broadcasts them if it allows."""
+    Their places are stored, so that Spark knows their size and broadcasts them if it allows.
+    """
+    place = F.explode(F.sequence("decoys_from", F.col("end") - 1)).alias("place")
     folder = TableFolder.temporary(lines.sparkSession, "decoys")
-    places = outline.select(F.explode(F.sequence("decoys_from", F.col("end") - 1)).alias("place"))
-    decoys = lines.join(folder.add("places", places), "place", "left_semi")
-    texts = folder.add("texts", decoys.select("value", F.lit(True).alias("decoy")).distinct())
-    marked = lines.join(texts, "value", "left")
-    return marked.withColumn("alone", F.col("alone") & F.isnull("decoy")).drop("decoy")
+    places = folder.add("places", outline.select(place, "toggles", "filled_lines"))
+    return lines.join(places, "place", "left_anti"), lines.join(places, "place").drop("alone")
 
 
 def _join_lines(outline: DataFrame) -> DataFrame:
@@ -168,24 +215,34 @@ def _join_lines(outline: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
     return (
         outline.where(value.isNotNull() & (is_fragment | ~value.isin(*_BLANK_LINES)))
-        .groupBy("file", record)
+        .groupBy(*_FILE, record)
         .agg(
             F.array_join(parts["value"], "\n").alias("value"),
             (F.min("filled_lines") == 1).alias("is_header"),
         )
-        .select(_text().alias("text"), "is_header")
+        .select("export", _text().alias("text"), "is_header")
     )
 
 
-def _checked_fields(records: DataFrame, columns: list[str]) -> DataFrame:
+def _checked_fields(records: DataFrame, columns: Column) -> DataFrame:
     """Check every header and field count against ``columns``; return the data records' fields."""
     fields, is_header = F.col("fields"), F.col("is_header")
-    wrong_header = is_header & ~column_names("fields").eqNullSafe(F.lit(columns))
-    wrong_count = F.size(fields) != len(columns)
+    wrong_header = is_header & ~column_names("fields").eqNullSafe(columns)
+    wrong_count = F.size(fields) != F.size(columns)
     data_record = (
         F.when(wrong_header, F.raise_error("Malformed CSV: the files have different headers"))
         .when(wrong_count, F.raise_error("Malformed CSV: wrong number of fields"))
         .when(~is_header, F.array(fields))
     )
-    split = records.select(is_header, split_fields(F.col("text")).alias("fields"))
-    return split.select(F.explode(data_record).alias("fields"))
+    split = records.select("export", is_header, split_fields(F.col("text")).alias("fields"))
+    return split.select(F.explode(data_record).alias("fields"), "export")
+
+
+def _store_joined(outline: DataFrame, exports: Sequence[_Export]) -> dict[int, DataFrame]:
+    """Join and check the lines set aside. Return the stored records of each export with any."""
+    spark, export = outline.sparkSession, F.col("export")
+    columns = F.array(*(F.lit(each.columns) for each in exports))[export]
+    folder = f"{scratch_folder(spark, 'joined')}/records.parquet"
+    stored = write_table(_checked_fields(_join_lines(outline), columns), folder, "export")
+    written = files.child_names(spark, folder)
+    return {n: stored.where(export == n) for n in range(len(exports)) if f"export={n}" in written}
