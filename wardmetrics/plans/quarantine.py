@@ -1,22 +1,32 @@
 """Set aside the rows that fail the staging checks, so that the rest can pass a strict build."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.concurrency import map_concurrently
 from wardmetrics.operators.frames import union_all
+from wardmetrics.operators.hot_keys import HotKeys
 from wardmetrics.plans.build import BUILT_TABLES, MEASURES, READMISSIONS, Build, require_passed
 from wardmetrics.plans.warehouse import ACCEPTED, QUARANTINE, Warehouse
 from wardmetrics.quality.checks import COLUMN_CHECKS
 from wardmetrics.readmissions.mart import READMITTED
 from wardmetrics.rules import DEFAULT_RULES, ENCOUNTER_CLASSES, Rules
-from wardmetrics.sources.tables import TableFolder
+from wardmetrics.sources import files
+from wardmetrics.sources.tables import TableFolder, write_table
 from wardmetrics.staging.extract import Extract
 from wardmetrics.staging.layouts import LAYOUTS
 
 _NUMERATORS = {READMISSIONS.name: f"int({READMITTED})", MEASURES.name: "numerator"}
+_KEPT = "kept"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_OUTCOME_COUNT = 5
+
+# The rows of a hot id are first compared within slices of so many consecutive rows.
+ROWS_PER_SLICE = 10_000
 
 
 def _checked_columns(table: str, kind: str) -> list[str]:
@@ -34,13 +44,42 @@ def _first_fault(table: str) -> Column:
     return F.coalesce(*faults, F.lit(None).cast("string"))
 
 
+def _marking_repeats(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Give ``repeated_id`` to the rows without an outcome, but for each key's first by ``place``.
+
+    Rows with an outcome stay in their slices, so all that meets of a hot key is a row per slice.
+    """
+    own_slice = F.expr(f"place DIV {ROWS_PER_SLICE}")
+    across_slices = F.when(F.isnotnull("outcome"), own_slice)
+    for scope in (own_slice, across_slices) if hot else (across_slices,):
+        copy = F.row_number().over(Window.partitionBy(key, "outcome", scope).orderBy("place"))
+        rows = rows.withColumn("outcome", F.coalesce("outcome", F.when(copy > 1, "repeated_id")))
+    return rows
+
+
 def _judged(extract: Extract, table: str, patients: DataFrame | None) -> DataFrame:
-    """The raw rows that staging reads, whole, with their first fault as ``outcome``."""
-    rows = LAYOUTS[table].stage(extract.raw[f"raw_{table}"], "struct(*) AS raw")
+    """The raw rows that staging reads, whole, with their ``outcome``."""
+    place = "monotonically_increasing_id() AS place"
+    rows = LAYOUTS[table].stage(extract.raw[f"raw_{table}"], "struct(*) AS raw", place)
     if _checked_columns(table, "relationship"):
         kept = patients.select("patient_id", F.lit(True).alias("is_kept_patient"))
         rows = extract.hot_patients(table).join(rows, kept, "patient_id", "left")
-    return rows.select("raw.*", _first_fault(table).alias("outcome"))
+    rows = rows.withColumn("outcome", _first_fault(table))
+    for key in _checked_columns(table, "unique"):
+        rows = _marking_repeats(rows, key, HotKeys.find(extract.staged(table), key))
+    return rows.select("raw.*", F.coalesce("outcome", F.lit(_KEPT)).alias("outcome"))
+
+
+@contextmanager
+def _writer_per_outcome(spark: SparkSession) -> Iterator[None]:
+    """Within a block, a task keeps a file open for each outcome instead of sorting its rows."""
+    before = spark.conf.get(_OPEN_WRITERS)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_WRITERS, max(int(before), _OUTCOME_COUNT + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
 
 
 def quarantine(raw: TableFolder, warehouse: Warehouse) -> None:
@@ -50,22 +89,25 @@ def quarantine(raw: TableFolder, warehouse: Warehouse) -> None:
     ``unknown_class`` and ``repeated_id`` (every copy but one). Both layers hold rows as they were
     sent, and replace those of any earlier run. The raw tables are only read.
     """
-    extract = Extract(raw)
+    spark, extract = warehouse.spark, Extract(raw)
     accepted, held = warehouse[ACCEPTED].draft(), warehouse[QUARANTINE].draft()
 
     def divide(table: str, patients: DataFrame | None = None) -> DataFrame:
-        rows, layout = _judged(extract, table, patients), LAYOUTS[table]
-        fit = rows.where("outcome IS NULL").drop("outcome")
-        unfit = rows.where("outcome IS NOT NULL")
-        ids = [layout.field(name).source for name in _checked_columns(table, "unique")]
-        kept = accepted.write(f"raw_{table}", fit.dropDuplicates(ids) if ids else fit)
-        if ids:
-            unfit = unfit.union(fit.exceptAll(kept).withColumn("outcome", F.lit("repeated_id")))
-        held.write(f"raw_{table}", unfit)
-        return layout.stage(kept)
+        """Write the rows once, a folder per outcome. That of the kept is the accepted table."""
+        name, is_kept = f"raw_{table}", F.col("outcome") == _KEPT
+        with files.temporary_folder(spark, warehouse[ACCEPTED].folder, f"{name}.judged") as folder:
+            rows = write_table(_judged(extract, table, patients), f"{folder}/rows", "outcome")
+            held.write(name, rows.where(~is_kept))
+            kept, kept_in = rows.where(is_kept).drop("outcome"), f"{folder}/rows/outcome={_KEPT}"
+            if files.exists(spark, kept_in):
+                stored = accepted.adopt(name, kept_in, kept.schema)
+            else:
+                stored = accepted.write(name, kept)
+        return LAYOUTS[table].stage(stored)
 
     others = [table for table in LAYOUTS if table != "patients"]
-    map_concurrently(partial(divide, patients=divide("patients")), others)
+    with _writer_per_outcome(spark):
+        map_concurrently(partial(divide, patients=divide("patients")), others)
     held.publish()
     accepted.publish()
 
@@ -80,7 +122,7 @@ def quarantine_and_publish(
 
     counts = []
     for table in LAYOUTS:
-        kept = warehouse[ACCEPTED][f"raw_{table}"].select(F.lit("kept").alias("outcome"))
+        kept = warehouse[ACCEPTED][f"raw_{table}"].select(F.lit(_KEPT).alias("outcome"))
         outcomes = kept.union(warehouse[QUARANTINE][f"raw_{table}"].select("outcome"))
         relation = F.lit(f"stage_{table}").alias("relation")
         counts.append(outcomes.groupBy(relation, "outcome").agg(F.count("*").alias("row_count")))

@@ -6,6 +6,7 @@ from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardmetrics.sources import files
 from wardmetrics.sources.tables import TableFolder, is_whole, write_table
@@ -25,6 +26,14 @@ class Draft:
         self._versions[name] = version
         return stored
 
+    def adopt(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        """Like ``write``, for rows that this job has just stored on the same file system."""
+        spark, version = self._tables.spark, f"{name}.{uuid.uuid4().hex}.parquet"
+        path = f"{self._tables.folder}/{version}"
+        files.move_own_table(spark, folder, path)
+        self._versions[name] = version
+        return spark.read.schema(schema).parquet(path)
+
     def publish(self) -> None:
         """Put all the tables written in place of their earlier versions, at one instant."""
         self._tables.switch_to(self._versions)
