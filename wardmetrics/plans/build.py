@@ -141,6 +141,9 @@ class Build:
         for step in BUILD_STEPS:
             if self._strict:
                 self._run_due_checks()
+            if STAYS in step and not self._blocking(READMISSIONS):
+                # The scan for the stays' hot patients also finds the period that the marts need.
+                self._extract.prepare(hot_in=("encounters", "medications"))
             map_concurrently(self._publish_table, step)
         self._run_due_checks()
         self._warehouse.write_report(CHECKS_REPORT, self._report())
